@@ -91,9 +91,11 @@ class HashingEncoder:
         hashes = pa.array(vocabulary_hashes, pa.large_list(pa.int32())).take(token_numbers)
         owners = pc.list_parent_indices(hashes).to_numpy()
         values = hashes.flatten().to_numpy()
+        # Whole numbers add up the same in any order, so other texts in the batch have no effect.
+        weights = np.rint(1000 * np.sqrt(counts))
         sums = np.bincount(
             rows[owners] * self.width + values % self.width,
-            np.copysign(np.sqrt(counts)[owners], values),
+            np.copysign(weights[owners], values),
             minlength=len(texts) * self.width,
         )
         return scale_to_unit(sums.reshape(len(texts), self.width))

@@ -52,8 +52,11 @@ def feed_requests(
     start = today - timedelta(days=history_days)
     values = {"articles": articles_per_call, "bars": MAX_BARS_PER_REQUEST, "start": start, "end": today}
 
+    # url_encode writes a space as in a form, which is not valid in a path.
+    ticker = F.replace(F.url_encode("ticker"), F.lit("+"), F.lit("%20"))
+
     def call(endpoint: str) -> Column:
-        path = F.format_string(ENDPOINT_PATHS[endpoint].format(**values), F.url_encode("ticker"))
+        path = F.format_string(ENDPOINT_PATHS[endpoint].format(**values), ticker)
         period = (str(start), str(today)) if endpoint == "range" else (None, None)
         return F.struct(
             F.lit(endpoint).alias("endpoint"),

@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom import files
@@ -100,17 +100,25 @@ class Table:
         """Make these rows the whole table."""
         return self._write("replace", rows.withColumn(DELETED, F.lit(False)))
 
-    def compact(self) -> DataFrame:
-        """Rewrite the table as one batch in key order, so that reading is a plain scan again."""
-        key = self.spec.key
-        return self.replace(self.read().repartitionByRange(*key).sortWithinPartitions(*key))
+    def compact(self) -> None:
+        """Rewrite the table as one batch in key order, so that reading is a plain scan again.
+
+        Rows are kept as they are, unchecked and with any columns that other jobs have added.
+        """
+        folders = [batch.folder for batch in self._batches("/_SUCCESS")]
+        if not folders:
+            return
+        written = self.spark.read.option("basePath", self.path).parquet(*folders, mergeSchema=True)
+        spec = self.spec.with_columns(**dict(written.drop(DELETED, "batch", "write").dtypes))
+        whole = replace(self, spec=replace(spec, required=(), vector_width=None))
+        whole.replace(whole.read().repartitionByRange(*spec.key).sortWithinPartitions(*spec.key))
 
     def _batches(self, marker: str = "") -> list[_Batch]:
         paths = files.glob(self.spark, f"{self.path}/batch=*/write=*{marker}")
         found = (re.match(r".*/batch=(\d+)/write=(\w+)", path) for path in paths)
         return sorted(_Batch(int(match[1]), match[2], match[0]) for match in found)
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(f"{self.spec.ddl}, {DELETED} boolean")
 
     def _scan(self, batches: list[_Batch], *folder_columns: str) -> DataFrame:
@@ -131,12 +139,9 @@ class Table:
         self._save(rows, batch.folder)
         return self._scan([batch]).drop(DELETED)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        return writer.partitionBy(list(self.spec.partition_by))
-
     def _save(self, rows: DataFrame, folder: str) -> None:
-        self._writer(rows).parquet(folder)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(list(self.spec.partition_by)).parquet(folder)
 
     def _checked(self, rows: DataFrame, faults: dict[str, Column]) -> DataFrame:
         """The table's columns in their declared types; a faulty row fails the write."""

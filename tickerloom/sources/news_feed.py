@@ -11,39 +11,35 @@ from tickerloom.functions.json import parse_json
 from tickerloom.functions.text import normalize_symbol, or_empty
 from tickerloom.sources.responses import delivery, item_field, with_document
 
-# Articles are first read as text, which keeps the fields that no schema names.
-BODY_FIELDS = "results array<string>"
-
 INSIGHTS_FIELD = (
     "insights array<struct<ticker: string, sentiment: string, sentiment_reasoning: string>>"
 )
 
 ARTICLE_FIELDS = (
-    "title string, description string, author string, article_url string, published_utc string, "
-    f"publisher struct<name: string>, keywords array<string>, {INSIGHTS_FIELD}"
+    "id string, title string, description string, author string, article_url string, "
+    "published_utc string, publisher struct<name: string>, keywords array<string>, "
+    f"{INSIGHTS_FIELD}"
 )
 
 
-def parse_news_responses(responses: DataFrame) -> DataFrame:
-    """The responses with their ticker normalised and their body read into ``document``."""
-    return with_document(responses.withColumn("ticker", normalize_symbol("ticker")), BODY_FIELDS)
-
-
 def scan_news_feed(responses: DataFrame) -> DataFrame:
-    """One row per delivered article, with its JSON as ``payload`` and its ``id``, if it has one."""
-    articles = parse_news_responses(responses).select(
+    """One row per delivered article, with the response's ticker normalised.
+
+    The article stays JSON text in ``payload``, which keeps the fields that no schema names.
+    """
+    articles = with_document(responses, "results array<string>").select(
         "response_id",
-        "ticker",
+        normalize_symbol("ticker").alias("ticker"),
         "fetched_at",
         F.posexplode("document.results").alias("item_index", "payload"),
     )
-    article_id = evaluated_once(item_field("payload", "id")).alias("id")
-    return articles.select("*", delivery("response_id"), article_id)
+    return articles.select("*", delivery("response_id"))
 
 
 def identified_deliveries(responses: DataFrame) -> DataFrame:
-    """The delivered articles that have an id."""
-    return scan_news_feed(responses).where("id IS NOT NULL")
+    """The delivered articles that have an ``id``. Their other fields are not parsed yet."""
+    article_id = evaluated_once(item_field("payload", "id")).alias("id")
+    return scan_news_feed(responses).select("*", article_id).where("id IS NOT NULL")
 
 
 def ticker_insight(insights: Column, ticker: Column) -> Column:
@@ -56,7 +52,8 @@ def flatten_news(deliveries: DataFrame) -> DataFrame:
     insight = ticker_insight(F.col("_article.insights"), F.col("ticker"))
     article = evaluated_once(parse_json("payload", ARTICLE_FIELDS))
     return deliveries.select("*", article.alias("_article")).select(
-        *deliveries.columns,
+        *(name for name in deliveries.columns if name != "id"),
+        "_article.id",
         or_empty("_article.title").alias("title"),
         "_article.description",
         "_article.author",

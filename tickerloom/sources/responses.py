@@ -23,12 +23,13 @@ def with_document(responses: DataFrame, fields: str) -> DataFrame:
     It is null if the call failed or the body is not a well-formed object; nothing is salvaged
     from a body that was cut off.
     """
-    # Spark stops reading after the first value. Inside an outer object, trailing text is an error.
-    enclosed = F.when(succeeded(), F.concat(F.lit('{"document":'), "body", F.lit("}")))
-    parsed = parse_json(enclosed, f"document struct<{fields}>, {CORRUPT} string")
-    return responses.select("*", evaluated_once(parsed).alias("_parsed")).select(
+    # Spark stops reading after the first value. Inside an outer object, trailing text shows.
+    enclosed = F.concat(F.lit('{"document":'), "body", F.lit(',"ended":true}'))
+    schema = f"document struct<{fields}>, ended boolean, {CORRUPT} string"
+    parsed = evaluated_once(parse_json(F.when(succeeded(), enclosed), schema))
+    return responses.select("*", parsed.alias("_parsed")).select(
         *responses.columns,
-        F.expr(f"IF(_parsed.{CORRUPT} IS NULL, _parsed.document, NULL) AS document"),
+        F.expr(f"IF(_parsed.ended AND _parsed.{CORRUPT} IS NULL, _parsed.document, NULL) document"),
     )
 
 

@@ -26,7 +26,12 @@ from tickerloom.operators.watchlists import watched_only
 from tickerloom.runtime import materialize
 from tickerloom.schemas import DELIVERY_TYPE, SENTIMENTS, TableSpec
 from tickerloom.sources.lake import DELETED, Table
-from tickerloom.sources.news_feed import flatten_news, identified_deliveries, to_news_rows
+from tickerloom.sources.news_feed import (
+    flatten_news,
+    identified_deliveries,
+    scan_news_feed,
+    to_news_rows,
+)
 from tickerloom.streaming.runner import StreamRun
 
 SENTIMENT_COUNTS = TableSpec(
@@ -102,7 +107,8 @@ def stream_sentiment_counts(
 
     def load(batch: DataFrame, _: int) -> None:
         known = counted.read()
-        deliveries = flatten_news(identified_deliveries(batch)).select(*known.columns)
+        articles = flatten_news(scan_news_feed(batch)).where("id IS NOT NULL")
+        deliveries = articles.select(*known.columns)
         earliest = materialize(winning_rows(deliveries, known, article, ["delivery"], "first"))
 
         news_date = utc_date("published_utc").alias("news_date")
