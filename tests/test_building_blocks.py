@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from tickerloom.operators.as_of import as_of_join
 from tickerloom.operators.keyed import dedupe_by_key, upsert, winning_rows
 from tickerloom.operators.partitioning import broadcast_if_small, salted_join, spread
 from tickerloom.operators.ranking import number_rows, top_k
+from tickerloom.workers import keep_reading
 
 
 def skewed_rows(spark, count=3000):
@@ -104,3 +106,12 @@ def test_as_of_join_equals_a_search_of_all_events(spark, scattered, bucket_secon
 
     expected = [(n, *last_event(key, asked)) for n, key, asked in probes]
     assert tuples_of(joined, "probe", "match.event", "match.value") == expected
+
+
+def test_a_worker_takes_in_input_while_its_output_is_stalled():
+    batches = iter(range(5))
+    outputs = keep_reading(lambda inputs: (10 * n for n in inputs), batches, stall_seconds=0.01)
+    first = next(outputs)
+    time.sleep(0.5)
+    assert list(batches) == []
+    assert [first, *outputs] == [0, 10, 20, 30, 40]

@@ -29,7 +29,7 @@ from tickerloom.functions.vectors import (
     to_matrix,
     unit_rows,
 )
-from tickerloom.runtime import ship_library
+from tickerloom.workers import map_batches
 
 MAX_CENTRE_BYTES = 128 << 20
 
@@ -65,7 +65,6 @@ class Cells:
 
 def pack_vectors(rows: DataFrame, width: int) -> DataFrame:
     """The rows with a usable ``embedding``, which is packed and becomes the last column."""
-    ship_library(rows.sparkSession)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,7 +73,7 @@ def pack_vectors(rows: DataFrame, width: int) -> DataFrame:
             # Adding zero clears negative zeros, so that equal vectors have equal bytes.
             yield kept.append_column("embedding", pack(vectors + 0.0))
 
-    return rows.mapInArrow(convert, _extended(rows.drop("embedding"), "embedding binary"))
+    return map_batches(rows, convert, _extended(rows.drop("embedding"), "embedding binary"))
 
 
 def cluster(vectors: DataFrame, width: int) -> tuple[Cells, DataFrame]:
@@ -83,9 +82,9 @@ def cluster(vectors: DataFrame, width: int) -> tuple[Cells, DataFrame]:
     Returns the cells, and the vectors with their ``cell`` and ``centre_distance``. The input is
     read several times and should be materialised.
     """
-    ship_library(vectors.sparkSession)
     count = vectors.count()
-    anchors = _seeds(vectors, min(math.ceil(math.sqrt(count)), MAX_CENTRE_BYTES // (8 * width)), width)
+    cell_count = min(math.ceil(math.sqrt(count)), MAX_CENTRE_BYTES // (8 * width))
+    anchors = _seeds(vectors, cell_count, width)
     sums, sizes, _ = _pass(vectors, anchors)
     for _ in range(MAX_PASSES):
         moved_anchors = np.where(sizes[:, None] > 0, _snap(scale_to_unit(sums)), anchors)
@@ -112,7 +111,6 @@ def rank_cells(queries: DataFrame, cells: Cells, depth: int, min_vectors: int =
     Returns ``query_id``, ``cell``, ``cell_rank`` from 1, and ``cell_size``.
     """
     spark = queries.sparkSession
-    ship_library(spark)
     width = cells.width
     shared = spark.sparkContext.broadcast((_snap(scale_to_unit(cells.centres)), cells.sizes))
 
@@ -136,7 +134,7 @@ def rank_cells(queries: DataFrame, cells: Cells, depth: int, min_vectors: int =
             )
 
     schema = _extended(queries.select("query_id"), "cell int, cell_rank int, cell_size bigint")
-    return queries.select("query_id", "embedding").mapInArrow(rank, schema)
+    return map_batches(queries.select("query_id", "embedding"), rank, schema)
 
 
 def _nearest_first(similarities: np.ndarray, count: int) -> np.ndarray:
@@ -204,13 +202,10 @@ def _pass(
         return batch["cell"].to_numpy(), to_matrix(batch["totals"], width + 2)
 
     schema = "cell bigint, totals array<bigint>"
-    filled, rows = unpacked(
-        vectors.select("embedding")
-        .mapInArrow(lambda batches: add_up(assigned(batches)), schema)
-        .repartition("cell")
-        .mapInArrow(lambda batches: add_up(map(unpacked, batches)), schema)
-        .toArrow()
-    )
+    per_task = map_batches(vectors.select("embedding"), lambda part: add_up(assigned(part)), schema)
+    by_cell = per_task.repartition("cell")
+    per_cell = map_batches(by_cell, lambda part: add_up(map(unpacked, part)), schema)
+    filled, rows = unpacked(per_cell.toArrow())
     shared.unpersist()
     totals = np.zeros((cell_count, width + 2), np.int64)
     totals[filled] = rows
@@ -219,7 +214,6 @@ def _pass(
 
 def _assign(vectors: DataFrame, anchors: np.ndarray, cells: Cells) -> DataFrame:
     spark = vectors.sparkSession
-    ship_library(spark)
     width = cells.width
     shared = spark.sparkContext.broadcast((anchors, scale_to_unit(cells.centres)))
 
@@ -232,4 +226,4 @@ def _assign(vectors: DataFrame, anchors: np.ndarray, cells: Cells) -> DataFrame:
             placed = batch.append_column("cell", pa.array(cell, pa.int32()))
             yield placed.append_column("centre_distance", pa.array(distance))
 
-    return vectors.mapInArrow(assign, _extended(vectors, "cell int, centre_distance double"))
+    return map_batches(vectors, assign, _extended(vectors, "cell int, centre_distance double"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.partitioning import salted_join
-from tickerloom.runtime import materialize, ship_library
+from tickerloom.runtime import materialize
+from tickerloom.workers import map_batches
 
 _BATCHES_PER_CONTRACTION = 100
 
@@ -23,12 +24,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots get no row. A chain needs a number of steps that grows with the logarithm of its length,
     and between steps each task contracts the links it holds, which usually saves most of them.
     """
-    ship_library(links.sparkSession)
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     for step in cycle([_large_star, _small_star]):
         distinct = edges.where("node != root").distinct()
-        edges = materialize(distinct.mapInArrow(_contract, distinct.schema))
+        edges = materialize(map_batches(distinct, _contract, distinct.schema))
         if _forms_stars(edges):
             return edges
         edges = step(edges)

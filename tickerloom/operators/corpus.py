@@ -21,8 +21,8 @@ from tickerloom.functions.text import WHITE_SPACE, or_empty, strip
 from tickerloom.functions.vectors import from_matrix
 from tickerloom.operators.keyed import dedupe_by_key
 from tickerloom.operators.partitioning import spread
-from tickerloom.runtime import ship_library
 from tickerloom.sources.responses import delivery, succeeded
+from tickerloom.workers import keep_reading, map_batches, ship_library
 
 Extractor = Callable[[str], str | None]
 
@@ -109,7 +109,7 @@ def extract_main_text(pages: DataFrame, extractor: Extractor = main_text) -> Dat
             extracted = batch.drop_columns("html").append_column("main_text", texts)
             yield extracted.filter(texts.is_valid())
 
-    return fetched.mapInArrow(extract, schema)
+    return map_batches(fetched, extract, schema)
 
 
 def chunk_text(documents: DataFrame, text: str, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
@@ -177,16 +177,17 @@ def embed(rows: DataFrame, text: Column | str, encoder: Encoder) -> DataFrame:
             raise ValueError(f"{encoder.name} must give {encoder.width} finite numbers per text")
         return vectors
 
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for start in range(0, len(texts), _TEXTS_PER_CALL):
+                distinct = texts[start : start + _TEXTS_PER_CALL].fill_null("").dictionary_encode()
+                yield from_matrix(encode_checked(distinct.dictionary)[distinct.indices.to_numpy()])
+
     @F.arrow_udf(ArrayType(DoubleType()))
-    def encode(texts: pa.Array) -> pa.Array:
-        distinct = texts.fill_null("").dictionary_encode()
-        vectors = np.empty((len(distinct.dictionary), encoder.width))
-        for start in range(0, len(vectors), _TEXTS_PER_CALL):
-            call = slice(start, start + _TEXTS_PER_CALL)
-            vectors[call] = encode_checked(distinct.dictionary[call])
-        return from_matrix(vectors[distinct.indices.to_numpy()])
-
-    return rows.withColumn("embedding", encode(text))
+    def vector_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return keep_reading(encode, batches)
+
+    return rows.withColumn("embedding", vector_of(text))
 
 
 def stamp_vectors(vectors: DataFrame, encoder: Encoder, now: datetime) -> DataFrame:

@@ -39,7 +39,8 @@ from tickerloom.functions.scoring import STEERING_COLUMNS, QueryBlock
 from tickerloom.operators.keyed import dedupe_by_key
 from tickerloom.operators.partitioning import MAX_BROADCAST_BYTES, broadcast_if_small
 from tickerloom.operators.ranking import top_k
-from tickerloom.runtime import materialize, ship_library
+from tickerloom.runtime import materialize
+from tickerloom.workers import map_batches, ship_library
 
 MAX_BROADCAST_SCOPE_ROWS = 2_000_000
 BLOCK_ROWS = 4096
@@ -74,14 +75,12 @@ def nearest(
             queries, corpus, width=width, scope=scope, repeated_ids=repeated_ids
         )
 
-    spark = corpus.sparkSession
-    ship_library(spark)
-    block = spark.sparkContext.broadcast(QueryBlock(few_queries, width, few_parts))
+    block = corpus.sparkSession.sparkContext.broadcast(QueryBlock(few_queries, width, few_parts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return block.value.best_hits(batches)
 
-    hits = corpus.mapInArrow(score, _hit_schema(queries, corpus))
+    hits = map_batches(corpus, score, _hit_schema(queries, corpus))
     return _rank(hits, pc.max(few_queries["k"]).as_py() or 1, repeated_ids)
 
 

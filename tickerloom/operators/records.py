@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tickerloom.operators.keyed import dedupe_by_key
 from tickerloom.operators.partitioning import spread
 from tickerloom.operators.ranking import top_n
-from tickerloom.runtime import materialize, ship_library
+from tickerloom.runtime import materialize
 from tickerloom.sources.record_feed import RECORD_ORDER
 from tickerloom.sources.responses import with_document
+from tickerloom.workers import map_batches
 
 MAX_PAGES_PER_TASK = 100_000
 
@@ -88,12 +89,11 @@ def _pages(fetches: DataFrame) -> DataFrame:
 
 
 def _walk_in_tasks(pages: DataFrame) -> DataFrame:
-    ship_library(pages.sparkSession)
     syncs = pages.groupBy("sync_id").agg(
         F.max(F.when(F.col("is_first"), F.col("page_id"))).alias("first_page_id"),
         F.collect_list(F.array("page_id", "next_page_id", "item_count")).alias("pages"),
     )
-    return syncs.where("first_page_id IS NOT NULL").mapInArrow(_walk_batches, _WALK_SCHEMA)
+    return map_batches(syncs.where("first_page_id IS NOT NULL"), _walk_batches, _WALK_SCHEMA)
 
 
 def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

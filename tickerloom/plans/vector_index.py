@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tickerloom.functions.vectors import from_matrix, to_matrix
 from tickerloom.operators.cells import Cells, assign_cells, cluster, pack_vectors
 from tickerloom.operators.keyed import unseen_rows
+from tickerloom.operators.partitioning import spread
 from tickerloom.runtime import materialize
 from tickerloom.schemas import VECTOR_WIDTH, TableSpec
 from tickerloom.sources.lake import Lake
@@ -63,10 +64,10 @@ class VectorIndex:
         cells = self.cells()
         chunks = chunks.select("id", "article_id", "embedded_at", "embedding")
         if len(cells):
-            unseen = pack_vectors(unseen_rows(chunks, self.members(), ["id"]), self._width)
+            unseen = unseen_rows(pack_vectors(chunks, self._width), self.members(), ["id"])
             self._members.append(assign_cells(unseen, cells))
         else:
-            self._build(materialize(pack_vectors(chunks, self._width)))
+            self._build(materialize(spread(pack_vectors(chunks, self._width))))
 
     def _build(self, vectors: DataFrame) -> None:
         cells, members = cluster(vectors, self._width)

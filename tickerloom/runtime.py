@@ -1,19 +1,14 @@
-"""What jobs need from their Spark session: shared scratch space and this library on the workers."""
+"""The Spark session, and the shared scratch space in which jobs keep intermediate rows."""
 
 from __future__ import annotations
 
-import io
 import re
 import tempfile
 import uuid
-import zipfile
 from collections.abc import Mapping
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom import files
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -23,18 +18,17 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, these timestamps carry statistics that let filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_PACKAGE = Path(__file__).parent
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session tuned for these jobs. Results are the same on any other session."""
-    builder = SparkSession.builder.appName(_PACKAGE.name)
+    builder = SparkSession.builder.appName(__package__)
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
@@ -56,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_single_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix=f"{_PACKAGE.name}-")
+        folder = tempfile.mkdtemp(prefix=f"{__package__}-")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -64,28 +58,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{_PACKAGE.name}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{__package__}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers, once per application.
-
-    A package that was itself imported from an archive came with ``--py-files`` and is there.
-    """
-    archive_name = f"{_PACKAGE.name}.zip"
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(archive_name) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.write(source, source.relative_to(_PACKAGE.parent))
-    path = f"{work_folder(spark, 'library')}/{archive_name}"
-    files.create(spark, path, content.getvalue())
-    context.addPyFile(path)

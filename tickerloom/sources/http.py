@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickerloom.runtime import ship_library
 from tickerloom.sources.responses import FIRST_ERROR_STATUS
+from tickerloom.workers import map_batches
 
 # Takes the request's row, the try's number from 1 and a timeout in seconds. Returns the status and
 # the body, or raises if no answer came.
@@ -112,9 +112,7 @@ def fetch_urls(
     null, 'http_error', 'timeout' or 'no_answer'. No failure of the fetcher fails the job. Every
     action on the result fetches again, so write it out once.
     """
-    spark = requests.sparkSession
-    ship_library(spark)
-    tasks = policy.tasks or spark.sparkContext.defaultParallelism
+    tasks = policy.tasks or requests.sparkSession.sparkContext.defaultParallelism
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         caller = _Caller(fetcher, policy, clock, TaskContext.get().partitionId() % tasks, tasks)
@@ -129,7 +127,7 @@ def fetch_urls(
                     yield pa.record_batch(step.columns + added.columns, names=names)
 
     schema = StructType([*requests.schema, *from_arrow_schema(_OUTCOME)])
-    return requests.repartition(tasks, "url").mapInArrow(fetch, schema)
+    return map_batches(requests.repartition(tasks, "url"), fetch, schema)
 
 
 class _Caller:
