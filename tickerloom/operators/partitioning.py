@@ -41,18 +41,24 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure flat rows, and tell whether they are few enough to send to every executor."""
+    lengths = [
+        f"coalesce(octet_length(`{name}`), 0)"
+        for name, sql_type in rows.dtypes
+        if sql_type in ("string", "binary")
+    ]
+    row_bytes = " + ".join([str(16 + 8 * len(rows.columns)), *lengths])
+    return (rows.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0) <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure flat rows and mark them for broadcast if they fit; otherwise the join shuffles.
+    """Mark flat rows for broadcast if they are measured to fit; otherwise the join shuffles.
 
-    The extra pass pays when the other side holds vectors: adaptive execution would find the same
-    broadcast only after it had written them all to a shuffle.
+    The extra pass pays when the other side holds vectors or documents: adaptive execution would
+    find the same broadcast only after it had written them all to a shuffle.
     """
-    row_bytes = F.lit(16 + 8 * len(rows.columns))
-    for name, sql_type in rows.dtypes:
-        if sql_type in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if total_bytes <= max_bytes else rows
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
 def salted_join(

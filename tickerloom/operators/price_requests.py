@@ -57,21 +57,24 @@ def explicit_periods(requests: DataFrame) -> DataFrame:
 def bars_in_periods(periods: DataFrame, prices: DataFrame) -> DataFrame:
     """Each accepted period with ``bars``, the list of its ticker's bars in date order.
 
-    The range join runs as an equi-join on ticker and year, against blocks of at most 366 bars. A
-    request thus meets one or two rows, not every bar of its ticker's history.
+    Periods are first widened to whole calendar years, which leaves a ticker only a few distinct
+    spans however often it is asked about. Each span gets its bars once, as a list of at most 366 a
+    year, and each request then cuts its period from that list. The answers are never shuffled.
     """
-    blocks = prices.groupBy("ticker", F.year("trade_date").alias("year")).agg(
-        F.sort_array(F.collect_list(F.struct(*BAR_COLUMNS))).alias("block")
+    span = ["ticker", "first_year", "last_year"]
+    wanted = periods.where("reason IS NULL").selectExpr(
+        *PERIOD_COLUMNS, "year(from_date) AS first_year", "year(to_date) AS last_year"
     )
-    years = F.explode(F.sequence(F.year("from_date"), F.year("to_date")))
-    wanted = periods.where("reason IS NULL").select(*PERIOD_COLUMNS, years.alias("year"))
-    piece = F.expr("filter(block, bar -> bar.trade_date BETWEEN from_date AND to_date)")
-    pieces = F.collect_list(F.when(F.isnotnull("piece"), F.struct("year", "piece")))
-    return (
-        salted_join(wanted, blocks, ["ticker", "year"], "left", salt_by=["request_id"])
-        .select(*PERIOD_COLUMNS, "year", piece.alias("piece"))
-        .groupBy(*PERIOD_COLUMNS)
-        .agg(F.flatten(F.sort_array(pieces)["piece"]).alias("bars"))
+    span_bars = (
+        prices.repartition("ticker")
+        .join(wanted.select(*span).distinct(), "ticker")
+        .where("year(trade_date) BETWEEN first_year AND last_year")
+        .groupBy(*span)
+        .agg(F.sort_array(F.collect_list(F.struct(*BAR_COLUMNS))).alias("bars"))
+    )
+    in_period = F.expr("filter(bars, bar -> bar.trade_date BETWEEN from_date AND to_date)")
+    return salted_join(wanted, span_bars, span, "left", salt_by=["request_id"]).select(
+        *PERIOD_COLUMNS, F.coalesce(in_period, F.array()).alias("bars")
     )
 
 

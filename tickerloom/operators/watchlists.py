@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import instant, utc_date
 from tickerloom.functions.text import normalize_symbol
 from tickerloom.operators.news import newest_article, newest_first, recent_news
-from tickerloom.operators.partitioning import salted_join
+from tickerloom.operators.partitioning import fits_broadcast, salted_join
 from tickerloom.operators.prices import close_change
 from tickerloom.operators.ranking import number_rows, top_k
 
@@ -41,12 +41,12 @@ def tracked_tickers(watchlist: DataFrame) -> DataFrame:
 
 
 def watched_only(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The rows whose ``ticker``, in any spelling, is on someone's watchlist."""
-    watched = watch_entries(watchlist).select(F.col("ticker").alias("watched")).distinct()
-    # With a shuffle of its own after the aggregation, this side lets adaptive execution split a
-    # hot ticker, should there ever be too many tickers to broadcast.
-    is_watched = normalize_symbol("ticker") == normalize_symbol("watched")
-    return rows.join(watched, is_watched, "left_semi")
+    """The rows whose ``ticker`` is on someone's watchlist, with that column normalised."""
+    watched = watch_entries(watchlist).select("ticker").distinct()
+    rows = rows.withColumn("ticker", normalize_symbol("ticker"))
+    if fits_broadcast(watched):
+        return rows.join(F.broadcast(watched), "ticker", "left_semi")
+    return salted_join(rows, watched, ["ticker"], "left_semi", salt_by=rows.columns)
 
 
 def user_watchlists(watchlist: DataFrame, users: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ PRICE_SUMMARY_FROM_FEED_SQL = sql.summaries_of(_RESPONSE_BARS, "response_id")
 
 def extract_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one usable price of each previous-close response, or null."""
-    quotes = scan_quotes(Snapshot(spark, data_dir)[PRICE_RESPONSES])
+    quotes = scan_quotes(spread(Snapshot(spark, data_dir)[PRICE_RESPONSES]))
     return quotes.select("response_id", "ticker", "latest_price").distinct()
 
 
@@ -100,7 +100,8 @@ EXTRACT_LATEST_PRICE_SQL = f"SELECT response_id, ticker, latest_price FROM {sql.
 def latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every latest-price request answered with the quote that had been fetched by then."""
     data = Snapshot(spark, data_dir)
-    return price_requests.latest_quote(data[USER_REQUESTS], scan_quotes(data[PRICE_RESPONSES]))
+    quotes = scan_quotes(spread(data[PRICE_RESPONSES]))
+    return price_requests.latest_quote(data[USER_REQUESTS], quotes)
 
 
 LATEST_QUOTE_SQL = f"""

@@ -30,7 +30,7 @@ def record_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECORD_SYNC_SQL = f"""
-SELECT item ->> '$.id' AS id, page_id, item_index, CAST(item AS VARCHAR) AS payload,
+SELECT item ->> '$.id' AS id, page_id, item_index, {sql.json_text("item")} AS payload,
        {sql.utc("fetched_at")} AS synced_at
 FROM {sql.items_of("record_pages", "items")}
 WHERE id IS NOT NULL

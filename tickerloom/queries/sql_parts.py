@@ -42,6 +42,15 @@ def usable(vector: str) -> str:
     return f"({finite(vector)} AND len([x FOR x IN {vector} IF x <> 0]) > 0)"
 
 
+def json_text(value: str) -> str:
+    """JSON as Spark spells it, with characters beyond U+FFFF escaped as surrogate pairs."""
+    escape = r"printf('\u%X\u%X', 55232 + unicode(wide) // 1024, 56320 + unicode(wide) % 1024)"
+    return rf"""list_reduce(
+        regexp_extract_all({value}, '[\x{{10000}}-\x{{10FFFF}}]'),
+        lambda spelled, wide: replace(spelled, wide, {escape}),
+        CAST({value} AS VARCHAR))"""
+
+
 def requests_of(*operations: str) -> str:
     """The distinct requests of some operations, with ``ticker`` and ``asker`` cleaned."""
     return f"""(
@@ -104,7 +113,7 @@ DELIVERED_ARTICLES = rf"""(
            insight ->> '$.sentiment_reasoning' AS sentiment_reasoning,
            CASE WHEN regexp_full_match(published, '\d{{4}}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)')
                 THEN {utc("TRY_CAST(published AS TIMESTAMPTZ)")} END AS published_utc,
-           CAST(item AS VARCHAR) AS payload
+           {json_text("item")} AS payload
     FROM (SELECT *, item ->> '$.published_utc' AS published,
                  {insight_of("item", "ticker")} AS insight
           FROM {items_of("news_responses", "results")}))"""

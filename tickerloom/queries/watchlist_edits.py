@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.operators.partitioning import spread
 from tickerloom.operators.watchlist_edits import PAIR, decide_web_additions
 from tickerloom.operators.watchlists import with_display_price
 from tickerloom.plans import watchlist_updates as updates
@@ -38,7 +39,7 @@ _WEB_ADDITIONS = f"""(
 def price_watchlist_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web addition with its latest price, or the reason why it is rejected."""
     data = Snapshot(spark, data_dir)
-    quotes = scan_quotes(data[PRICE_RESPONSES])
+    quotes = scan_quotes(spread(data[PRICE_RESPONSES]))
     return decide_web_additions(data[USER_REQUESTS], quotes).drop("requested_at")
 
 
@@ -50,7 +51,7 @@ def watchlist_priced_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     lake = data.branch()
     table, rejections = lake.table(WATCHLIST), lake.table(REJECTED_REQUESTS)
-    quotes = scan_quotes(data[PRICE_RESPONSES])
+    quotes = scan_quotes(spread(data[PRICE_RESPONSES]))
     updates.apply_web_additions(table, rejections, data[USER_REQUESTS], quotes)
     return with_display_price(table.read())
 
@@ -94,7 +95,7 @@ def watchlist_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all additions and removals of both channels in order; returns the whole watchlist."""
     data = Snapshot(spark, data_dir)
     table = data.branch().table(WATCHLIST)
-    updates.replay_requests(table, data[USER_REQUESTS], scan_quotes(data[PRICE_RESPONSES]))
+    updates.replay_requests(table, data[USER_REQUESTS], scan_quotes(spread(data[PRICE_RESPONSES])))
     return with_display_price(table.read())
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom import files
-from tickerloom.operators.keyed import dedupe_by_key, unseen_rows, upsert
+from tickerloom.operators.keyed import dedupe_by_key, unseen_rows
 from tickerloom.runtime import work_folder
 from tickerloom.schemas import TableSpec
 
@@ -70,10 +70,10 @@ class Table:
             rows = self._reader().parquet(self.base).unionByName(rows)
         if pending:
             changes = self._scan(pending, "batch")
+            unchanged = unseen_rows(rows, changes, self.spec.key)
             if len(pending) > 1:
                 changes = dedupe_by_key(changes, self.spec.key, ["batch"], "last")
-            rows = upsert(rows, changes.drop("batch"), self.spec.key)
-            rows = rows.where(f"{DELETED} IS NOT TRUE")
+            rows = unchanged.unionByName(changes.drop("batch").where(f"NOT {DELETED}"))
         return rows.select(*self.spec.columns)
 
     def append(self, rows: DataFrame) -> DataFrame:
