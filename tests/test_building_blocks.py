@@ -115,3 +115,13 @@ def test_a_worker_takes_in_input_while_its_output_is_stalled():
     time.sleep(0.5)
     assert list(batches) == []
     assert [first, *outputs] == [0, 10, 20, 30, 40]
+
+
+def test_as_of_join_splits_a_burst_of_probes_at_one_instant(spark, scattered):
+    probes = spark.range(100_000).select("id", F.lit("a").alias("key"), F.lit(at(5)).alias("asked"))
+    events = frame(spark, "event int, key string, happened timestamp", [(n, "a", at(n)) for n in range(9)])
+    times = {"probe_time": "asked", "event_time": "happened"}
+    joined = as_of_join(probes, events, key="key", tiebreak="event", into="match", **times)
+    per_task = tuples_of(joined.groupBy("match.event", F.spark_partition_id()).count(), "event", "count")
+    assert {event for event, _ in per_task} == {5}
+    assert sum(count for _, count in per_task) == 100_000 > 2 * max(count for _, count in per_task)

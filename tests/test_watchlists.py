@@ -137,3 +137,9 @@ def test_audience_estimates_are_near_the_true_counts(spark, data_dir):
     assert [row[:2] for row in estimates] == sorted(users)
     for ticker, period, estimate in estimates:
         assert estimate == pytest.approx(len(users[ticker, period]), rel=0.05, abs=1)
+
+
+def test_an_absurd_price_does_not_fail_the_job(spark, table):
+    asked = [request(n, "watch_add", f"X{n}", latest_price=price) for n, price in enumerate([1e300, float("nan")])]
+    updates.apply_agent_additions(table, frame(spark, USER_REQUESTS, asked))
+    assert entries_of(table)[1:3] == [("X0", None, at()), ("X1", None, at())]

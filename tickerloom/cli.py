@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
+from tickerloom.functions.dates import instant
 from tickerloom.functions.encoders import DEFAULT_ENCODER, Encoder, encoder_width, get_encoder
 from tickerloom.operators import corpus, research, search
+from tickerloom.operators.news import NEWS_PER_TICKER
 from tickerloom.operators.price_requests import DEFAULT_HISTORY_DAYS
 from tickerloom.operators.retries import price_retry_list
 from tickerloom.plans import daily_runs, fetching, news_ingest, serving, watchlist_updates
@@ -67,6 +69,12 @@ def _read(lake: Lake, *specs: TableSpec) -> list[DataFrame]:
     return [lake.table(spec).read() for spec in specs]
 
 
+def _landed(lake: Lake, options: Namespace, *specs: TableSpec) -> list[DataFrame]:
+    """Logs from ``--since`` on."""
+    logs = [(lake.table(spec).read(), F.col(spec.written_at)) for spec in specs]
+    return [rows.where(time >= instant(options.since)) if options.since else rows for rows, time in logs]
+
+
 def _encoder(options: Namespace) -> Encoder:
     return get_encoder(options.encoder_name, options.model_folder)
 
@@ -100,6 +108,8 @@ def _fetch_feeds(options: Namespace) -> DataFrame:
         options.now.date(),
         endpoints=["range"] if options.only_failed_prices else options.endpoints,
         history_days=options.history_days,
+        articles_per_call=options.articles_per_call,
+        published_since=options.since and options.since.date(),
     )
     token = options.token_file and options.token_file.read_text().strip()
     fetcher = HttpGet({"Authorization": f"Bearer {token}"} if token else {})
@@ -127,7 +137,7 @@ def _ingest_news(options: Namespace) -> None:
     lake = _lake(options)
     store = ServingStore(lake.spark, options.serving_url) if options.serving_url else None
     watchlist = lake.table(schemas.WATCHLIST, options.watchlist_table).read()
-    landed = _read(lake, schemas.NEWS_RESPONSES, schemas.ARTICLE_PAGES)
+    landed = _landed(lake, options, schemas.NEWS_RESPONSES, schemas.ARTICLE_PAGES)
     news_ingest.ingest_news_corpus(lake, watchlist, *landed, options.now, settings, store)
 
 
@@ -141,7 +151,7 @@ def _daily_news(options: Namespace) -> DataFrame:
 def _sync_news(options: Namespace) -> None:
     """Upsert the delivered articles of all well-formed tickers."""
     lake = _lake(options)
-    (responses,) = _read(lake, schemas.NEWS_RESPONSES)
+    (responses,) = _landed(lake, options, schemas.NEWS_RESPONSES)
     news_ingest.sync_news(lake.table(schemas.NEWS), responses, options.now)
 
 
@@ -149,27 +159,28 @@ def _ingest_prices(options: Namespace) -> DataFrame:
     """Upsert the delivered bars of watched tickers."""
     lake = _lake(options)
     names = {"watchlist_table": options.watchlist_table, "price_table": options.price_table}
-    coverage = ingest_prices(lake, *_read(lake, schemas.PRICE_RESPONSES), options.now, **names)
-    return coverage.orderBy("ticker")
+    (responses,) = _landed(lake, options, schemas.PRICE_RESPONSES)
+    return ingest_prices(lake, responses, options.now, **names).orderBy("ticker")
 
 
 def _sync_records(options: Namespace) -> None:
     """Upsert the items of the landed record pages."""
     lake = _lake(options)
-    sync_records(lake.table(schemas.RECORDS), *_read(lake, schemas.RECORD_PAGES))
+    sync_records(lake.table(schemas.RECORDS), *_landed(lake, options, schemas.RECORD_PAGES))
 
 
 def _quarantine(options: Namespace) -> DataFrame:
     """Keep the responses and items that the loads skip."""
     lake = _lake(options)
-    feeds = _read(lake, schemas.NEWS_RESPONSES, schemas.PRICE_RESPONSES, schemas.RECORD_PAGES)
+    feeds = _landed(lake, options, schemas.NEWS_RESPONSES, schemas.PRICE_RESPONSES, schemas.RECORD_PAGES)
     return quarantine_feeds(lake, *feeds).groupBy("feed", "reason").count()
 
 
 def _apply_requests(options: Namespace) -> None:
     """Apply the users' watchlist edits, and save their notes and reports."""
     lake = _lake(options)
-    requests, responses = _read(lake, schemas.USER_REQUESTS, schemas.PRICE_RESPONSES)
+    (requests,) = _landed(lake, options, schemas.USER_REQUESTS)
+    (responses,) = _read(lake, schemas.PRICE_RESPONSES)
     watchlist, entries = lake.table(schemas.WATCHLIST), lake.table(schemas.RESEARCH_ENTRIES)
     watchlist_updates.replay_requests(watchlist, requests, scan_quotes(responses))
     for kind in (research.NOTE, research.REPORT):
@@ -259,6 +270,7 @@ def _parser() -> ArgumentParser:
     lake.add_argument("--lake", required=True, help="the folder that holds the tables")
     lake.add_argument("--base", help="a folder of <table>.parquet data from which the tables start")
     lake.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the time to stamp")
+    lake.add_argument("--since", type=_instant, help="skip responses and requests before this time")
 
     vectors = ArgumentParser(add_help=False, parents=[lake])
     vectors.add_argument("--encoder", dest="encoder_name", default=DEFAULT_ENCODER)
@@ -288,6 +300,7 @@ def _parser() -> ArgumentParser:
     option("--token-file", type=Path, help="a file that holds the API's bearer token")
     option("--endpoints", nargs="+", choices=fetching.ENDPOINT_PATHS, default=["news", "range"])
     option("--history-days", type=int, default=DEFAULT_HISTORY_DAYS)
+    option("--articles-per-call", type=int, default=NEWS_PER_TICKER)
     option("--calls-per-minute", type=float, default=FEED_POLICY.calls_per_minute)
     option("--only-failed-prices", action="store_true", help="fetch only the price retry list")
 

@@ -36,6 +36,16 @@ def is_usable_vector(vector: Column | str, width: int) -> Column:
     return is_finite_vector(vector, width) & has_direction
 
 
+def cosine_distance(left: Column | str, right: Column | str) -> Column:
+    """1 minus the cosine similarity of two arrays in one row; null if either is all zero."""
+
+    def dot(one: Column | str, other: Column | str) -> Column:
+        products = F.zip_with(one, other, lambda x, y: x * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    return 1 - F.try_divide(dot(left, right), F.sqrt(dot(left, left)) * F.sqrt(dot(right, right)))
+
+
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Dot products row by row. Unlike in a matrix product, equal rows give equal bits."""
     return np.einsum("ij,ij->i", left, right)

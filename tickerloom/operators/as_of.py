@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.operators.keyed import dedupe_by_key
+from tickerloom.operators.partitioning import SALT, with_salts
+
 
 def as_of_join(
     probes: DataFrame,
@@ -20,43 +23,47 @@ def as_of_join(
     """Give each probe the last event of its key at or before its time, as a struct or null.
 
     Probes and events are merged into one timeline, so no pairs are formed. The timeline of a key
-    is cut into time buckets that are scanned independently, which splits a hot key. Each bucket
-    starts with the last event of earlier buckets, found from one aggregate per key and bucket.
+    is cut into time buckets that are scanned independently, and a bucket with a burst of probes is
+    salted. Each bucket starts with the last event of the earlier ones, which is found from one
+    aggregate per key and bucket.
 
     Args:
         tiebreak: Of events at the same time, the one with the greatest value here is the last.
         into: The name of the new column, a struct of the event's columns other than ``key``.
     """
-    details = [name for name in events.columns if name not in (key, event_time, tiebreak)]
-    event = F.struct(event_time, tiebreak, *details).alias(into)
-    timeline = (
-        probes.select("*", F.col(probe_time).alias("_time"), F.lit(True).alias("_is_probe"))
-        .unionByName(
-            events.select(key, F.col(event_time).alias("_time"), event), allowMissingColumns=True
-        )
-        .withColumn("_bucket", F.floor(F.unix_seconds("_time") / bucket_seconds))
-    )
 
-    earlier_buckets = (
-        Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    def timed(rows: DataFrame, time: str) -> DataFrame:
+        number = F.floor(F.unix_seconds(time) / bucket_seconds)
+        return rows.withColumns({"_time": F.col(time), "_bucket": number})
+
+    bucket = [key, "_bucket"]
+    details = [name for name in events.columns if name not in (key, event_time)]
+    asked = timed(probes, probe_time).withColumn("_is_probe", F.lit(True))
+    happened = timed(dedupe_by_key(events, [key, event_time], [tiebreak], "last"), event_time).select(
+        *bucket, "_time", F.struct(event_time, *details).alias(into)
     )
+
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        timeline.groupBy(key, "_bucket")
+        asked.unionByName(happened, allowMissingColumns=True)
+        .groupBy(*bucket)
         .agg(F.max(into).alias(into), F.max("_is_probe").alias("_is_probed"))
-        .withColumn(into, F.last(into, ignorenulls=True).over(earlier_buckets))
-        .where(F.col("_is_probed") & F.col(into).isNotNull())
+        .withColumn(into, F.last(into, ignorenulls=True).over(earlier))
+        .where(F.col("_is_probed") & F.isnotnull(into))
         .drop("_is_probed")
     )
+    known = happened.unionByName(carried_in, allowMissingColumns=True)
+    asked, known = with_salts(asked, known, bucket, salt_by=probes.columns)
 
     # Nulls sort first: the carried event leads its bucket, and events precede equal probes.
     so_far = (
-        Window.partitionBy(key, "_bucket")
+        Window.partitionBy(*bucket, SALT)
         .orderBy("_time", "_is_probe")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        timeline.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn(into, F.max(into).over(so_far))
+        asked.unionByName(known, allowMissingColumns=True)
+        .withColumn(into, F.last(into, ignorenulls=True).over(so_far))
         .where("_is_probe")
         .select(*probes.columns, into)
     )

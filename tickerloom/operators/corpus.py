@@ -20,7 +20,7 @@ from tickerloom.functions.html import main_text
 from tickerloom.functions.text import WHITE_SPACE, or_empty, strip
 from tickerloom.functions.vectors import from_matrix
 from tickerloom.operators.keyed import dedupe_by_key
-from tickerloom.operators.partitioning import spread
+from tickerloom.operators.partitioning import salted_join, spread
 from tickerloom.sources.responses import delivery, succeeded
 from tickerloom.workers import keep_reading, map_batches, ship_library
 
@@ -164,7 +164,8 @@ def article_chunks(
     )
     earliest = dedupe_by_key(passages, ["url", "chunk_index"], ["delivery"], "first")
     articles = fetchable_articles(news).toDF("article_id", "ticker", "url")
-    return articles.join(earliest, "url").drop("url").withColumn("id", chunk_id("article_id"))
+    chunks = salted_join(articles, earliest, ["url"], salt_by=["article_id"])
+    return chunks.drop("url").withColumn("id", chunk_id("article_id"))
 
 
 def embed(rows: DataFrame, text: Column | str, encoder: Encoder) -> DataFrame:

@@ -16,6 +16,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
 ROWS_PER_SALT = 5_000
+SALT = "_salt"
 
 _MIN_TASK_BYTES = 128 << 10
 _SPLIT_BYTES = 128 << 20
@@ -61,36 +62,51 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
-def salted_join(
+def with_salts(
     skewed: DataFrame,
     other: DataFrame,
     on: Sequence[str],
-    how: str = "inner",
     *,
     salt_by: Sequence[str],
     rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """An inner, left, semi or anti join that splits the hot keys of its left side over many tasks.
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``SALT`` to two frames that are to meet on a key and that column.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
-    and nothing later reuses the partitioning. That fails in the commonest case here, a lookup in
-    per-key aggregates. So the rows of each hot key are dealt to salts by a hash of ``salt_by``,
-    and only the partners of hot keys are repeated, once per salt.
+    The rows of each hot key of ``skewed`` are dealt to salts by a hash of ``salt_by``. In ``other``,
+    only the rows of those keys are repeated, once per salt.
     """
     key_hash = F.xxhash64(*on)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
     hot_keys = F.broadcast(
         skewed.groupBy(key_hash.alias("_hot_key"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_hot_key")
+        .agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), "_hot_key")
         .limit(MAX_HOT_KEYS)
-        .select("_hot_key", salts.alias("_salts"))
     )
     is_hot = key_hash == F.col("_hot_key")
-    salt_count = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*salt_by), salt_count)
-    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
-    left = skewed.join(hot_keys, is_hot, "left").select(*skewed.columns, one_salt.alias("_salt"))
-    right = other.join(hot_keys, is_hot, "left").select(*other.columns, every_salt.alias("_salt"))
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    salts = f"least(coalesce(_salts, 1), {MAX_SALTS})"
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(hot_keys, is_hot, "left").withColumn(SALT, salt).drop("_hot_key", "_salts")
+
+    one_salt = F.pmod(F.xxhash64(*salt_by), F.expr(salts))
+    return salted(skewed, one_salt), salted(other, F.expr(f"explode(sequence(0, {salts} - 1))"))
+
+
+def salted_join(
+    skewed: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    salt_by: Sequence[str],
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner, left, semi or anti join that splits the hot keys of its left side over many tasks.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
+    and judges by input size alone. That fails for a lookup in per-key aggregates, and for a join
+    that makes many rows out of few.
+    """
+    left, right = with_salts(skewed, other, on, salt_by=salt_by, rows_per_salt=rows_per_salt)
+    return left.join(right, [*on, SALT], how).drop(SALT)

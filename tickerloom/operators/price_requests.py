@@ -143,7 +143,7 @@ def with_quote(requests: DataFrame, quotes: DataFrame, symbol: str, *fields: str
     events = quotes.select(F.col("ticker").alias(symbol), "fetched_at", "response_id", *fields)
     return as_of_join(
         requests,
-        events.distinct(),
+        events,
         key=symbol,
         probe_time="requested_at",
         event_time="fetched_at",

@@ -62,6 +62,9 @@ def number_rows(
             F.sum("_rows").over(whole_group).alias("_size"),
         )
     )
+    if not group:
+        # One row per slice.
+        shifts = F.broadcast(shifts)
     added = [(F.col("_place") + F.col("_shift")).alias(number)]
     if size:
         added.append(F.col("_size").alias(size))

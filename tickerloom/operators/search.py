@@ -38,6 +38,8 @@ def one_question(
     **options: object,
 ) -> DataFrame:
     """A question table with a single row. Options are its other columns, such as ``ticker``."""
+    if not question.strip():
+        raise ValueError("The question is blank")
     unknown = options.keys() - QUESTIONS.columns.keys()
     if unknown:
         raise ValueError(f"A question has no {', '.join(sorted(unknown))}")

@@ -15,6 +15,7 @@ from tickerloom.operators.keyed import dedupe_by_key, unseen_rows
 from tickerloom.operators.partitioning import salted_join
 from tickerloom.operators.price_requests import with_quote
 from tickerloom.operators.requests import REQUEST_ORDER, distinct_requests
+from tickerloom.operators.watchlists import with_stored_price
 from tickerloom.schemas import WATCHLIST
 from tickerloom.sources.lake import DELETED
 
@@ -98,7 +99,7 @@ def unquoted_edits(requests: DataFrame) -> DataFrame:
     is_removal = F.col("operation") == REMOVE
     chosen = requests.where(is_removal | (F.col("channel") == "agent"))
     return (
-        _edit_requests(chosen, ADD, REMOVE)
+        with_stored_price(_edit_requests(chosen, ADD, REMOVE))
         .where("is_valid")
         .withColumn("action", F.when(is_removal, "delete").otherwise("insert"))
         .select(*EDIT_COLUMNS)
@@ -107,7 +108,7 @@ def unquoted_edits(requests: DataFrame) -> DataFrame:
 
 def quoted_edits(web_additions: DataFrame) -> DataFrame:
     """The edits that decided web additions make."""
-    accepted = web_additions.where("status = 'success'")
+    accepted = with_stored_price(web_additions.where("status = 'success'"))
     return accepted.withColumn("action", F.lit("overwrite")).select(*EDIT_COLUMNS)
 
 

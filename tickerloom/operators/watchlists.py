@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import instant, utc_date
 from tickerloom.functions.text import normalize_symbol
+from tickerloom.operators.keyed import unseen_rows
 from tickerloom.operators.news import newest_article, newest_first, recent_news
 from tickerloom.operators.partitioning import fits_broadcast, salted_join
 from tickerloom.operators.prices import close_change
 from tickerloom.operators.ranking import number_rows, top_k
+from tickerloom.schemas import WATCHLIST
 
 
 def watch_entries(watchlist: DataFrame) -> DataFrame:
@@ -28,6 +30,12 @@ def with_display_price(entries: DataFrame) -> DataFrame:
     return entries.withColumn("latest_price", F.col("latest_price").cast("double"))
 
 
+def with_stored_price(entries: DataFrame) -> DataFrame:
+    """The entries with their price as the table holds it. An absurdly large one becomes unknown."""
+    stored_price = F.col("latest_price").try_cast(WATCHLIST.columns["latest_price"])
+    return entries.withColumn("latest_price", stored_price)
+
+
 def user_tickers(watchlist: DataFrame) -> DataFrame:
     """Each user's tickers, once however many spellings they hold."""
     return watch_entries(watchlist).select("email", "ticker").distinct()
@@ -56,15 +64,16 @@ def user_watchlists(watchlist: DataFrame, users: DataFrame) -> DataFrame:
     """
     users = users.select("email").distinct()
     entries = with_display_price(watchlist.select("email", "symbol", "latest_price", "updated_at"))
-    listed = users.join(entries, "email", "left")
-    numbered = number_rows(listed, ["email"], ["symbol"], "number", "size")
-    return numbered.selectExpr(
+    listed = salted_join(entries, users, ["email"], "left_semi", salt_by=["symbol"])
+    numbered = number_rows(listed, ["email"], ["symbol"], "entry_rank", "entry_count")
+    without_entries = unseen_rows(users, numbered.where("entry_rank = 1"), ["email"])
+    return numbered.unionByName(without_entries, allowMissingColumns=True).selectExpr(
         "email",
-        "CAST(IF(symbol IS NULL, 0, number) AS int) AS entry_rank",
+        "CAST(coalesce(entry_rank, 0) AS int) AS entry_rank",
         "symbol",
         "latest_price",
         "updated_at",
-        "IF(symbol IS NULL, 0, size) AS entry_count",
+        "coalesce(entry_count, 0) AS entry_count",
     )
 
 
@@ -121,5 +130,5 @@ def refreshed_entries(watchlist: DataFrame, prices: DataFrame, now: datetime) ->
         .agg(F.max_by("close_price", "trade_date").alias("latest_price"))
     )
     entries = watchlist.select("symbol", "email", normalize_symbol("symbol").alias("ticker"))
-    priced = salted_join(entries, closes, ["ticker"], salt_by=["email"])
+    priced = salted_join(entries, with_stored_price(closes), ["ticker"], salt_by=["email"])
     return priced.select("symbol", "email", "latest_price", instant(now).alias("updated_at"))

@@ -27,7 +27,7 @@ from tickerloom.sources.lake import Lake
 
 # The market data API's address for each endpoint; %s stands for the ticker.
 ENDPOINT_PATHS = {
-    "news": "/v2/reference/news?ticker=%s&limit={articles}&order=desc&sort=published_utc",
+    "news": "/v2/reference/news?ticker=%s&limit={articles}&order=desc&sort=published_utc{since}",
     "range": "/v2/aggs/ticker/%s/range/1/day/{start}/{end}?adjusted=true&sort=asc&limit={bars}",
     "prev": "/v2/aggs/ticker/%s/prev",
 }
@@ -47,11 +47,17 @@ def feed_requests(
     endpoints: Sequence[str] = ("news", "range"),
     history_days: int = DEFAULT_HISTORY_DAYS,
     articles_per_call: int = NEWS_PER_TICKER,
+    published_since: date | None = None,
 ) -> DataFrame:
     """One request per watched ticker and endpoint."""
     start = today - timedelta(days=history_days)
-    values = {"articles": articles_per_call, "bars": MAX_BARS_PER_REQUEST, "start": start, "end": today}
-
+    values = {
+        "articles": articles_per_call,
+        "since": f"&published_utc.gte={published_since}" if published_since else "",
+        "bars": MAX_BARS_PER_REQUEST,
+        "start": start,
+        "end": today,
+    }
     # url_encode writes a space as in a form, which is not valid in a path.
     ticker = F.replace(F.url_encode("ticker"), F.lit("+"), F.lit("%20"))
 

@@ -65,16 +65,16 @@ class VectorIndex:
         chunks = chunks.select("id", "article_id", "embedded_at", "embedding")
         if len(cells):
             unseen = unseen_rows(pack_vectors(chunks, self._width), self.members(), ["id"])
-            self._members.append(assign_cells(unseen, cells))
+            self._members.write("append", assign_cells(unseen, cells))
         else:
             self._build(materialize(spread(pack_vectors(chunks, self._width))))
 
     def _build(self, vectors: DataFrame) -> None:
         cells, members = cluster(vectors, self._width)
-        self._members.replace(members)
+        self._members.write("replace", members)
         centres = {
             "cell": np.arange(len(cells)),
             "cell_size": cells.sizes,
             "centre": from_matrix(cells.centres),
         }
-        self._centres.replace(vectors.sparkSession.createDataFrame(pa.table(centres)))
+        self._centres.write("replace", vectors.sparkSession.createDataFrame(pa.table(centres)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.operators import watchlist_edits as edits
 from tickerloom.operators.keyed import dedupe_by_key
 from tickerloom.operators.requests import REQUEST_ORDER, rejected_requests
-from tickerloom.operators.watchlists import refreshed_entries
+from tickerloom.operators.watchlists import refreshed_entries, with_stored_price
 from tickerloom.runtime import materialize
 from tickerloom.sources.lake import Table
 
@@ -22,7 +22,7 @@ def apply_web_additions(
     outcomes = materialize(edits.decide_web_additions(requests, quotes))
     reason = F.nullif("status", F.lit("success"))
     rejections.merge(rejected_requests(outcomes, edits.ADD, "symbol", reason))
-    last = dedupe_by_key(outcomes.where(reason.isNull()), edits.PAIR, REQUEST_ORDER, "last")
+    last = dedupe_by_key(edits.quoted_edits(outcomes), edits.PAIR, REQUEST_ORDER, "last")
     watchlist.merge(last.withColumnRenamed("requested_at", "updated_at"))
     return outcomes
 
@@ -30,7 +30,7 @@ def apply_web_additions(
 def apply_agent_additions(watchlist: Table, requests: DataFrame) -> DataFrame:
     """Insert the absent pairs that the agent added; returns the outcomes."""
     outcomes = materialize(edits.decide_agent_additions(requests, watchlist.read()))
-    watchlist.append(outcomes.where("status = 'success'"))
+    watchlist.append(with_stored_price(outcomes.where("status = 'success'")))
     return outcomes
 
 

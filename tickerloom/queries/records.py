@@ -13,12 +13,26 @@ from tickerloom.operators.partitioning import spread
 from tickerloom.plans.record_sync import sync_records
 from tickerloom.queries import sql_parts as sql
 from tickerloom.schemas import RECORD_PAGES, RECORDS
+from tickerloom.sources import record_feed
 from tickerloom.sources.lake import Snapshot
-from tickerloom.sources.record_feed import scan_paged_records
 
 FIRST_SYNC_AT = datetime(2024, 1, 28, tzinfo=UTC)
 
 
+def scan_paged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per delivered item that has an id, repeats included."""
+    pages = Snapshot(spark, data_dir)[RECORD_PAGES]
+    return record_feed.scan_paged_records(pages.dropDuplicates(["page_id"]))
+
+
+SCAN_PAGED_RECORDS_SQL = f"""
+SELECT item ->> '$.id' AS id, page_id, item_index, {sql.json_text("item")} AS payload,
+       {sql.utc("fetched_at")} AS synced_at
+FROM {sql.items_of("record_pages", "items")}
+WHERE id IS NOT NULL
+"""
+
+
 def record_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the records in two runs, at ``FIRST_SYNC_AT`` and at the end; returns the table."""
     data = Snapshot(spark, data_dir)
@@ -30,19 +44,16 @@ def record_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECORD_SYNC_SQL = f"""
-SELECT item ->> '$.id' AS id, page_id, item_index, {sql.json_text("item")} AS payload,
-       {sql.utc("fetched_at")} AS synced_at
-FROM {sql.items_of("record_pages", "items")}
-WHERE id IS NOT NULL
+SELECT * FROM ({SCAN_PAGED_RECORDS_SQL})
 QUALIFY row_number() OVER (PARTITION BY id
-                           ORDER BY fetched_at DESC, page_id DESC, item_index DESC) = 1
+                           ORDER BY synced_at DESC, page_id DESC, item_index DESC) = 1
 """
 
 
 def recent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most recently synced records."""
     pages = spread(Snapshot(spark, data_dir)[RECORD_PAGES])
-    return records.recent_records(scan_paged_records(pages))
+    return records.recent_records(record_feed.scan_paged_records(pages))
 
 
 RECENT_RECORDS_SQL = f"""

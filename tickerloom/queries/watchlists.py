@@ -24,6 +24,22 @@ FROM {sql.WATCHED_PAIRS} GROUP BY ticker
 """
 
 
+def watched_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored articles of the tickers that anyone watches."""
+    data = Snapshot(spark, data_dir)
+    articles = data[NEWS].select("ticker", "id", "title", "published_utc")
+    return watchlists.watched_only(articles, data[WATCHLIST])
+
+
+WATCHED_ONLY_SQL = f"""
+SELECT * FROM (
+    SELECT {sql.normalized("ticker")} AS ticker, id, title,
+           {sql.utc("published_utc")} AS published_utc
+    FROM news_articles)
+WHERE {sql.IS_WATCHED}
+"""
+
+
 def user_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist of every user who asked for it, in symbol order and with its size."""
     data = Snapshot(spark, data_dir)

@@ -26,7 +26,7 @@ class TableSpec:
         required: Further columns that are never null.
         written_at: The column that tells when a row was written.
         vector_width: The length of ``embedding``, for tables that have one.
-        partition_by: Columns whose values each get a folder of their own.
+        partition_by: The last columns, if their values each get a folder of their own.
     """
 
     name: str
@@ -189,6 +189,7 @@ NEWS_RESPONSES = TableSpec(
         "body": "string",
     },
     key=("response_id",),
+    written_at="fetched_at",
 )
 
 PRICE_RESPONSES = TableSpec(
@@ -205,6 +206,7 @@ PRICE_RESPONSES = TableSpec(
         "body": "string",
     },
     key=("response_id",),
+    written_at="fetched_at",
 )
 
 RECORD_PAGES = TableSpec(
@@ -218,6 +220,7 @@ RECORD_PAGES = TableSpec(
         "body": "string",
     },
     key=("page_id",),
+    written_at="fetched_at",
 )
 
 ARTICLE_PAGES = TableSpec(
@@ -230,6 +233,7 @@ ARTICLE_PAGES = TableSpec(
         "html": "string",
     },
     key=("fetch_id",),
+    written_at="fetched_at",
 )
 
 USER_REQUESTS = TableSpec(
@@ -249,6 +253,7 @@ USER_REQUESTS = TableSpec(
         "body": "string",
     },
     key=("request_id",),
+    written_at="requested_at",
 )
 
 QUESTIONS = TableSpec(

@@ -16,10 +16,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import takewhile
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import files
@@ -30,10 +31,14 @@ from tickerloom.schemas import TableSpec
 # A boolean column that turns a row given to ``Table.merge`` into a deletion of its key.
 DELETED = "is_deleted"
 
+Write = Literal["append", "merge", "replace"]
+
+
+class Batch(NamedTuple):
+    """One write to a table."""
 
-class _Batch(NamedTuple):
     number: int
-    write: str
+    write: Write
     folder: str
 
 
@@ -65,20 +70,21 @@ class Table:
         settled = list(takewhile(lambda batch: batch.write != "merge", batches))
         pending = batches[len(settled) :]
 
-        rows = self._scan(settled)
+        parts = [self._scan(settled)] if settled else []
         if not start and self.base and files.exists(self.spark, self.base):
-            rows = self._reader().parquet(self.base).unionByName(rows)
+            parts.append(self._reader().parquet(self.base))
+        rows = reduce(DataFrame.unionByName, parts or [self._scan([])]).drop(DELETED)
         if pending:
-            changes = self._scan(pending, "batch")
+            changes = self._scan(pending, numbered=True)
             unchanged = unseen_rows(rows, changes, self.spec.key)
             if len(pending) > 1:
                 changes = dedupe_by_key(changes, self.spec.key, ["batch"], "last")
-            rows = unchanged.unionByName(changes.drop("batch").where(f"NOT {DELETED}"))
-        return rows.select(*self.spec.columns)
+            rows = unchanged.unionByName(changes.where(f"NOT {DELETED}").drop("batch", DELETED))
+        return rows
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the caller knows to be distinct and new."""
-        return self._write("append", rows.withColumn(DELETED, F.lit(False)))
+        return self._read_back(self.write("append", rows))
 
     def append_unseen(self, rows: DataFrame) -> DataFrame:
         """Of rows with distinct keys, add those that the table lacks."""
@@ -86,10 +92,7 @@ class Table:
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Insert or replace one row per key, or delete the key where ``DELETED`` is true."""
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        repeats_key = F.count("*").over(Window.partitionBy(*self.spec.key)) > 1
-        return self._write("merge", changes, {"repeated key": repeats_key})
+        return self._read_back(self.write("merge", changes))
 
     def delete(self, keys: DataFrame) -> DataFrame:
         """Remove the rows with these distinct keys."""
@@ -98,7 +101,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table."""
-        return self._write("replace", rows.withColumn(DELETED, F.lit(False)))
+        return self._read_back(self.write("replace", rows))
 
     def compact(self) -> None:
         """Rewrite the table as one batch in key order, so that reading is a plain scan again.
@@ -111,55 +114,62 @@ class Table:
         written = self.spark.read.option("basePath", self.path).parquet(*folders, mergeSchema=True)
         spec = self.spec.with_columns(**dict(written.drop(DELETED, "batch", "write").dtypes))
         whole = replace(self, spec=replace(spec, required=(), vector_width=None))
-        whole.replace(whole.read().repartitionByRange(*spec.key).sortWithinPartitions(*spec.key))
+        in_order = whole.read().repartitionByRange(*spec.key).sortWithinPartitions(*spec.key)
+        whole.write("replace", in_order)
 
-    def _batches(self, marker: str = "") -> list[_Batch]:
+    def write(self, write: Write, rows: DataFrame) -> Batch:
+        """Append, merge or replace without reading the rows back."""
+        number = max((batch.number for batch in self._batches()), default=0) + 1
+        batch = Batch(number, write, f"{self.path}/batch={number}/write={write}")
+        if write != "merge" or DELETED not in rows.columns:
+            rows = rows.withColumn(DELETED, F.lit(False))
+        rows = self._checked(rows, distinct_keys=write == "merge")
+        if self.spec.partition_by:
+            # Unlike repartition, rebalancing splits a partition that holds a large share.
+            rows = rows.hint("rebalance", *self.spec.partition_by)
+        self._save(rows, batch.folder)
+        return batch
+
+    def _batches(self, marker: str = "") -> list[Batch]:
         paths = files.glob(self.spark, f"{self.path}/batch=*/write=*{marker}")
         found = (re.match(r".*/batch=(\d+)/write=(\w+)", path) for path in paths)
-        return sorted(_Batch(int(match[1]), match[2], match[0]) for match in found)
+        return sorted(Batch(int(match[1]), match[2], match[0]) for match in found)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(f"{self.spec.ddl}, {DELETED} boolean")
 
-    def _scan(self, batches: list[_Batch], *folder_columns: str) -> DataFrame:
-        reader = self._reader().option("basePath", self.path) if batches else self._reader()
-        rows = reader.parquet(*(batch.folder for batch in batches))
-        rows = rows.select(*self.spec.columns, DELETED, *folder_columns)
-        return rows if batches else rows.limit(0)
+    def _scan(self, batches: list[Batch], numbered: bool = False) -> DataFrame:
+        if not batches:
+            return self._reader().parquet().limit(0)
+        folders = [batch.folder for batch in batches]
+        rows = self._reader().option("basePath", self.path).parquet(*folders).drop("write")
+        return rows if numbered else rows.drop("batch")
 
-    def _write(
-        self, write: str, rows: DataFrame, faults: dict[str, Column] | None = None
-    ) -> DataFrame:
-        number = max((batch.number for batch in self._batches()), default=0) + 1
-        batch = _Batch(number, write, f"{self.path}/batch={number}/write={write}")
-        rows = self._checked(rows, faults or {})
-        if self.spec.partition_by:
-            # Unlike repartition, rebalancing splits a partition that holds a large share.
-            rows = rows.hint("rebalance", *self.spec.partition_by)
-        self._save(rows, batch.folder)
+    def _read_back(self, batch: Batch) -> DataFrame:
         return self._scan([batch]).drop(DELETED)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(list(self.spec.partition_by)).parquet(folder)
 
-    def _checked(self, rows: DataFrame, faults: dict[str, Column]) -> DataFrame:
+    def _checked(self, rows: DataFrame, distinct_keys: bool) -> DataFrame:
         """The table's columns in their declared types; a faulty row fails the write."""
         spec = self.spec
-        faults = dict(faults)
-        for name in spec.key:
-            faults[f"null {name}"] = F.isnull(name)
-        for name in spec.required:
-            faults[f"null {name}"] = F.expr(f"`{name}` IS NULL AND NOT {DELETED}")
-        if spec.vector_width:
-            faults[f"vector not {spec.vector_width} wide"] = (
-                F.array_size("embedding") != spec.vector_width
-            )
-        fault = F.coalesce(*(F.when(found, reason) for reason, found in faults.items()))
-        message = F.format_string(f"{spec.name}: %s in %s", fault, F.to_json(F.struct(*spec.key)))
-        verdict = F.when(fault.isNull(), F.col(DELETED)).otherwise(F.raise_error(message))
+        key = ", ".join(f"`{name}`" for name in spec.key)
+        faults = {f"null {name}": f"`{name}` IS NULL" for name in spec.key}
+        faults |= {f"null {name}": f"`{name}` IS NULL AND NOT {DELETED}" for name in spec.required}
+        if width := spec.vector_width:
+            faults[f"vector not {width} wide"] = f"array_size(embedding) != {width}"
+        if distinct_keys:
+            faults["repeated key"] = f"count(*) OVER (PARTITION BY {key}) > 1"
+        cases = " ".join(f"WHEN {found} THEN '{fault}'" for fault, found in faults.items())
+        message = F.concat(
+            F.lit(f"{spec.name}: "), F.expr(f"_fault || ' in ' || to_json(struct({key}))")
+        )
+        verdict = F.when(F.isnull("_fault"), F.col(DELETED)).otherwise(F.raise_error(message))
         typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()]
-        return rows.withColumn(DELETED, verdict).selectExpr(*typed, DELETED)
+        marked = rows.selectExpr(*typed, DELETED, f"CASE {cases} END AS _fault")
+        return marked.withColumn(DELETED, verdict).drop("_fault")
 
 
 @dataclass(frozen=True)

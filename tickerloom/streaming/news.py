@@ -99,7 +99,7 @@ def stream_sentiment_counts(
 ) -> StreamingQuery:
     """Keep each ticker's articles counted per day, once however often they are delivered.
 
-    ``counted`` holds the earliest delivery of each ticker and article. A batch recounts only the
+    ``counted`` holds the earliest delivery of each ticker and article. A batch publishes only the
     days that gain or lose one. Counts are published first: if the job stops before it has noted
     the deliveries, the replayed batch finds the same days and publishes the same counts.
     """
@@ -111,13 +111,11 @@ def stream_sentiment_counts(
         deliveries = articles.select(*known.columns)
         earliest = materialize(winning_rows(deliveries, known, article, ["delivery"], "first"))
 
-        news_date = utc_date("published_utc").alias("news_date")
         displaced = known.join(earliest, article, "left_semi")
-        touched = earliest.unionByName(displaced).select("ticker", news_date).dropna()
-        changed_days = materialize(touched.distinct())
-        current = upsert(known, earliest, article).select("*", news_date)
-        recounted = daily_sentiment(current.join(changed_days, day, "left_semi"))
-        changes = changed_days.join(recounted, day, "left")
+        touched = earliest.unionByName(displaced).where("published_utc IS NOT NULL")
+        changed_days = touched.select("ticker", utc_date("published_utc").alias("news_date"))
+        recounted = daily_sentiment(upsert(known, earliest, article))
+        changes = changed_days.distinct().join(recounted, day, "left")
         counts.merge(changes.withColumn(DELETED, F.isnull("article_count")))
         counted.merge(earliest)
 

@@ -46,14 +46,14 @@ def stream_agent_edits(
 
     def load(batch: DataFrame, _: int) -> None:
         edits = materialize(unquoted_edits(batch))
-        touched = edits.select(*PAIR).distinct()
-        earlier = history.read().join(touched, PAIR, "left_semi")
+        touched = materialize(edits.select(*PAIR).distinct())
+        earlier = materialize(history.read().join(touched, PAIR, "left_semi"))
         first_touched = unseen_rows(touched, earlier.select(*PAIR).distinct(), PAIR)
         originals = entries_as_edits(watchlist.read().join(first_touched, PAIR, "left_semi"))
 
         edit_id = F.coalesce(F.col("request_id").cast("string"), F.lit("original"))
-        noted = history.append_unseen(edits.unionByName(originals).withColumn("edit_id", edit_id))
-        deciding = deciding_edits(materialize(earlier.unionByName(noted)))
-        watchlist.merge(deciding.where("request_id IS NOT NULL"))
+        arrived = edits.unionByName(originals).withColumn("edit_id", edit_id)
+        noted = history.append(unseen_rows(arrived, earlier, EDIT_HISTORY.key))
+        watchlist.merge(deciding_edits(earlier.unionByName(noted)).where("request_id IS NOT NULL"))
 
     return run.start(requests.where("channel = 'agent'"), load)

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickerloom import files
-from tickerloom.runtime import work_folder
+from tickerloom.runtime import shared_folder
 
 T = TypeVar("T")
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
@@ -24,6 +27,8 @@ BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 _PACKAGE = Path(__file__).parent
 _STALL_SECONDS = 1.0
 
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
@@ -67,14 +72,14 @@ def ship_library(spark: SparkSession) -> None:
 
     A package that was itself imported from an archive came with ``--py-files`` and is there.
     """
-    archive_name = f"{_PACKAGE.name}.zip"
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(archive_name) for path in context.listFiles):
+    if not _PACKAGE.is_dir() or context in _supplied:
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.write(source, source.relative_to(_PACKAGE.parent))
-    path = f"{work_folder(spark, 'library')}/{archive_name}"
+    path = f"{shared_folder(spark)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     files.create(spark, path, content.getvalue())
     context.addPyFile(path)
+    _supplied.add(context)
