@@ -13,7 +13,7 @@ from tests.support import frame, rows_of, tuples_of
 from tickerloom.operators.audits import feed_quarantine
 from tickerloom.plans.quarantine import quarantine_feeds
 from tickerloom.schemas import NEWS_RESPONSES, PRICE_RESPONSES, RECORD_PAGES
-from tickerloom.sources.news_feed import flatten_news, scan_news_feed
+from tickerloom.sources.news_feed import flatten_news, identified_deliveries, scan_news_feed
 from tickerloom.sources.price_feed import scan_bar_feed, scan_quotes
 from tickerloom.sources.record_feed import scan_paged_records
 
@@ -43,7 +43,7 @@ def test_nothing_is_salvaged_from_a_malformed_body(spark):
 
 def test_a_failed_call_gives_nothing_whatever_its_body(spark):
     calls = [response(n, "A", BODY, status=status) for n, status in enumerate([None, 400, 399])]
-    articles = scan_news_feed(frame(spark, NEWS_RESPONSES, calls))
+    articles = identified_deliveries(frame(spark, NEWS_RESPONSES, calls))
     assert tuples_of(articles, "response_id", "item_index", "id") == [(2, 0, "a"), (2, 1, "b")]
 
 
@@ -93,6 +93,7 @@ def test_the_latest_price_is_found_in_bodies_of_any_shape(spark):
         '{"results":[null],"c":4}': None,
         '[{"c":1}]': None,
         '{"price":3': None,
+        '{"price":3}}': None,
     }
     calls = [quote_response(n, "A", body) for n, body in enumerate(prices)]
     quotes = scan_quotes(frame(spark, PRICE_RESPONSES, calls))

@@ -47,7 +47,9 @@ def test_groups_are_cut_down_before_they_are_shuffled(plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan(name))
 
 
-@pytest.mark.parametrize("name", ["embedding_backlog", "corpus_integrity_audit", "chunks_with_articles", "chunk_preview"])
+@pytest.mark.parametrize(
+    "name", ["embedding_backlog", "corpus_integrity_audit", "chunks_with_articles", "chunk_preview"]
+)
 def test_vectors_and_payloads_are_read_only_when_needed(plan, name):
     assert not re.search("ReadSchema:.*(embedding|payload)", plan(name))
 

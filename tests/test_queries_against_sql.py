@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -6,7 +8,19 @@ from tickerloom.queries.catalogue import all_queries
 QUERIES = {name: query for name, query in all_queries().items() if query.sql}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run side by side, since each alone leaves most cores idle."""
+
+    def compare(query):
+        assert_matches_sql(query.run(spark, data_dir), query.sql, data_dir)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, QUERIES[name]) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_matches_sql(query.run(spark, data_dir), query.sql, data_dir)
+def test_query_returns_what_its_sql_states(comparisons, name):
+    comparisons[name].result()

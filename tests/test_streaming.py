@@ -18,7 +18,7 @@ from tests.builders import (
     range_response,
     request,
 )
-from tests.support import at, frame, tuples_of
+from tests.support import at, frame, plan_of, tuples_of
 from tickerloom.functions.encoders import HashingEncoder
 from tickerloom.schemas import CHUNK_VECTORS, NEWS, PRICES, QUESTIONS, WATCHLIST
 from tickerloom.sources.lake import Table
@@ -155,11 +155,13 @@ def test_standing_questions_keep_the_best_passages_of_all_batches(feed, stored,
     assert hits == list(enumerate(["a_0", "a_1", "b_0", "a_2", "a_3"], 1))
 
 
-def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, lake, tmp_path):
+def test_a_backlog_is_worked_off_in_batches_of_limited_size_and_compacted(spark, lake, tmp_path):
     landing = Landing(str(tmp_path / "landing"), STREAMS["quotes"], "parquet", files_per_batch=1)
     for number in range(3):
         landing.land(frame(spark, landing.spec, [quote_response(number, "A", {"p": number})]).coalesce(1))
-    stream = start_stream("quotes", lake, landing, StreamRun(str(tmp_path / "checkpoint")), None)
+    run = StreamRun(str(tmp_path / "checkpoint"), compact_every=3)
+    stream = start_stream("quotes", lake, landing, run, HashingEncoder("tiny", 2))
     stream.awaitTermination()
     assert [progress.numInputRows for progress in stream.recentProgress] == [1, 1, 1]
-    assert tuples_of(lake.table(LATEST_PRICES).read(), "latest_price") == [(2.0,)]
+    prices = lake.table(LATEST_PRICES).read()
+    assert "Join" not in plan_of(prices) and tuples_of(prices, "latest_price") == [(2.0,)]

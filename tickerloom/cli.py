@@ -48,6 +48,8 @@ _COMPACTABLE = {
         schemas.PRICES,
         schemas.RECORDS,
         schemas.RESEARCH_ENTRIES,
+        schemas.REJECTED_REQUESTS,
+        daily_runs.RUN_LOG,
     )
 }
 
@@ -71,8 +73,10 @@ def _read(lake: Lake, *specs: TableSpec) -> list[DataFrame]:
 
 def _landed(lake: Lake, options: Namespace, *specs: TableSpec) -> list[DataFrame]:
     """Logs from ``--since`` on."""
-    logs = [(lake.table(spec).read(), F.col(spec.written_at)) for spec in specs]
-    return [rows.where(time >= instant(options.since)) if options.since else rows for rows, time in logs]
+    if not options.since:
+        return _read(lake, *specs)
+    since = instant(options.since)
+    return [lake.table(spec).read().where(F.col(spec.written_at) >= since) for spec in specs]
 
 
 def _encoder(options: Namespace) -> Encoder:
@@ -172,8 +176,8 @@ def _sync_records(options: Namespace) -> None:
 def _quarantine(options: Namespace) -> DataFrame:
     """Keep the responses and items that the loads skip."""
     lake = _lake(options)
-    feeds = _landed(lake, options, schemas.NEWS_RESPONSES, schemas.PRICE_RESPONSES, schemas.RECORD_PAGES)
-    return quarantine_feeds(lake, *feeds).groupBy("feed", "reason").count()
+    feeds = schemas.NEWS_RESPONSES, schemas.PRICE_RESPONSES, schemas.RECORD_PAGES
+    return quarantine_feeds(lake, *_landed(lake, options, *feeds)).groupBy("feed", "reason").count()
 
 
 def _apply_requests(options: Namespace) -> None:
@@ -241,15 +245,16 @@ def _publish(options: Namespace) -> None:
 def _pull_watchlist(options: Namespace) -> None:
     """Copy the watchlist from the serving store to the lake."""
     lake = _lake(options)
-    serving.copy_to_lake(ServingStore(lake.spark, options.serving_url), lake.table(schemas.WATCHLIST))
+    store = ServingStore(lake.spark, options.serving_url)
+    serving.copy_to_lake(store, lake.table(schemas.WATCHLIST))
 
 
 def _stream(options: Namespace) -> None:
     """Keep a table current from a folder in which files land."""
-    lake = _lake(options)
-    landing = Landing(options.landing, STREAMS[options.name], options.format, options.files_per_batch)
-    run = StreamRun(f"{lake.root}/checkpoints/{options.name}", options.interval)
-    start_stream(options.name, lake, landing, run, _encoder(options)).awaitTermination()
+    lake, name = _lake(options), options.name
+    landing = Landing(options.landing, STREAMS[name], options.format, options.files_per_batch)
+    run = StreamRun(f"{lake.root}/checkpoints/{name}", options.interval, options.compact_every)
+    start_stream(name, lake, landing, run, _encoder(options)).awaitTermination()
 
 
 def _compact(options: Namespace) -> None:
@@ -283,8 +288,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[Namespace], object], *parents: ArgumentParser) -> Callable:
-        name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        name, purpose = run.__name__.strip("_").replace("_", "-"), run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
         return added.add_argument
 
@@ -351,6 +356,7 @@ def _parser() -> ArgumentParser:
     option("--landing", required=True)
     option("--format", choices=("json", "parquet"), default="json")
     option("--files-per-batch", type=int)
+    option("--compact-every", type=int, help="compact the stream's tables after this many batches")
     option("--interval", help="such as '1 minute'; without it, stop when all files are handled")
 
     command(_compact, lake)("table", choices=_COMPACTABLE)

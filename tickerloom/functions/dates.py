@@ -42,4 +42,5 @@ def parse_date(text: Column) -> Column:
 def parse_instant(text: Column) -> Column:
     """An ISO 8601 time with ``Z`` or an offset; null for any other text."""
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    return F.when(matches(text, INSTANT_PATTERN), with_seconds.try_cast("timestamp"))
+    moment = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    return F.when(matches(text, INSTANT_PATTERN), moment)

@@ -70,7 +70,7 @@ class QueryBlock:
         active = np.flatnonzero(allowed.any(axis=1))
         if not len(active):
             return
-        carried = batch.select([name for name in batch.column_names if name not in STEERING_COLUMNS])
+        carried = batch.drop_columns(set(STEERING_COLUMNS).intersection(batch.column_names))
         id_ranks = pc.rank(carried["id"], tiebreaker="dense").to_numpy().astype(np.int64)
 
         # A matrix product is fast, but its last bits depend on where a row stands in the matrix.

@@ -39,7 +39,8 @@ def as_of_join(
     bucket = [key, "_bucket"]
     details = [name for name in events.columns if name not in (key, event_time)]
     asked = timed(probes, probe_time).withColumn("_is_probe", F.lit(True))
-    happened = timed(dedupe_by_key(events, [key, event_time], [tiebreak], "last"), event_time).select(
+    last_per_instant = dedupe_by_key(events, [key, event_time], [tiebreak], "last")
+    happened = timed(last_per_instant, event_time).select(
         *bucket, "_time", F.struct(event_time, *details).alias(into)
     )
 

@@ -44,7 +44,7 @@ class Chunking:
 
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.size:
-            raise ValueError(f"Overlap {self.overlap} must be at least 0 and below size {self.size}")
+            raise ValueError(f"Overlap {self.overlap} must be from 0 to below size {self.size}")
 
     @property
     def step(self) -> int:

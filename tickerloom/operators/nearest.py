@@ -152,8 +152,8 @@ def _collect_up_to(rows: DataFrame, max_rows: int) -> pa.Table | None:
 
 def _hit_schema(queries: DataFrame, corpus: DataFrame) -> StructType:
     carried = [field for field in corpus.schema if field.name not in STEERING_COLUMNS]
-    fields = [queries.schema["query_id"], queries.schema["k"], StructField("distance", DoubleType())]
-    return StructType(fields + carried).toNullable()
+    query = queries.select("query_id", "k").schema
+    return StructType([*query, StructField("distance", DoubleType()), *carried]).toNullable()
 
 
 def _rank(hits: DataFrame, most_hits: int, repeated_ids: bool) -> DataFrame:

@@ -72,8 +72,8 @@ def with_salts(
 ) -> tuple[DataFrame, DataFrame]:
     """Add the column ``SALT`` to two frames that are to meet on a key and that column.
 
-    The rows of each hot key of ``skewed`` are dealt to salts by a hash of ``salt_by``. In ``other``,
-    only the rows of those keys are repeated, once per salt.
+    The rows of each hot key of ``skewed`` are dealt to salts by a hash of ``salt_by``. In
+    ``other``, only the rows of those keys are repeated, once per salt.
     """
     key_hash = F.xxhash64(*on)
     hot_keys = F.broadcast(

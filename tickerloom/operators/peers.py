@@ -70,9 +70,11 @@ def _links(memberships: DataFrame, min_articles: int) -> DataFrame:
         .where("roster.id != home.id")
         .selectExpr("ticker", "home", "roster.id AS roster_id", "roster.articles")
     )
+    meetings = salted_join(
+        away, partners, ["roster_id"], salt_by=["ticker"], rows_per_salt=_MEMBERS_PER_SALT
+    )
     met_away = (
-        salted_join(away, partners, ["roster_id"], salt_by=["ticker"], rows_per_salt=_MEMBERS_PER_SALT)
-        .where("ticker != partner")
+        meetings.where("ticker != partner")
         .groupBy("ticker", "partner", "home")
         .agg(F.sum("articles").alias("articles"))
         .withColumn("roster_id", F.col("home.id"))

@@ -121,14 +121,19 @@ def price_revisions(prices: DataFrame, bars: DataFrame) -> DataFrame:
 
 def weekly_bars(prices: DataFrame) -> DataFrame:
     """Daily bars rolled up to weeks from Monday to Sunday, ignoring null measures."""
+
+    def where_known(measure: str, value: str) -> Column:
+        return F.when(F.isnotnull(measure), F.col(value))
+
+    turnover = F.sum(F.col("vwap") * F.col("volume"))
     return prices.groupBy("ticker", F.trunc("trade_date", "week").alias("week_start")).agg(
         F.count("*").alias("bar_count"),
-        F.expr("min_by(open_price, trade_date) FILTER (WHERE open_price IS NOT NULL) open_price"),
+        F.min_by("open_price", where_known("open_price", "trade_date")).alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
-        F.expr("max_by(close_price, trade_date) FILTER (WHERE close_price IS NOT NULL) close_price"),
+        F.max_by("close_price", where_known("close_price", "trade_date")).alias("close_price"),
         F.sum("volume").alias("volume"),
-        F.expr("try_divide(sum(vwap * volume), sum(volume) FILTER (WHERE vwap IS NOT NULL)) vwap"),
+        F.try_divide(turnover, F.sum(where_known("vwap", "volume"))).alias("vwap"),
     )
 
 

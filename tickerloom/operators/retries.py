@@ -26,8 +26,9 @@ def price_retry_list(watchlist: DataFrame, responses: DataFrame) -> DataFrame:
         .distinct()
     )
     last_good = calls.where("fault IS NULL").groupBy("ticker").agg(F.max("turn").alias("last_good"))
+    failures = calls.where("fault IS NOT NULL")
     failing = (
-        salted_join(calls.where("fault IS NOT NULL"), last_good, ["ticker"], "left", salt_by=["turn"])
+        salted_join(failures, last_good, ["ticker"], "left", salt_by=["turn"])
         .where("last_good IS NULL OR turn > last_good")
         .groupBy("ticker")
         .agg(F.count("*").alias("failed_calls"), F.max_by("fault", "turn").alias("reason"))

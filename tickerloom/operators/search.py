@@ -142,7 +142,7 @@ def article_search(
     k: int = DEFAULT_HITS,
     width: int = VECTOR_WIDTH,
 ) -> DataFrame:
-    """Each question's ``k`` nearest stored articles, each by its best headline or passage vector."""
+    """Each question's ``k`` nearest stored articles, by their best headline or passage vector."""
     headlines = article_vectors.selectExpr("id", "embedding", "'headline' AS matched_on")
     passages = chunks.selectExpr("article_id AS id", "embedding", "'passage' AS matched_on")
     stored_ids = broadcast_if_small(news.select("id"))

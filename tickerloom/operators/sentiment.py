@@ -22,13 +22,13 @@ HASHED_WORDS = 1 << 15
 
 
 def label_articles(news: DataFrame, train_before: datetime) -> DataFrame:
-    """Each article's ``text`` and ``label``, and its ``subset``: 'train', 'test' or 'unlabelled'."""
+    """Each article's ``text``, ``label`` and ``subset``: 'train', 'test' or 'unlabelled'."""
     is_labelled = F.col("sentiment").isin(*SENTIMENTS)
     is_early = F.col("published_utc") < instant(train_before)
-    subset = F.when(is_labelled & is_early, "train").when(is_labelled, "test").otherwise("unlabelled")
+    subset = F.when(is_labelled & is_early, "train").when(is_labelled, "test")
     return news.select(
         "id",
-        subset.alias("subset"),
+        subset.otherwise("unlabelled").alias("subset"),
         F.when(is_labelled, F.col("sentiment")).alias("label"),
         F.concat_ws(" ", "title", "description").alias("text"),
     )

@@ -30,9 +30,8 @@ def withhold_latest(watchlist: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns the pairs to learn from (``email``, ``ticker``, ``updated_at``), and the
     ``withheld_ticker`` of each ``email`` that has enough tickers: its latest, ties to the smaller.
     """
-    pairs = materialize(
-        watch_entries(watchlist).groupBy("email", "ticker").agg(F.max("updated_at").alias("updated_at"))
-    )
+    spellings = watch_entries(watchlist).groupBy("email", "ticker")
+    pairs = materialize(spellings.agg(F.max("updated_at").alias("updated_at")))
     latest = F.min_by("ticker", F.struct(-F.unix_micros("updated_at"), "ticker"))
     withheld = (
         pairs.groupBy("email")

@@ -75,7 +75,7 @@ def run_news_load(lake: Lake, watchlist: DataFrame, landing_folder: str, run_at:
 
 
 def run_report(lake: Lake) -> DataFrame:
-    """Per run that had a response for a watched ticker: its counts and the table's size after it."""
+    """Per run with a response for a watched ticker: its counts and the table's size after it."""
     sums = [F.sum(name).alias(name) for name in _COUNTS]
     return (
         lake.table(RUN_LOG)

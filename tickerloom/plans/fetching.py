@@ -84,7 +84,8 @@ def fetch_pages(
 ) -> DataFrame:
     """Fetch the requested pages into the page table; returns the fetches, failed ones included."""
     fetched = fetch_urls(requests, fetcher, policy, clock)
-    pages = lake.table(ARTICLE_PAGES).with_columns(article_count="bigint", tries="int", error="string")
+    spec = ARTICLE_PAGES.with_columns(article_count="bigint", tries="int", error="string")
+    pages = lake.table(spec)
     return pages.append(fetched.withColumns({"fetch_id": _call_id(), "html": F.col("body")}))
 
 
@@ -100,7 +101,8 @@ def fetch_feeds(
     Returns the outcome of every request.
     """
     fetched = fetch_urls(requests, fetcher, policy, clock)
-    calls = materialize(fetched.withColumns({"response_id": _call_id(), "attempt": F.col("tries") - 1}))
+    logged = {"response_id": _call_id(), "attempt": F.col("tries") - 1}
+    calls = materialize(fetched.withColumns(logged))
     lake.table(NEWS_RESPONSES).append(calls.where("endpoint = 'news'"))
     lake.table(PRICE_RESPONSES).append(calls.where("endpoint != 'news'"))
     return calls

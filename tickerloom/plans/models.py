@@ -16,7 +16,13 @@ from tickerloom.sources.lake import Lake
 
 MODEL_REPORTS = TableSpec(
     "model_reports",
-    {"model": "string", "cases": "bigint", "hits": "bigint", "hit_rate": "double", "path": "string"},
+    {
+        "model": "string",
+        "cases": "bigint",
+        "hits": "bigint",
+        "hit_rate": "double",
+        "path": "string",
+    },
     key=("model",),
 )
 
@@ -53,6 +59,7 @@ def evaluate_suggestions(lake: Lake, watchlist: DataFrame, count: int = 5) -> Da
 
 
 def _report(lake: Lake, model: str, scores: DataFrame, path: str | None = None) -> None:
-    details = {"model": F.lit(model), "hit_rate": F.try_divide("hits", "cases"), "path": F.lit(path)}
+    hit_rate = F.try_divide("hits", "cases")
+    details = {"model": F.lit(model), "hit_rate": hit_rate, "path": F.lit(path)}
     report = lake.table(MODEL_REPORTS).merge(scores.withColumns(details)).first()
     log.info("The %s model got %d of %d held-out cases right", model, report.hits, report.cases)

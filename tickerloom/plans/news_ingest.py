@@ -43,8 +43,8 @@ def sync_news(news: Table, responses: DataFrame, now: datetime) -> int:
 
     Returns the number of deliveries applied, counting those that a later one overwrote.
     """
-    accepted = responses.where(is_ticker(normalize_symbol("ticker"))).dropDuplicates(["response_id"])
-    deliveries = materialize(identified_deliveries(accepted))
+    accepted = responses.where(is_ticker(normalize_symbol("ticker")))
+    deliveries = materialize(identified_deliveries(accepted.dropDuplicates(["response_id"])))
     news.merge(to_news_rows(dedupe_by_key(deliveries, ["id"], ["delivery"], "last"), instant(now)))
     applied = deliveries.count()
     log.info("Applied %d deliveries to %s", applied, news.spec.name)

@@ -17,6 +17,7 @@ from tickerloom.sources.price_feed import scan_bar_feed, scan_quotes
 def bar_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per delivered daily bar, from first calls and retries, repeats included."""
     responses = Snapshot(spark, data_dir)[PRICE_RESPONSES]
+    # With the endpoint among the keys, the filter on it still reaches the scan.
     return scan_bar_feed(responses.dropDuplicates(["response_id", "endpoint"])).drop("delivery")
 
 

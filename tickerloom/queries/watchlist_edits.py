@@ -33,7 +33,8 @@ _WEB_ADDITIONS = f"""(
                 WHEN q.latest_price IS NULL THEN 'no_price' ELSE 'success' END AS status,
            CASE WHEN is_valid THEN q.latest_price END AS latest_price, requested_at
     FROM (FROM {_EDIT_REQUESTS} WHERE operation = 'watch_add' AND channel = 'web')
-    ASOF LEFT JOIN {sql.LAST_QUOTE_PER_INSTANT} q ON ticker = symbol AND requested_at >= fetched_at)"""
+    ASOF LEFT JOIN {sql.LAST_QUOTE_PER_INSTANT} q
+      ON ticker = symbol AND requested_at >= fetched_at)"""
 
 
 def price_watchlist_requests(spark: SparkSession, data_dir: str) -> DataFrame:

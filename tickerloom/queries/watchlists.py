@@ -49,7 +49,8 @@ def user_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USER_WATCHLISTS_SQL = f"""
-SELECT email, CAST(count(symbol) OVER (PARTITION BY email ORDER BY symbol) AS INTEGER) AS entry_rank,
+SELECT email,
+       CAST(count(symbol) OVER (PARTITION BY email ORDER BY symbol) AS INTEGER) AS entry_rank,
        symbol, CAST(latest_price AS DOUBLE) AS latest_price, {sql.utc("updated_at")} AS updated_at,
        count(symbol) OVER (PARTITION BY email) AS entry_count
 FROM (SELECT DISTINCT asker AS email FROM {sql.requests_of("watch_list")} WHERE asker <> '')

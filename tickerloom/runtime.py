@@ -20,7 +20,6 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Iterative jobs and streams run the same stages again and again; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

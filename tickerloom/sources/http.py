@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import threading
 import time
@@ -38,6 +39,8 @@ _OUTCOME = pa.schema(
     }
 )
 
+log = logging.getLogger(__name__)
+
 
 class Clock(Protocol):
     """The two functions of the ``time`` module that fetching uses."""
@@ -159,8 +162,11 @@ class _Caller:
         try:
             status, body = self._fetcher(request, attempt, self._policy.timeout)
             error = None if status < FIRST_ERROR_STATUS else "http_error"
+        except TimeoutError:
+            return outcome | {"error": "timeout"}
         except Exception as failure:
-            return outcome | {"error": "timeout" if isinstance(failure, TimeoutError) else "no_answer"}
+            log.warning("No answer from %s: %r", request["url"], failure)
+            return outcome | {"error": "no_answer"}
         return outcome | {"http_status": status, "body": body, "error": error}
 
     def _await_slot(self, slot_seconds: float) -> None:

@@ -28,15 +28,9 @@ class Landing:
 
     def land(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add the rows as new files, in one subfolder per value of ``partition_by``."""
-        writer = rows.select(*self.spec.columns, *partition_by).write.partitionBy(list(partition_by))
-        writer.save(
-            self.folder, self.file_format, "append", timestampFormat=_JSON_TIME_FORMAT, timeZone="UTC"
-        )
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows that have landed so far."""
-        rows = spark.read.load(self.folder, self.file_format, self.spec.ddl)
-        return rows.select(*self.spec.columns)
+        writer = rows.select(*self.spec.columns, *partition_by).write
+        writer = writer.options(timestampFormat=_JSON_TIME_FORMAT, timeZone="UTC")
+        writer.save(self.folder, self.file_format, "append", list(partition_by))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of each file once, as it lands."""

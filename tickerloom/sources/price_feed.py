@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import evaluated_once
 from tickerloom.functions.dates import date_of_millis
 from tickerloom.functions.text import normalize_symbol
-from tickerloom.sources.responses import delivery, succeeded, with_document
+from tickerloom.sources.responses import delivery, succeeded, with_document, with_variant_document
 
 # The feed's field for each measure of a bar. The bar's time is ``t``, in epoch milliseconds.
 MEASURE_FIELDS = {
@@ -45,12 +44,11 @@ def normalize_bar(bar: Column) -> list[Column]:
 def scan_bar_feed(responses: DataFrame) -> DataFrame:
     """One row per delivered bar that has a time, from first calls and retries alike."""
     call = ["attempt", "fetched_at", "ticker"]
+    bar = normalize_bar(F.col("bar"))
     return (
         parse_range_responses(responses)
         .select("response_id", *call, F.posexplode("document.results").alias("item_index", "bar"))
-        .select(
-            "response_id", "item_index", *call, *normalize_bar(F.col("bar")), delivery("response_id")
-        )
+        .select("response_id", "item_index", *call, *bar, delivery("response_id"))
         .where("trade_date IS NOT NULL")
     )
 
@@ -59,28 +57,22 @@ def scan_quotes(responses: DataFrame) -> DataFrame:
     """One row per ``prev`` response, failed or not, with the two readings of its body.
 
     ``bar`` is the first entry if ``results`` is a list that has one. ``latest_price`` is the one
-    price of a body that reports no error, wherever it stands. Bodies vary in shape, so they are
-    read as variants, in which a JSON null differs from a missing field.
+    price of a body that reports no error, wherever in the body it stands.
     """
-    parsed = evaluated_once(F.try_parse_json(F.when(succeeded(), F.col("body"))))
-    body = F.col("_body")
+    body = F.col("document")
     first_result = _part(body, "$.results[0]")
     measures = [
         F.try_variant_get(first_result, f"$.{field}", "double").alias(name)
         for name, field in MEASURE_FIELDS.items()
     ]
     bar_millis = F.try_variant_get(first_result, "$.t", "bigint").alias("bar_millis")
-    return (
-        _calls(responses, "prev")
-        .select("*", parsed.alias("_body"))
-        .select(
-            "response_id",
-            "ticker",
-            "fetched_at",
-            F.coalesce(succeeded(), F.lit(False)).alias("answered"),
-            _latest_price(body).alias("latest_price"),
-            F.when(first_result.isNotNull(), F.struct(*measures, bar_millis)).alias("bar"),
-        )
+    return with_variant_document(_calls(responses, "prev")).select(
+        "response_id",
+        "ticker",
+        "fetched_at",
+        F.coalesce(succeeded(), F.lit(False)).alias("answered"),
+        _latest_price(body).alias("latest_price"),
+        F.when(first_result.isNotNull(), F.struct(*measures, bar_millis)).alias("bar"),
     )
 
 

@@ -23,16 +23,29 @@ def with_document(responses: DataFrame, fields: str) -> DataFrame:
     It is null if the call failed or the body is not a well-formed object; nothing is salvaged
     from a body that was cut off.
     """
-    # Spark stops reading after the first value. Inside an outer object, trailing text shows.
-    enclosed = F.concat(F.lit('{"document":'), "body", F.lit(',"ended":true}'))
     schema = f"document struct<{fields}>, ended boolean, {CORRUPT} string"
-    parsed = evaluated_once(parse_json(F.when(succeeded(), enclosed), schema))
+    parsed = evaluated_once(parse_json(_enclosed_body(), schema))
     return responses.select("*", parsed.alias("_parsed")).select(
         *responses.columns,
         F.expr(f"IF(_parsed.ended AND _parsed.{CORRUPT} IS NULL, _parsed.document, NULL) document"),
     )
 
 
+def with_variant_document(responses: DataFrame) -> DataFrame:
+    """Add ``document`` as a variant, in which a JSON null differs from a missing field."""
+    parsed = evaluated_once(F.try_parse_json(_enclosed_body()))
+    document = F.try_variant_get("_parsed", "$.document", "variant")
+    ended = F.try_variant_get("_parsed", "$.ended", "boolean")
+    return responses.select("*", parsed.alias("_parsed")).select(
+        *responses.columns, F.when(ended, document).alias("document")
+    )
+
+
+def _enclosed_body() -> Column:
+    """Spark stops reading after the first value. Inside an outer object, trailing text shows."""
+    return F.when(succeeded(), F.concat(F.lit('{"document":'), "body", F.lit(',"ended":true}')))
+
+
 def response_fault() -> Column:
     """Why a response has no ``document``, or null if it has one."""
     return (

@@ -144,14 +144,17 @@ class ServingStore:
         column = _quoted(split_on)
         if self._sent_type(spec.columns.get(split_on, "int")) == "timestamp":
             column = f"CAST(EXTRACT(EPOCH FROM {column}) AS BIGINT)"
-        low, high = 0, SHARDS
-        if split_on != SHARD:
-            low, high = self._numbers(f"SELECT MIN({column}), MAX({column}) FROM {_quoted(spec.name)}")
-        borders = [low + (high - low) * cut // self.connections for cut in range(1, self.connections)]
+        extremes = f"SELECT MIN({column}), MAX({column}) FROM {_quoted(spec.name)}"
+        low, high = (0, SHARDS) if split_on == SHARD else self._numbers(extremes)
+        count = self.connections
+        borders = [low + (high - low) * cut // count for cut in range(1, count)]
         if not borders:
             return ["1 = 1"]
-        inner = [f"{column} >= {a} AND {column} < {b}" for a, b in pairwise(borders)]
-        return [f"{column} < {borders[0]} OR {column} IS NULL", *inner, f"{column} >= {borders[-1]}"]
+        return [
+            f"{column} < {borders[0]} OR {column} IS NULL",
+            *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(borders)),
+            f"{column} >= {borders[-1]}",
+        ]
 
     def _insert(self, rows: DataFrame, spec: TableSpec) -> None:
         shard = F.pmod(F.xxhash64(*spec.key), F.lit(SHARDS)).cast("int").alias(SHARD)
@@ -229,8 +232,8 @@ def _quoted(name: str) -> str:
 
 def embedded_store(spark: SparkSession) -> ServingStore:
     """A new Derby database inside the session's own JVM, for trials. It opens no port."""
-    folder = urlsplit(work_folder(spark, "serving"))
-    if not is_single_process(spark) or folder.scheme not in ("", "file"):
+    folder = urlsplit(files.qualified(spark, work_folder(spark, "serving")))
+    if not is_single_process(spark) or folder.scheme != "file":
         raise RuntimeError(f"An embedded database serves only local sessions; set {URL_SETTING}")
     files.make_folder(spark, folder.geturl())
     settings = spark._jvm.java.lang.System.getProperties()

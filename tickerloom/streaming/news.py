@@ -69,7 +69,7 @@ def stream_news(
         earliest = winning_rows(deliveries, news.read(), ["id"], ["delivery"], "first")
         news.merge(to_news_rows(earliest, synced_at=F.col("fetched_at")))
 
-    return run.start(responses, load)
+    return run.start(responses, load, news)
 
 
 def stream_chunks(
@@ -91,7 +91,7 @@ def stream_chunks(
         stamps = {"model_name": F.lit(encoder.name), "embedded_at": F.current_timestamp()}
         vectors.merge(embed(earliest, "chunk_text", encoder).withColumns(stamps))
 
-    return run.start(pages, load)
+    return run.start(pages, load, vectors)
 
 
 def stream_sentiment_counts(
@@ -119,4 +119,4 @@ def stream_sentiment_counts(
         counts.merge(changes.withColumn(DELETED, F.isnull("article_count")))
         counted.merge(earliest)
 
-    return run.start(responses, load)
+    return run.start(responses, load, counts, counted)

@@ -40,7 +40,7 @@ def stream_bars(
         latest = winning_rows(bars, prices.read(), prices.spec.key, ["delivery"], "last")
         prices.merge(latest.withColumnRenamed("fetched_at", "updated_at"))
 
-    return run.start(responses, load)
+    return run.start(responses, load, prices)
 
 
 def stream_quotes(responses: DataFrame, latest_prices: Table, run: StreamRun) -> StreamingQuery:
@@ -56,4 +56,4 @@ def stream_quotes(responses: DataFrame, latest_prices: Table, run: StreamRun) ->
     def publish(changed: DataFrame, _: int) -> None:
         latest_prices.merge(changed)
 
-    return run.start(latest, publish, mode="update")
+    return run.start(latest, publish, latest_prices, mode="update")

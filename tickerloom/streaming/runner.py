@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.sources.lake import Table
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -17,14 +19,26 @@ class StreamRun:
         checkpoint: A shared folder. Starting again with the same one resumes the stream.
         interval: How often to look for new files, such as '1 minute'. Without one, the stream
             handles what has landed and then ends.
+        compact_every: After how many batches the stream compacts the tables that it writes.
     """
 
     checkpoint: str
     interval: str | None = None
+    compact_every: int | None = None
 
     def start(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        *written: Table,
+        mode: str = "append",
     ) -> StreamingQuery:
+        def handle_and_compact(batch: DataFrame, batch_id: int) -> None:
+            handle(batch, batch_id)
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                for table in written:
+                    table.compact()
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
-        return writer.start(checkpointLocation=self.checkpoint)
+        writer = stream.writeStream.foreachBatch(handle_and_compact).outputMode(mode)
+        return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)

@@ -48,6 +48,6 @@ def stream_standing_hits(
         contenders = published.unionByName(as_hits(nearest(queries, batch, width=width)))
         distinct = dedupe_by_key(contenders, ["question_id", "chunk_id"], ["distance"], "first")
         best = top_k(distinct, ["question_id"], ["distance", "chunk_id"], k, "hit_rank")
-        hits.merge(unseen_rows(best, published, ["question_id", "hit_rank", "chunk_id", "distance"]))
+        hits.merge(unseen_rows(best, published, published.columns))
 
-    return run.start(chunks.select("id", "embedding", "article_id"), load)
+    return run.start(chunks.select("id", "embedding", "article_id"), load, hits)

@@ -56,4 +56,4 @@ def stream_agent_edits(
         noted = history.append(unseen_rows(arrived, earlier, EDIT_HISTORY.key))
         watchlist.merge(deciding_edits(earlier.unionByName(noted)).where("request_id IS NOT NULL"))
 
-    return run.start(requests.where("channel = 'agent'"), load)
+    return run.start(requests.where("channel = 'agent'"), load, history, watchlist)

@@ -81,5 +81,5 @@ def ship_library(spark: SparkSession) -> None:
             archive.write(source, source.relative_to(_PACKAGE.parent))
     path = f"{shared_folder(spark)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     files.create(spark, path, content.getvalue())
-    context.addPyFile(path)
+    context.addPyFile(files.qualified(spark, path))
     _supplied.add(context)
