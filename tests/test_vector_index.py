@@ -207,6 +207,13 @@ def test_related_articles_survive_copies_and_an_id_with_many_vectors(spark):
     assert [row[2] for row in related if row[0] == "copy099"] == first_copies[:5]
 
 
+def test_a_pair_found_through_two_far_vectors_gets_its_true_distance(spark):
+    draw = random.Random(13)
+    rows = [{"id": str(n % 150), "embedding": [draw.gauss(0, 1) for _ in range(16)]} for n in range(900)]
+    related = tuples_of(related_articles(frame(spark, ARTICLE_VECTORS, rows), recall=0.1, width=16))
+    assert share_right(related, article_distances(rows, 16), 5) < 1
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_with_few_articles_each_gets_all_others(spark, count):
     rows = [{"id": str(n), "embedding": [1.0, float(n)]} for n in range(count)]

@@ -31,15 +31,30 @@ def related_articles(
     packed = pack_vectors(article_vectors.select("id", "embedding"), width)
     owned = materialize(packed.distinct().withColumn("query_id", F.unhex(F.md5("embedding"))))
     offered = materialize(top_k(owned, ["query_id"], ["id"], k + 1, "owner_rank"))
+    # One hit more than wanted, because an id finds itself.
+    hits = _nearest_owners(offered, k + 1, recall, width)
+    found = hits.select("query_id", F.col("id").alias("related_id"), "distance")
+    pairs = salted_join(owned.select("id", "query_id"), found, ["query_id"], salt_by=["id"])
+    chosen = materialize(_best(pairs.where("id != related_id"), k).drop("neighbour_rank"))
+    return _best(chosen.unionByName(_remeasured(chosen, owned, width)), k)
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    closest = pairs.groupBy("id", "related_id").agg(F.min("distance").alias("distance"))
+    ranked = top_k(closest, ["id"], ["distance", "related_id"], k, "neighbour_rank")
+    return ranked.select("id", "neighbour_rank", "related_id", "distance")
+
+
+def _nearest_owners(offered: DataFrame, count: int, recall: float, width: int) -> DataFrame:
+    """For each distinct vector, ``count`` ids that own a vector near it."""
     cells, members = cluster(offered, width)
     members = materialize(members)
-
-    # One hit more than wanted, because an id finds itself.
     vectors = members.where("owner_rank = 1")
-    queries = vectors.select("query_id", "embedding", F.lit(k + 1).alias("k"))
+    queries = vectors.select("query_id", "embedding", F.lit(count).alias("k"))
     depth = _cells_to_read(queries, cells, members, recall)
     log.info("Related articles: each vector reads %d of %d cells", depth, len(cells))
-    probes = rank_cells(queries, cells, depth, k + 1).select("query_id", "cell")
+
+    probes = rank_cells(queries, cells, depth, count).select("query_id", "cell")
     probes = probes.union(vectors.select("query_id", "cell")).distinct()
     hits = materialize(
         nearest_in_blocks(
@@ -52,21 +67,40 @@ def related_articles(
     )
 
     # Cells that are filled by the vectors of very few ids leave a list short.
-    short = hits.groupBy("query_id").count().where(F.col("count") <= k)
-    if not short.isEmpty():
-        again = queries.join(short, "query_id", "left_semi")
-        everywhere = members.select("id", "embedding")
-        hits = hits.unionByName(nearest(again, everywhere, width=width, repeated_ids=True))
+    short = hits.groupBy("query_id").count().where(F.col("count") < count)
+    if short.isEmpty():
+        return hits
+    again = queries.join(short, "query_id", "left_semi")
+    everywhere = members.select("id", "embedding")
+    return hits.unionByName(nearest(again, everywhere, width=width, repeated_ids=True))
 
-    found = hits.select("query_id", F.col("id").alias("related_id"), "distance")
-    neighbours = (
-        salted_join(owned.select("id", "query_id"), found, ["query_id"], salt_by=["id"])
-        .where("id != related_id")
-        .groupBy("id", "related_id")
-        .agg(F.min("distance").alias("distance"))
+
+def _remeasured(pairs: DataFrame, owned: DataFrame, width: int) -> DataFrame:
+    """Further distances for the pairs in which an id has several vectors.
+
+    Two of their vectors may be nearer than the two through which they were found, so each vector
+    of the one id is searched for among all vectors of the other.
+    """
+    several = owned.groupBy("id").count().where("`count` > 1").select("id")
+    unsure = pairs.join(several, "id", "left_semi").unionByName(
+        pairs.join(several.toDF("related_id"), "related_id", "left_semi")
     )
-    ranked = top_k(neighbours, ["id"], ["distance", "related_id"], k, "neighbour_rank")
-    return ranked.select("id", "neighbour_rank", "related_id", "distance")
+    asked = materialize(
+        salted_join(owned, unsure.distinct(), ["id"], salt_by=["query_id"]).select(
+            "id",
+            F.unhex(F.md5(F.to_json(F.struct("id", "related_id", "query_id")))).alias("query_id"),
+            "embedding",
+            part_of("related_id").alias("part"),
+        )
+    )
+    hits = nearest_in_blocks(
+        asked.select("query_id", "embedding", F.lit(1).alias("k")),
+        owned.select("id", "embedding", part_of("id").alias("part")),
+        width=width,
+        scope=asked.select("query_id", "part"),
+    )
+    found = hits.select("query_id", F.col("id").alias("related_id"), "distance")
+    return asked.join(found, "query_id").select("id", "related_id", "distance")
 
 
 def _cells_to_read(queries: DataFrame, cells: Cells, members: DataFrame, recall: float) -> int:
