@@ -13,13 +13,15 @@ from tickerloom.schemas import NEWS, SENTIMENTS, WATCHLIST
 from tickerloom.sources.lake import Snapshot
 
 
-def test_sentiment_beats_the_commonest_label_on_held_out_articles(spark, lake, data_root):
+def test_a_thousand_examples_beat_the_commonest_label_on_held_out_articles(spark, lake, data_root):
     news = Snapshot(spark, str(data_root / "sf0.1"))[NEWS]
+    surplus = label_articles(news, TRAIN_BEFORE).where("subset = 'train'").orderBy("id").offset(1000)
+    news = news.join(surplus, "id", "left_anti")
     rows = rows_of(fill_sentiment(lake, news, TRAIN_BEFORE))
     commonest = Counter(row["label"] for row in rows if row["subset"] == "train").most_common(1)[0][0]
     tested = [row for row in rows if row["subset"] == "test"]
     hits = sum(row["predicted"] == row["label"] for row in tested)
-    assert hits - sum(row["label"] == commonest for row in tested) >= 0.25 * len(tested)
+    assert hits - sum(row["label"] == commonest for row in tested) >= 0.35 * len(tested)
 
     (report,) = rows_of(lake.table(MODEL_REPORTS).read())
     assert (report["cases"], report["hits"]) == (len(tested), hits)

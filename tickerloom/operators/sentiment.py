@@ -1,7 +1,8 @@
 """A sentiment model learnt from the labels that come with the news feed.
 
-Naive Bayes over hashed words trains in one aggregating pass, has a fixed size whatever the
-vocabulary, and depends only on counts, so refitting gives the same model.
+It is naive Bayes over the words that a chi-squared test ties to the labels; names and other rare
+words would only add noise. Both steps are aggregations of counts, so the model has a bounded size
+and refitting gives the same one.
 """
 
 from __future__ import annotations
@@ -10,15 +11,19 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import instant
+from tickerloom.runtime import materialize
 from tickerloom.schemas import SENTIMENTS
 
-HASHED_WORDS = 1 << 15
+MIN_WORDS, MAX_WORDS = 50, 20_000
+
+# With three labels, a word that has nothing to do with them exceeds this once in 20,000 times.
+SIGNIFICANT_CHI_SQUARED = 20
 
 
 def label_articles(news: DataFrame, train_before: datetime) -> DataFrame:
@@ -35,19 +40,41 @@ def label_articles(news: DataFrame, train_before: datetime) -> DataFrame:
 
 
 def fit_sentiment_model(examples: DataFrame) -> PipelineModel:
-    """Learn from rows with ``text`` and ``label``."""
+    """Learn from rows with ``text`` and ``label``. A story that is repeated counts once."""
     # One wordless example per label smooths the priors and keeps an absent label in the model.
     wordless = examples.sparkSession.range(len(SENTIMENTS), numPartitions=1).selectExpr("''", "id")
-    label_number = F.array_position(_labels(), F.col("label")) - 1
-    training = examples.select("text", label_number.alias("label_number")).union(wordless)
+    label_number = (F.array_position(_labels(), F.col("label")) - 1).alias("label_number")
+    training = materialize(examples.select("text", label_number).union(wordless).distinct())
+
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False)
+    # A vocabulary must not be empty, and the empty word never occurs.
+    vocabulary = _telling_words(tokenizer.transform(training)) or [""]
     stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
-        NaiveBayes(labelCol="label_number", smoothing=0.1),
+        tokenizer,
+        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True),
+        NaiveBayes(labelCol="label_number", smoothing=5),
     ]
     return Pipeline(stages=stages).fit(training)
 
 
+def _telling_words(training: DataFrame) -> list[str]:
+    """The words whose spread over the labels differs most from that of all examples."""
+    label_sizes = dict(training.groupBy("label_number").count().collect())
+    chi_squared = F.lit(0.0)
+    for label, size in sorted(label_sizes.items()):
+        expected = F.count("*") * (size / sum(label_sizes.values()))
+        chi_squared += (F.count_if(F.col("label_number") == label) - expected) ** 2 / expected
+    best = (
+        training.select("label_number", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(chi_squared.alias("score"))
+        .orderBy(F.desc("score"), "word")
+        .take(MAX_WORDS)
+    )
+    significant = sum(row.score >= SIGNIFICANT_CHI_SQUARED for row in best)
+    return [row.word for row in best[: max(significant, MIN_WORDS)]]
+
+
 def predict_sentiment(model: PipelineModel, articles: DataFrame) -> DataFrame:
     """Replace ``text`` by the ``predicted`` label and its probability, ``confidence``."""
     return model.transform(articles).select(
