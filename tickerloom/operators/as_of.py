@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.keyed import dedupe_by_key
 from tickerloom.operators.partitioning import SALT, with_salts
+from tickerloom.runtime import materialize
 
 
 def as_of_join(
@@ -39,7 +40,7 @@ def as_of_join(
     bucket = [key, "_bucket"]
     details = [name for name in events.columns if name not in (key, event_time)]
     asked = timed(probes, probe_time).withColumn("_is_probe", F.lit(True))
-    last_per_instant = dedupe_by_key(events, [key, event_time], [tiebreak], "last")
+    last_per_instant = materialize(dedupe_by_key(events, [key, event_time], [tiebreak], "last"))
     happened = timed(last_per_instant, event_time).select(
         *bucket, "_time", F.struct(event_time, *details).alias(into)
     )

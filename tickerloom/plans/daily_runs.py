@@ -11,7 +11,6 @@ from tickerloom import files
 from tickerloom.functions.dates import instant, utc_date
 from tickerloom.operators.watchlists import watched_only
 from tickerloom.plans.news_ingest import append_new_news
-from tickerloom.runtime import materialize
 from tickerloom.schemas import NEWS, NEWS_RESPONSES, TableSpec
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.landing import Landing
@@ -59,7 +58,7 @@ def run_news_load(lake: Lake, watchlist: DataFrame, landing_folder: str, run_at:
     news = lake.table(NEWS)
 
     def load(landed: DataFrame, batch_id: int) -> None:
-        responses = materialize(watched_only(landed, watchlist).dropDuplicates(["response_id"]))
+        responses = watched_only(landed, watchlist)
         added = append_new_news(news, responses, run_at)
         entry = {
             "run_at": instant(run_at),
@@ -87,8 +86,13 @@ def run_report(lake: Lake) -> DataFrame:
 
 
 def _response_counts(responses: DataFrame) -> DataFrame:
-    return with_document(responses, "results array<struct<id: string>>").selectExpr(
+    outcomes = with_document(responses, "results array<struct<id: string>>").selectExpr(
+        "response_id",
+        "document IS NULL AS failed",
+        "array_size(array_compact(document.results.id)) AS articles",
+    )
+    return outcomes.distinct().selectExpr(
         "count(*) AS response_count",
-        "count_if(document IS NULL) AS failed_count",
-        "coalesce(sum(array_size(array_compact(document.results.id))), 0) AS delivered_count",
+        "count_if(failed) AS failed_count",
+        "coalesce(sum(articles), 0) AS delivered_count",
     )

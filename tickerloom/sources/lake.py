@@ -13,9 +13,10 @@ never seen. Nothing is deleted or changed afterwards. A table has one writer at
 
 from __future__ import annotations
 
+import dataclasses
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from itertools import takewhile
 from typing import Literal, NamedTuple
@@ -60,7 +61,7 @@ class Table:
 
     def with_columns(self, **columns: str) -> Table:
         """The same table, read and written with further nullable columns."""
-        return replace(self, spec=self.spec.with_columns(**columns))
+        return dataclasses.replace(self, spec=self.spec.with_columns(**columns))
 
     def read(self) -> DataFrame:
         """The rows at this moment. Later writes do not change the returned frame."""
@@ -113,7 +114,8 @@ class Table:
             return
         written = self.spark.read.option("basePath", self.path).parquet(*folders, mergeSchema=True)
         spec = self.spec.with_columns(**dict(written.drop(DELETED, "batch", "write").dtypes))
-        whole = replace(self, spec=replace(spec, required=(), vector_width=None))
+        unchecked = dataclasses.replace(spec, required=(), vector_width=None)
+        whole = dataclasses.replace(self, spec=unchecked)
         in_order = whole.read().repartitionByRange(*spec.key).sortWithinPartitions(*spec.key)
         whole.write("replace", in_order)
 
@@ -187,7 +189,7 @@ class Lake:
     def table(self, spec: TableSpec, name: str | None = None) -> Table:
         name = name or spec.name
         base = f"{self.base}/{name}.parquet" if self.base else None
-        return Table(self.spark, replace(spec, name=name), f"{self.root}/{name}", base)
+        return Table(self.spark, dataclasses.replace(spec, name=name), f"{self.root}/{name}", base)
 
     def table_for(self, rows: DataFrame, name: str, key: Sequence[str]) -> Table:
         """A table with the columns of a job's result."""
