@@ -5,19 +5,21 @@ from __future__ import annotations
 import io
 import json
 import math
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerloom.schemas import TableSpec
+from tickerloom.sources.lake import Table
 
 JSON_COLUMNS = ("payload", "keywords")
 
@@ -102,3 +104,18 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
+
+
+@contextmanager
+def stopped_after_writing(spec: TableSpec) -> Iterator[None]:
+    """The job inside dies right after its first complete write to a table."""
+    save = Table._save
+
+    def save_and_stop(table: Table, rows: DataFrame, folder: str) -> None:
+        save(table, rows, folder)
+        if table.spec.name == spec.name:
+            raise InterruptedError("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(Table, "_save", save_and_stop)
+        yield

@@ -1,3 +1,4 @@
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -39,8 +40,11 @@ def test_a_lake_is_loaded_reembedded_and_searched(run, spark, data_root, tmp_pat
     wide = [*where, "--encoder", "hashed-words-768"]
     run("reembed", *wide, "--target-table", "wide")
     assert "passages" in run("index", *wide, "--chunk-vector-table", "wide")
-    hits = run("search", "What did lenders ask?", *wide, "--chunk-vector-table", "wide", "--top-k", 2)
-    assert len([line for line in hits.splitlines() if line.startswith("|")]) == 1 + 2
+    asked = ["What did lenders ask?", *wide, "--top-k", 2]
+    exact = run("search", *asked, "--chunk-vector-table", "wide")
+    indexed = run("search-index", *asked, "--share", 1)
+    distances = [list(map(float, re.findall(r"\b0\.\d{6,}", hits))) for hits in (exact, indexed)]
+    assert len(distances[0]) == 2 and distances[1] == pytest.approx(distances[0], abs=1e-6)
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import article, entry, news_response, page, response
-from tests.support import at, frame, tuples_of
+from tests.support import at, frame, stopped_after_writing, tuples_of
 from tickerloom.operators.news import article_ticker_mentions, ticker_keywords
 from tickerloom.plans import daily_runs, news_ingest
 from tickerloom.schemas import ARTICLE_PAGES, ARTICLE_VECTORS, CHUNK_VECTORS, NEWS, NEWS_RESPONSES, WATCHLIST
@@ -121,6 +121,17 @@ def test_a_daily_run_reads_only_its_own_unhandled_files(spark, lake, news, tmp_p
     assert run(1)[1] == (at(six, 1), 1, 0, 1, 1, 4)
 
 
+@pytest.mark.parametrize("stop_after", [daily_runs.RUN_LOG, NEWS], ids=lambda spec: spec.name)
+def test_a_daily_run_that_was_stopped_still_reports_its_true_counts(spark, lake, news, tmp_path, stop_after):
+    watchlist, landing = frame(spark, WATCHLIST, [entry("AAA")]), str(tmp_path / "landing")
+    daily_runs.land_responses(frame(spark, NEWS_RESPONSES, CALLS), landing)
+    with stopped_after_writing(stop_after):
+        daily_runs.run_news_load(lake, watchlist, landing, at(360))
+    daily_runs.run_news_load(lake, watchlist, landing, at(360))
+    assert tuples_of(daily_runs.run_report(lake)) == [(at(360), 1, 0, 1, 1, 2)]
+    assert tuples_of(news.read(), "id") == [("1",), ("stored",)]
+
+
 def test_an_article_is_linked_once_to_each_ticker_it_names(spark):
     payload = json.dumps(SHARED | {"tickers": ["BBB", None, "BBB", "bbb"]})
     articles = frame(spark, NEWS, [article("1", payload=payload), article("2", payload='{"tickers":null}')])

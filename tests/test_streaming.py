@@ -18,10 +18,9 @@ from tests.builders import (
     range_response,
     request,
 )
-from tests.support import at, frame, plan_of, tuples_of
+from tests.support import at, frame, plan_of, stopped_after_writing, tuples_of
 from tickerloom.functions.encoders import HashingEncoder
 from tickerloom.schemas import CHUNK_VECTORS, NEWS, PRICES, QUESTIONS, WATCHLIST
-from tickerloom.sources.lake import Table
 from tickerloom.sources.landing import Landing
 from tickerloom.streaming.jobs import STREAMS, start_stream
 from tickerloom.streaming.news import COUNTED_ARTICLES, SENTIMENT_COUNTS
@@ -32,7 +31,7 @@ from tickerloom.streaming.watchlists import EDIT_HISTORY
 
 
 @pytest.fixture
-def feed(spark, lake, tmp_path, monkeypatch):
+def feed(spark, lake, tmp_path):
     """Land rows and run a stream over them, from the checkpoint of the calls before.
 
     With ``stop_after``, the stream first dies just after writing that table, before Spark has
@@ -43,16 +42,8 @@ def feed(spark, lake, tmp_path, monkeypatch):
         landing = Landing(str(tmp_path / "landing"), STREAMS[name])
         landing.land(frame(spark, landing.spec, rows))
         run, encoder = StreamRun(str(tmp_path / "checkpoint")), HashingEncoder("tiny", 2)
-        save = Table._save
-
-        def save_and_stop(table, *arguments):
-            save(table, *arguments)
-            if table.spec.name == stop_after.name:
-                raise InterruptedError("stopped for the test")
-
         if stop_after:
-            with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-                patch.setattr(Table, "_save", save_and_stop)
+            with stopped_after_writing(stop_after):
                 start_stream(name, lake, landing, run, encoder).awaitTermination()
         start_stream(name, lake, landing, run, encoder).awaitTermination()
 
@@ -165,3 +156,11 @@ def test_a_backlog_is_worked_off_in_batches_of_limited_size_and_compacted(spark,
     assert [progress.numInputRows for progress in stream.recentProgress] == [1, 1, 1]
     prices = lake.table(LATEST_PRICES).read()
     assert "Join" not in plan_of(prices) and tuples_of(prices, "latest_price") == [(2.0,)]
+
+
+def test_a_damaged_file_stops_the_stream_instead_of_vanishing(feed, tmp_path):
+    (tmp_path / "landing").mkdir()
+    # Cut off on purpose for the test.
+    (tmp_path / "landing" / "damaged.json").write_text('{"response_id": 1, "tick')
+    with pytest.raises(Exception, match="damaged.json"):
+        feed("quotes")

@@ -118,6 +118,14 @@ def test_two_spellings_of_a_symbol_show_one_ticker(spark):
     assert tuples_of(digest, "news_rank", "article_id") == [(1, "future"), (2, "a")]
 
 
+@pytest.mark.parametrize("fits", [True, False])
+def test_watched_rows_are_found_with_or_without_a_broadcast(spark, scattered, monkeypatch, fits):
+    monkeypatch.setattr(watchlists, "fits_broadcast", lambda rows: fits)
+    news = frame(spark, NEWS, [article("a", " aaa"), article("b", "BBB"), article("c", " ")])
+    watched = watchlists.watched_only(news, frame(spark, WATCHLIST, map(entry, ["Aaa", "AAA", ""])))
+    assert tuples_of(watched, "id", "ticker") == [("a", "AAA")]
+
+
 def test_entries_are_listed_by_code_point(spark, scattered):
     symbols = ["", "B", "a", "￮", "📉"]
     users = frame(spark, "email string", [("a@test.example",)] * 2 + [("none@test.example",)])

@@ -16,6 +16,11 @@ from tickerloom import schemas
 from tickerloom.functions.dates import instant
 from tickerloom.functions.encoders import DEFAULT_ENCODER, Encoder, encoder_width, get_encoder
 from tickerloom.operators import corpus, research, search
+from tickerloom.operators.indexed_search import (
+    DEFAULT_SHARE,
+    indexed_search,
+    indexed_search_by_ticker,
+)
 from tickerloom.operators.news import NEWS_PER_TICKER
 from tickerloom.operators.price_requests import DEFAULT_HISTORY_DAYS
 from tickerloom.operators.retries import price_retry_list
@@ -24,7 +29,7 @@ from tickerloom.plans.price_ingest import ingest_prices
 from tickerloom.plans.quarantine import quarantine_feeds
 from tickerloom.plans.record_sync import sync_records
 from tickerloom.plans.research_entries import save_entries
-from tickerloom.plans.vector_index import VectorIndex
+from tickerloom.plans.vector_index import DEFAULT_INDEX, VectorIndex
 from tickerloom.queries.catalogue import all_queries
 from tickerloom.runtime import build_session
 from tickerloom.schemas import TableSpec
@@ -225,15 +230,27 @@ def _search(options: Namespace) -> DataFrame:
     question = search.one_question(
         lake.spark, options.question, **{name: getattr(options, name) for name in filters}
     )
-    hits = search.filtered_search(
-        corpus.embed(question, "question", encoder),
-        _chunks_of_encoder(lake, options),
-        *_read(lake, schemas.NEWS),
-        width=encoder.width,
-    )
+    question = corpus.embed(question, "question", encoder)
+    chunks, news = _chunks_of_encoder(lake, options), lake.table(schemas.NEWS).read()
+    hits = search.filtered_search(question, chunks, news, width=encoder.width)
     return hits.select("hit_rank", "distance", "ticker", "title", "chunk_text").orderBy("hit_rank")
 
 
+def _search_index(options: Namespace) -> DataFrame:
+    """Answer one question approximately, from a share of the vector index."""
+    lake, encoder = _lake(options), _encoder(options)
+    index = VectorIndex(lake, options.index_name, encoder.width)
+    cells = index.cells()
+    if not cells:
+        raise SystemExit(f"The index {options.index_name} has not been built")
+    question = search.one_question(lake.spark, options.question, ticker=options.ticker)
+    question = corpus.embed(question, "question", encoder)
+    find = indexed_search_by_ticker if options.ticker else indexed_search
+    news = lake.table(schemas.NEWS).read()
+    hits = find(question, cells, index.members(), news, share=options.share, k=options.top_k)
+    return hits.drop("question_id").orderBy("hit_rank")
+
+
 def _publish(options: Namespace) -> None:
     """Copy the articles and vectors that the serving store lacks."""
     lake, width = _lake(options), encoder_width(options.encoder_name)
@@ -336,7 +353,7 @@ def _parser() -> ArgumentParser:
         command(run, lake)
 
     command(_reembed, passages)("--target-table", required=True)
-    command(_index, passages)("--index-name", default="chunk_index")
+    command(_index, passages)("--index-name", default=DEFAULT_INDEX)
 
     option = command(_search, passages)
     option("question")
@@ -345,6 +362,13 @@ def _parser() -> ArgumentParser:
     option("--published-before", type=_instant)
     option("--top-k", type=int)
 
+    option = command(_search_index, vectors)
+    option("question")
+    option("--ticker")
+    option("--top-k", type=int, default=search.DEFAULT_HITS)
+    option("--index-name", default=DEFAULT_INDEX)
+    option("--share", type=float, default=DEFAULT_SHARE, help="the share to read; 1 is exact")
+
     option = command(_publish, vectors)
     option("--serving-url", required=True)
     option("--publication", required=True, type=int, help="the number to stamp on the new rows")

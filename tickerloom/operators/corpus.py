@@ -104,8 +104,9 @@ def extract_main_text(pages: DataFrame, extractor: Extractor = main_text) -> Dat
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            htmls = batch["html"]
-            texts = pa.array([text_or_none(html.as_py()) for html in htmls], htmls.type)
+            distinct = batch["html"].dictionary_encode()
+            found = [text_or_none(html.as_py()) for html in distinct.dictionary]
+            texts = pa.array(found, batch["html"].type).take(distinct.indices)
             extracted = batch.drop_columns("html").append_column("main_text", texts)
             yield extracted.filter(texts.is_valid())
 

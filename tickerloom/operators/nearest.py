@@ -38,7 +38,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tickerloom.functions.scoring import STEERING_COLUMNS, QueryBlock
 from tickerloom.operators.keyed import dedupe_by_key
 from tickerloom.operators.partitioning import MAX_BROADCAST_BYTES, broadcast_if_small
-from tickerloom.operators.ranking import top_k
+from tickerloom.operators.ranking import MAX_PARTIAL_TOP_K, top_k
 from tickerloom.runtime import materialize
 from tickerloom.workers import map_batches, ship_library
 
@@ -160,5 +160,8 @@ def _rank(hits: DataFrame, most_hits: int, repeated_ids: bool) -> DataFrame:
     if repeated_ids:
         preference = hits.drop("query_id", "k", "id").columns
         hits = dedupe_by_key(hits, ["query_id", "id"], preference, "first")
+    if most_hits >= MAX_PARTIAL_TOP_K:
+        # Ranking long lists samples its input first, which would score the corpus twice.
+        hits = materialize(hits)
     ranked = top_k(hits, ["query_id"], ["distance", "id"], most_hits, "rank")
     return ranked.where("rank <= k").drop("k")

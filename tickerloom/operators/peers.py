@@ -10,6 +10,7 @@ from tickerloom.operators.news import named_tickers
 from tickerloom.operators.partitioning import salted_join, spread
 from tickerloom.runtime import materialize
 
+# Each row of a roster meets all its members, so rosters are salted sooner than other keys.
 _MEMBERS_PER_SALT = 256
 
 

@@ -29,6 +29,7 @@ def related_articles(
     offered only under its ``k + 1`` smallest ids, since the others could never win a tie.
     """
     packed = pack_vectors(article_vectors.select("id", "embedding"), width)
+    # Each distinct vector becomes one query, named by its digest.
     owned = materialize(packed.distinct().withColumn("query_id", F.unhex(F.md5("embedding"))))
     offered = materialize(top_k(owned, ["query_id"], ["id"], k + 1, "owner_rank"))
     # One hit more than wanted, because an id finds itself.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tickerloom import files
 from tickerloom.functions.dates import instant, utc_date
 from tickerloom.operators.watchlists import watched_only
-from tickerloom.plans.news_ingest import append_new_news
+from tickerloom.plans.news_ingest import new_articles
+from tickerloom.runtime import materialize
 from tickerloom.schemas import NEWS, NEWS_RESPONSES, TableSpec
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.landing import Landing
@@ -58,15 +59,18 @@ def run_news_load(lake: Lake, watchlist: DataFrame, landing_folder: str, run_at:
     news = lake.table(NEWS)
 
     def load(landed: DataFrame, batch_id: int) -> None:
-        responses = watched_only(landed, watchlist)
-        added = append_new_news(news, responses, run_at)
+        responses, stored = watched_only(landed, watchlist), news.read()
+        added = materialize(new_articles(stored, responses, run_at))
+        added_count = added.agg(F.count("*")).scalar()
         entry = {
             "run_at": instant(run_at),
             "batch_id": F.lit(batch_id),
-            "added_count": added.agg(F.count("*")).scalar(),
-            "table_rows": news.read().agg(F.count("*")).scalar(),
+            "added_count": added_count,
+            "table_rows": stored.agg(F.count("*")).scalar() + added_count,
         }
-        lake.table(RUN_LOG).merge(_response_counts(responses).withColumns(entry))
+        # The log comes first and keeps its first entry, so a replayed batch cannot falsify it.
+        lake.table(RUN_LOG).append_unseen(_response_counts(responses).withColumns(entry))
+        news.append(added)
 
     stream = Landing(f"{landing_folder}/{run}", NEWS_RESPONSES).stream(lake.spark)
     checkpoint = f"{lake.root}/checkpoints/{RUN_LOG.name}/{run}"

@@ -32,10 +32,15 @@ from tickerloom.sources.serving import ServingStore
 log = logging.getLogger(__name__)
 
 
-def append_new_news(news: Table, responses: DataFrame, now: datetime) -> DataFrame:
-    """Add each unseen article as it was first delivered; returns the rows added."""
+def new_articles(stored: DataFrame, responses: DataFrame, now: datetime) -> DataFrame:
+    """Each unseen article as it was first delivered, with the columns of the news table."""
     first = dedupe_by_key(identified_deliveries(responses), ["id"], ["delivery"], "first")
-    return news.append(to_news_rows(unseen_rows(first, news.read(), ["id"]), instant(now)))
+    return to_news_rows(unseen_rows(first, stored, ["id"]), instant(now))
+
+
+def append_new_news(news: Table, responses: DataFrame, now: datetime) -> DataFrame:
+    """Add the unseen articles; returns the rows added."""
+    return news.append(new_articles(news.read(), responses, now))
 
 
 def sync_news(news: Table, responses: DataFrame, now: datetime) -> int:

@@ -14,6 +14,8 @@ from tickerloom.runtime import materialize
 from tickerloom.schemas import VECTOR_WIDTH, TableSpec
 from tickerloom.sources.lake import Lake
 
+DEFAULT_INDEX = "chunk_index"
+
 CENTRES = TableSpec(
     "centres",
     {"cell": "int", "cell_size": "bigint", "centre": "array<double>"},
@@ -41,7 +43,7 @@ class VectorIndex:
     Centres are written last, so an index whose build was stopped counts as not built.
     """
 
-    def __init__(self, lake: Lake, name: str = "chunk_index", width: int = VECTOR_WIDTH) -> None:
+    def __init__(self, lake: Lake, name: str = DEFAULT_INDEX, width: int = VECTOR_WIDTH) -> None:
         self._centres = lake.table(CENTRES, f"{name}_{CENTRES.name}")
         self._members = lake.table(MEMBERS, f"{name}_{MEMBERS.name}")
         self._width = width

@@ -33,7 +33,8 @@ class Landing:
         writer.save(self.folder, self.file_format, "append", list(partition_by))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The rows of each file once, as it lands."""
-        limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        rows = spark.readStream.load(self.folder, self.file_format, self.spec.ddl, **limits)
-        return rows.select(*self.spec.columns)
+        """The rows of each file once, as it lands. A damaged file stops the stream."""
+        reader = spark.readStream.option("mode", "FAILFAST")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.load(self.folder, self.file_format, self.spec.ddl).select(*self.spec.columns)
