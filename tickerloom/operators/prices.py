@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import percent_change
 from tickerloom.operators.keyed import dedupe_by_key
+from tickerloom.runtime import materialize
 from tickerloom.schemas import MEASURES, PRICES
 
 BAR_COLUMNS = ("trade_date", *MEASURES)
@@ -59,8 +60,8 @@ def coverage() -> list[Column]:
 
 def price_coverage(prices: DataFrame) -> DataFrame:
     """Per ticker, its number of bars and their first and last date, beside the table's total."""
-    total = prices.agg(F.count("*")).scalar()
-    return prices.groupBy("ticker").agg(*coverage()).withColumn("total_records", total)
+    per_ticker = materialize(prices.groupBy("ticker").agg(*coverage()))
+    return per_ticker.withColumn("total_records", per_ticker.agg(F.sum("price_records")).scalar())
 
 
 def price_load_verification(prices: DataFrame, loaded_at: Column) -> DataFrame:
