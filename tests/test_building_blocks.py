@@ -1,7 +1,9 @@
 import random
 import time
+from operator import length_hint
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,12 +110,13 @@ def test_as_of_join_equals_a_search_of_all_events(spark, scattered, bucket_secon
     assert tuples_of(joined, "probe", "match.event", "match.value") == expected
 
 
-def test_a_worker_takes_in_input_while_its_output_is_stalled():
-    batches = iter(range(5))
-    outputs = keep_reading(lambda inputs: (10 * n for n in inputs), batches, stall_seconds=0.01)
+@pytest.mark.parametrize(("max_bytes", "unread"), [(1000, 0), (16, 2)])
+def test_a_worker_takes_in_bounded_input_while_its_output_is_stalled(max_bytes, unread):
+    batches = iter([np.int64(n) for n in range(5)])
+    outputs = keep_reading(lambda inputs: (10 * n for n in inputs), batches, 0.01, max_bytes)
     first = next(outputs)
     time.sleep(0.5)
-    assert list(batches) == []
+    assert length_hint(batches) == unread
     assert [first, *outputs] == [0, 10, 20, 30, 40]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def evaluated_once(value: Column) -> Column:
     which would parse a document again for every condition on it. Filters stay above a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """An expression that uses a costly value several times and computes it once."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

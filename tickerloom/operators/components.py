@@ -64,11 +64,17 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = pa.Table.from_batches(run)
         names = pa.chunked_array(edges["node"].chunks + edges["root"].chunks).unique().sort()
         left, right = (pc.index_in(end, names).to_numpy() for end in edges.columns)
-        roots = np.arange(len(names))
-        while (roots[left] != roots[right]).any():
-            ends = np.sort([roots[left], roots[right]], axis=0)
-            np.minimum.at(roots, ends[1], ends[0])
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
+        roots = local_roots(left, right, len(names))
         leaves = np.flatnonzero(roots != np.arange(len(names)))
         yield pa.record_batch({"node": names.take(leaves), "root": names.take(roots[leaves])})
+
+
+def local_roots(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+    """For edges in memory between nodes numbered from 0, the smallest node that each node reaches."""
+    roots = np.arange(node_count)
+    while (roots[left] != roots[right]).any():
+        ends = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots

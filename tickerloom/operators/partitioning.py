@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom import files
@@ -21,6 +21,13 @@ SALT = "_salt"
 _MIN_TASK_BYTES = 128 << 10
 _SPLIT_BYTES = 128 << 20
 
+_BYTES_OF = {
+    "string": "octet_length({})",
+    "binary": "octet_length({})",
+    "array<int>": "16 + 4L * array_size({})",
+    "array<bigint>": "16 + 8L * array_size({})",
+}
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of a few small files out to all cores, ahead of costly work on each row.
@@ -43,18 +50,18 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure flat rows, and tell whether they are few enough to send to every executor."""
+    """Measure rows of scalars and number lists, and tell whether every executor can hold them."""
     lengths = [
-        f"coalesce(octet_length(`{name}`), 0)"
+        f"coalesce({_BYTES_OF[sql_type].format(f'`{name}`')}, 0)"
         for name, sql_type in rows.dtypes
-        if sql_type in ("string", "binary")
+        if sql_type in _BYTES_OF or "<" in sql_type
     ]
-    row_bytes = " + ".join([str(16 + 8 * len(rows.columns)), *lengths])
+    row_bytes = " + ".join([f"{16 + 8 * len(rows.columns)}L", *lengths])
     return (rows.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0) <= max_bytes
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark flat rows for broadcast if they are measured to fit; otherwise the join shuffles.
+    """Mark rows for broadcast if they are measured to fit; otherwise the join shuffles.
 
     The extra pass pays when the other side holds vectors or documents: adaptive execution would
     find the same broadcast only after it had written them all to a shuffle.
@@ -110,3 +117,15 @@ def salted_join(
     """
     left, right = with_salts(skewed, other, on, salt_by=salt_by, rows_per_salt=rows_per_salt)
     return left.join(right, [*on, SALT], how).drop(SALT)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, salt_by: Sequence[str]
+) -> DataFrame:
+    """Join by a broadcast if ``lookup`` is measured to fit, and otherwise by a salted shuffle.
+
+    ``lookup`` is read twice, so it should be stored or cheap.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how, salt_by=salt_by)

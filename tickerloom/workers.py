@@ -26,6 +26,7 @@ BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 _PACKAGE = Path(__file__).parent
 _STALL_SECONDS = 1.0
+_MAX_EARLY_BYTES = 128 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -40,11 +41,13 @@ def keep_reading(
     function: Callable[[Iterator[T]], Iterable[T]],
     batches: Iterator[T],
     stall_seconds: float = _STALL_SECONDS,
+    max_bytes: int = _MAX_EARLY_BYTES,
 ) -> Iterator[T]:
     """Apply a function to a task's batches, and take in more input whenever sending output stalls.
 
     A worker reads and writes one socket in turn. On some Linux kernels, a TCP socket whose receive
     buffer has overflowed also stops sending until it is read, which would hang the task for good.
+    Reading ahead ends at ``max_bytes``, so a slow consumer cannot move a partition into memory.
     """
     taken_early: deque[T] = deque()
 
@@ -52,8 +55,11 @@ def keep_reading(
         while (batch := taken_early.popleft() if taken_early else next(batches, None)) is not None:
             yield batch
 
+    def has_room() -> bool:
+        return sum(batch.nbytes for batch in taken_early) < max_bytes
+
     def relieve(sent: threading.Event) -> None:
-        while not sent.wait(stall_seconds) and (batch := next(batches, None)) is not None:
+        while not sent.wait(stall_seconds) and has_room() and (batch := next(batches, None)) is not None:
             taken_early.append(batch)
 
     with ThreadPoolExecutor(1) as helper:
