@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,19 +37,19 @@ REJECTED_FROM = 0.7
 SAMPLE_ROWS = 2000
 SAMPLE_BYTES = 4 << 20
 
-WINDOW_WORDS = 32
-STEM_LETTERS = (7, 5)
+WINDOW_WORDS = 8
+STEM_LETTERS = (8, 6, 4)
 
 _OWN_TERMS = 8192
 _COMMON_TERMS = 256
-# A term sets a class apart if its odds there are this much higher, at a G statistic with p < 0.0001.
-_MIN_ODDS_RATIO = 8.0
-_MIN_G_STATISTIC = 15.1
+# A term sets a class apart if its odds there are this much higher, at a G statistic with p < 0.001.
+_MIN_ODDS_RATIO = 16.0
+_MIN_G_STATISTIC = 10.8
 
 # Zstandard stores a block raw unless it shrinks clearly, which would hide a single match.
 _COMPRESSIBLE_TAIL = bytes(64)
 _RIDGE = 0.02
-_PHRASE_TERMS = 15
+_PHRASE_TERMS = 20
 _SKETCH_PHRASES = 16
 
 
@@ -63,8 +64,8 @@ class Dictionaries:
         step = WINDOW_WORDS * (1 + len(STEM_LETTERS))
         counts = -(-terms.lengths // step)
         starts = np.repeat(terms.offsets[:-1], counts) + step * ranges(np.zeros_like(counts), counts)
-        coded = Ragged(terms.values, np.append(starts, len(terms.values)))
-        windows = [window.tobytes() + _COMPRESSIBLE_TAIL for window in coded]
+        coded, edges = terms.values.tobytes(), terms.values.itemsize * np.append(starts, len(terms.values))
+        windows = [coded[start:stop] + _COMPRESSIBLE_TAIL for start, stop in pairwise(edges.tolist())]
         return Ragged.of_lengths(_lengths(windows, self.ordinary) - _lengths(windows, self.toxic), counts)
 
 

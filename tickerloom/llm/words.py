@@ -45,13 +45,21 @@ def plain_words(texts: pa.Array) -> Ragged:
 
 
 def words_with_stems(texts: pa.Array, stem_letters: Sequence[int]) -> Ragged:
-    """For each of the ``plain_words``: its hash, and one of its first letters for each stem length."""
+    """For each of the ``plain_words``: its hash, and a further one for each length of stem.
+
+    A stem is the start of a longer word. A word that is too short for one stands for itself.
+    """
 
     def convert(pieces: pa.Array) -> Ragged:
         words, offsets = _letter_runs(pieces)
-        whole = _hashes(words, offsets)
-        stems = [scramble(_hashes(pc.utf8_slice_codeunits(words, 0, n), offsets).values + n) for n in stem_letters]
-        return Ragged(np.column_stack([whole.values, *stems]).ravel(), (1 + len(stems)) * whole.offsets)
+        whole, letters = _hashes(words, offsets), pc.utf8_length(words).to_numpy()
+        terms = [whole.values]
+        for length in stem_letters:
+            stems = whole.values + np.uint64(length)
+            starts = pc.utf8_slice_codeunits(words.filter(letters > length), 0, length)
+            stems[letters[letters > 0] > length] = _hashes(starts, offsets[:0]).values
+            terms.append(scramble(stems))
+        return Ragged(np.column_stack(terms).ravel(), len(terms) * whole.offsets)
 
     return map_words(texts, convert)
 
