@@ -1,4 +1,5 @@
 import json
+from decimal import Decimal
 
 from tests.builders import (
     feed_bar,
@@ -28,6 +29,9 @@ BAD_BODIES = [BODY[:length] for length in range(len(BODY))] + [
     BODY + " trailing",
     BODY + BODY,
     BODY + "}",
+    BODY + ',"x":1',
+    BODY + ",{}",
+    BODY + '],"x":[1',
     BODY.replace('"', "'"),
     BODY.replace("2", "NaN"),
 ]
@@ -122,3 +126,21 @@ def test_the_quarantine_keeps_each_fault_once(spark, lake):
         ("records", -1, "http_error", "{}"),
     ]
     assert quarantine_feeds(lake, *feeds).isEmpty()
+
+
+def test_a_quote_may_repeat_a_key_but_not_run_on(spark):
+    bodies = ['{"status":"OK","note":1,"note":2,"results":[{"c":4,"c":5}]}', '{"price":3},"x":1', '{"price":3},{}']
+    quotes = scan_quotes(frame(spark, PRICE_RESPONSES, [quote_response(n, "A", b) for n, b in enumerate(bodies)]))
+    assert tuples_of(quotes, "response_id", "latest_price", "bar.close_price") == [
+        (0, 5.0, 5.0),
+        (1, None, None),
+        (2, None, None),
+    ]
+
+
+def test_a_payload_keeps_decimals_that_a_double_would_round(spark):
+    body = '{"items":[null,{"id":1,"sum":[12345678901234567.89],"text":"é"}]}'
+    [(place, payload)] = tuples_of(
+        scan_paged_records(frame(spark, RECORD_PAGES, [record_page(1, 1, None, body)])), "item_index", "payload"
+    )
+    assert json.loads(payload, parse_float=Decimal) == json.loads(body, parse_float=Decimal)["items"][place]

@@ -9,7 +9,7 @@ from tickerloom.functions.columns import evaluated_once
 from tickerloom.functions.dates import parse_instant
 from tickerloom.functions.json import parse_json
 from tickerloom.functions.text import normalize_symbol, or_empty
-from tickerloom.sources.responses import delivery, item_field, with_document
+from tickerloom.sources.responses import delivery, item_field, listed_items, with_document
 
 INSIGHTS_FIELD = (
     "insights array<struct<ticker: string, sentiment: string, sentiment_reasoning: string>>"
@@ -31,7 +31,7 @@ def scan_news_feed(responses: DataFrame) -> DataFrame:
         "response_id",
         normalize_symbol("ticker").alias("ticker"),
         "fetched_at",
-        F.posexplode("document.results").alias("item_index", "payload"),
+        F.posexplode(listed_items("results")).alias("item_index", "payload"),
     )
     return articles.select("*", delivery("response_id"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import evaluated_once
-from tickerloom.sources.responses import item_field, with_document
+from tickerloom.sources.responses import item_field, listed_items, with_document
 
 BODY_FIELDS = "items array<string>, next_cursor string"
 
@@ -17,7 +17,7 @@ def scan_paged_records(pages: DataFrame) -> DataFrame:
     """One row of the record table per delivered item that has an id, whatever its other fields."""
     items = with_document(pages, BODY_FIELDS).select(
         "page_id",
-        F.posexplode("document.items").alias("item_index", "payload"),
+        F.posexplode(listed_items("items")).alias("item_index", "payload"),
         F.col("fetched_at").alias("synced_at"),
     )
     record_id = evaluated_once(item_field("payload", "id")).alias("id")

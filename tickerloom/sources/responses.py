@@ -11,6 +11,10 @@ from tickerloom.functions.json import CORRUPT, parse_json
 FIRST_ERROR_STATUS = 400
 TOO_MANY_REQUESTS = 429
 
+# A key that no feed uses.
+_END = "_end_7c1f0b9e"
+_LONG_NUMBER = r"[0-9][0-9.]{16}"
+
 
 def succeeded() -> Column:
     """Whether the call was answered without an error; null if no answer came."""
@@ -23,27 +27,42 @@ def with_document(responses: DataFrame, fields: str) -> DataFrame:
     It is null if the call failed or the body is not a well-formed object; nothing is salvaged
     from a body that was cut off.
     """
-    schema = f"document struct<{fields}>, ended boolean, {CORRUPT} string"
-    parsed = evaluated_once(parse_json(_enclosed_body(), schema))
-    return responses.select("*", parsed.alias("_parsed")).select(
-        *responses.columns,
-        F.expr(f"IF(_parsed.ended AND _parsed.{CORRUPT} IS NULL, _parsed.document, NULL) document"),
-    )
+    schema = f"{_END} array<struct<{fields}, {_END} boolean>>, {CORRUPT} string"
+    parsed = evaluated_once(parse_json(F.concat(F.lit(f'{{"{_END}":'), _enclosed_body(), F.lit("}")), schema))
+    is_sound = F.expr(f"get(_parsed.{_END}, 1).{_END} AND _parsed.{CORRUPT} IS NULL")
+    document = F.when(is_sound, F.get(f"_parsed.{_END}", 0))
+    return responses.select("*", parsed.alias("_parsed")).select(*responses.columns, document.alias("document"))
 
 
 def with_variant_document(responses: DataFrame) -> DataFrame:
-    """Add ``document`` as a variant, in which a JSON null differs from a missing field."""
+    """Add ``document`` as a variant, in which a JSON null differs from a missing field.
+
+    JSON may repeat a key, and the last one counts. Only a session setting lets variants accept that.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = evaluated_once(F.try_parse_json(_enclosed_body()))
-    document = F.try_variant_get("_parsed", "$.document", "variant")
-    ended = F.try_variant_get("_parsed", "$.ended", "boolean")
+    document = F.try_variant_get("_parsed", "$[0]", "variant")
+    ended = F.try_variant_get("_parsed", f"$[1].{_END}", "boolean")
     return responses.select("*", parsed.alias("_parsed")).select(
         *responses.columns, F.when(ended, document).alias("document")
     )
 
 
+def listed_items(field: str) -> Column:
+    """The objects in a list of ``document``, each as JSON text that keeps decimals of up to 38 digits.
+
+    Reading an object as a string rounds its fractions to doubles. The rare body with a longer number
+    is therefore read once more, as a variant.
+    """
+    items = F.col("document")[field]
+    exact = F.try_variant_get(F.try_parse_json("body"), f"$.{field}", "array<variant>")
+    respelt = F.zip_with(items, exact, lambda item, value: F.when(item.like("{%"), F.to_json(value)).otherwise(item))
+    return F.coalesce(F.when(F.col("body").rlike(_LONG_NUMBER), respelt), items)
+
+
 def _enclosed_body() -> Column:
-    """Spark stops reading after the first value. Inside an outer object, trailing text shows."""
-    return F.when(succeeded(), F.concat(F.lit('{"document":'), "body", F.lit(',"ended":true}')))
+    """Spark stops reading after the first value. In a list before a marker, any further text shows."""
+    return F.when(succeeded(), F.concat(F.lit("["), "body", F.lit(f',{{"{_END}":true}}]')))
 
 
 def response_fault() -> Column:
