@@ -1,11 +1,13 @@
 from collections import Counter, defaultdict
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.builders import article, entry
 from tests.support import at, frame, rows_of, stored_rows, tuples_of
-from tickerloom.operators.sentiment import label_articles, predict_sentiment
+from tickerloom.operators.sentiment import WORD_WEIGHTS, fit_sentiment_model, label_articles, predict_sentiment
+from tickerloom.operators.suggestions import suggest_tickers
 from tickerloom.plans.models import MODEL_REPORTS, evaluate_suggestions, fill_sentiment
 from tickerloom.queries.news import TRAIN_BEFORE, sentiment_fill_model
 from tickerloom.queries.watchlists import watchlist_suggestions
@@ -25,7 +27,7 @@ def test_a_thousand_examples_beat_the_commonest_label_on_held_out_articles(spark
 
     (report,) = rows_of(lake.table(MODEL_REPORTS).read())
     assert (report["cases"], report["hits"]) == (len(tested), hits)
-    reloaded = predict_sentiment(PipelineModel.load(report["path"]), label_articles(news, TRAIN_BEFORE))
+    reloaded = predict_sentiment(lake.table(WORD_WEIGHTS).read(), label_articles(news, TRAIN_BEFORE))
     assert tuples_of(reloaded, "id", "predicted") == sorted((row["id"], row["predicted"]) for row in rows)
 
 
@@ -48,6 +50,15 @@ def test_sentiment_needs_neither_all_labels_nor_any_text(spark, lake, trained):
     assert labels == {"negative"} if trained else labels <= set(SENTIMENTS)
 
 
+def test_every_telling_word_is_learnt_however_many_there_are(spark):
+    words = ["".join(letters) for letters in product(ascii_lowercase[:14], repeat=4)]
+    own = {label: words[number :: len(SENTIMENTS)] for number, label in enumerate(SENTIMENTS)}
+    examples = [(f"{n} {' '.join(own[label])}", label) for label in SENTIMENTS for n in range(12)]
+    model = fit_sentiment_model(frame(spark, "text string, label string", examples))
+    cases = frame(spark, "id string, label string, text string", [(w, label, w) for label in own for w in own[label]])
+    assert predict_sentiment(model, cases).where("predicted = label").count() == len(words) > 30_000
+
+
 def checked_hits(entries, suggestions):
     """Check every user's list; returns the hits of the model and of the most watched tickers."""
     held = defaultdict(dict)
@@ -95,3 +106,12 @@ def test_a_user_who_watches_nearly_everything_gets_what_is_left(spark, lake):
     suggestions = evaluate_suggestions(lake, frame(spark, WATCHLIST, entries))
     checked_hits(entries, suggestions)
     assert tuples_of(suggestions.where("email = 'desk@test.example'"), "ticker") == [("RARE",)]
+
+
+def test_tickers_go_together_however_far_apart_they_were_added(spark):
+    pairs = [("new", "FIRST", at())] + [(f"other{n}", "POPULAR", at()) for n in range(60)]
+    for n in range(40):
+        added = ["FIRST", *(f"OWN{n}.{place}" for place in range(8)), "LAST"]
+        pairs += [(f"user{n}", ticker, at(place)) for place, ticker in enumerate(added)]
+    suggested = suggest_tickers(frame(spark, "email string, ticker string, updated_at timestamp", pairs), 1)
+    assert tuples_of(suggested.where("email = 'new'"), "ticker") == [("LAST",)]

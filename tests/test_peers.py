@@ -47,6 +47,18 @@ def test_copies_of_a_market_wide_article_are_not_expanded_into_pairs(spark):
     assert tuples_of(summary) == [("T00000", 30_000, 29_999, 30_000)]
 
 
+def test_market_wide_articles_that_differ_are_not_expanded_into_pairs(spark):
+    market = [f"T{n:05}" for n in range(30_000)]
+    groups = ticker_peer_groups(news_naming(spark, [market, [*market[1:], "NEW"], market[:20_000]]))
+    summary = groups.groupBy("group_id", "group_size", "link_count").count()
+    assert tuples_of(summary) == [
+        ("NEW", 1, 0, 1),
+        ("T00000", 30_000, 19_999, 1),
+        ("T00000", 30_000, 29_998, 10_000),
+        ("T00000", 30_000, 29_999, 19_999),
+    ]
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_a_long_chain_is_one_component(spark, scattered, shuffled):
     nodes = list(range(2000))

@@ -20,18 +20,29 @@ def ticker_peer_groups(news: DataFrame, min_articles: int = 2) -> DataFrame:
     Two tickers are linked if at least ``min_articles`` name both. A group is called after its
     smallest ticker.
     """
-    links = materialize(_links(_memberships(news), min_articles))
-    roots = connected_components(links.select("ticker", "partner")).toDF("ticker", "root")
-    tickers = (
-        links.groupBy("ticker")
-        .agg(F.sum("link_count").alias("link_count"))
-        .join(roots, "ticker", "left")
-        .select("ticker", F.coalesce("root", "ticker").alias("group_id"), "link_count")
-    )
-    followers = roots.groupBy(F.col("root").alias("group_id")).count()
-    return salted_join(tickers, followers, ["group_id"], "left", salt_by=["ticker"]).selectExpr(
-        "ticker", "group_id", "1 + coalesce(`count`, 0) AS group_size", "link_count"
+    memberships = _memberships(news)
+    cohorts = materialize(_cohorts(memberships))
+    delegates = cohorts.where("ticker = delegate").select("ticker", "cohort_size")
+    represented = salted_join(memberships, delegates, ["ticker"], salt_by=["roster"])
+    links = materialize(_links(materialize(represented), min_articles))
+    link_counts = links.groupBy(F.col("ticker").alias("delegate")).agg(F.sum("link_count").alias("link_count"))
+    roots = connected_components(links.select("ticker", "partner")).toDF("delegate", "root")
+    tickers = materialize(
+        salted_join(cohorts, link_counts.join(roots, "delegate", "left"), ["delegate"], salt_by=["ticker"]).selectExpr(
+            "ticker", "IF(link_count = 0, ticker, coalesce(root, delegate)) AS group_id", "link_count"
+        )
     )
+    sizes = tickers.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sized = salted_join(tickers, sizes, ["group_id"], salt_by=["ticker"])
+    return sized.select("ticker", "group_id", "group_size", "link_count")
+
+
+def _cohorts(memberships: DataFrame) -> DataFrame:
+    """Tickers on the same rosters have the same links, so the smallest is ``delegate`` for them all."""
+    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "roster.id")).alias(f"half{seed}") for seed in (0, 1)))
+    signed = materialize(memberships.groupBy("ticker").agg(signature.alias("rosters")))
+    cohorts = signed.groupBy("rosters").agg(F.min("ticker").alias("delegate"), F.count("*").alias("cohort_size"))
+    return salted_join(signed, cohorts, ["rosters"], salt_by=["ticker"]).drop("rosters")
 
 
 def _memberships(news: DataFrame) -> DataFrame:
@@ -49,7 +60,7 @@ def _memberships(news: DataFrame) -> DataFrame:
 
 
 def _links(memberships: DataFrame, min_articles: int) -> DataFrame:
-    """Rows of ``ticker``, ``partner`` and ``link_count`` that stand for all links, exactly.
+    """Rows of ``ticker``, ``partner`` and ``link_count`` that stand for all links of the delegates.
 
     A ticker is never paired with the members of its longest roster, its *home*. If enough articles
     name the home, all its members are linked, and one row to its head stands for them all. If not,
@@ -65,7 +76,7 @@ def _links(memberships: DataFrame, min_articles: int) -> DataFrame:
     )
 
     in_company = memberships.where("roster.size > 1")
-    partners = in_company.selectExpr("roster.id AS roster_id", "ticker AS partner")
+    partners = in_company.selectExpr("roster.id AS roster_id", "ticker AS partner", "cohort_size")
     away = materialize(
         salted_join(in_company, homes, ["ticker"], salt_by=["roster"])
         .where("roster.id != home.id")
@@ -75,8 +86,9 @@ def _links(memberships: DataFrame, min_articles: int) -> DataFrame:
         away, partners, ["roster_id"], salt_by=["ticker"], rows_per_salt=_MEMBERS_PER_SALT
     )
     met_away = (
-        meetings.where("ticker != partner")
-        .groupBy("ticker", "partner", "home")
+        meetings.withColumn("link_count", F.expr("cohort_size - int(ticker = partner)"))
+        .where("link_count > 0")
+        .groupBy("ticker", "partner", "link_count", "home")
         .agg(F.sum("articles").alias("articles"))
         .withColumn("roster_id", F.col("home.id"))
         .join(partners.withColumn("shares_home", F.lit(True)), ["roster_id", "partner"], "left")
@@ -85,5 +97,5 @@ def _links(memberships: DataFrame, min_articles: int) -> DataFrame:
     is_further_link = (home_articles < min_articles) & (
         home_articles + F.col("articles") >= min_articles
     )
-    further = met_away.where(is_further_link).selectExpr("ticker", "partner", "1 AS link_count")
+    further = met_away.where(is_further_link).select("ticker", "partner", "link_count")
     return at_home.unionByName(further)

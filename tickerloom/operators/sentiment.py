@@ -1,29 +1,30 @@
 """A sentiment model learnt from the labels that come with the news feed.
 
-It is naive Bayes over the words that a chi-squared test ties to the labels; names and other rare
-words would only add noise. Both steps are aggregations of counts, so the model has a bounded size
-and refitting gives the same one.
+It is naive Bayes in which a word counts by how firmly a chi-squared test ties it to the labels, so
+names and other rare words add no noise. The model is a table with a row per word, of any size, and
+is applied by a join. Weights are whole numbers, so refitting and rescoring give the same results.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import instant
+from tickerloom.operators.partitioning import lookup_join
 from tickerloom.runtime import materialize
-from tickerloom.schemas import SENTIMENTS
+from tickerloom.schemas import SENTIMENTS, TableSpec
 
-MIN_WORDS, MAX_WORDS = 50, 20_000
+# With three labels, a word that has nothing to do with them exceeds this once in 150 times.
+CHANCE_CHI_SQUARED = 10
+SMOOTHING = 2
 
-# With three labels, a word that has nothing to do with them exceeds this once in 20,000 times.
-SIGNIFICANT_CHI_SQUARED = 20
+# A word's evidence for each label, in millionths of a log unit. Every text has the empty word.
+WORD_WEIGHTS = TableSpec("sentiment_weights", {"word": "string", **dict.fromkeys(SENTIMENTS, "bigint")}, key=("word",))
+
+_UNITS = 1e6
 
 
 def label_articles(news: DataFrame, train_before: datetime) -> DataFrame:
@@ -39,48 +40,42 @@ def label_articles(news: DataFrame, train_before: datetime) -> DataFrame:
     )
 
 
-def fit_sentiment_model(examples: DataFrame) -> PipelineModel:
-    """Learn from rows with ``text`` and ``label``. A story that is repeated counts once."""
-    # One wordless example per label smooths the priors and keeps an absent label in the model.
-    wordless = examples.sparkSession.range(len(SENTIMENTS), numPartitions=1).selectExpr("''", "id")
-    label_number = (F.array_position(_labels(), F.col("label")) - 1).alias("label_number")
-    training = materialize(examples.select("text", label_number).union(wordless).distinct())
-
-    tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False)
-    # A vocabulary must not be empty, and the empty word never occurs.
-    vocabulary = _telling_words(tokenizer.transform(training)) or [""]
-    stages = [
-        tokenizer,
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True),
-        NaiveBayes(labelCol="label_number", smoothing=5),
-    ]
-    return Pipeline(stages=stages).fit(training)
-
-
-def _telling_words(training: DataFrame) -> list[str]:
-    """The words whose spread over the labels differs most from that of all examples."""
-    label_sizes = dict(training.groupBy("label_number").count().collect())
-    chi_squared = F.lit(0.0)
-    for label, size in sorted(label_sizes.items()):
-        expected = F.count("*") * (size / sum(label_sizes.values()))
-        chi_squared += (F.count_if(F.col("label_number") == label) - expected) ** 2 / expected
-    best = (
-        training.select("label_number", F.explode(F.array_distinct("words")).alias("word"))
+def fit_sentiment_model(examples: DataFrame) -> DataFrame:
+    """Learn ``WORD_WEIGHTS`` from rows with ``text`` and ``label``. A repeated story counts once."""
+    training = materialize(examples.select("text", "label").distinct())
+    sizes = dict.fromkeys(SENTIMENTS, 0) | dict(training.groupBy("label").count().collect())
+    shares = {label: (size + 1) / (sum(sizes.values()) + len(sizes)) for label, size in sizes.items()}
+    counts = (
+        training.select("label", F.explode(_words()).alias("word"))
         .groupBy("word")
-        .agg(chi_squared.alias("score"))
-        .orderBy(F.desc("score"), "word")
-        .take(MAX_WORDS)
+        .agg(F.count("*").alias("texts"), *(F.count_if(F.col("label") == label).alias(label) for label in SENTIMENTS))
     )
-    significant = sum(row.score >= SIGNIFICANT_CHI_SQUARED for row in best)
-    return [row.word for row in best[: max(significant, MIN_WORDS)]]
+    expected = {label: F.col("texts") * share for label, share in shares.items()}
+    chi_squared = sum((F.col(label) - mean) ** 2 / mean for label, mean in expected.items())
 
+    def weight(label: str, value: Column) -> Column:
+        return F.round(value * _UNITS).cast("bigint").alias(label)
 
-def predict_sentiment(model: PipelineModel, articles: DataFrame) -> DataFrame:
-    """Replace ``text`` by the ``predicted`` label and its probability, ``confidence``."""
-    return model.transform(articles).select(
-        *articles.drop("text").columns,
-        F.get(_labels(), F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    evidence = [
+        weight(label, (1 - CHANCE_CHI_SQUARED / chi_squared) * F.log((F.col(label) + SMOOTHING) / (mean + SMOOTHING)))
+        for label, mean in expected.items()
+    ]
+    priors = [weight(label, F.log(F.lit(share))) for label, share in shares.items()]
+    telling = counts.where(chi_squared > CHANCE_CHI_SQUARED).select("word", *evidence)
+    return telling.union(examples.sparkSession.range(1, numPartitions=1).select(F.lit(""), *priors))
+
+
+def predict_sentiment(weights: DataFrame, articles: DataFrame) -> DataFrame:
+    """Replace each article's ``text`` by the ``predicted`` label and its probability, ``confidence``."""
+    kept = articles.drop("text").columns
+    words = articles.select(*kept, F.explode(F.array_append(_words(), "")).alias("word"))
+    totals = F.array(*(F.sum(label) / _UNITS for label in SENTIMENTS)).alias("totals")
+    scored = lookup_join(words, weights, ["word"], salt_by=["id"]).groupBy(*kept).agg(totals)
+    best = F.array_max("totals")
+    return scored.select(
+        *kept,
+        F.element_at(F.lit(list(SENTIMENTS)), F.array_position("totals", best).cast("int")).alias("predicted"),
+        (1 / F.aggregate("totals", F.lit(0.0), lambda so_far, total: so_far + F.exp(total - best))).alias("confidence"),
     )
 
 
@@ -90,5 +85,5 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     return tested.selectExpr("count(*) AS cases", "count_if(predicted = label) AS hits")
 
 
-def _labels() -> Column:
-    return F.array(*map(F.lit, SENTIMENTS))
+def _words() -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))

@@ -1,27 +1,25 @@
-"""Ticker suggestions from an item-to-item model of all watchlists."""
+"""Ticker suggestions from a matrix factorisation of all watchlists (Hu, Koren and Volinsky, 2008)."""
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.partitioning import salted_join
+from tickerloom.operators.nearest import nearest
+from tickerloom.operators.partitioning import lookup_join
 from tickerloom.operators.ranking import number_rows, top_k
 from tickerloom.operators.watchlists import watch_entries
 from tickerloom.runtime import materialize
 
 MIN_TICKERS_TO_WITHHOLD = 3
 
-# As in a skip-gram model, a ticker's context is what the same user added just before or after it.
-CONTEXT_WINDOW = 5
-NEIGHBOURS_PER_TICKER = 20
+FACTORS = 48
 
-# Added to a ticker's context count, so that one chance meeting is not taken for a strong tie.
-SHRINKAGE = 5
-POPULARITY_WEIGHT = 0.25
-
-# Scores are added up as integers, so that they do not depend on the order of rows.
-_SCORE_UNITS = 1e12
+# With a seed and a fixed number of blocks, a rerun fits the same factors.
+_FITTING = {"rank": FACTORS, "maxIter": 8, "regParam": 3.0, "alpha": 10.0, "implicitPrefs": True, "seed": 1}
+_PAIRS_PER_BLOCK = 1_000_000
+_MIN_BLOCKS = 4
 
 
 def withhold_latest(watchlist: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,23 +43,29 @@ def withhold_latest(watchlist: DataFrame) -> tuple[DataFrame, DataFrame]:
 def suggest_tickers(pairs: DataFrame, count: int = 5) -> DataFrame:
     """For each user, the ``count`` best-scored tickers that others hold and they do not.
 
-    A ticker scores by its affinity to the user's own, plus a little for popularity. The work is
-    linear in the number of pairs, even for a user who watches much of the market.
+    Alternating least squares learns from every pair, in work that is linear in their number even for
+    a user who watches much of the market. A user with n tickers is then offered their n + ``count``
+    best, which always fill the list.
     """
-    held = materialize(number_rows(pairs, ["email"], ["updated_at", "ticker"], "place"))
-    by_affinity = salted_join(held, _affinities(held), ["ticker"], salt_by=["email"])
-    votes = (
-        by_affinity.selectExpr("email", "neighbour AS ticker", "score")
-        .unionByName(_popular_tickers(held, count))
-        .unionByName(held.selectExpr("email", "ticker", "NULL AS score"))
-    )
-    total = F.sum(F.round(F.col("score") * _SCORE_UNITS).cast("bigint")) / _SCORE_UNITS
-    scores = (
-        votes.groupBy("email", "ticker")
-        .agg(total.alias("score"), F.bool_or(F.isnull("score")).alias("is_held"))
-        .where("NOT is_held")
+    pairs = materialize(pairs.select("email", "ticker"))
+    users = materialize(number_rows(pairs.groupBy("email").count(), [], ["email"], "user"))
+    tickers = materialize(number_rows(pairs.select("ticker").distinct(), [], ["ticker"], "item"))
+    if not (size := pairs.count()):
+        return pairs.selectExpr("email", "1 AS suggestion_rank", "ticker", "0D AS score")
+    numbered = lookup_join(pairs, users.drop("count"), ["email"], salt_by=["ticker"])
+    ratings = lookup_join(numbered, tickers, ["ticker"], salt_by=["user"]).selectExpr("user", "item", "1F AS rating")
+    blocks = max(size // _PAIRS_PER_BLOCK, _MIN_BLOCKS)
+    in_order = ratings.repartition(blocks, "user", "item").sortWithinPartitions("user", "item")
+    model = ALS(numUserBlocks=blocks, numItemBlocks=blocks, **_FITTING).fit(in_order)
+
+    # The last component meets only zeros. It gives a direction to users whose factors vanish.
+    queries = users.join(_rounded(model.userFactors).toDF("user", "factors"), "user").selectExpr(
+        "user AS query_id", "concat(factors, array(0D, 0.01D)) AS embedding", f"int(count + {count}) AS k"
     )
-    ranked = top_k(scores, ["email"], [F.desc("score"), "ticker"], count, "suggestion_rank")
+    offered = nearest(materialize(queries), _on_one_sphere(tickers, _rounded(model.itemFactors)), width=FACTORS + 2)
+    scores = offered.join(users, F.expr("query_id = user")).selectExpr("email", "id AS ticker", "1 - distance AS score")
+    new = scores.join(pairs, ["email", "ticker"], "left_anti")
+    ranked = top_k(new, ["email"], [F.desc("score"), "ticker"], count, "suggestion_rank")
     return ranked.select("email", "suggestion_rank", "ticker", "score")
 
 
@@ -73,33 +77,15 @@ def hit_rate(suggestions: DataFrame, withheld: DataFrame) -> DataFrame:
     )
 
 
-def _affinities(held: DataFrame) -> DataFrame:
-    """The model: each ticker's commonest neighbours, with their share of its contexts."""
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + CONTEXT_WINDOW))
-    meetings = materialize(
-        held.select("email", "ticker", following.alias("place"))
-        .join(held.selectExpr("email", "place", "ticker AS neighbour"), ["email", "place"])
-        .selectExpr("stack(2, ticker, neighbour, neighbour, ticker) AS (ticker, neighbour)")
-        .groupBy("ticker", "neighbour")
-        .count()
-    )
-    contexts = meetings.groupBy("ticker").agg(F.sum("count").alias("contexts"))
-    score = F.col("count") / (F.col("contexts") + SHRINKAGE)
-    return (
-        top_k(meetings, ["ticker"], [F.desc("count"), "neighbour"], NEIGHBOURS_PER_TICKER, "rank")
-        .join(contexts, "ticker")
-        .select("ticker", "neighbour", score.alias("score"))
-    )
+def _rounded(factors: DataFrame) -> DataFrame:
+    """Drop the last digits, which depend on the order in which the fit added things up."""
+    return factors.selectExpr("id", "transform(features, x -> rint(x * 1e4) / 1e4) AS features")
 
 
-def _popular_tickers(held: DataFrame, count: int) -> DataFrame:
-    """For a user with n tickers, the n + ``count`` most watched, which always fill their list."""
-    watchers = held.groupBy("ticker").count()
-    share = F.col("count") / held.agg(F.count("*")).scalar()
-    chart = number_rows(watchers, [], [F.desc("count"), "ticker"], "chart_place").select(
-        "chart_place", "ticker", (share * POPULARITY_WEIGHT).alias("score")
-    )
-    place = F.col("place")
-    chart_places = F.sequence(F.when(place == 1, place).otherwise(place + count), place + count)
-    wanted = held.select("email", F.explode(chart_places).alias("chart_place"))
-    return salted_join(wanted, chart, ["chart_place"], salt_by=["email"]).drop("chart_place")
+def _on_one_sphere(tickers: DataFrame, factors: DataFrame) -> DataFrame:
+    """Pad the tickers' factors to one length, so that ranking by cosine is ranking by inner product."""
+    square = "aggregate(features, 0D, (total, x) -> total + x * x)"
+    vectors = materialize(tickers.join(factors.selectExpr("id AS item", "features", f"{square} AS square"), "item"))
+    padding = F.sqrt(1 + vectors.agg(F.max("square")).first()[0] - F.col("square"))
+    padded = F.concat("features", F.array(padding, F.lit(0.0)))
+    return vectors.select(F.col("ticker").alias("id"), padded.alias("embedding"))

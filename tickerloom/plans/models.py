@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -32,16 +31,15 @@ log = logging.getLogger(__name__)
 def fill_sentiment(lake: Lake, news: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from the labelled articles published before a time, and predict for all articles.
 
-    The fitted model is saved under the ``path`` that its row in ``MODEL_REPORTS`` names, beside its
-    accuracy on the other labelled articles. The predictions are stored and returned.
+    The fitted model is stored as a table, whose ``path`` its row in ``MODEL_REPORTS`` names beside
+    its accuracy on the other labelled articles. The predictions are stored and returned.
     """
     articles = sentiment.label_articles(spread(news), train_before)
-    model = sentiment.fit_sentiment_model(articles.where("subset = 'train'"))
-    path = f"{lake.root}/models/sentiment-{uuid.uuid4().hex}"
-    model.save(path)
+    weights = lake.table(sentiment.WORD_WEIGHTS)
+    model = weights.replace(sentiment.fit_sentiment_model(articles.where("subset = 'train'")))
     predicted = sentiment.predict_sentiment(model, articles)
     stored = lake.table_for(predicted, "sentiment_predictions", key=["id"]).replace(predicted)
-    _report(lake, "sentiment", sentiment.held_out_accuracy(stored), path)
+    _report(lake, "sentiment", sentiment.held_out_accuracy(stored), weights.path)
     return stored
 
 
