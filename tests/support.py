@@ -106,6 +106,24 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_scans(result: DataFrame) -> list[str]:
+    """The files whose rows reach a shuffle without first being cut down by a join or a Python step."""
+
+    def visit(node, feeds_shuffle: bool) -> Iterator[str]:
+        name = node.nodeName()
+        if name.startswith("Scan parquet") and feeds_shuffle:
+            yield node.relation().location().rootPaths().mkString(",")
+        is_cut = name in ("BroadcastExchange", "MapInArrow") or (
+            name == "BroadcastHashJoin" and node.joinType().toString() in ("Inner", "LeftSemi")
+        )
+        is_shuffle = name == "Exchange" and node.outputPartitioning().numPartitions() > 1
+        for number in range(node.children().size()):
+            yield from visit(node.children().apply(number), is_shuffle or (feeds_shuffle and not is_cut))
+
+    plan = result.select("*")._jdf.queryExecution().executedPlan()
+    return list(visit(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan, False))
+
+
 @contextmanager
 def stopped_after_writing(spec: TableSpec) -> Iterator[None]:
     """The job inside dies right after its first complete write to a table."""

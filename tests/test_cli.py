@@ -3,11 +3,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import rows_of
+from tests.builders import news_response
+from tests.support import at, frame, rows_of, stopped_after_writing, tuples_of
 from tickerloom import cli, runtime
 from tickerloom.queries.catalogue import all_queries
-from tickerloom.schemas import NEWS
-from tickerloom.sources.lake import Lake
+from tickerloom.schemas import NEWS, NEWS_RESPONSES
+from tickerloom.sources import serving
+from tickerloom.sources.lake import Lake, Table
 
 
 @pytest.fixture
@@ -49,12 +51,33 @@ def test_a_lake_is_loaded_reembedded_and_searched(run, spark, data_root, tmp_pat
 
 @pytest.mark.parametrize(
     "command",
-    ["sync-news", "ingest-prices", "sync-records", "quarantine", "apply-requests", "refresh-watchlist"],
+    ["sync-news", "ingest-prices", "sync-records", "quarantine", "apply-requests", "refresh-watchlist", "repair"],
 )
 def test_jobs_run_on_an_empty_lake(run, tmp_path, command):
     run(command, "--lake", tmp_path)
 
 
+def test_a_load_of_only_new_rows_takes_late_ones_and_skips_handled_ones(run, spark, lake):
+    def land_and_sync(name, fetched, now):
+        call = news_response(now, "AAA", {"id": name}, minute=fetched)
+        lake.table(NEWS_RESPONSES).append(frame(spark, NEWS_RESPONSES, [call]))
+        run("sync-news", "--lake", lake.root, "--new-only", "--now", at(now).isoformat())
+
+    land_and_sync("on time", fetched=0, now=1)
+    with stopped_after_writing(NEWS):
+        land_and_sync("in a stopped run", fetched=1, now=2)
+    land_and_sync("days late", fetched=-5000, now=3)
+    synced = tuples_of(lake.table(NEWS).read(), "id", "synced_at")
+    assert synced == [("days late", at(3)), ("in a stopped run", at(3)), ("on time", at(1))]
+
+
+def test_a_cluster_without_a_serving_store_is_refused_before_the_daily_job_writes(spark, data_root, monkeypatch):
+    monkeypatch.setattr(serving, "is_single_process", lambda _: False)
+    monkeypatch.delattr(Table, "write")
+    with pytest.raises(RuntimeError, match=serving.URL_SETTING):
+        all_queries()["news_corpus_ingest"].run(spark, str(data_root / "sf0.001"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):

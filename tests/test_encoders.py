@@ -2,11 +2,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.brute_force import distance, unit
-from tests.support import rows_of, stored_rows
+from tests.brute_force import distance, unit, usable_vectors
+from tests.support import frame, rows_of, stored_rows
 from tickerloom.functions.encoders import PretrainedEncoder, encoder_width, get_encoder
 from tickerloom.queries import corpus
-from tickerloom.schemas import CHUNK_VECTORS, NEWS, QUESTIONS
+from tickerloom.schemas import CHUNK_VECTORS, NEWS, QUESTIONS, SENTENCE_MODELS
+from tickerloom.sources.models import load_model
 
 VOCABULARY = ["[UNK]", "profit", "rose", "fell", "the"]
 TOKEN_VECTORS = np.random.default_rng(0).normal(size=(len(VOCABULARY), 384)).astype("<f4")
@@ -124,6 +125,28 @@ def test_the_session_names_the_model_for_articles_passages_and_questions(spark,
         assert distance(vectors[chunk["id"]], mean_of_tokens(chunk["chunk_text"])) < 1e-6
 
 
-def test_without_model_files_the_result_names_the_offline_encoder(spark, data_dir):
-    names = corpus.embed_pretrained_model(spark, data_dir).select("model_name").distinct()
-    assert rows_of(names) == [{"model_name": "hashed-words-384"}]
+def piece_model(spark, tokens, width=384):
+    rows = [("pieces-384", token, np.eye(width)[number].tolist()) for number, token in enumerate(tokens)]
+    return frame(spark, SENTENCE_MODELS, rows)
+
+
+def test_words_are_cut_into_their_longest_pieces_or_skipped(spark):
+    encoder = load_model(piece_model(spark, ["plan", "plant", "##s", "##ts", "7", "##7"]))
+    vectors = encode(encoder, "Plants, plan-77 planté", "zzz", "")
+    assert vectors[0] == pytest.approx(unit([1, 1, 1, 0, 1, 1] + [0] * 378))
+    assert not vectors[1:].any()
+
+
+def test_a_missing_or_misshapen_table_model_is_refused(spark):
+    with pytest.raises(ValueError, match="no weights"):
+        load_model(piece_model(spark, ["plan"]), "pieces-768")
+    with pytest.raises(ValueError, match="must have 384 finite numbers"):
+        load_model(piece_model(spark, ["plan"], width=5))
+
+
+def test_by_default_the_stored_model_encodes_into_the_space_of_the_stored_vectors(spark, data_dir):
+    rows = rows_of(corpus.embed_pretrained_model(spark, data_dir))
+    assert {row["model_name"] for row in rows} == {"pieces-384"}
+    fresh = usable_vectors([row for row in rows if row["kind"] == "passage"])
+    stored = usable_vectors(stored_rows(data_dir, CHUNK_VECTORS))
+    assert np.median([distance(fresh[name], stored[name]) for name in fresh.keys() & stored.keys()]) < 0.3

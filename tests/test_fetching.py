@@ -42,7 +42,7 @@ def urls(spark, *values):
 def test_failures_are_retried_after_growing_waits_and_never_stop_the_job(spark):
     requests = urls(spark, "200", "slow,429,301", "404,404,404", "500,500,slow", "bad,bad,bad")
     fetched = fetch_urls(requests, scripted, FetchPolicy(wait=0))
-    assert tuples_of(fetched, "url", "tries", "http_status", "error", "body") == [
+    assert tuples_of(fetched.where("is_last_try"), "url", "tries", "http_status", "error", "body") == [
         ("200", 1, 200, None, "answer 1 within 15"),
         ("404,404,404", 3, 404, "http_error", "answer 3 within 15"),
         ("500,500,slow", 3, None, "timeout", None),
@@ -50,15 +50,26 @@ def test_failures_are_retried_after_growing_waits_and_never_stop_the_job(spark):
         ("slow,429,301", 3, 301, None, "answer 3 within 15"),
     ]
     waited = fetch_urls(urls(spark, "429,429,200"), scripted, FetchPolicy(wait=60), SkippingClock())
-    assert tuples_of(waited, "fetched_at") == [(at(minutes=1 + 2),)]
+    assert tuples_of(waited, "fetched_at", "http_status") == [(at(), 429), (at(1), 429), (at(1 + 2), 200)]
+
+
+def test_the_feeds_are_not_asked_again_for_what_they_will_not_give(spark):
+    fetched = fetch_urls(urls(spark, "401,200", "404,200", "500,200"), scripted, FEED_POLICY, SkippingClock())
+    assert tuples_of(fetched.where("is_last_try"), "http_status", "tries") == [(200, 2), (401, 1), (404, 1)]
+
+
+def test_a_refusal_makes_other_tasks_wait(spark, tmp_path):
+    policy = FetchPolicy(tries=1, wait=60, threads=1, pause_folder=f"file:{tmp_path}/pauses")
+    assert tuples_of(fetch_urls(urls(spark, "429"), scripted, policy, SkippingClock()), "fetched_at") == [(at(),)]
+    assert tuples_of(fetch_urls(urls(spark, "200"), scripted, policy, SkippingClock()), "fetched_at") == [(at(1),)]
 
 
 def test_all_tasks_together_keep_the_rate_limit(spark):
     requests = urls(spark, *(f"{'429,' * (n % 3)}200,{n}" for n in range(60)))
     fetched = fetch_urls(requests, scripted, FEED_POLICY, SkippingClock())
     times = [time.timestamp() for (time,) in tuples_of(fetched, "fetched_at")]
-    assert len(times) == 60 and min(later - earlier for earlier, later in pairwise(times)) >= 12
     calls = 120
+    assert len(times) == calls and min(later - earlier for earlier, later in pairwise(times)) >= 12
     assert (calls - 1) * 12 <= times[-1] - at().timestamp() < 2 * calls * 12
 
 
@@ -93,7 +104,7 @@ def test_fetched_feeds_can_be_loaded(spark, lake):
         "?adjusted=true&sort=asc&limit=5000",
         "https://feeds.example/v2/reference/news?ticker=A%2FB%20C&limit=50&order=desc&sort=published_utc",
     ]
-    assert lake.table(NEWS_RESPONSES).read().count() == 1
+    assert tuples_of(lake.table(NEWS_RESPONSES).read(), "http_status") == [(200,), (429,)]
     assert tuples_of(ingest_prices(lake, calls, at()), "ticker", "price_records") == [("A/B C", 1)]
 
 

@@ -6,8 +6,11 @@ import pytest
 
 from tests.builders import article, entry, news_response, page, response
 from tests.support import at, frame, stopped_after_writing, tuples_of
+from tickerloom.functions.encoders import get_encoder
+from tickerloom.operators.corpus import Chunking
 from tickerloom.operators.news import article_ticker_mentions, ticker_keywords
 from tickerloom.plans import daily_runs, news_ingest
+from tickerloom.plans.serving import SET_ASIDE
 from tickerloom.schemas import ARTICLE_PAGES, ARTICLE_VECTORS, CHUNK_VECTORS, NEWS, NEWS_RESPONSES, WATCHLIST
 from tickerloom.sources.serving import embedded_store
 
@@ -82,6 +85,35 @@ def test_a_restart_catches_up_on_a_stopped_write_and_on_the_store(spark, lake, d
     assert [store.count(spec) for spec in CORPUS_TABLES] == [1, 1, 2]
 
 
+def test_only_unhandled_fetches_are_extracted(spark, lake):
+    extracted, vectors = spark.sparkContext.accumulator(0), lake.table(CHUNK_VECTORS)
+
+    def counting(html):
+        extracted.add(1)
+        return html
+
+    def run(names, pages):
+        before, articles = extracted.value, frame(spark, NEWS, [article(name, article_url="u") for name in names])
+        settings = {"extractor": counting, "chunking": Chunking(4, 0)}
+        pages = frame(spark, ARTICLE_PAGES, pages)
+        added = news_ingest.append_chunk_vectors(vectors, articles, pages, get_encoder(), at(), **settings)
+        return extracted.value - before, tuples_of(added, "id", "chunk_text")
+
+    pages = [page(1, "u", "\x1fab\x1c"), page(2, "of no article", "text")]
+    assert run("a", pages) == (1, [("a_0", "ab")])
+    assert run("a", pages) == (0, [])
+    pages.append(page(3, "u", "longmore", minute=1))
+    assert run("a", pages) == (1, [("a_1", "more")])
+    assert run("ab", pages) == (2, [("b_0", "ab"), ("b_1", "more")])
+
+
+def test_the_daily_job_sets_aside_what_the_store_refuses(spark, lake, daily_job):
+    lake.table(NEWS).append(frame(spark, NEWS, [article("x" * 9000, synced_at=at(9))]))
+    daily_job(store=embedded_store(spark))
+    refused = tuples_of(lake.table(SET_ASIDE).read(), "table_name", "reason")
+    assert refused == [(ARTICLE_VECTORS.name, "key_too_long"), (NEWS.name, "key_too_long")]
+
+
 @pytest.mark.parametrize("change", [{"encoder_name": "unknown"}, {"chunk_overlap": 8}])
 def test_bad_settings_are_refused_before_any_write(lake, daily_job, change):
     with pytest.raises(ValueError):

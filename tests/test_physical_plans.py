@@ -1,11 +1,17 @@
 """Properties of the plans that matter at scale and that small results cannot show."""
 
 import re
+from datetime import date
 
 import pytest
 
-from tests.support import plan_of
+from tests.builders import bar
+from tests.support import assert_matches_sql, frame, plan_of, shuffled_scans
+from tickerloom.operators import article_filters
+from tickerloom.operators.keyed import winning_rows
 from tickerloom.queries.catalogue import all_queries
+from tickerloom.schemas import PRICES
+from tickerloom.sources.lake import Snapshot
 
 QUERIES = all_queries()
 
@@ -20,10 +26,48 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize("name", ["semantic_search", "semantic_search_by_date", "article_search"])
-def test_search_scores_vectors_before_any_shuffle(plan, name):
-    steps = operators(plan(name))
-    assert steps.index("MapInArrow") < steps.index("Exchange")
+@pytest.fixture
+def shuffled(spark, scattered, monkeypatch):
+    """Gathers the ``shuffled_scans`` of every intermediate result that is stored on the way."""
+    found, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: found.extend(shuffled_scans(rows)) or checkpoint(rows))
+    return found
+
+
+SEARCHES = ["semantic_search", "semantic_search_by_date", "article_search", "watchlist_semantic_search"]
+
+
+@pytest.mark.parametrize("news_fits", [True, False])
+@pytest.mark.parametrize("name", SEARCHES)
+def test_search_shuffles_neither_vectors_nor_news(spark, data_root, shuffled, monkeypatch, name, news_fits):
+    measurements = iter([news_fits, True])
+    monkeypatch.setattr(article_filters, "fits_broadcast", lambda _: next(measurements))
+    hits = QUERIES[name].run(spark, str(data_root / "sf0.01"))
+    assert not re.search("vectors|news", " ".join(shuffled + shuffled_scans(hits)))
+    assert_matches_sql(hits, QUERIES[name].sql, str(data_root / "sf0.01"))
+
+
+@pytest.mark.parametrize("name", [*SEARCHES[1:], "research_brief"])
+def test_search_gives_the_same_hits_if_not_even_the_asked_news_can_be_broadcast(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(article_filters, "fits_broadcast", lambda _: False)
+    monkeypatch.setattr(article_filters, "SHORTLIST_FACTOR", 1)
+    data_dir = str(data_root / "sf0.01")
+    assert_matches_sql(QUERIES[name].run(spark, data_dir), QUERIES[name].sql, data_dir)
+
+
+def test_a_small_load_does_not_shuffle_the_stored_table(spark, data_root, scattered):
+    stored = Snapshot(spark, str(data_root / "sf0.001"))[PRICES]
+    changes = winning_rows(frame(spark, PRICES, [bar("A", 2, 1.0)]), stored, PRICES.key, ["updated_at"], "last")
+    assert shuffled_scans(stored.distinct()) and not shuffled_scans(changes)
+
+
+def test_each_month_of_prices_has_its_own_files(spark, lake):
+    table = lake.table(PRICES)
+    table.merge(frame(spark, PRICES, [bar("A", date(2023, 12, 29), 1.0), bar("A", 2, 2.0)]).coalesce(1))
+    table.compact()
+    assert sorted(path.split("/")[-2] for path in table.read().inputFiles()) == ["in_month=202312", "in_month=202401"]
+    assert table.read().columns == list(PRICES.columns)
 
 
 @pytest.mark.parametrize(
@@ -60,6 +104,8 @@ def test_vectors_and_payloads_are_read_only_when_needed(plan, name):
         ("recent_news", "GreaterThanOrEqual(published_utc"),
         ("previous_close", "LessThan(trade_date"),
         ("watchlist_dashboard", "GreaterThanOrEqual(trade_date"),
+        ("trailing_bars", "GreaterThanOrEqual(trade_date"),
+        ("research_brief", "GreaterThanOrEqual(trade_date"),
         ("latest_quote", "EqualTo(operation,price_latest)"),
         ("bar_feed_rows", "EqualTo(endpoint,range)"),
     ],

@@ -111,3 +111,17 @@ def test_search_from_text_is_exact_and_finds_the_words_of_the_question(spark, da
         overlap = {name: len(wanted & held) / len(wanted) for name, held in chunk_words.items()}
         gains.append(mean(map(overlap.get, best)) - mean(overlap.values()))
     assert mean(gains) >= 0.1
+
+
+def test_typed_questions_are_encoded_and_filtered_whatever_vector_they_bring(spark, corpus):
+    class Compass:
+        name, width = "compass", 2
+
+        def encode(self, texts):
+            return np.array([[text.count("east"), text.count("north")] for text in texts.to_pylist()], float)
+
+    typed = [("north", None), ("east", " aaa"), ("no direction", None), (" ", None)]
+    questions = frame(spark, QUESTIONS, [question(n, EAST, question=q, ticker=t, top_k=3) for n, (q, t) in enumerate(typed)])
+    assert found(search.typed_search(questions, *corpus, Compass())) == {0: ["undated", "b", "a"], 1: ["a", "undated"]}
+    with pytest.raises(ValueError, match="384 wide"):
+        search.typed_search(questions, *corpus, get_encoder())

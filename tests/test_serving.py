@@ -3,10 +3,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import entry
+from tests.builders import bar, entry
 from tests.support import at, frame, tuples_of
-from tickerloom.plans.serving import SET_ASIDE, copy_to_lake, publish_tables, published
-from tickerloom.schemas import ARTICLE_VECTORS, WATCHLIST
+from tickerloom.plans.serving import SET_ASIDE, copy_to_lake, publish_tables, published, upsert_changes
+from tickerloom.schemas import ARTICLE_VECTORS, PRICES, WATCHLIST
 from tickerloom.sources.serving import ServingStore, embedded_store
 
 VECTORS = ARTICLE_VECTORS.with_width(2)
@@ -55,6 +55,25 @@ def test_a_repeated_task_does_not_fail_or_double_the_insert(spark, store):
     assert len(attempts) > 1 and tuples_of(store.read(WATCHLIST)) == tuples_of(entries)
 
 
+def test_changed_rows_replace_the_served_ones_whole(spark, lake, store):
+    prices = lake.table(PRICES)
+    prices.append(frame(spark, PRICES, [bar("A", 2, 1.0, volume=5.0), bar("A ", 2, 2.0), bar("a", 2, 3.0)]))
+    assert upsert_changes(lake, store, [PRICES]) == {PRICES.name: 3}
+    prices.merge(frame(spark, PRICES, [bar("A", 2, 7.0), bar("É", 2, 4.0)]))
+    prices.merge(frame(spark, PRICES, [bar("A", 2, None)]))
+    assert upsert_changes(lake, store, [PRICES]) == {PRICES.name: 2}
+    assert upsert_changes(lake, store, [PRICES]) == {PRICES.name: 0}
+    assert tuples_of(store.read(PRICES)) == tuples_of(prices.read())
+
+
+def test_an_upsert_that_fails_half_way_loses_no_key(spark, store):
+    stored = frame(spark, PRICES, [bar("A", 2, 1.0)])
+    store.insert_unseen(stored, replace(PRICES, required=("close_price",)))
+    with pytest.raises(Exception, match="cannot accept a NULL"):
+        store.upsert(frame(spark, PRICES, [bar("A", 2, None)]), PRICES)
+    assert tuples_of(store.read(PRICES)) == tuples_of(stored)
+
+
 @pytest.mark.parametrize("minutes", [range(9), [0] * 9, []])
 def test_the_watchlist_comes_back_unchanged_from_any_ranges(spark, lake, store, minutes):
     symbols = ["A", "A ", "a", "", " ", "É", "架空", "📉", "A\t"]

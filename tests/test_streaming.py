@@ -96,13 +96,19 @@ def test_neither_a_failure_nor_a_late_quote_erases_a_price(feed, lake):
 
 def test_each_passage_comes_from_the_earliest_fetch(feed, stored):
     stored(NEWS, article("a", article_url="u"))
-    vectors = stored(CHUNK_VECTORS.with_width(2), chunk("a", 0, [1.0, 0.0]))
+    vectors = stored(CHUNK_VECTORS.with_width(2), chunk("a", 0, [1.0, 0.0], model_name="tiny"))
     feed("chunks", page(1, "u", "L" * 2000, minute=20), page(2, "u", "", minute=1))
     feed("chunks", page(3, "u", "E" * 1000, minute=10), stop_after=CHUNK_VECTORS)
     texts = tuples_of(vectors.read(), "chunk_index", "chunk_text")
     assert texts == [(0, "Passage 0 of a"), (1, "E" * 300), (2, "L" * 600)]
 
 
+def test_the_chunk_stream_refuses_a_table_of_another_model(feed, stored):
+    stored(CHUNK_VECTORS.with_width(2), chunk("a", 0, [1.0, 0.0]))
+    with pytest.raises(ValueError, match="holds vectors of test-model"):
+        feed("chunks", page(1, "u", "text"))
+
+
 @pytest.mark.parametrize("stop_after", [SENTIMENT_COUNTS, COUNTED_ARTICLES], ids=lambda spec: spec.name)
 def test_a_late_delivery_moves_an_article_to_another_day_or_off_the_counts(feed, lake, stop_after):
     def dated(name, day, sentiment=None):

@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests.builders import chunk
 from tests.support import frame, plan_of, rows_of, stored_rows, tuples_of
-from tickerloom.operators import indexed_search
+from tickerloom.operators import cells, indexed_search
 from tickerloom.operators.related import related_articles
 from tickerloom.plans.vector_index import VectorIndex
 from tickerloom.queries import search
@@ -40,8 +40,8 @@ def centre_distances(members, shaping, vectors):
 
 def assert_well_grouped(members, vectors):
     wanted = math.ceil(math.sqrt(len(members)))
-    cells = {row["cell"] for row in members}
-    assert cells <= set(range(wanted)) and len(cells) >= wanted / 2
+    used = {row["cell"] for row in members}
+    assert used <= set(range(wanted)) and len(used) >= wanted / 2
     in_nearest, cell_of = 0, {}
     for row, distances in zip(members, centre_distances(members, members, vectors)):
         assert row["centre_distance"] == pytest.approx(distances[row["cell"]], abs=1e-6)
@@ -128,13 +128,14 @@ def test_indexed_search_finds_most_true_neighbours(spark, data_dir):
     assert share_right(hits, question_distances(data_dir), 10) >= 0.9
 
 
-@pytest.mark.parametrize(("share", "least_right"), [(1, 1), (0.25, 0.9), (0.001, 0.3)])
+@pytest.mark.parametrize(("share", "least_right"), [(1, 1), (0.25, 0.9), (None, 0.9), (0.001, 0.3)])
 def test_any_share_fills_the_hit_lists(large_dir, large_index, share, least_right):
     hits = hit_tuples(indexed_search.indexed_search(*large_index, share=share))
     assert share_right(hits, question_distances(large_dir), 10) >= least_right
 
 
-def test_a_search_reads_only_the_folders_of_its_cells(large_index):
+def test_a_search_reads_only_the_folders_of_its_cells(large_index, monkeypatch):
+    monkeypatch.setattr("tickerloom.operators.search.materialize", lambda rows: rows)
     questions, *index = large_index
     hits = indexed_search.indexed_search(questions.orderBy("question_id").limit(1), *index, share=0.05)
     assert "PartitionFilters: [cell" in plan_of(hits)
@@ -150,6 +151,47 @@ def test_a_large_ticker_is_searched_in_part_and_still_found(large_dir, large_ind
     assert share_right(hits, question_distances(large_dir, by_ticker=True), 5) >= 0.9
 
 
+@pytest.mark.parametrize(("share", "least_right"), [(1, 1), (None, 0.9), (0.001, 0.3)])
+def test_indexed_passages_fill_every_list_from_its_own_candidates(spark, large_dir, large_index, share, least_right):
+    chunks = Snapshot(spark, large_dir)[CHUNK_VECTORS]
+    hits = indexed_search.indexed_passage_search(*large_index, chunks, share=share)
+    assert share_of_exact_passages(spark, large_dir, hits) >= least_right
+
+
+def test_indexed_passages_are_mostly_the_exact_ones(spark, data_dir):
+    assert share_of_exact_passages(spark, data_dir, search.indexed_passage_search(spark, data_dir)) >= 0.9
+
+
+def share_of_exact_passages(spark, data_dir, hits):
+    exact = search.semantic_search_by_date(spark, data_dir)
+    assert hits.dtypes == exact.dtypes
+    assert tuples_of(hits, "question_id", "hit_rank") == tuples_of(exact, "question_id", "hit_rank")
+    limits, hits = dict(tuples_of(exact, "question_id", "distance")), rows_of(hits)
+    asked = {row["question_id"]: row for row in stored_rows(data_dir, QUESTIONS)}
+    texts = {row["id"]: row["chunk_text"] for row in stored_rows(data_dir, CHUNK_VECTORS)}
+    for hit in hits:
+        filters = asked[hit["question_id"]]
+        assert hit["chunk_text"] == texts[hit["chunk_id"]]
+        assert (filters["ticker"] or "").strip().upper() in ("", hit["ticker"])
+        assert not filters["published_after"] or hit["published_utc"] >= filters["published_after"]
+        assert not filters["published_before"] or hit["published_utc"] <= filters["published_before"]
+    return np.mean([hit["distance"] <= limits[hit["question_id"]] + 1e-6 for hit in hits])
+
+
+def test_cells_grow_and_the_default_share_falls_with_the_corpus():
+    assert [cells.cell_count(n) for n in (0, 1, 2, 4, 5, 25_000_000_000)] == [0, 1, 2, 2, 3, 158_114]
+    for count, share in ((100, 0.1), (10_000, 0.01)):
+        assert cells.Cells(np.ones((count, 1)), np.full(count, count)).candidates(None) == share * count**2
+
+
+def test_centres_are_scored_in_blocks(spark):
+    angles = np.linspace(0, 3, 5000)
+    centres = np.column_stack([np.cos(angles), np.sin(angles)])
+    rows = frame(spark, "id int, embedding array<double>", [(n, centres[n].tolist()) for n in range(0, 5000, 499)])
+    assigned = cells.assign_cells(cells.pack_vectors(rows, 2), cells.Cells(centres, np.ones(5000, int)))
+    assert tuples_of(assigned, "id", "cell") == [(n, n) for n in range(0, 5000, 499)]
+
+
 def test_the_recall_curve_equals_one_computed_from_the_index(spark, data_dir):
     vectors = brute_force.usable_vectors(stored_rows(data_dir, CHUNK_VECTORS))
     members = rows_of(search.vector_index_build(spark, data_dir))
@@ -166,9 +208,9 @@ def test_the_recall_curve_equals_one_computed_from_the_index(spark, data_dir):
     for percent, _, _, recall, scanned in curve:
         found, read = [], []
         for number, distances in zip(asked, to_centres):
-            cells = set(sorted(distances, key=distances.get)[: math.ceil(len(distances) * percent / 100)])
-            found += [cell_of[name] in cells for name in truth[number]]
-            read += [cell in cells for cell in cell_of.values()]
+            probed = set(sorted(distances, key=distances.get)[: math.ceil(len(distances) * percent / 100)])
+            found += [cell_of[name] in probed for name in truth[number]]
+            read += [cell in probed for cell in cell_of.values()]
         assert (recall, scanned) == pytest.approx((np.mean(found), np.mean(read)))
         assert percent != 25 or (recall >= 0.9 and scanned <= 0.5)
 
@@ -210,7 +252,7 @@ def test_related_articles_survive_copies_and_an_id_with_many_vectors(spark):
 def test_a_pair_found_through_two_far_vectors_gets_its_true_distance(spark):
     draw = random.Random(13)
     rows = [{"id": str(n % 150), "embedding": [draw.gauss(0, 1) for _ in range(16)]} for n in range(900)]
-    related = tuples_of(related_articles(frame(spark, ARTICLE_VECTORS, rows), recall=0.1, width=16))
+    related = tuples_of(related_articles(frame(spark, ARTICLE_VECTORS, rows), share=0.02, width=16))
     assert share_right(related, article_distances(rows, 16), 5) < 1
 
 

@@ -151,3 +151,11 @@ def test_an_absurd_price_does_not_fail_the_job(spark, table):
     asked = [request(n, "watch_add", f"X{n}", latest_price=price) for n, price in enumerate([1e300, float("nan")])]
     updates.apply_agent_additions(table, frame(spark, USER_REQUESTS, asked))
     assert entries_of(table)[1:3] == [("X0", None, at()), ("X1", None, at())]
+
+
+def test_a_close_that_the_table_cannot_hold_erases_no_price(spark, lake):
+    table = lake.table(WATCHLIST, "priced")
+    table.append(frame(spark, WATCHLIST, [entry(symbol, latest_price=Decimal(2)) for symbol in ("HUGE", "TINY")]))
+    refreshed = updates.refresh_prices(table, frame(spark, PRICES, [bar("HUGE", 2, 1e30), bar("TINY", 2, 3e-12)]), at())
+    assert tuples_of(refreshed, "symbol", "last_close") == [("HUGE", 1e30), ("TINY", 3e-12)]
+    assert tuples_of(table.read(), "symbol", "latest_price") == [("HUGE", 2), ("TINY", 0)]

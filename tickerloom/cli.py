@@ -5,27 +5,26 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import fields, replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
-from tickerloom.functions.dates import instant
-from tickerloom.functions.encoders import DEFAULT_ENCODER, Encoder, encoder_width, get_encoder
+from tickerloom.functions.encoders import DEFAULT_ENCODER, Encoder, encoder_width
 from tickerloom.operators import corpus, research, search
-from tickerloom.operators.indexed_search import (
-    DEFAULT_SHARE,
-    indexed_search,
-    indexed_search_by_ticker,
-)
+from tickerloom.operators.audits import stack_labelled
+from tickerloom.operators.indexed_search import indexed_passage_search
 from tickerloom.operators.news import NEWS_PER_TICKER
 from tickerloom.operators.price_requests import DEFAULT_HISTORY_DAYS
 from tickerloom.operators.retries import price_retry_list
-from tickerloom.plans import daily_runs, fetching, news_ingest, serving, watchlist_updates
+from tickerloom.plans import daily_runs, fetching, news_ingest, on_request, serving, watchlist_updates
+from tickerloom.plans.corpus_repair import REPAIRS
 from tickerloom.plans.price_ingest import ingest_prices
+from tickerloom.plans.progress import unhandled_rows
 from tickerloom.plans.quarantine import quarantine_feeds
 from tickerloom.plans.record_sync import sync_records
 from tickerloom.plans.research_entries import save_entries
@@ -36,10 +35,11 @@ from tickerloom.schemas import TableSpec
 from tickerloom.sources.http import FEED_POLICY, PAGE_POLICY, HttpGet
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.landing import Landing
+from tickerloom.sources.models import lake_encoder
 from tickerloom.sources.price_feed import scan_quotes
 from tickerloom.sources.serving import ServingStore
 from tickerloom.streaming.jobs import STREAMS, start_stream
-from tickerloom.streaming.runner import StreamRun
+from tickerloom.streaming.runner import COMPACT_EVERY, StreamRun
 
 _SHOWN_ROWS = 20
 
@@ -63,7 +63,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = options.run(options)
+    # A load's progress is noted when this block ends without an error.
+    with ExitStack() as options.progress:
+        result = options.run(options)
     if isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=60)
 
@@ -77,20 +79,34 @@ def _read(lake: Lake, *specs: TableSpec) -> list[DataFrame]:
 
 
 def _landed(lake: Lake, options: Namespace, *specs: TableSpec) -> list[DataFrame]:
-    """Logs from ``--since`` on."""
-    if not options.since:
+    """Logs, or with ``--new-only`` what has landed in them since this command last finished."""
+    if not options.new_only:
         return _read(lake, *specs)
-    since = instant(options.since)
-    return [lake.table(spec).read().where(F.col(spec.written_at) >= since) for spec in specs]
+    return [options.progress.enter_context(unhandled_rows(lake.table(spec), options.command)) for spec in specs]
 
 
 def _encoder(options: Namespace) -> Encoder:
-    return get_encoder(options.encoder_name, options.model_folder)
+    return lake_encoder(_lake(options), options.encoder_name, options.model_folder)
+
+
+def _feed_client(options: Namespace) -> on_request.FeedClient:
+    token = options.token_file and options.token_file.read_text().strip()
+    fetcher = HttpGet({"Authorization": f"Bearer {token}"} if token else {})
+    return on_request.FeedClient(options.base_url, fetcher, options.calls_per_minute)
+
+
+def _question(lake: Lake, options: Namespace) -> DataFrame:
+    filters = {name: getattr(options, name) for name in ("ticker", "published_after", "published_before", "top_k")}
+    return search.one_question(lake.spark, options.question, **filters)
+
+
+def _shown_hits(hits: DataFrame) -> DataFrame:
+    return hits.select("hit_rank", "distance", "ticker", "title", "article_url", "chunk_text").orderBy("hit_rank")
 
 
 def _chunks_of_encoder(lake: Lake, options: Namespace) -> DataFrame:
     chunks = lake.table(schemas.CHUNK_VECTORS, options.chunk_vector_table).read()
-    return chunks.where(F.col("model_name") == options.encoder_name)
+    return chunks if options.allow_mixed_models else chunks.where(F.col("model_name") == options.encoder_name)
 
 
 def _list_queries(options: Namespace) -> None:
@@ -118,15 +134,28 @@ def _fetch_feeds(options: Namespace) -> DataFrame:
         endpoints=["range"] if options.only_failed_prices else options.endpoints,
         history_days=options.history_days,
         articles_per_call=options.articles_per_call,
-        published_since=options.since and options.since.date(),
+        published_since=options.published_since,
     )
-    token = options.token_file and options.token_file.read_text().strip()
-    fetcher = HttpGet({"Authorization": f"Bearer {token}"} if token else {})
     policy = replace(FEED_POLICY, calls_per_minute=options.calls_per_minute)
-    calls = fetching.fetch_feeds(lake, requests, fetcher, policy)
+    calls = fetching.fetch_feeds(lake, requests, _feed_client(options).fetcher, policy)
     return calls.groupBy("endpoint", "error").count()
 
 
+def _quote_and_add(options: Namespace) -> DataFrame:
+    """Fetch a quote for every symbol added on the web, and write the priced entries."""
+    lake = _lake(options)
+    (requests,) = _landed(lake, options, schemas.USER_REQUESTS)
+    return on_request.quote_and_add(lake, requests, _feed_client(options), options.now).groupBy("status").count()
+
+
+def _sync_requested_news(options: Namespace) -> DataFrame:
+    """Fetch and upsert the news of the tickers that users asked to sync."""
+    lake = _lake(options)
+    (requests,) = _landed(lake, options, schemas.USER_REQUESTS)
+    settings = {"default_tickers": options.default_tickers, "articles_per_call": options.articles_per_call}
+    return on_request.sync_requested_news(lake, requests, _feed_client(options), options.now, **settings)
+
+
 def _fetch_pages(options: Namespace) -> DataFrame:
     """Fetch the pages of the articles that have no passages yet."""
     lake = _lake(options)
@@ -146,7 +175,7 @@ def _ingest_news(options: Namespace) -> None:
     lake = _lake(options)
     store = ServingStore(lake.spark, options.serving_url) if options.serving_url else None
     watchlist = lake.table(schemas.WATCHLIST, options.watchlist_table).read()
-    landed = _landed(lake, options, schemas.NEWS_RESPONSES, schemas.ARTICLE_PAGES)
+    landed = _landed(lake, options, schemas.NEWS_RESPONSES) + _read(lake, schemas.ARTICLE_PAGES)
     news_ingest.ingest_news_corpus(lake, watchlist, *landed, options.now, settings, store)
 
 
@@ -215,6 +244,17 @@ def _reembed(options: Namespace) -> None:
     )
 
 
+def _repair(options: Namespace) -> DataFrame:
+    """Mend both vector tables after the news has changed."""
+    lake, encoder = _lake(options), _encoder(options)
+    (news,) = _read(lake, schemas.NEWS)
+    reports = {
+        spec.name: repair(lake.table(spec.with_width(encoder.width)), news, encoder, options.now)
+        for spec, repair in REPAIRS
+    }
+    return stack_labelled(reports).groupBy("table_name", "action").count()
+
+
 def _index(options: Namespace) -> DataFrame:
     """Build the vector index of one encoder's passages, or add the new ones to it."""
     lake = _lake(options)
@@ -225,15 +265,9 @@ def _index(options: Namespace) -> DataFrame:
 
 def _search(options: Namespace) -> DataFrame:
     """Answer one question from the passages of one encoder."""
-    lake, encoder = _lake(options), _encoder(options)
-    filters = ("ticker", "published_after", "published_before", "top_k")
-    question = search.one_question(
-        lake.spark, options.question, **{name: getattr(options, name) for name in filters}
-    )
-    question = corpus.embed(question, "question", encoder)
+    lake = _lake(options)
     chunks, news = _chunks_of_encoder(lake, options), lake.table(schemas.NEWS).read()
-    hits = search.filtered_search(question, chunks, news, width=encoder.width)
-    return hits.select("hit_rank", "distance", "ticker", "title", "chunk_text").orderBy("hit_rank")
+    return _shown_hits(search.typed_search(_question(lake, options), chunks, news, _encoder(options)))
 
 
 def _search_index(options: Namespace) -> DataFrame:
@@ -243,12 +277,9 @@ def _search_index(options: Namespace) -> DataFrame:
     cells = index.cells()
     if not cells:
         raise SystemExit(f"The index {options.index_name} has not been built")
-    question = search.one_question(lake.spark, options.question, ticker=options.ticker)
-    question = corpus.embed(question, "question", encoder)
-    find = indexed_search_by_ticker if options.ticker else indexed_search
-    news = lake.table(schemas.NEWS).read()
-    hits = find(question, cells, index.members(), news, share=options.share, k=options.top_k)
-    return hits.drop("question_id").orderBy("hit_rank")
+    question = corpus.embed(_question(lake, options), "question", encoder)
+    news, chunks = lake.table(schemas.NEWS).read(), _chunks_of_encoder(lake, options)
+    return _shown_hits(indexed_passage_search(question, cells, index.members(), news, chunks, share=options.share))
 
 
 def _publish(options: Namespace) -> None:
@@ -259,6 +290,12 @@ def _publish(options: Namespace) -> None:
     serving.publish_tables(lake, store, [schemas.NEWS, *vectors], options.publication)
 
 
+def _publish_changes(options: Namespace) -> None:
+    """Upsert into the serving store the articles and bars written since the last time."""
+    lake = _lake(options)
+    serving.upsert_changes(lake, ServingStore(lake.spark, options.serving_url), [schemas.NEWS, schemas.PRICES])
+
+
 def _pull_watchlist(options: Namespace) -> None:
     """Copy the watchlist from the serving store to the lake."""
     lake = _lake(options)
@@ -271,7 +308,8 @@ def _stream(options: Namespace) -> None:
     lake, name = _lake(options), options.name
     landing = Landing(options.landing, STREAMS[name], options.format, options.files_per_batch)
     run = StreamRun(f"{lake.root}/checkpoints/{name}", options.interval, options.compact_every)
-    start_stream(name, lake, landing, run, _encoder(options)).awaitTermination()
+    stream = start_stream(name, lake, landing, run, _encoder(options), allow_mixed_models=options.allow_mixed_models)
+    stream.awaitTermination()
 
 
 def _compact(options: Namespace) -> None:
@@ -292,11 +330,18 @@ def _parser() -> ArgumentParser:
     lake.add_argument("--lake", required=True, help="the folder that holds the tables")
     lake.add_argument("--base", help="a folder of <table>.parquet data from which the tables start")
     lake.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the time to stamp")
-    lake.add_argument("--since", type=_instant, help="skip responses and requests before this time")
+    lake.add_argument("--new-only", action="store_true", help="load only what has landed since the last such run")
+
+    feeds = ArgumentParser(add_help=False, parents=[lake])
+    feeds.add_argument("--base-url", required=True)
+    feeds.add_argument("--token-file", type=Path, help="a file that holds the API's bearer token")
+    feeds.add_argument("--articles-per-call", type=int, default=NEWS_PER_TICKER)
+    feeds.add_argument("--calls-per-minute", type=float, default=FEED_POLICY.calls_per_minute)
 
     vectors = ArgumentParser(add_help=False, parents=[lake])
     vectors.add_argument("--encoder", dest="encoder_name", default=DEFAULT_ENCODER)
     vectors.add_argument("--model-folder", help="the files of a pretrained encoder")
+    vectors.add_argument("--allow-mixed-models", action="store_true", help="other models' vectors share this space")
 
     passages = ArgumentParser(add_help=False, parents=[vectors])
     passages.add_argument("--chunk-vector-table", default=schemas.CHUNK_VECTORS.name)
@@ -307,7 +352,7 @@ def _parser() -> ArgumentParser:
     def command(run: Callable[[Namespace], object], *parents: ArgumentParser) -> Callable:
         name, purpose = run.__name__.strip("_").replace("_", "-"), run.__doc__
         added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, command=name)
         return added.add_argument
 
     command(_list_queries)
@@ -317,13 +362,13 @@ def _parser() -> ArgumentParser:
     option("--data", required=True, help="a folder of <table>.parquet data")
     option("--out", help="a new folder for the result; without it, the first rows are shown")
 
-    option = command(_fetch_feeds, lake)
-    option("--base-url", required=True)
-    option("--token-file", type=Path, help="a file that holds the API's bearer token")
+    command(_quote_and_add, feeds)
+    command(_sync_requested_news, feeds)("--default-tickers", nargs="+", default=on_request.DEFAULT_TICKERS)
+
+    option = command(_fetch_feeds, feeds)
     option("--endpoints", nargs="+", choices=fetching.ENDPOINT_PATHS, default=["news", "range"])
     option("--history-days", type=int, default=DEFAULT_HISTORY_DAYS)
-    option("--articles-per-call", type=int, default=NEWS_PER_TICKER)
-    option("--calls-per-minute", type=float, default=FEED_POLICY.calls_per_minute)
+    option("--published-since", type=date.fromisoformat, help="ask only for articles from this date on")
     option("--only-failed-prices", action="store_true", help="fetch only the price retry list")
 
     option = command(_fetch_pages, lake)
@@ -338,7 +383,6 @@ def _parser() -> ArgumentParser:
     option("--article-vector-table", default=schemas.ARTICLE_VECTORS.name)
     option("--chunk-size", type=int, default=corpus.DEFAULT_CHUNKING.size)
     option("--chunk-overlap", type=int, default=corpus.DEFAULT_CHUNKING.overlap)
-    option("--allow-mixed-models", action="store_true")
     option("--serving-url", help="the JDBC URL of a store that also gets the new rows")
 
     option = command(_daily_news, lake)
@@ -355,32 +399,33 @@ def _parser() -> ArgumentParser:
     command(_reembed, passages)("--target-table", required=True)
     command(_index, passages)("--index-name", default=DEFAULT_INDEX)
 
-    option = command(_search, passages)
-    option("question")
-    option("--ticker")
-    option("--published-after", type=_instant)
-    option("--published-before", type=_instant)
-    option("--top-k", type=int)
-
-    option = command(_search_index, vectors)
-    option("question")
-    option("--ticker")
-    option("--top-k", type=int, default=search.DEFAULT_HITS)
+    command(_repair, vectors)
+
+    question = ArgumentParser(add_help=False, parents=[passages])
+    question.add_argument("question")
+    question.add_argument("--ticker")
+    question.add_argument("--published-after", type=_instant)
+    question.add_argument("--published-before", type=_instant)
+    question.add_argument("--top-k", type=int)
+    command(_search, question)
+
+    option = command(_search_index, question)
     option("--index-name", default=DEFAULT_INDEX)
-    option("--share", type=float, default=DEFAULT_SHARE, help="the share to read; 1 is exact")
+    option("--share", type=float, help="the share to read, which by default falls as the index grows; 1 is exact")
 
     option = command(_publish, vectors)
     option("--serving-url", required=True)
     option("--publication", required=True, type=int, help="the number to stamp on the new rows")
 
-    command(_pull_watchlist, lake)("--serving-url", required=True)
+    for run in (_publish_changes, _pull_watchlist):
+        command(run, lake)("--serving-url", required=True)
 
     option = command(_stream, vectors)
     option("name", choices=STREAMS)
     option("--landing", required=True)
     option("--format", choices=("json", "parquet"), default="json")
     option("--files-per-batch", type=int)
-    option("--compact-every", type=int, help="compact the stream's tables after this many batches")
+    option("--compact-every", type=int, default=COMPACT_EVERY, help="the batches between compactions; 0 is never")
     option("--interval", help="such as '1 minute'; without it, stop when all files are handled")
 
     command(_compact, lake)("table", choices=_COMPACTABLE)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Hadoop's schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -46,3 +50,11 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def in_task(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """A Python task has no Hadoop client, so it reaches a path through Arrow's file systems."""
+    scheme, _, rest = qualified_path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")

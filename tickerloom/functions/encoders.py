@@ -6,13 +6,15 @@ import hashlib
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache, lru_cache, partial
+from itertools import chain
 from pathlib import Path
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 
 from tickerloom.functions.vectors import scale_to_unit
 
@@ -29,6 +31,9 @@ PRETRAINED_WIDTHS = {
     "text-embedding-3-large": 3072,
 }
 
+# The same for models whose token vectors are kept in a table.
+PIECE_WIDTHS = {"pieces-384": 384, "pieces-768": 768}
+
 HASHING_WIDTHS = {f"hashed-words-{width}": width for width in PRETRAINED_WIDTHS.values()}
 
 DEFAULT_ENCODER = "hashed-words-384"
@@ -49,7 +54,7 @@ class Encoder(Protocol):
 
 def encoder_width(name: str) -> int:
     """The vector width that an encoder's name fixes. An unknown name is an error."""
-    widths = HASHING_WIDTHS | PRETRAINED_WIDTHS
+    widths = HASHING_WIDTHS | PIECE_WIDTHS | PRETRAINED_WIDTHS
     if name not in widths:
         raise ValueError(f"Unknown encoder {name!r}; choose one of: {', '.join(widths)}")
     return widths[name]
@@ -60,6 +65,8 @@ def get_encoder(name: str = DEFAULT_ENCODER, model_folder: str | None = None) ->
     width = encoder_width(name)
     if name in HASHING_WIDTHS:
         return HashingEncoder(name, width)
+    if name in PIECE_WIDTHS:
+        raise ValueError(f"The encoder {name!r} is loaded from a table of sentence models")
     if not model_folder:
         raise ValueError(f"The encoder {name!r} needs a folder with model.onnx and tokenizer.json")
     return PretrainedEncoder(name, width, model_folder, pools_first_token="/bge-" in name)
@@ -109,6 +116,45 @@ def _token_hashes(token: str) -> list[int]:
     return np.frombuffer(b"".join(digest.digest() for digest in digests), "<i4").tolist()
 
 
+@dataclass(frozen=True)
+class PieceEncoder:
+    """A pretrained model of word pieces: a text's vector is the sum of its pieces', scaled to length 1.
+
+    Words are runs of letters and digits in lower case. Each is cut from the left into the longest
+    pieces that the model knows, and is skipped if that fails. A text without pieces gives zeros.
+
+    Attributes:
+        weights: The row of each token, and the matrix of their vectors. ``##`` marks a later piece.
+    """
+
+    name: str
+    width: int
+    weights: Broadcast[tuple[dict[str, int], np.ndarray]]
+
+    def encode(self, texts: pa.Array) -> np.ndarray:
+        rows, matrix = self.weights.value
+        pieces_of = cache(partial(_word_pieces, rows, max(map(len, rows))))
+        sums = np.zeros((len(texts), self.width))
+        for place, text in enumerate(texts.to_pylist()):
+            pieces = np.fromiter(chain.from_iterable(map(pieces_of, _WORD.findall(text.lower()))), np.int64)
+            used, counts = np.unique(pieces, return_counts=True)
+            sums[place] = (matrix[used] * counts[:, None]).sum(axis=0)
+        return scale_to_unit(sums)
+
+
+def _word_pieces(rows: dict[str, int], longest: int, word: str) -> list[int]:
+    pieces, start = [], 0
+    while start < len(word):
+        mark = "##" if start else ""
+        ends = range(min(len(word), start + longest), start, -1)
+        end = next((end for end in ends if mark + word[start:end] in rows), None)
+        if end is None:
+            return []
+        pieces.append(rows[mark + word[start:end]])
+        start = end
+    return pieces
+
+
 @dataclass(frozen=True)
 class PretrainedEncoder:
     """A sentence model exported to ONNX. Needs the ``onnxruntime`` and ``tokenizers`` packages.

@@ -1,7 +1,9 @@
 """Grouping vectors into cells of similar direction, by distributed spherical k-means.
 
-Each pass is one scan: tasks assign their vectors with a matrix product and emit one sum per cell.
-Only the centres are collected and broadcast, and their number is capped by their size in bytes.
+Vectors are shuffled once, to their first cell. After that a pass is one matrix product per vector, and
+a task holds the vectors of few cells, so it emits few sums. Only the centres are collected and
+broadcast. For n vectors they take 4 × width × √n bytes: 240 MB for 25 billion of width 384. Tasks
+score them a block at a time.
 
 Vectors and centres are snapped to multiples of 2^-26. Products and sums of such numbers are exact
 in doubles, so no result depends on the order of addition: equal vectors share a cell, and a rerun
@@ -10,8 +12,8 @@ with any partitioning gives the same cells.
 
 from __future__ import annotations
 
-import logging
 import math
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -29,18 +31,15 @@ from tickerloom.functions.vectors import (
     to_matrix,
     unit_rows,
 )
+from tickerloom.runtime import materialize
 from tickerloom.workers import map_batches
 
-MAX_CENTRE_BYTES = 128 << 20
-
 # The grouping is settled once a pass moves no more than this share of the vectors.
 SETTLED_SHARE = 0.09
-MAX_PASSES = 25
 
 _GRID = float(1 << 26)
-_MATRIX_CELLS = 1 << 20
-
-log = logging.getLogger(__name__)
+_ROWS_PER_STEP = 1024
+_CENTRES_PER_STEP = 2048
 
 
 @dataclass(frozen=True)
@@ -62,6 +61,19 @@ class Cells:
     def width(self) -> int:
         return self.centres.shape[1]
 
+    def candidates(self, share: float | None) -> int:
+        """The number of vectors in a share of all.
+
+        By default that is as many as the square root of the cells hold, so the share falls as the
+        corpus grows: a tenth of 10,000 vectors, and a hundredth of 100 million.
+        """
+        if share is not None and not 0 < share <= 1:
+            raise ValueError(f"The share searched must be above 0 and at most 1, not {share}")
+        if share == 1:
+            # Vectors added since the build are in no size.
+            return sys.maxsize
+        return math.ceil((share or 1 / math.sqrt(len(self) or 1)) * int(self.sizes.sum()))
+
 
 def pack_vectors(rows: DataFrame, width: int) -> DataFrame:
     """The rows with a usable ``embedding``, which is packed and becomes the last column."""
@@ -83,67 +95,81 @@ def cluster(vectors: DataFrame, width: int) -> tuple[Cells, DataFrame]:
     read several times and should be materialised.
     """
     count = vectors.count()
-    cell_count = min(math.ceil(math.sqrt(count)), MAX_CENTRE_BYTES // (8 * width))
-    anchors = _seeds(vectors, cell_count, width)
-    sums, sizes, _ = _pass(vectors, anchors)
-    for _ in range(MAX_PASSES):
-        moved_anchors = np.where(sizes[:, None] > 0, _snap(scale_to_unit(sums)), anchors)
-        next_sums, next_sizes, moved = _pass(vectors, moved_anchors, anchors)
+    seeds = _seeds(vectors, cell_count(count), width)
+    placed = materialize(_with_nearest(vectors, seeds).hint("rebalance", "nearest").sortWithinPartitions("nearest"))
+    sums, sizes, _ = _add_up(placed, *seeds.shape)
+    # Every pass raises the total similarity, so the passes come to an end.
+    while True:
+        filled = sizes > 0
+        cells = Cells(sums[filled] / (_GRID * sizes[filled, None]), sizes[filled])
+        members = placed.select(*vectors.columns, F.col("nearest").alias("cell"))
+        placed = materialize(_with_nearest(members, _anchors(cells), numbering=np.cumsum(filled) - 1))
+        sums, sizes, moved = _add_up(placed, len(cells), width)
         if moved <= SETTLED_SHARE * count:
-            break
-        anchors, sums, sizes = moved_anchors, next_sums, next_sizes
-    else:
-        log.warning("Cells had not settled after %d passes", MAX_PASSES)
+            return cells, placed.drop("nearest")
 
-    filled = sizes > 0
-    cells = Cells(sums[filled] / (_GRID * sizes[filled, None]), sizes[filled])
-    return cells, _assign(vectors, anchors[filled], cells)
+
+def cell_count(vector_count: int) -> int:
+    """The square root, rounded up."""
+    return math.isqrt(vector_count - 1) + 1 if vector_count else 0
 
 
 def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
     """Add to packed vectors the ``cell`` with the nearest centre, and their ``centre_distance``."""
-    return _assign(vectors, _snap(scale_to_unit(cells.centres)), cells)
+    return _with_nearest(vectors, _anchors(cells)).drop("nearest")
 
 
-def rank_cells(queries: DataFrame, cells: Cells, depth: int, min_vectors: int = 0) -> DataFrame:
-    """Each query's ``depth`` nearest cells, and further ones until they hold ``min_vectors``.
+def rank_cells(queries: DataFrame, cells: Cells, candidates: int) -> DataFrame:
+    """Each query's nearest cells, as many as it takes to hold that number of candidates.
 
-    Returns ``query_id``, ``cell``, ``cell_rank`` from 1, and ``cell_size``.
+    A query can bring ``holdings``, a list of ``cell`` and ``size``; it then sees only those cells and
+    counts those sizes. Returns ``query_id``, ``cell``, ``cell_rank`` from 1, and ``cell_size``.
     """
-    spark = queries.sparkSession
     width = cells.width
-    shared = spark.sparkContext.broadcast((_snap(scale_to_unit(cells.centres)), cells.sizes))
+    shared = queries.sparkSession.sparkContext.broadcast((_anchors(cells), cells.sizes))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors, sizes = shared.value
-        for batch in _in_steps(batches, len(anchors)):
+        for batch in _in_steps(batches, max(_ROWS_PER_STEP * _CENTRES_PER_STEP // (len(anchors) + width), 1)):
             usable, vectors = unit_rows(batch["embedding"], width)
-            # No cell is empty, so the first min_vectors cells are always enough.
-            order = _nearest_first(_snap(vectors) @ anchors.T, max(depth, min_vectors))
-            held_by_nearer = np.cumsum(sizes[order], axis=1) - sizes[order]
-            is_read = (np.arange(order.shape[1]) < depth) | (held_by_nearer < min_vectors)
-            rows, ranks = np.nonzero(is_read)
-            chosen = order[rows, ranks]
-            yield pa.record_batch(
-                {
-                    "query_id": batch["query_id"].take(usable[rows]),
-                    "cell": chosen.astype(np.int32),
-                    "cell_rank": (ranks + 1).astype(np.int32),
-                    "cell_size": sizes[chosen],
-                }
-            )
+            batch, vectors = batch.take(usable), _snap(vectors)
+            if "holdings" in batch.column_names:
+                for row, holdings in enumerate(batch["holdings"]):
+                    held, own_sizes = (field.to_numpy() for field in holdings.values.flatten())
+                    yield _walk(batch["query_id"][row:], vectors[[row]], anchors[held], held, own_sizes, candidates)
+            else:
+                yield _walk(batch["query_id"], vectors, anchors, np.arange(len(anchors)), sizes, candidates)
 
     schema = _extended(queries.select("query_id"), "cell int, cell_rank int, cell_size bigint")
-    return map_batches(queries.select("query_id", "embedding"), rank, schema)
+    inputs = [name for name in queries.columns if name in ("query_id", "embedding", "holdings")]
+    return map_batches(queries.select(*inputs), rank, schema)
+
+
+def _walk(
+    query_ids: pa.Array, vectors: np.ndarray, anchors: np.ndarray, names: np.ndarray, sizes: np.ndarray, wanted: int
+) -> pa.RecordBatch:
+    blocks = [similarities for _, similarities in _scored_blocks(vectors, anchors)]
+    order = np.argsort(-np.hstack([np.empty((len(vectors), 0)), *blocks]), axis=1, kind="stable")
+    rows, ranks = np.nonzero(np.cumsum(sizes[order], axis=1) - sizes[order] < wanted)
+    chosen = order[rows, ranks]
+    return pa.record_batch(
+        {
+            "query_id": query_ids.take(rows),
+            "cell": names[chosen].astype(np.int32),
+            "cell_rank": (ranks + 1).astype(np.int32),
+            "cell_size": sizes[chosen],
+        }
+    )
 
 
-def _nearest_first(similarities: np.ndarray, count: int) -> np.ndarray:
-    """For each row, the columns of its ``count`` greatest values, in descending order."""
-    if count >= similarities.shape[1]:
-        return np.argsort(-similarities, axis=1, kind="stable")
-    best = np.sort(np.argpartition(-similarities, count, axis=1)[:, :count], axis=1)
-    order = np.argsort(-np.take_along_axis(similarities, best, axis=1), axis=1, kind="stable")
-    return np.take_along_axis(best, order, axis=1)
+def _scored_blocks(vectors: np.ndarray, anchors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The first centre of each block, and the similarities of snapped vectors to its centres."""
+    for start in range(0, len(anchors), _CENTRES_PER_STEP):
+        yield start, vectors @ anchors[start : start + _CENTRES_PER_STEP].astype(np.float64).T
+
+
+def _anchors(cells: Cells) -> np.ndarray:
+    return _snap(scale_to_unit(cells.centres)).astype(np.int32)
 
 
 def _snap(unit_vectors: np.ndarray) -> np.ndarray:
@@ -155,8 +181,7 @@ def _extended(rows: DataFrame, columns: str) -> StructType:
     return StructType([*rows.schema, *StructType.fromDDL(columns)])
 
 
-def _in_steps(batches: Iterable[pa.RecordBatch], cell_count: int) -> Iterator[pa.RecordBatch]:
-    step = min(2048, max(64, _MATRIX_CELLS // max(cell_count, 1)))
+def _in_steps(batches: Iterable[pa.RecordBatch], step: int = _ROWS_PER_STEP) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), step):
             yield batch.slice(start, step)
@@ -167,63 +192,56 @@ def _seeds(vectors: DataFrame, count: int, width: int) -> np.ndarray:
     hashed = vectors.select(F.xxhash64("embedding").alias("draw"), "embedding")
     drawn = F.broadcast(hashed.select("draw").distinct().orderBy("draw").limit(count))
     seeds = hashed.join(drawn, "draw").groupBy("draw").agg(F.min("embedding").alias("embedding"))
-    return _snap(unit_rows(seeds.toArrow().sort_by("draw")["embedding"], width)[1])
+    return _snap(unit_rows(seeds.toArrow().sort_by("draw")["embedding"], width)[1]).astype(np.int32)
 
 
-def _pass(
-    vectors: DataFrame, anchors: np.ndarray, earlier_anchors: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """Assign each vector to its nearest anchor.
+def _with_nearest(vectors: DataFrame, anchors: np.ndarray, numbering: np.ndarray | None = None) -> DataFrame:
+    """Add ``nearest``, the best anchor, and ``cell`` with the ``centre_distance`` to that cell's anchor.
 
-    Returns the sum and the size of every cell, and how many vectors the earlier anchors had put
-    into another cell.
+    With a ``numbering``, vectors keep their ``cell`` under its new number. Otherwise it is the nearest.
     """
-    cell_count, width = anchors.shape
-    shared = vectors.sparkSession.sparkContext.broadcast((anchors, earlier_anchors))
-
-    def add_up(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((cell_count, width + 2), np.int64)
-        for cell, rows in parts:
-            order = np.argsort(cell)
-            present, starts = np.unique(cell[order], return_index=True)
-            totals[present] += np.add.reduceat(rows[order], starts).astype(np.int64)
-        filled = np.flatnonzero(totals[:, width])
-        yield pa.record_batch({"cell": filled, "totals": from_matrix(totals[filled])})
-
-    def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        current, earlier = shared.value
-        for batch in _in_steps(batches, cell_count):
-            snapped = _snap(unit_rows(batch["embedding"], width)[1])
-            cell = np.argmax(snapped @ current.T, axis=1)
-            earlier_cell = cell if earlier is None else np.argmax(snapped @ earlier.T, axis=1)
-            yield cell, np.column_stack([snapped, np.ones(len(cell)), cell != earlier_cell])
-
-    def unpacked(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return batch["cell"].to_numpy(), to_matrix(batch["totals"], width + 2)
-
-    schema = "cell bigint, totals array<bigint>"
-    per_task = map_batches(vectors.select("embedding"), lambda part: add_up(assigned(part)), schema)
-    by_cell = per_task.repartition("cell")
-    per_cell = map_batches(by_cell, lambda part: add_up(map(unpacked, part)), schema)
-    filled, rows = unpacked(per_cell.toArrow())
-    shared.unpersist()
-    totals = np.zeros((cell_count, width + 2), np.int64)
-    totals[filled] = rows
-    return totals[:, :width].astype(np.float64), totals[:, width], int(totals[:, width + 1].sum())
-
-
-def _assign(vectors: DataFrame, anchors: np.ndarray, cells: Cells) -> DataFrame:
-    spark = vectors.sparkSession
-    width = cells.width
-    shared = spark.sparkContext.broadcast((anchors, scale_to_unit(cells.centres)))
+    shared = vectors.sparkSession.sparkContext.broadcast((anchors, numbering))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        snapped_anchors, directions = shared.value
-        for batch in _in_steps(batches, len(directions)):
-            units = unit_rows(batch["embedding"], width)[1]
-            cell = np.argmax(_snap(units) @ snapped_anchors.T, axis=1)
-            distance = np.clip(1 - row_dots(units, directions[cell]), 0, 2)
-            placed = batch.append_column("cell", pa.array(cell, pa.int32()))
-            yield placed.append_column("centre_distance", pa.array(distance))
-
-    return map_batches(vectors, assign, _extended(vectors, "cell int, centre_distance double"))
+        directions, new_numbers = shared.value
+        for batch in _in_steps(batches):
+            snapped = _snap(unit_rows(batch["embedding"], directions.shape[1])[1])
+            nearest, best = np.zeros(len(batch), np.int32), np.full(len(batch), -np.inf)
+            for start, similarities in _scored_blocks(snapped, directions):
+                is_better = similarities.max(axis=1) > best
+                nearest[is_better] = start + similarities[is_better].argmax(axis=1)
+                best = np.maximum(best, similarities.max(axis=1))
+            cell = nearest
+            if new_numbers is not None:
+                cell, batch = new_numbers[batch["cell"].to_numpy()].astype(np.int32), batch.drop_columns("cell")
+            distance = np.clip(1 - row_dots(snapped, directions[cell]) / _GRID**2, 0, 2)
+            names = [*batch.column_names, "cell", "centre_distance", "nearest"]
+            yield pa.record_batch([*batch.columns, cell, distance, nearest], names)
+
+    schema = _extended(vectors.drop("cell"), "cell int, centre_distance double, nearest int")
+    return map_batches(vectors, assign, schema)
+
+
+def _add_up(placed: DataFrame, cells: int, width: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The sum and the number of the vectors nearest to each anchor, and how many lie in another cell."""
+
+    def summed(cell: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(cell)
+        present, starts = np.unique(cell[order], return_index=True)
+        totals = np.add.reduceat(rows[order], starts).astype(np.int64)
+        return pa.record_batch({"cell": present, "totals": from_matrix(totals)})
+
+    def of_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_steps(batches, 4 * _ROWS_PER_STEP):
+            nearest, snapped = batch["nearest"].to_numpy(), _snap(unit_rows(batch["embedding"], width)[1])
+            yield summed(nearest, np.column_stack([snapped, np.ones(len(batch)), nearest != batch["cell"].to_numpy()]))
+
+    def of_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (summed(batch["cell"].to_numpy(), to_matrix(batch["totals"], width + 2)) for batch in batches)
+
+    schema = "cell int, totals array<bigint>"
+    partial = map_batches(placed.select("embedding", "cell", "nearest"), of_vectors, schema)
+    collected = map_batches(partial.repartition("cell").sortWithinPartitions("cell"), of_sums, schema).toArrow()
+    totals = np.zeros((cells, width + 2), np.int64)
+    np.add.at(totals, collected["cell"].to_numpy(), to_matrix(collected["totals"], width + 2))
+    return totals[:, :width].astype(np.float64), totals[:, width], int(totals[:, width + 1].sum())

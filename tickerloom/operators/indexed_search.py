@@ -1,6 +1,9 @@
 """Approximate search through an inverted file of cells (Jégou, Douze and Schmid, 2011).
 
-A query reads only the cells whose centres are nearest to it. Within those, distances are exact.
+Every question follows one rule. It walks outwards through the cells that hold candidates for it,
+nearest centre first, until it has seen as many candidates as a ``share`` of the index holds, and at
+least its number of hits. Distances are exact, and so is the whole search if the share is 1.
+
 ``members`` are the index's rows: ``id``, ``article_id``, a packed ``embedding`` and its ``cell``.
 """
 
@@ -12,25 +15,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.operators.article_filters import asked_articles, with_chunk_text
 from tickerloom.operators.cells import Cells, rank_cells
 from tickerloom.operators.nearest import nearest, part_of
-from tickerloom.operators.partitioning import broadcast_if_small
+from tickerloom.operators.partitioning import broadcast_if_small, lookup_join
 from tickerloom.operators.search import (
     DEFAULT_HITS,
     HIT_COLUMNS,
+    MAX_AGENT_HITS,
+    agent_hits,
     answerable,
     as_hits,
+    as_passages,
     as_queries,
-    chunks_with_articles,
+    hits_with_articles,
+    publication_bounds,
 )
 from tickerloom.runtime import materialize
 
-DEFAULT_SHARE = 0.25
 INDEXED_HITS = 10
 PROBE_PERCENTS = (1, 5, 10, 25, 50, 100)
 
-# A ticker with no more passages than this is searched whole, and so exactly.
-MIN_TICKER_CANDIDATES = 250
+_DAY_MICROS = 86_400_000_000
+_IS_FILTERED = "ticker IS NOT NULL OR earliest IS NOT NULL OR latest IS NOT NULL"
 
 
 def indexed_search(
@@ -39,18 +46,15 @@ def indexed_search(
     members: DataFrame,
     news: DataFrame,
     *,
-    share: float = DEFAULT_SHARE,
+    share: float | None = None,
     k: int = INDEXED_HITS,
 ) -> DataFrame:
-    """The ``k`` nearest passages in each question's nearest ``share`` of the cells.
-
-    Further cells are read if those hold too few passages. A share of 1 is an exact search.
-    """
-    _require_share(share)
+    """The ``k`` nearest passages per question, whatever its filters."""
     queries = as_queries(answerable(questions, cells.width), k)
-    probes = materialize(rank_cells(queries, cells, math.ceil(share * len(cells)), k))
-    hits = _search_parts(queries, members, probes, ["cell"], cells.width)
-    return chunks_with_articles(hits, news).select(*HIT_COLUMNS, "ticker", "title", "distance")
+    probes = materialize(rank_cells(queries, cells, max(cells.candidates(share), k)))
+    corpus = _in_probed_cells(members, probes).withColumn("part", part_of("cell"))
+    hits = nearest(queries, corpus, width=cells.width, scope=probes.select("query_id", part_of("cell").alias("part")))
+    return hits_with_articles(as_hits(hits), news).select(*HIT_COLUMNS, "ticker", "title", "distance")
 
 
 def indexed_search_by_ticker(
@@ -59,35 +63,34 @@ def indexed_search_by_ticker(
     members: DataFrame,
     news: DataFrame,
     *,
-    share: float = DEFAULT_SHARE,
+    share: float | None = None,
     k: int = DEFAULT_HITS,
-    min_candidates: int = MIN_TICKER_CANDIDATES,
 ) -> DataFrame:
-    """The ``k`` nearest passages among those of each question's ticker.
+    """The ``k`` nearest passages among those of each question's ticker, however few it has."""
+    asked = answerable(questions, cells.width).where("ticker IS NOT NULL")
+    unbounded = [F.lit(None).cast("long").alias(name) for name in ("earliest", "latest")]
+    queries = as_queries(asked, k, F.col("ticker"), *unbounded)
+    hits = _filtered_neighbours(queries, cells, members, news, max(cells.candidates(share), k))
+    labelled = as_hits(hits.join(queries.select("query_id", "ticker"), "query_id"))
+    return labelled.select("question_id", "hit_rank", "ticker", "chunk_id", "article_id", "distance")
+
+
+def indexed_passage_search(
+    questions: DataFrame,
+    cells: Cells,
+    members: DataFrame,
+    news: DataFrame,
+    chunks: DataFrame,
+    *,
+    share: float | None = None,
+) -> DataFrame:
+    """The agent's search from the index, with each question's filters, passage text and source link.
 
-    Filtering the nearest cells afterwards would leave a small ticker without hits. So a question
-    walks outwards through the cells that hold its ticker, until it has seen ``share`` of that
-    ticker's passages and at least ``min_candidates``.
+    The index holds no text. It is looked up in ``chunks``, for the winners only.
     """
-    _require_share(share)
-    asked = answerable(questions, cells.width).where("ticker IS NOT NULL")
-    queries = as_queries(asked, k)
-    articles = news.join(asked, "ticker", "left_semi").selectExpr("id AS article_id", "ticker")
-    candidates = members.join(broadcast_if_small(articles), "article_id")
-
-    outwards = Window.partitionBy("query_id").orderBy("cell_rank")
-    all_cells = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    seen_before = F.sum("count").over(outwards) - F.col("count")
-    wanted = F.greatest(F.sum("count").over(all_cells) * share, F.lit(max(k, min_candidates)))
-    probes = materialize(
-        rank_cells(queries, cells, len(cells))
-        .join(asked.selectExpr("question_id AS query_id", "ticker"), "query_id")
-        .join(candidates.groupBy("ticker", "cell").count(), ["ticker", "cell"])
-        .withColumn("is_read", seen_before < wanted)
-        .where("is_read")
-    )
-    hits = _search_parts(queries, candidates, probes, ["cell", "ticker"], cells.width)
-    return hits.select("question_id", "hit_rank", "ticker", "chunk_id", "article_id", "distance")
+    queries = as_queries(answerable(questions, cells.width), agent_hits(), F.col("ticker"), *publication_bounds())
+    hits = _filtered_neighbours(queries, cells, members, news, max(cells.candidates(share), MAX_AGENT_HITS))
+    return as_passages(with_chunk_text(materialize(hits), chunks), news)
 
 
 def recall_curve(
@@ -118,7 +121,7 @@ def recall_curve(
         )
 
     return (
-        rank_cells(queries, cells, len(cells))
+        rank_cells(queries, cells, cells.candidates(share=1))
         .join(true_hits, ["query_id", "cell"], "left")
         .agg(F.array(*map(point, percents)).alias("points"))
         .select(F.inline("points"))
@@ -132,18 +135,51 @@ def recall_curve(
     )
 
 
-def _require_share(share: float) -> None:
-    if not 0 < share <= 1:
-        raise ValueError(f"The share searched must be above 0 and at most 1, not {share}")
+def _filtered_neighbours(
+    queries: DataFrame, cells: Cells, members: DataFrame, news: DataFrame, candidates: int
+) -> DataFrame:
+    """Search for queries that may set ``ticker``, ``earliest`` and ``latest``."""
+    filtered = queries.where(_IS_FILTERED)
+    articles = broadcast_if_small(asked_articles(news, filtered))
+    holdings = _holdings(filtered, members.select("article_id", "cell").join(articles, "article_id"))
+    ranked = rank_cells(filtered.join(holdings, "query_id"), cells, candidates).union(
+        rank_cells(queries.where(f"NOT ({_IS_FILTERED})"), cells, candidates)
+    )
+    probes = materialize(ranked.join(queries.select("query_id", "ticker"), "query_id"))
 
+    def search(asks: str, *part: str) -> DataFrame:
+        own = probes.where(asks)
+        labelled = _in_probed_cells(members, own).join(articles, "article_id", "inner" if "ticker" in part else "left")
+        corpus = labelled.withColumn("part", part_of(*part)).drop("ticker", "cell")
+        scope = own.select("query_id", part_of(*part).alias("part"))
+        return nearest(queries.where(asks).drop("ticker"), corpus, width=cells.width, scope=scope)
 
-def _search_parts(
-    queries: DataFrame, members: DataFrame, probes: DataFrame, part: list[str], width: int
-) -> DataFrame:
+    return search("ticker IS NULL", "cell").unionByName(search("ticker IS NOT NULL", "cell", "ticker"))
+
+
+def _holdings(queries: DataFrame, passages: DataFrame) -> DataFrame:
+    """For each query, the cells that may hold candidates, with the number that they surely hold.
+
+    Passages are counted per cell and day, under their ticker and under the empty one that stands for all.
+    """
+    days = (
+        passages.withColumn("ticker", F.explode(F.array_distinct(F.array("ticker", F.lit("")))))
+        .groupBy("ticker", "cell", F.expr(f"moment div {_DAY_MICROS} AS day"))
+        .agg(F.min("moment").alias("first"), F.max("moment").alias("last"), F.count("*").alias("passages"))
+    )
+    filters = queries.selectExpr("query_id", "nvl(ticker, '') AS ticker", "earliest", "latest")
+    within = "(earliest IS NULL OR `{}` >= earliest) AND (latest IS NULL OR `{}` <= latest)"
+    return (
+        lookup_join(days, filters, ["ticker"], salt_by=["cell", "day"])
+        .where(within.format("last", "first"))
+        .groupBy("query_id", "cell")
+        .agg(F.expr(f"sum(IF({within.format('first', 'last')}, passages, 0)) AS size"))
+        .groupBy("query_id")
+        .agg(F.sort_array(F.collect_list(F.struct("cell", "size"))).alias("holdings"))
+    )
+
+
+def _in_probed_cells(members: DataFrame, probes: DataFrame) -> DataFrame:
     # At most one number per cell. As literals, they let Spark skip the other cells' folders.
     probed = [str(row.cell) for row in probes.select("cell").distinct().collect()]
-    corpus = members.where(f"cell IN ({', '.join(probed) or 'NULL'})").select(
-        "id", "embedding", "article_id", *part, part_of(*part).alias("part")
-    )
-    scope = probes.select("query_id", part_of(*part).alias("part"))
-    return as_hits(nearest(queries, corpus, width=width, scope=scope))
+    return members.where(f"cell IN ({', '.join(probed) or 'NULL'})").select("id", "embedding", "article_id", "cell")

@@ -8,7 +8,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.partitioning import cut_to_keys
 from tickerloom.operators.ranking import top_k
+from tickerloom.runtime import materialize
 
 Keep = Literal["first", "last"]
 
@@ -40,9 +42,10 @@ def winning_rows(
 
     Stored rows carry the ``order`` columns too, so loads can arrive in any order and repeat. A
     stored row with nulls there was written by other means, and counts as older than all others.
+    ``stored`` is cut to the offered keys where it is read, so a small load shuffles little.
     """
-    best = dedupe_by_key(rows, key, order, keep)
+    best = materialize(dedupe_by_key(rows, key, order, keep))
     offered, held = F.struct(*order), F.col("_held")
     beats = offered < held if keep == "first" else offered > held
-    rivals = stored.select(*key, offered.alias("_held"))
+    rivals = cut_to_keys(stored.select(*key, offered.alias("_held")), best, key)
     return best.join(rivals, list(key), "left").where(held.isNull() | beats).drop("_held")

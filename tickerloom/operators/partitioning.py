@@ -129,3 +129,8 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how, salt_by=salt_by)
+
+
+def cut_to_keys(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The part of a large table with the keys of some stored rows; not shuffled if those are few."""
+    return table.join(broadcast_if_small(rows.select(*key)), list(key), "left_semi")

@@ -10,7 +10,7 @@ from tickerloom.functions.numbers import clamp, percent_change, to_hundredths
 from tickerloom.functions.text import is_ticker, or_empty
 from tickerloom.operators.as_of import as_of_join
 from tickerloom.operators.partitioning import salted_join
-from tickerloom.operators.prices import BAR_COLUMNS
+from tickerloom.operators.prices import BAR_COLUMNS, bars_spanning
 from tickerloom.operators.requests import distinct_requests, requested_ticker
 from tickerloom.schemas import MEASURES
 from tickerloom.sources.price_feed import normalize_bar, parse_range_responses
@@ -66,7 +66,8 @@ def bars_in_periods(periods: DataFrame, prices: DataFrame) -> DataFrame:
         *PERIOD_COLUMNS, "year(from_date) AS first_year", "year(to_date) AS last_year"
     )
     span_bars = (
-        prices.repartition("ticker")
+        bars_spanning(prices, wanted.select("from_date", "to_date"))
+        .repartition("ticker")
         .join(wanted.select(*span).distinct(), "ticker")
         .where("year(trade_date) BETWEEN first_year AND last_year")
         .groupBy(*span)

@@ -37,6 +37,15 @@ def price_history(prices: DataFrame, tickers: DataFrame) -> DataFrame:
     return wanted.select("ticker", "trade_date", bar_number, *MEASURES)
 
 
+def bars_spanning(prices: DataFrame, periods: DataFrame) -> DataFrame:
+    """The bars from the earliest start to the latest end of periods, given as two date columns.
+
+    The bounds are looked up first, because only literals let the scan skip files.
+    """
+    first, last = periods.toDF("first", "last").selectExpr("unix_date(min(first))", "unix_date(max(last))").first()
+    return prices.where(F.col("trade_date").between(*(F.date_from_unix_date(F.lit(day)) for day in (first, last))))
+
+
 def previous_close(prices: DataFrame, before: date) -> DataFrame:
     """Each ticker's last bar strictly before a date, however old."""
     earlier = prices.where(F.col("trade_date") < F.lit(before.isoformat()).cast("date"))

@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.cells import Cells, cluster, pack_vectors, rank_cells
-from tickerloom.operators.nearest import nearest, nearest_in_blocks, part_of
+from tickerloom.operators.nearest import nearest_in_blocks, part_of
 from tickerloom.operators.partitioning import salted_join
 from tickerloom.operators.ranking import top_k
 from tickerloom.runtime import materialize
 from tickerloom.schemas import VECTOR_WIDTH
 
-CALIBRATION_QUERIES = 500
-
-log = logging.getLogger(__name__)
+# A list that stays short is searched again among this many times the candidates.
+_WIDENING = 4
 
 
 def related_articles(
-    article_vectors: DataFrame, k: int = 5, recall: float = 0.95, width: int = VECTOR_WIDTH
+    article_vectors: DataFrame, k: int = 5, share: float | None = None, width: int = VECTOR_WIDTH
 ) -> DataFrame:
     """For each id, the ``k`` other ids whose vectors come nearest to any of its own.
 
-    A vector is compared only with those in its nearest cells; how many cells it takes to reach
-    ``recall`` is measured on the data. A story that many ids share is searched for once, and is
+    A vector is compared only with those in its nearest cells, which hold a ``share`` of all
+    (see ``Cells.candidates``); 1 is exact. A story that many ids share is searched for once, and is
     offered only under its ``k + 1`` smallest ids, since the others could never win a tie.
     """
     packed = pack_vectors(article_vectors.select("id", "embedding"), width)
@@ -33,7 +32,7 @@ def related_articles(
     owned = materialize(packed.distinct().withColumn("query_id", F.unhex(F.md5("embedding"))))
     offered = materialize(top_k(owned, ["query_id"], ["id"], k + 1, "owner_rank"))
     # One hit more than wanted, because an id finds itself.
-    hits = _nearest_owners(offered, k + 1, recall, width)
+    hits = _nearest_owners(offered, k + 1, share, width)
     found = hits.select("query_id", F.col("id").alias("related_id"), "distance")
     pairs = salted_join(owned.select("id", "query_id"), found, ["query_id"], salt_by=["id"])
     chosen = materialize(_best(pairs.where("id != related_id"), k).drop("neighbour_rank"))
@@ -46,34 +45,22 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return ranked.select("id", "neighbour_rank", "related_id", "distance")
 
 
-def _nearest_owners(offered: DataFrame, count: int, recall: float, width: int) -> DataFrame:
+def _nearest_owners(offered: DataFrame, count: int, share: float | None, width: int) -> DataFrame:
     """For each distinct vector, ``count`` ids that own a vector near it."""
     cells, members = cluster(offered, width)
-    members = materialize(members)
-    vectors = members.where("owner_rank = 1")
-    queries = vectors.select("query_id", "embedding", F.lit(count).alias("k"))
-    depth = _cells_to_read(queries, cells, members, recall)
-    log.info("Related articles: each vector reads %d of %d cells", depth, len(cells))
-
-    probes = rank_cells(queries, cells, depth, count).select("query_id", "cell")
-    probes = probes.union(vectors.select("query_id", "cell")).distinct()
-    hits = materialize(
-        nearest_in_blocks(
-            queries,
-            members.select("id", "embedding", part_of("cell").alias("part")),
-            width=width,
-            scope=materialize(probes.select("query_id", part_of("cell").alias("part"))),
-            repeated_ids=True,
-        )
-    )
-
-    # Cells that are filled by the vectors of very few ids leave a list short.
-    short = hits.groupBy("query_id").count().where(F.col("count") < count)
-    if short.isEmpty():
-        return hits
-    again = queries.join(short, "query_id", "left_semi")
-    everywhere = members.select("id", "embedding")
-    return hits.unionByName(nearest(again, everywhere, width=width, repeated_ids=True))
+    corpus = members.select("id", "embedding", part_of("cell").alias("part"))
+    asking, candidates, found = members.where("owner_rank = 1"), max(cells.candidates(share), count), []
+    while True:
+        queries = asking.select("query_id", "embedding", F.lit(count).alias("k"))
+        probes = rank_cells(queries, cells, candidates).select("query_id", "cell")
+        probes = probes.union(asking.select("query_id", "cell")).distinct()
+        scope = materialize(probes.select("query_id", part_of("cell").alias("part")))
+        found.append(materialize(nearest_in_blocks(queries, corpus, width=width, scope=scope, repeated_ids=True)))
+        # Cells that are filled by the vectors of very few ids leave a list short.
+        short = found[-1].groupBy("query_id").count().where(F.col("count") < count)
+        if candidates >= cells.sizes.sum() or short.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        asking, candidates = materialize(asking.join(short, "query_id", "left_semi")), candidates * _WIDENING
 
 
 def _remeasured(pairs: DataFrame, owned: DataFrame, width: int) -> DataFrame:
@@ -102,12 +89,3 @@ def _remeasured(pairs: DataFrame, owned: DataFrame, width: int) -> DataFrame:
     )
     found = hits.select("query_id", F.col("id").alias("related_id"), "distance")
     return asked.join(found, "query_id").select("id", "related_id", "distance")
-
-
-def _cells_to_read(queries: DataFrame, cells: Cells, members: DataFrame, recall: float) -> int:
-    """The number of nearest cells that hold that share of some vectors' true neighbours."""
-    trial = materialize(queries.orderBy("query_id").limit(CALIBRATION_QUERIES))
-    corpus = members.select("id", "embedding", "cell")
-    true_neighbours = nearest(trial, corpus, width=cells.width, repeated_ids=True).where("rank > 1")
-    located = true_neighbours.join(rank_cells(trial, cells, len(cells)), ["query_id", "cell"])
-    return located.agg(F.percentile_approx("cell_rank", recall)).first()[0] or 1

@@ -17,11 +17,13 @@ from tickerloom.functions.encoders import Encoder
 from tickerloom.functions.numbers import clamp
 from tickerloom.functions.text import is_filled, normalize_symbol, strip
 from tickerloom.functions.vectors import is_usable_vector
+from tickerloom.operators.article_filters import nearest_within
 from tickerloom.operators.corpus import embed
-from tickerloom.operators.nearest import nearest, part_of
-from tickerloom.operators.partitioning import broadcast_if_small, spread
-from tickerloom.operators.prices import close_change
+from tickerloom.operators.nearest import nearest
+from tickerloom.operators.partitioning import cut_to_keys, spread
+from tickerloom.operators.prices import bars_spanning, close_change
 from tickerloom.operators.watchlists import watch_entries
+from tickerloom.runtime import materialize
 from tickerloom.schemas import QUESTIONS, VECTOR_WIDTH
 
 DEFAULT_HITS = 5
@@ -30,6 +32,8 @@ MAX_AGENT_HITS = 10
 ARTICLE_DETAILS = ("ticker", "title", "article_url", "published_utc")
 HIT_COLUMNS = ("question_id", "hit_rank", "chunk_id", "article_id")
 
+_PASSAGE = ("id", "embedding", "article_id", "chunk_text")
+
 
 def one_question(
     spark: SparkSession,
@@ -68,9 +72,8 @@ def as_queries(questions: DataFrame, k: Column | int, *columns: Column) -> DataF
     return queries.where("k >= 1")
 
 
-def as_hits(neighbours: DataFrame, id_name: str = "chunk_id") -> DataFrame:
-    names = {"query_id": "question_id", "rank": "hit_rank", "id": id_name}
-    return neighbours.withColumnsRenamed(names)
+def as_hits(neighbours: DataFrame) -> DataFrame:
+    return neighbours.withColumnsRenamed({"query_id": "question_id", "rank": "hit_rank", "id": "chunk_id"})
 
 
 def chunks_with_articles(chunks: DataFrame, news: DataFrame) -> DataFrame:
@@ -79,6 +82,27 @@ def chunks_with_articles(chunks: DataFrame, news: DataFrame) -> DataFrame:
     return chunks.drop("ticker").join(articles, "article_id", "left")
 
 
+def hits_with_articles(hits: DataFrame, news: DataFrame) -> DataFrame:
+    """``chunks_with_articles`` for a few rows: the news is cut to their articles before the join."""
+    hits = materialize(hits)
+    return chunks_with_articles(hits, cut_to_keys(news, hits.selectExpr("article_id AS id"), ["id"]))
+
+
+def as_passages(neighbours: DataFrame, news: DataFrame) -> DataFrame:
+    """Neighbours that have ``chunk_text`` as full answers."""
+    hits = hits_with_articles(as_hits(neighbours), news)
+    return hits.select(*HIT_COLUMNS, *ARTICLE_DETAILS, "chunk_text", "distance")
+
+
+def agent_hits() -> Column:
+    """The number of hits that the agent gets for a question."""
+    return clamp("top_k", 1, MAX_AGENT_HITS, default=DEFAULT_HITS)
+
+
+def publication_bounds() -> list[Column]:
+    return [F.unix_micros("published_after").alias("earliest"), F.unix_micros("published_before").alias("latest")]
+
+
 def semantic_search(
     questions: DataFrame, chunks: DataFrame, news: DataFrame, width: int = VECTOR_WIDTH
 ) -> DataFrame:
@@ -87,8 +111,7 @@ def semantic_search(
     Vectors are scored where they are read, and only the winners are joined to their articles.
     """
     queries = as_queries(answerable(questions, width), F.coalesce("top_k", F.lit(DEFAULT_HITS)))
-    corpus = chunks.select("id", "embedding", "article_id", "chunk_text")
-    return _passages(nearest(queries, corpus, width=width), news)
+    return as_passages(nearest(queries, chunks.select(*_PASSAGE), width=width), news)
 
 
 def filtered_search(
@@ -104,18 +127,20 @@ def filtered_search(
     A passage whose article is gone fails any filter, and an undated article fails any bound.
     """
     asked = answerable(questions, width)
-    bounds, moment = [], []
-    if apply_dates:
-        earliest, latest = F.unix_micros("published_after"), F.unix_micros("published_before")
-        bounds = [earliest.alias("earliest"), latest.alias("latest")]
-        moment = [F.unix_micros("published_utc").alias("moment")]
-    neighbours = nearest(
-        as_queries(asked, _agent_hits(), *bounds),
-        _filed_chunks(chunks, news, "left", *moment),
-        width=width,
-        scope=_ticker_scope(asked),
-    )
-    return _passages(neighbours, news)
+    queries = as_queries(asked, agent_hits(), *(publication_bounds() if apply_dates else []))
+    return as_passages(nearest_within(queries, _tickers(asked), chunks.select(*_PASSAGE), news, width=width), news)
+
+
+def typed_search(questions: DataFrame, chunks: DataFrame, news: DataFrame, encoder: Encoder) -> DataFrame:
+    """``filtered_search`` from the questions' text, which is encoded here. Blank ones get no rows.
+
+    The encoder must map into the space of the stored vectors. One of another width is refused.
+    """
+    widths = chunks.select(F.array_size("embedding").alias("width"))
+    if widths.where(F.col("width") == encoder.width).isEmpty() and not widths.isEmpty():
+        raise ValueError(f"{encoder.name} is {encoder.width} wide, and no passage is")
+    encoded = materialize(embed(questions.where(is_filled("question")), "question", encoder))
+    return filtered_search(encoded, chunks, news, width=encoder.width)
 
 
 def watchlist_search(
@@ -128,10 +153,10 @@ def watchlist_search(
     """Up to ten passages per question, only from news about the tickers that its asker watches."""
     asked = answerable(questions, width)
     askers = asked.select("question_id", strip("email").alias("email"))
-    scope = _ticker_scope(askers.join(watch_entries(watchlist), "email")).distinct()
-    corpus = _filed_chunks(chunks, news, "inner").drop("chunk_text")
-    hits = as_hits(nearest(as_queries(asked, _agent_hits()), corpus, width=width, scope=scope))
-    return chunks_with_articles(hits, news).select(*HIT_COLUMNS, "ticker", "title", "distance")
+    tickers = materialize(_tickers(askers.join(watch_entries(watchlist), "email")).distinct())
+    corpus = chunks.select("id", "embedding", "article_id")
+    hits = nearest_within(as_queries(asked, agent_hits()), tickers, corpus, news, width=width, needs_article=True)
+    return hits_with_articles(as_hits(hits), news).select(*HIT_COLUMNS, "ticker", "title", "distance")
 
 
 def article_search(
@@ -145,11 +170,12 @@ def article_search(
     """Each question's ``k`` nearest stored articles, by their best headline or passage vector."""
     headlines = article_vectors.selectExpr("id", "embedding", "'headline' AS matched_on")
     passages = chunks.selectExpr("article_id AS id", "embedding", "'passage' AS matched_on")
-    stored_ids = broadcast_if_small(news.select("id"))
-    corpus = headlines.unionByName(passages).join(stored_ids, "id", "left_semi")
-    queries = as_queries(answerable(questions, width), k)
-    hits = as_hits(nearest(queries, corpus, width=width, repeated_ids=True), "article_id")
-    return chunks_with_articles(hits, news).select(
+    corpus = headlines.unionByName(passages).withColumn("article_id", F.col("id"))
+    asked = answerable(questions, width).withColumn("ticker", F.lit(None).cast("string"))
+    hits = nearest_within(
+        as_queries(asked, k), _tickers(asked), corpus, news, width=width, needs_article=True, repeated_ids=True
+    )
+    return hits_with_articles(as_hits(hits), news).select(
         "question_id", "hit_rank", "article_id", "ticker", "title", "matched_on", "distance"
     )
 
@@ -177,15 +203,16 @@ def research_brief(
 ) -> DataFrame:
     """For each question about a ticker: its nearest passages as context, and the price change."""
     asked = answerable(questions, width).where("ticker IS NOT NULL")
-    corpus = _filed_chunks(chunks, news.join(asked, "ticker", "left_semi"), "inner")
-    hits = as_hits(nearest(as_queries(asked, k), corpus, width=width, scope=_ticker_scope(asked)))
+    corpus = chunks.select(*_PASSAGE)
+    hits = as_hits(nearest_within(as_queries(asked, k), _tickers(asked), corpus, news, width=width, needs_article=True))
     passages = hits.groupBy("question_id").agg(
         F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_id", "chunk_text"))).alias("hits")
     )
 
     briefs = asked.select("question_id", "ticker", utc_date("asked_at").alias("asked_on"))
+    recent = bars_spanning(prices, briefs.select(F.date_sub("asked_on", days), "asked_on"))
     changes = (
-        briefs.join(prices.where("close_price IS NOT NULL"), "ticker")
+        briefs.join(recent.where("close_price IS NOT NULL"), "ticker")
         .where(F.col("trade_date").between(F.date_sub("asked_on", days), F.col("asked_on")))
         .groupBy("question_id")
         .agg(*close_change())
@@ -204,26 +231,5 @@ def research_brief(
     )
 
 
-def _agent_hits() -> Column:
-    return clamp("top_k", 1, MAX_AGENT_HITS, default=DEFAULT_HITS)
-
-
-def _ticker_scope(questions: DataFrame) -> DataFrame:
-    part = F.when(F.isnotnull("ticker"), part_of("ticker"))
-    return questions.select(F.col("question_id").alias("query_id"), part.alias("part"))
-
-
-def _filed_chunks(chunks: DataFrame, news: DataFrame, how: str, *columns: Column) -> DataFrame:
-    """A corpus of passages whose parts are the tickers that their articles are filed under."""
-    articles = news.select(F.col("id").alias("article_id"), "ticker", *columns)
-    return (
-        chunks.select("id", "embedding", "article_id", "chunk_text")
-        .join(broadcast_if_small(articles), "article_id", how)
-        .withColumn("part", part_of("ticker"))
-        .drop("ticker")
-    )
-
-
-def _passages(neighbours: DataFrame, news: DataFrame) -> DataFrame:
-    hits = chunks_with_articles(as_hits(neighbours), news)
-    return hits.select(*HIT_COLUMNS, *ARTICLE_DETAILS, "chunk_text", "distance")
+def _tickers(questions: DataFrame) -> DataFrame:
+    return questions.select(F.col("question_id").alias("query_id"), "ticker")

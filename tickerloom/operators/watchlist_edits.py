@@ -57,19 +57,27 @@ def _on_success(value: str) -> Column:
     return F.when(F.col("status") == "success", F.col(value))
 
 
-def decide_web_additions(requests: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each web addition with its price, or the status 'invalid', 'unknown' or 'no_price'."""
-    additions = _edit_requests(requests.where("channel = 'web'"), ADD)
-    status = (
+def web_additions(requests: DataFrame) -> DataFrame:
+    """The additions made on the web, normalised, and whether each ``is_valid``."""
+    return _edit_requests(requests.where("channel = 'web'"), ADD)
+
+
+def quoted_status() -> Column:
+    """The outcome of a web addition, given its ``quote``."""
+    return (
         F.when(~F.col("is_valid"), "invalid")
         .when(F.expr("quote.answered IS NOT TRUE"), "unknown")
         .when(F.isnull("quote.latest_price"), "no_price")
         .otherwise("success")
     )
+
+
+def decide_web_additions(requests: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each web addition with its price, or the status 'invalid', 'unknown' or 'no_price'."""
     price = _on_success("quote.latest_price").alias("latest_price")
     return (
-        with_quote(additions, quotes, "symbol", "answered", "latest_price")
-        .withColumn("status", status)
+        with_quote(web_additions(requests), quotes, "symbol", "answered", "latest_price")
+        .withColumn("status", quoted_status())
         .select("request_id", *PAIR, "status", price, "requested_at")
     )
 
@@ -106,9 +114,9 @@ def unquoted_edits(requests: DataFrame) -> DataFrame:
     )
 
 
-def quoted_edits(web_additions: DataFrame) -> DataFrame:
+def quoted_edits(decided: DataFrame) -> DataFrame:
     """The edits that decided web additions make."""
-    accepted = with_stored_price(web_additions.where("status = 'success'"))
+    accepted = with_stored_price(decided.where("status = 'success'"))
     return accepted.withColumn("action", F.lit("overwrite")).select(*EDIT_COLUMNS)
 
 

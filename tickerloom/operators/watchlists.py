@@ -123,12 +123,17 @@ def watchlist_news_digest(watchlist: DataFrame, news: DataFrame, limit: int = 10
 
 
 def refreshed_entries(watchlist: DataFrame, prices: DataFrame, now: datetime) -> DataFrame:
-    """The entries whose ticker has any close, with the last one as their price."""
+    """The entries whose ticker has any close, with the ``last_close`` also as their price.
+
+    A close too large for the table leaves the stored price in place.
+    """
     closes = (
         prices.where("close_price IS NOT NULL")
         .groupBy("ticker")
-        .agg(F.max_by("close_price", "trade_date").alias("latest_price"))
+        .agg(F.max_by("close_price", "trade_date").alias("last_close"))
+    )
+    entries = watchlist.withColumn("ticker", normalize_symbol("symbol"))
+    price = F.coalesce(F.col("last_close").try_cast(WATCHLIST.columns["latest_price"]), "latest_price")
+    return salted_join(entries, closes, ["ticker"], salt_by=["email"]).select(
+        "symbol", "email", price.alias("latest_price"), instant(now).alias("updated_at"), "last_close"
     )
-    entries = watchlist.select("symbol", "email", normalize_symbol("symbol").alias("ticker"))
-    priced = salted_join(entries, with_stored_price(closes), ["ticker"], salt_by=["email"])
-    return priced.select("symbol", "email", "latest_price", instant(now).alias("updated_at"))

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom import files
 from tickerloom.operators.corpus import fetchable_articles
 from tickerloom.operators.news import NEWS_PER_TICKER
 from tickerloom.operators.price_requests import DEFAULT_HISTORY_DAYS, MAX_BARS_PER_REQUEST
 from tickerloom.operators.watchlists import watch_entries
-from tickerloom.runtime import materialize
+from tickerloom.runtime import materialize, work_folder
 from tickerloom.schemas import ARTICLE_PAGES, NEWS_RESPONSES, PRICE_RESPONSES
 from tickerloom.sources.http import (
     FEED_POLICY,
@@ -82,11 +84,11 @@ def fetch_pages(
     policy: FetchPolicy = PAGE_POLICY,
     clock: Clock = time,
 ) -> DataFrame:
-    """Fetch the requested pages into the page table; returns the fetches, failed ones included."""
+    """Fetch the requested pages and land every try in the page table; returns each last try."""
     fetched = fetch_urls(requests, fetcher, policy, clock)
-    spec = ARTICLE_PAGES.with_columns(article_count="bigint", tries="int", error="string")
-    pages = lake.table(spec)
-    return pages.append(fetched.withColumns({"fetch_id": _call_id(), "html": F.col("body")}))
+    spec = ARTICLE_PAGES.with_columns(article_count="bigint", tries="int", error="string", is_last_try="boolean")
+    landed = lake.table(spec).append(fetched.withColumns({"fetch_id": _call_id(), "html": F.col("body")}))
+    return landed.where("is_last_try")
 
 
 def fetch_feeds(
@@ -96,17 +98,19 @@ def fetch_feeds(
     policy: FetchPolicy = FEED_POLICY,
     clock: Clock = time,
 ) -> DataFrame:
-    """Make the feed calls under one rate limit, and append them to the two response tables.
+    """Make the feed calls under one rate limit, and land every try in the two response tables.
 
-    Returns the outcome of every request.
+    Returns the last try of every request. On the real clock, a refusal makes all tasks wait.
     """
+    if clock is time and not policy.pause_folder:
+        policy = replace(policy, pause_folder=files.qualified(lake.spark, work_folder(lake.spark, "pauses")))
     fetched = fetch_urls(requests, fetcher, policy, clock)
     logged = {"response_id": _call_id(), "attempt": F.col("tries") - 1}
     calls = materialize(fetched.withColumns(logged))
     lake.table(NEWS_RESPONSES).append(calls.where("endpoint = 'news'"))
     lake.table(PRICE_RESPONSES).append(calls.where("endpoint != 'news'"))
-    return calls
+    return calls.where("is_last_try")
 
 
 def _call_id() -> Column:
-    return F.xxhash64("url", "fetched_at")
+    return F.xxhash64("url", "fetched_at", "tries")

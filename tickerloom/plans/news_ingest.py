@@ -14,21 +14,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import instant
-from tickerloom.functions.encoders import DEFAULT_ENCODER, Encoder, get_encoder
+from tickerloom.functions.encoders import DEFAULT_ENCODER, Encoder
 from tickerloom.functions.html import main_text
 from tickerloom.functions.text import is_ticker, normalize_symbol
 from tickerloom.operators import corpus
 from tickerloom.operators.corpus import DEFAULT_CHUNKING, Chunking, Extractor
 from tickerloom.operators.keyed import dedupe_by_key, unseen_rows
-from tickerloom.operators.partitioning import spread
+from tickerloom.operators.partitioning import cut_to_keys, lookup_join, spread
 from tickerloom.operators.watchlists import watched_only
-from tickerloom.plans.serving import publish
+from tickerloom.plans.serving import publish_rows
 from tickerloom.runtime import materialize
-from tickerloom.schemas import ARTICLE_VECTORS, CHUNK_VECTORS, NEWS
+from tickerloom.schemas import ARTICLE_VECTORS, CHUNK_VECTORS, NEWS, TableSpec
 from tickerloom.sources.lake import Lake, Table
+from tickerloom.sources.models import lake_encoder
 from tickerloom.sources.news_feed import identified_deliveries, to_news_rows
+from tickerloom.sources.responses import succeeded
 from tickerloom.sources.serving import ServingStore
 
+HANDLED_FETCHES = TableSpec(
+    "handled_fetches", {"id": "string", "fetch_id": "bigint", "vector_batch": "bigint"}, key=("id", "fetch_id")
+)
+
 log = logging.getLogger(__name__)
 
 
@@ -75,10 +81,22 @@ def append_chunk_vectors(
     extractor: Extractor = main_text,
     chunking: Chunking = DEFAULT_CHUNKING,
 ) -> DataFrame:
-    """Embed the passages of the articles' pages that are not stored yet; returns the rows added."""
-    chunks = corpus.article_chunks(news, pages, extractor, chunking)
-    backlog = unseen_rows(chunks, vectors.read(), ["id"])
-    return vectors.append(corpus.embed_chunks(backlog, encoder, now))
+    """Embed the passages of the articles' pages that are not stored yet; returns the rows added.
+
+    The job notes which fetch it has handled for which article, and extracts only the others. A page
+    that grew is a new fetch. A note counts only while the write that it names is there.
+    """
+    notes = vectors.beside(HANDLED_FETCHES)
+    handled = notes.read().where(F.col("vector_batch").isin([batch.number for batch in vectors.finished_batches()]))
+    fetches = pages.where(succeeded()).selectExpr("url AS article_url", "fetch_id").distinct()
+    pairs = lookup_join(corpus.fetchable_articles(news), fetches, ["article_url"], salt_by=["id"])
+    backlog = materialize(unseen_rows(pairs, handled, HANDLED_FETCHES.key))
+
+    articles, new_pages = backlog.drop("fetch_id").distinct(), cut_to_keys(pages, backlog, ["fetch_id"])
+    chunks = corpus.article_chunks(articles, new_pages, extractor, chunking)
+    batch = vectors.write("append", corpus.embed_chunks(unseen_rows(chunks, vectors.read(), ["id"]), encoder, now))
+    notes.write("append", backlog.withColumn("vector_batch", F.lit(batch.number)))
+    return vectors.rows_of([batch])
 
 
 def require_single_model(vectors: Table, encoder: Encoder) -> None:
@@ -98,7 +116,7 @@ def reembed_chunks(
     model_folder: str | None = None,
 ) -> Table:
     """Encode all stored passages into another table, which is returned. The old one stays."""
-    encoder = get_encoder(encoder_name, model_folder)
+    encoder = lake_encoder(lake, encoder_name, model_folder)
     target = lake.table(CHUNK_VECTORS.with_width(encoder.width), target_table)
     require_single_model(target, encoder)
     passages = spread(lake.table(CHUNK_VECTORS, source_table).read().drop("embedding"))
@@ -146,9 +164,9 @@ def ingest_news_corpus(
     """The daily job: add the news of watched tickers, then catch up on all missing vectors.
 
     With a serving store, the rows stamped ``now`` are copied there too. That includes rows which a
-    stopped attempt with the same ``now`` wrote to the lake.
+    stopped attempt with the same ``now`` wrote to the lake. Rows that the store would refuse are set aside.
     """
-    encoder = get_encoder(settings.encoder_name, settings.model_folder)
+    encoder = lake_encoder(lake, settings.encoder_name, settings.model_folder)
     chunking = Chunking(settings.chunk_size, settings.chunk_overlap)
     news = lake.table(NEWS, settings.news_table)
     headlines = lake.table(ARTICLE_VECTORS.with_width(encoder.width), settings.article_vector_table)
@@ -164,9 +182,8 @@ def ingest_news_corpus(
     ]
     tables = (news, headlines, passages)
     if store:
-        for table in tables:
-            stamped_now = table.read().where(F.col(table.spec.written_at) == instant(now))
-            publish(store, table.spec, stamped_now)
+        stamped_now = [(t.spec, t.read().where(F.col(t.spec.written_at) == instant(now))) for t in tables]
+        publish_rows(lake, store, stamped_now)
 
     counts = {table.spec.name: rows.count() for table, rows in zip(tables, added, strict=True)}
     log.info("Rows added: %s", counts)

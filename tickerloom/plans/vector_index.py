@@ -53,7 +53,7 @@ class VectorIndex:
         return self._members.read()
 
     def cells(self) -> Cells:
-        """The cells as they were built; none if the index is not built. Their size is capped."""
+        """The cells as they were built; none if the index is not built."""
         stored = self._centres.read().toArrow().sort_by("cell")
         return Cells(to_matrix(stored["centre"], self._width), stored["cell_size"].to_numpy())
 

@@ -50,4 +50,6 @@ def replay_requests(watchlist: Table, requests: DataFrame, quotes: DataFrame) ->
 
 def refresh_prices(watchlist: Table, prices: DataFrame, now: datetime) -> DataFrame:
     """Set each entry's price to its ticker's last close, if any; returns the entries refreshed."""
-    return watchlist.merge(refreshed_entries(watchlist.read(), prices, now))
+    refreshed = materialize(refreshed_entries(watchlist.read(), prices, now))
+    watchlist.merge(refreshed)
+    return refreshed

@@ -6,17 +6,16 @@ the offline encoder beside them. ``model_name`` tells the two apart.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.encoders import DEFAULT_ENCODER, get_encoder
+from tickerloom.functions.encoders import Encoder, get_encoder
 from tickerloom.functions.text import is_filled
 from tickerloom.operators import corpus, search
 from tickerloom.operators.audits import stack_labelled
 from tickerloom.operators.partitioning import spread
 from tickerloom.plans import news_ingest
+from tickerloom.plans.corpus_repair import REPAIRS
 from tickerloom.queries import NOW
 from tickerloom.queries import sql_parts as sql
 from tickerloom.schemas import (
@@ -27,10 +26,12 @@ from tickerloom.schemas import (
     NEWS,
     NEWS_RESPONSES,
     QUESTIONS,
+    SENTENCE_MODELS,
     WATCHLIST,
 )
 from tickerloom.sources.lake import Snapshot
-from tickerloom.sources.serving import has_session_store, session_store
+from tickerloom.sources.models import DEFAULT_MODEL, load_model
+from tickerloom.sources.serving import session_store
 
 MODEL_NAME_SETTING = "spark.tickerloom.model.name"
 MODEL_FOLDER_SETTING = "spark.tickerloom.model.folder"
@@ -38,13 +39,11 @@ DEFAULT_PRETRAINED_MODEL = "sentence-transformers/all-MiniLM-L6-v2"
 
 WIDE_ENCODER = "hashed-words-768"
 
-log = logging.getLogger(__name__)
-
 
 def news_corpus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job from end to end; returns one line for each row that it added.
 
-    The rows also go to the session's serving store, unless it is a cluster that names none.
+    The rows also go to the session's serving store. A cluster that names none is refused before any write.
     """
     data = Snapshot(spark, data_dir)
     run = news_ingest.ingest_news_corpus(
@@ -54,7 +53,7 @@ def news_corpus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         data[ARTICLE_PAGES],
         NOW,
         news_ingest.CorpusSettings(allow_mixed_models=True),
-        session_store(spark) if has_session_store(spark) else None,
+        session_store(spark),
     )
 
     def lines(rows: DataFrame, article_id: str, content: str, width: str) -> DataFrame:
@@ -97,20 +96,34 @@ def reembed_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*passage, "embedding", width, "model_name", "embedded_at")
 
 
-def embed_pretrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vectors of all articles, passages and questions from one sentence model.
+def session_model(data: Snapshot) -> Encoder:
+    """The pretrained model that the session names; a missing one is an error.
 
-    The session names the model and the folder with its files. Without a folder there is nothing
-    pretrained to load: the offline encoder is used instead, and ``model_name`` says so.
+    It is an ONNX export if the session also names a folder, and otherwise in the table of sentence models.
     """
-    folder = spark.conf.get(MODEL_FOLDER_SETTING, None)
-    if folder:
-        encoder = get_encoder(spark.conf.get(MODEL_NAME_SETTING, DEFAULT_PRETRAINED_MODEL), folder)
-    else:
-        log.warning("%s is not set; encoding with %s", MODEL_FOLDER_SETTING, DEFAULT_ENCODER)
-        encoder = get_encoder()
+    settings = data.spark.conf
+    if folder := settings.get(MODEL_FOLDER_SETTING, None):
+        return get_encoder(settings.get(MODEL_NAME_SETTING, DEFAULT_PRETRAINED_MODEL), folder)
+    return load_model(data[SENTENCE_MODELS], settings.get(MODEL_NAME_SETTING, DEFAULT_MODEL))
+
 
+def corpus_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend both vector tables; returns what was done to each id, and its row afterwards."""
+    data = Snapshot(spark, data_dir)
+    lake, encoder, reports = data.branch(), session_model(data), {}
+    for spec, repair in REPAIRS:
+        table = lake.table(spec)
+        actions = repair(table, data[NEWS], encoder, NOW)
+        title = "title" if "title" in spec.columns else "string(NULL) AS title"
+        mended = table.read().selectExpr("id", "ticker", title, "embedding", "model_name", "embedded_at")
+        reports[spec.name] = actions.join(mended, "id", "left")
+    return stack_labelled(reports)
+
+
+def embed_pretrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of all articles, passages and questions from one pretrained sentence model."""
     data = Snapshot(spark, data_dir)
+    encoder = session_model(data)
     asked = data[QUESTIONS].where(is_filled("question"))
     texts = {
         "article": spread(data[NEWS].select("id", corpus.embedding_text().alias("text"))),

@@ -13,6 +13,7 @@ from tickerloom.operators import indexed_search as approximate
 from tickerloom.operators import related, search
 from tickerloom.plans.vector_index import VectorIndex
 from tickerloom.queries import sql_parts as sql
+from tickerloom.queries.corpus import session_model
 from tickerloom.schemas import ARTICLE_VECTORS, CHUNK_VECTORS, NEWS, PRICES, QUESTIONS, WATCHLIST
 from tickerloom.sources.lake import Snapshot
 
@@ -132,6 +133,12 @@ def search_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_from_text(data[QUESTIONS], data[CHUNK_VECTORS], get_encoder())
 
 
+def typed_question_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each typed question with the pretrained model, and search within its filters."""
+    data = Snapshot(spark, data_dir)
+    return search.typed_search(data[QUESTIONS], data[CHUNK_VECTORS], data[NEWS], session_model(data))
+
+
 def _built_index(data: Snapshot) -> VectorIndex:
     index = VectorIndex(data.branch())
     index.add(data[CHUNK_VECTORS])
@@ -170,6 +177,14 @@ def indexed_search_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.indexed_search_by_ticker(data[QUESTIONS], cells, members, data[NEWS])
 
 
+def indexed_passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages with their text and source link, within each question's filters, from a stored index."""
+    data = Snapshot(spark, data_dir)
+    index = _built_index(data)
+    cells, members = index.cells(), index.members()
+    return approximate.indexed_passage_search(data[QUESTIONS], cells, members, data[NEWS], data[CHUNK_VECTORS])
+
+
 def index_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the index a search must read to find the true nearest passages."""
     data = Snapshot(spark, data_dir)

@@ -114,8 +114,10 @@ def watchlist_price_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     table = data.branch().table(WATCHLIST)
     refreshed = updates.refresh_prices(table, data[PRICES], NOW)
-    marks = refreshed.select(*PAIR, F.lit(True).alias("refreshed"))
-    return with_display_price(table.read()).join(marks, PAIR, "left").fillna({"refreshed": False})
+    entries = with_display_price(table.read()).join(refreshed.select(*PAIR, "last_close"), PAIR, "left")
+    return entries.selectExpr(
+        *PAIR, "nvl(last_close, latest_price) AS latest_price", "updated_at", "last_close IS NOT NULL AS refreshed"
+    )
 
 
 WATCHLIST_PRICE_REFRESH_SQL = f"""

@@ -14,6 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Streams and iterative jobs would otherwise leave every checkpoint behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, these timestamps carry statistics that let filters skip row groups.

@@ -27,6 +27,7 @@ class TableSpec:
         written_at: The column that tells when a row was written.
         vector_width: The length of ``embedding``, for tables that have one.
         partition_by: The last columns, if their values each get a folder of their own.
+        month_of: A date column whose months each get their own files, so that date bounds skip most.
     """
 
     name: str
@@ -36,6 +37,7 @@ class TableSpec:
     written_at: str | None = None
     vector_width: int | None = None
     partition_by: tuple[str, ...] = ()
+    month_of: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -142,6 +144,7 @@ PRICES = TableSpec(
     },
     key=("ticker", "trade_date"),
     written_at="updated_at",
+    month_of="trade_date",
 )
 
 RESEARCH_ENTRIES = TableSpec(
@@ -175,6 +178,13 @@ RECORDS = TableSpec(
     written_at="synced_at",
 )
 
+SENTENCE_MODELS = TableSpec(
+    "sentence_models",
+    {"model_name": "string", "token": "string", "embedding": "array<float>"},
+    key=("model_name", "token"),
+    required=("embedding",),
+)
+
 DOCUMENTS = TableSpec("documents", {"doc_id": "bigint", "text": "string"}, key=("doc_id",))
 
 # The logs below are in arrival order. Rows come late, and rows with equal keys are exact copies.

@@ -15,12 +15,14 @@ from typing import Any, Protocol
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickerloom.sources.responses import FIRST_ERROR_STATUS
+from tickerloom import files
+from tickerloom.sources.responses import FIRST_ERROR_STATUS, TOO_MANY_REQUESTS
 from tickerloom.workers import map_batches
 
 # Takes the request's row, the try's number from 1 and a timeout in seconds. Returns the status and
@@ -36,6 +38,7 @@ _OUTCOME = pa.schema(
         "http_status": pa.int32(),
         "error": pa.string(),
         "body": pa.string(),
+        "is_last_try": pa.bool_(),
     }
 )
 
@@ -61,6 +64,8 @@ class FetchPolicy:
         calls_per_minute: A limit for all tasks together, retries included.
         tasks: The number of tasks that fetch; by default, the cluster's number of cores.
         threads: The calls that each task may have open at once.
+        final_statuses: Answers that another try would not change.
+        pause_folder: A shared folder through which a task that is told to slow down makes all wait.
     """
 
     timeout: float = 15
@@ -69,6 +74,8 @@ class FetchPolicy:
     calls_per_minute: float | None = None
     tasks: int | None = None
     threads: int = 8
+    final_statuses: tuple[int, ...] = ()
+    pause_folder: str | None = None
 
     def __post_init__(self) -> None:
         amounts = (self.timeout, self.tries, self.calls_per_minute, self.tasks, self.threads)
@@ -77,7 +84,9 @@ class FetchPolicy:
 
 
 PAGE_POLICY = FetchPolicy()
-FEED_POLICY = FetchPolicy(timeout=30, tries=4, calls_per_minute=5, tasks=4, threads=1)
+FEED_POLICY = FetchPolicy(
+    timeout=30, tries=4, calls_per_minute=5, tasks=4, threads=1, final_statuses=(400, 401, 403, 404, 410)
+)
 
 
 @dataclass(frozen=True)
@@ -109,11 +118,11 @@ class HttpGet:
 def fetch_urls(
     requests: DataFrame, fetcher: Fetcher, policy: FetchPolicy, clock: Clock = time
 ) -> DataFrame:
-    """Fetch each row's ``url``, and add the outcome of its last try.
+    """Fetch each row's ``url``, and return the row once for every try, with its outcome.
 
-    The new columns are ``tries``, ``fetched_at``, ``http_status``, ``body`` and ``error``, which is
-    null, 'http_error', 'timeout' or 'no_answer'. No failure of the fetcher fails the job. Every
-    action on the result fetches again, so write it out once.
+    The new columns are ``tries`` (so far), ``fetched_at``, ``http_status``, ``body``, ``is_last_try``
+    and ``error``, which is null, 'http_error', 'timeout' or 'no_answer'. No failure of the fetcher
+    fails the job. Every action on the result fetches again, so write it out once.
     """
     tasks = policy.tasks or requests.sparkSession.sparkContext.defaultParallelism
 
@@ -125,7 +134,8 @@ def fetch_urls(
                 for start in range(0, len(batch), _REQUESTS_PER_STEP):
                     step = batch.slice(start, _REQUESTS_PER_STEP)
                     outcomes = list(run_all(caller.fetch, step.to_pylist()))
-                    added = pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
+                    added = pa.RecordBatch.from_pylist([one for tries in outcomes for one in tries], _OUTCOME)
+                    step = step.take([row for row, tries in enumerate(outcomes) for _ in tries])
                     names = step.column_names + added.column_names
                     yield pa.record_batch(step.columns + added.columns, names=names)
 
@@ -148,16 +158,44 @@ class _Caller:
         self._last_slot = -1
         self._lock = threading.Lock()
 
-    def fetch(self, request: Mapping[str, Any]) -> dict[str, Any]:
-        outcome = self._try(request, 1)
-        while outcome["error"] and outcome["tries"] < self._policy.tries:
-            self._clock.sleep(self._policy.wait * outcome["tries"])
-            outcome = self._try(request, outcome["tries"] + 1)
-        return outcome
+    def fetch(self, request: Mapping[str, Any]) -> list[dict[str, Any]]:
+        outcomes = []
+        for attempt in range(1, self._policy.tries + 1):
+            outcome, wait = self._try(request, attempt), self._policy.wait * attempt
+            status = outcome.get("http_status")
+            is_last = not outcome["error"] or attempt == self._policy.tries or status in self._policy.final_statuses
+            outcomes.append(outcome | {"is_last_try": is_last})
+            if status == TOO_MANY_REQUESTS:
+                self._announce_pause(wait)
+            if is_last:
+                break
+            self._clock.sleep(wait)
+        return outcomes
+
+    def _announce_pause(self, seconds: float) -> None:
+        """A pause is an empty file, named after the millisecond at which it ends."""
+        if self._policy.pause_folder:
+            file_system, folder = files.in_task(self._policy.pause_folder)
+            file_system.create_dir(folder)
+            file_system.open_output_stream(f"{folder}/{math.ceil(1000 * (self._clock.time() + seconds))}").close()
+
+    def _pause_left(self) -> float:
+        if not self._policy.pause_folder:
+            return 0
+        file_system, folder = files.in_task(self._policy.pause_folder)
+        pauses = file_system.get_file_info(FileSelector(folder, allow_not_found=True))
+        return max((int(pause.base_name) / 1000 - self._clock.time() for pause in pauses), default=0)
+
+    def _await_turn(self) -> None:
+        while True:
+            if self._policy.calls_per_minute:
+                self._await_slot(60 / self._policy.calls_per_minute)
+            if (pause := self._pause_left()) <= 0:
+                return
+            self._clock.sleep(pause)
 
     def _try(self, request: Mapping[str, Any], attempt: int) -> dict[str, Any]:
-        if self._policy.calls_per_minute:
-            self._await_slot(60 / self._policy.calls_per_minute)
+        self._await_turn()
         outcome = {"tries": attempt, "fetched_at": round(self._clock.time() * 1e6)}
         try:
             status, body = self._fetcher(request, attempt, self._policy.timeout)

@@ -32,6 +32,8 @@ from tickerloom.schemas import TableSpec
 # A boolean column that turns a row given to ``Table.merge`` into a deletion of its key.
 DELETED = "is_deleted"
 
+_MONTH = "in_month"
+
 Write = Literal["append", "merge", "replace"]
 
 
@@ -65,7 +67,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows at this moment. Later writes do not change the returned frame."""
-        batches = self._batches("/_SUCCESS")
+        batches = self.finished_batches()
         start = max((batch.number for batch in batches if batch.write == "replace"), default=0)
         batches = [batch for batch in batches if batch.number >= start]
         settled = list(takewhile(lambda batch: batch.write != "merge", batches))
@@ -85,7 +87,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the caller knows to be distinct and new."""
-        return self._read_back(self.write("append", rows))
+        return self.rows_of([self.write("append", rows)])
 
     def append_unseen(self, rows: DataFrame) -> DataFrame:
         """Of rows with distinct keys, add those that the table lacks."""
@@ -93,7 +95,7 @@ class Table:
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Insert or replace one row per key, or delete the key where ``DELETED`` is true."""
-        return self._read_back(self.write("merge", changes))
+        return self.rows_of([self.write("merge", changes)])
 
     def delete(self, keys: DataFrame) -> DataFrame:
         """Remove the rows with these distinct keys."""
@@ -102,22 +104,24 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table."""
-        return self._read_back(self.write("replace", rows))
+        return self.rows_of([self.write("replace", rows)])
 
     def compact(self) -> None:
-        """Rewrite the table as one batch in key order, so that reading is a plain scan again.
+        """Rewrite the table as one batch, by folder or in key order, so that reading is a plain scan again.
 
         Rows are kept as they are, unchecked and with any columns that other jobs have added.
         """
-        folders = [batch.folder for batch in self._batches("/_SUCCESS")]
+        folders = [batch.folder for batch in self.finished_batches()]
         if not folders:
             return
         written = self.spark.read.option("basePath", self.path).parquet(*folders, mergeSchema=True)
-        spec = self.spec.with_columns(**dict(written.drop(DELETED, "batch", "write").dtypes))
+        spec = self.spec.with_columns(**dict(written.drop(DELETED, "batch", "write", _MONTH).dtypes))
         unchecked = dataclasses.replace(spec, required=(), vector_width=None)
         whole = dataclasses.replace(self, spec=unchecked)
-        in_order = whole.read().repartitionByRange(*spec.key).sortWithinPartitions(*spec.key)
-        whole.write("replace", in_order)
+        rows = whole.read()
+        if not self._folder_columns():
+            rows = rows.repartitionByRange(*spec.key).sortWithinPartitions(*spec.key)
+        whole.write("replace", rows)
 
     def write(self, write: Write, rows: DataFrame) -> Batch:
         """Append, merge or replace without reading the rows back."""
@@ -126,12 +130,29 @@ class Table:
         if write != "merge" or DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         rows = self._checked(rows, distinct_keys=write == "merge")
-        if self.spec.partition_by:
+        if self.spec.month_of:
+            rows = rows.withColumn(_MONTH, F.year(self.spec.month_of) * 100 + F.month(self.spec.month_of))
+        if self._folder_columns():
             # Unlike repartition, rebalancing splits a partition that holds a large share.
-            rows = rows.hint("rebalance", *self.spec.partition_by)
+            rows = rows.hint("rebalance", *self._folder_columns())
         self._save(rows, batch.folder)
         return batch
 
+    def finished_batches(self) -> list[Batch]:
+        return self._batches("/_SUCCESS")
+
+    def rows_of(self, batches: list[Batch]) -> DataFrame:
+        """The rows that some writes brought."""
+        return self._scan(batches).drop(DELETED)
+
+    def beside(self, spec: TableSpec) -> Table:
+        """A table of a job's notes about this one, which is named after both."""
+        named = dataclasses.replace(spec, name=f"{self.spec.name}_{spec.name}")
+        return Table(self.spark, named, f"{self.path}_{spec.name}")
+
+    def _folder_columns(self) -> list[str]:
+        return [*self.spec.partition_by, *([_MONTH] if self.spec.month_of else [])]
+
     def _batches(self, marker: str = "") -> list[Batch]:
         paths = files.glob(self.spark, f"{self.path}/batch=*/write=*{marker}")
         found = (re.match(r".*/batch=(\d+)/write=(\w+)", path) for path in paths)
@@ -144,15 +165,12 @@ class Table:
         if not batches:
             return self._reader().parquet().limit(0)
         folders = [batch.folder for batch in batches]
-        rows = self._reader().option("basePath", self.path).parquet(*folders).drop("write")
+        rows = self._reader().option("basePath", self.path).parquet(*folders).drop("write", _MONTH)
         return rows if numbered else rows.drop("batch")
 
-    def _read_back(self, batch: Batch) -> DataFrame:
-        return self._scan([batch]).drop(DELETED)
-
     def _save(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(list(self.spec.partition_by)).parquet(folder)
+        writer.partitionBy(self._folder_columns()).parquet(folder)
 
     def _checked(self, rows: DataFrame, distinct_keys: bool) -> DataFrame:
         """The table's columns in their declared types; a faulty row fails the write."""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 import operator
+import re
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import pairwise
 from urllib.parse import urlsplit
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from tickerloom import files
 from tickerloom.functions.vectors import is_finite_vector
 from tickerloom.operators.keyed import unseen_rows
-from tickerloom.runtime import is_single_process, work_folder
+from tickerloom.runtime import is_single_process, materialize, work_folder
 from tickerloom.schemas import TableSpec
 
 URL_SETTING = "spark.tickerloom.serving.url"
@@ -38,12 +40,14 @@ class Dialect:
     Attributes:
         types: The column type for each Spark type; 'key' stands for the strings of a key.
         primary_key: The definitions that make the ``{key}`` columns unique.
+        hidden_key: Further columns that those definitions add to the key.
         stand_ins: For Spark types that the database cannot hold exactly, the type sent instead.
         max_key_bytes: The longest key that its index takes.
     """
 
     types: Mapping[str, str]
     primary_key: str = "PRIMARY KEY ({key})"
+    hidden_key: tuple[str, ...] = ()
     stand_ins: Mapping[str, str] = field(default_factory=dict)
     properties: Mapping[str, str] = field(default_factory=dict)
     max_key_bytes: int = 2000
@@ -71,6 +75,7 @@ DIALECTS = {
             '"key_lengths" BIGINT NOT NULL GENERATED ALWAYS AS ({key_lengths}), '
             'PRIMARY KEY ({key}, "key_lengths")'
         ),
+        hidden_key=("key_lengths",),
         stand_ins={"timestamp": "bigint", "decimal(38,10)": "string"},
         max_key_bytes=8000,
     ),
@@ -90,6 +95,11 @@ class ServingStore:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @property
+    def name(self) -> str:
+        """Tells this store from others without showing its address, which may hold a password."""
+        return uuid.uuid5(uuid.NAMESPACE_URL, re.split("[?;]", self.url)[0]).hex
+
     @property
     def dialect(self) -> Dialect:
         name = self.url.removeprefix("jdbc:").partition(":")[0]
@@ -109,14 +119,14 @@ class ServingStore:
     def insert_unseen(self, rows: DataFrame, spec: TableSpec) -> int:
         """Of rows with distinct keys, insert those that the store lacks; returns their number.
 
-        A task that is lost just after its commit runs into its own keys when Spark repeats it. The
-        write is then planned again from the keys that the store has by now.
+        Only the offered keys are looked up, so the cost does not grow with the stored table. A task
+        that is lost just after its commit runs into its own keys when Spark repeats it. The write is
+        then planned again from the keys that the store has by now.
         """
-        self._create_if_missing(spec)
-        count_before = self.count(spec)
+        rows = materialize(rows.select(*spec.columns))
+        unseen = rows if self._create_if_missing(spec) else self._without_stored_keys(rows, spec)
+        count = unseen.count()
         for attempt in range(1, _INSERT_ATTEMPTS + 1):
-            is_empty = attempt == 1 and not count_before
-            unseen = rows if is_empty else unseen_rows(rows, self.read(spec), spec.key)
             try:
                 self._insert(unseen, spec)
                 break
@@ -124,21 +134,65 @@ class ServingStore:
                 if attempt == _INSERT_ATTEMPTS:
                     raise
                 log.warning("Inserting into %s failed; comparing keys again", spec.name)
-        return self.count(spec) - count_before
+                unseen = self._without_stored_keys(unseen, spec)
+        return count
+
+    def upsert(self, rows: DataFrame, spec: TableSpec) -> int:
+        """Insert rows with distinct keys, replacing whole any that the store has; returns their number.
+
+        Executors fill a staging table in parallel, and one transaction moves its rows over. A reader
+        thus finds each key exactly once at any time, and a job that is stopped changes nothing.
+        """
+        self._create_if_missing(spec)
+        table, columns = _quoted(spec.name), ", ".join(map(_quoted, [*spec.columns, SHARD]))
+        with self._staged(rows, spec) as staging, self._statement() as statement:
+            connection, source = statement.getConnection(), _quoted(staging.name)
+            connection.setAutoCommit(False)
+            try:
+                statement.execute(f"DELETE FROM {table} WHERE {self._has_key_in(spec, staging)}")
+                count = statement.executeLargeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {source}")
+                connection.commit()
+            finally:
+                connection.rollback()
+        return count
 
     def read(self, spec: TableSpec, split_on: str = SHARD) -> DataFrame:
         """A table in its lake types, read in one range of ``split_on`` per connection."""
-        stored = self.spark.read.jdbc(
-            self.url,
-            _quoted(spec.name),
-            predicates=self._ranges(spec, split_on),
-            properties={**self._properties(), "fetchsize": "1000"},
-        )
-        return stored.select(*(self._received(name, kind) for name, kind in spec.columns.items()))
+        return self._scan(spec, self._ranges(spec, split_on))
 
     def count(self, spec: TableSpec) -> int:
         return self._numbers(f"SELECT COUNT(*) FROM {_quoted(spec.name)}")[0]
 
+    @contextmanager
+    def _staged(self, rows: DataFrame, spec: TableSpec) -> Iterator[TableSpec]:
+        """A new table with these rows, which is dropped afterwards."""
+        staging = replace(spec, name=f"staging_{uuid.uuid4().hex}")
+        try:
+            self.insert_unseen(rows, staging)
+            yield staging
+        finally:
+            if self._exists(staging):
+                with self._statement() as statement:
+                    statement.execute(f"DROP TABLE {_quoted(staging.name)}")
+
+    def _without_stored_keys(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
+        keys = TableSpec(spec.name, {name: spec.columns[name] for name in spec.key}, spec.key)
+        with self._staged(rows, keys) as offered:
+            is_stored = self._has_key_in(offered, spec)
+            stored = self._scan(offered, [f"({shards}) AND {is_stored}" for shards in self._ranges(offered, SHARD)])
+            return materialize(unseen_rows(rows, stored, spec.key))
+
+    def _has_key_in(self, own: TableSpec, other: TableSpec) -> str:
+        """The condition that a row's key is also in another table, which its primary key answers."""
+        columns = map(_quoted, [*own.key, *self.dialect.hidden_key])
+        same = " AND ".join(f"{_quoted(other.name)}.{name} = {_quoted(own.name)}.{name}" for name in columns)
+        return f"EXISTS (SELECT 1 FROM {_quoted(other.name)} WHERE {same})"
+
+    def _scan(self, spec: TableSpec, conditions: list[str]) -> DataFrame:
+        properties = {**self._properties(), "fetchsize": "1000"}
+        stored = self.spark.read.jdbc(self.url, _quoted(spec.name), predicates=conditions, properties=properties)
+        return stored.select(*(self._received(name, kind) for name, kind in spec.columns.items()))
+
     def _ranges(self, spec: TableSpec, split_on: str) -> list[str]:
         """Conditions on a whole-number or timestamp column, of which each row meets exactly one."""
         column = _quoted(split_on)
@@ -197,13 +251,19 @@ class ServingStore:
         )
         return f"CREATE TABLE {_quoted(spec.name)} ({', '.join(definitions)}, {primary_key})"
 
-    def _create_if_missing(self, spec: TableSpec) -> None:
+    def _create_if_missing(self, spec: TableSpec) -> bool:
+        """Whether the table had to be created."""
+        if self._exists(spec):
+            return False
+        with self._statement() as statement:
+            statement.execute(self.table_definition(spec))
+        return True
+
+    def _exists(self, spec: TableSpec) -> bool:
         with self._statement() as statement:
             catalogue = statement.getConnection().getMetaData()
             with closing(catalogue.getTables(None, None, spec.name, None)) as found:
-                is_missing = not found.next()
-            if is_missing:
-                statement.execute(self.table_definition(spec))
+                return found.next()
 
     def _numbers(self, query: str) -> list[int]:
         """The one row of a query, with 0 for null."""
@@ -243,10 +303,6 @@ def embedded_store(spark: SparkSession) -> ServingStore:
     return ServingStore(spark, f"jdbc:derby:{folder.path}/database;create=true")
 
 
-def has_session_store(spark: SparkSession) -> bool:
-    return bool(spark.conf.get(URL_SETTING, None)) or is_single_process(spark)
-
-
 def session_store(spark: SparkSession) -> ServingStore:
     """The store that ``URL_SETTING`` names; failing that, a new embedded one."""
     url = spark.conf.get(URL_SETTING, None)

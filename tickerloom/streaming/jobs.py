@@ -24,7 +24,7 @@ STREAMS = {
 
 
 def start_stream(
-    name: str, lake: Lake, landing: Landing, run: StreamRun, encoder: Encoder
+    name: str, lake: Lake, landing: Landing, run: StreamRun, encoder: Encoder, *, allow_mixed_models: bool = False
 ) -> StreamingQuery:
     """Start one of the ``STREAMS``. The encoder fixes the width of any vectors involved."""
     rows, table = landing.stream(lake.spark), lake.table
@@ -37,7 +37,7 @@ def start_stream(
             return news.stream_sentiment_counts(rows, counted, counts, run)
         case "chunks":
             vectors = table(schemas.CHUNK_VECTORS.with_width(encoder.width))
-            return news.stream_chunks(rows, articles, vectors, encoder, run)
+            return news.stream_chunks(rows, articles, vectors, encoder, run, allow_mixed_models=allow_mixed_models)
         case "bars":
             return prices.stream_bars(rows, watchlist, table(schemas.PRICES), run)
         case "quotes":

@@ -19,10 +19,13 @@ from tickerloom.operators.corpus import (
     Extractor,
     article_chunks,
     embed,
+    fetchable_articles,
 )
 from tickerloom.operators.keyed import upsert, winning_rows
 from tickerloom.operators.news import daily_sentiment
+from tickerloom.operators.partitioning import cut_to_keys
 from tickerloom.operators.watchlists import watched_only
+from tickerloom.plans.news_ingest import require_single_model
 from tickerloom.runtime import materialize
 from tickerloom.schemas import DELIVERY_TYPE, SENTIMENTS, TableSpec
 from tickerloom.sources.lake import DELETED, Table
@@ -81,12 +84,16 @@ def stream_chunks(
     *,
     extractor: Extractor = main_text,
     chunking: Chunking = DEFAULT_CHUNKING,
+    allow_mixed_models: bool = False,
 ) -> StreamingQuery:
     """Extract, chunk and embed the pages of stored articles. Only new passages are encoded."""
+    if not allow_mixed_models:
+        require_single_model(vectors, encoder)
     vectors = vectors.with_columns(delivery=DELIVERY_TYPE)
 
     def load(batch: DataFrame, _: int) -> None:
-        chunks = article_chunks(news.read(), batch, extractor, chunking)
+        articles = cut_to_keys(fetchable_articles(news.read()), batch.selectExpr("url AS article_url"), ["article_url"])
+        chunks = article_chunks(materialize(articles), batch, extractor, chunking)
         earliest = winning_rows(chunks, vectors.read(), ["id"], ["delivery"], "first")
         stamps = {"model_name": F.lit(encoder.name), "embedded_at": F.current_timestamp()}
         vectors.merge(embed(earliest, "chunk_text", encoder).withColumns(stamps))
@@ -99,11 +106,12 @@ def stream_sentiment_counts(
 ) -> StreamingQuery:
     """Keep each ticker's articles counted per day, once however often they are delivered.
 
-    ``counted`` holds the earliest delivery of each ticker and article. A batch publishes only the
+    ``counted`` holds the earliest delivery of each ticker and article. A batch recounts only the
     days that gain or lose one. Counts are published first: if the job stops before it has noted
     the deliveries, the replayed batch finds the same days and publishes the same counts.
     """
     article, day = list(COUNTED_ARTICLES.key), list(SENTIMENT_COUNTS.key)
+    news_date = utc_date("published_utc")
 
     def load(batch: DataFrame, _: int) -> None:
         known = counted.read()
@@ -111,11 +119,10 @@ def stream_sentiment_counts(
         deliveries = articles.select(*known.columns)
         earliest = materialize(winning_rows(deliveries, known, article, ["delivery"], "first"))
 
-        displaced = known.join(earliest, article, "left_semi")
-        touched = earliest.unionByName(displaced).where("published_utc IS NOT NULL")
-        changed_days = touched.select("ticker", utc_date("published_utc").alias("news_date"))
-        recounted = daily_sentiment(upsert(known, earliest, article))
-        changes = changed_days.distinct().join(recounted, day, "left")
+        touched = earliest.unionByName(cut_to_keys(known, earliest, article)).withColumn("news_date", news_date)
+        changed_days = materialize(touched.where("news_date IS NOT NULL").select(*day).distinct())
+        of_those_days = cut_to_keys(known.withColumn("news_date", news_date), changed_days, day).drop("news_date")
+        changes = changed_days.join(daily_sentiment(upsert(of_those_days, earliest, article)), day, "left")
         counts.merge(changes.withColumn(DELETED, F.isnull("article_count")))
         counted.merge(earliest)
 

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.sources.lake import Table
 
+COMPACT_EVERY = 50
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -19,12 +21,12 @@ class StreamRun:
         checkpoint: A shared folder. Starting again with the same one resumes the stream.
         interval: How often to look for new files, such as '1 minute'. Without one, the stream
             handles what has landed and then ends.
-        compact_every: After how many batches the stream compacts the tables that it writes.
+        compact_every: After how many batches the stream compacts the tables that it writes; 0 is never.
     """
 
     checkpoint: str
     interval: str | None = None
-    compact_every: int | None = None
+    compact_every: int = COMPACT_EVERY
 
     def start(
         self,
