@@ -11,15 +11,11 @@ import uuid
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 from xxhash import xxh3_128
 
 from tickerloom import files
 
-# Hadoop's schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 class CorruptFileError(ValueError):
     """A file does not match its format or its checksums."""
@@ -35,7 +31,7 @@ def new_folder(spark: SparkSession, folder: str, manifest: str) -> str:
 
 def write_file(folder: str, suffix: str, chunks: Iterable[bytes]) -> str:
     """Stream chunks into a new file of the folder, and return the file's name."""
-    file_system, path = _locate(folder)
+    file_system, path = files.in_task(folder)
     unfinished, digest = f"{path}/.{uuid.uuid4().hex}.unfinished", xxh3_128()
     with file_system.open_output_stream(unfinished, compression=None) as stream:
         for chunk in chunks:
@@ -48,7 +44,7 @@ def write_file(folder: str, suffix: str, chunks: Iterable[bytes]) -> str:
 
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """Open a file for reads at any offset."""
-    file_system, path = _locate(folder)
+    file_system, path = files.in_task(folder)
     return file_system.open_input_file(f"{path}/{name}")
 
 
@@ -57,10 +53,3 @@ def read_tail(file: pa.NativeFile, length: int, skip: int = 0) -> bytes:
     if length + skip > file.size():
         raise CorruptFileError("The file is shorter than its footer")
     return file.read_at(length, file.size() - length - skip)
-
-
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
