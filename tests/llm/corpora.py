@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 
-ODD_TEXTS = [None, "", " \t\n", "x", "ÉCOLE e\u0301cole ΟΔΟΣ straße\u00a0日本語 🙂", "a\x00b\x1fc\r\n", "'s 12,5% <|endoftext|>"]
+ODD_TEXTS = [None, "", " \t\n", "x"]
+ODD_TEXTS += ["ÉCOLE e\u0301cole ΟΔΟΣ straße\u00a0日本語 🙂", "a\x00b\x1fc\r\n", "'s 12,5% <|endoftext|>"]
 
 # Names that the operators use for columns of their own.
 _CLASHING = """start stop length offset size count score rank row row_id text_hash digest tokens group node root words

@@ -82,7 +82,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
 
 def test_a_long_conversation_is_formatted_in_bounded_sections(spark, vocabulary):
     rows = [(1, turn, "user", [{"text": str(turn)}]) for turn in [*range(10), *[10] * 6, None]]
-    sections = rows_of(format_conversations(frame(spark, TYPED_TURNS, rows), vocabulary, section_turns=4).sort("section"))
+    formatted = format_conversations(frame(spark, TYPED_TURNS, rows), vocabulary, section_turns=4)
+    sections = rows_of(formatted.sort("section"))
     assert max(section["n_turns"] for section in sections) == 4
     assert parse_turns("".join(section["text"] for section in sections)) == [("user", str(row[1])) for row in rows]
 

@@ -40,7 +40,8 @@ def test_verbatim_items_of_any_length_are_found_anywhere(spark, part_words):
     for length, item in items.items():
         for before, after in [(0, 0), (0, 30), (30, 0), (16_380, 50)]:
             disguised = item.upper().replace(" ", ",\n", 2)
-            rows.append((len(rows), f"{prose(1, before)} “{disguised}”! {prose(2, after)} {item if after == 50 else ''}"))
+            again = item if after == 50 else ""
+            rows.append((len(rows), f"{prose(1, before)} “{disguised}”! {prose(2, after)} {again}"))
             expected.append((rows[-1][0], length, before, length, 1.0))
     leaks = find_leaks(documents(spark, rows), benchmark(spark, items.items()), part_words=part_words)
     assert tuples_of(leaks) == expected
@@ -48,10 +49,12 @@ def test_verbatim_items_of_any_length_are_found_anywhere(spark, part_words):
 
 def test_edited_items_are_leaks_down_to_the_threshold(spark):
     words = prose(1, 104).split()
-    variants = [[*words[:50], "other", *words[51:]], words[:84], words[:83], words[20:], words[::-1], words[:52], words[52:]]
+    variants = [[*words[:50], "other", *words[51:]], words[:84], words[:83], words[20:]]
+    variants += [words[::-1], words[:52], words[52:]]
     rows = [(number, " ".join(variant)) for number, variant in enumerate(variants)]
     rows.append((7, f"{prose(2, 40)} {' '.join(words[:98])} {prose(3, 40)}"))
-    leaks = find_leaks(documents(spark, rows).coalesce(1), benchmark(spark, [(1, " ".join(words))]), Matching(radius=15))
+    items = benchmark(spark, [(1, " ".join(words))])
+    leaks = find_leaks(documents(spark, rows).coalesce(1), items, Matching(radius=15))
     assert dict(tuples_of(leaks, "doc_id", "similarity")) == pytest.approx({0: 95 / 105, 1: 0.8, 3: 0.8, 7: 0.94})
 
 

@@ -33,7 +33,8 @@ def brute_force(rows, similarity):
 def mixed_corpus():
     crowd, boilerplate, long_text = prose(1, 150), prose(2, 80), prose(3, 20_000)
     words = prose(4, 400).split()
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\tB ", "É", "é", "la " * 30, "la " * 50, long_text, edited(long_text, 1, 150)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\tB ", "É", "é", "la " * 30, "la " * 50]
+    texts += [long_text, edited(long_text, 1, 150)]
     texts += [crowd] * 20 + [edited(crowd, seed, 1 + seed % 5) for seed in range(120)]
     texts += [f"{boilerplate} {prose(100 + n, n)}" for n in range(40)]
     texts += [" ".join(words[start : start + 100]) for start in range(0, 300, 5)]

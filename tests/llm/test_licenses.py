@@ -26,7 +26,7 @@ def test_licences_are_found_in_comments_prose_and_other_spellings(spark):
         (f"Copyright 2021 A. N. Other\r\n\r\n{textwrap.fill(FULL_TEXTS['MIT'].upper(), 60)}", ["MIT"]),
         (f"/*\n{header} */\n{prose(1, 500)}", ["GPL-3.0"]),
         (f"{prose(2, 30_000)}. Released under the MIT Licence! {prose(3, 50)}", ["MIT"]),
-        (f"© 2019 Some Body All rights reserved\n{prose(4, 50)}\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", RESERVED]),
+        (f"© 2019 Ann All rights reserved\n{prose(4, 50)}\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", RESERVED]),
         (FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder", "Some Body"), ["BSD-3-Clause"]),
         ("The MIT License is short, and many projects were never released under it.", []),
         *((text, []) for text in ODD_TEXTS),

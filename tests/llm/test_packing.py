@@ -66,7 +66,7 @@ def test_instruction_examples_are_rebuilt_from_sequences_that_meet_all_limits(sp
     examples = {}
     for number in range(200):
         prompt, answer = chance.randint(1, 25), chance.choice([1, 3, 8, 15, 30])
-        examples[number] = [chance.randrange(1, 999) for _ in range(prompt + answer)], [False] * prompt + [True] * answer
+        examples[number] = chance.choices(range(1, 999), k=prompt + answer), [False] * prompt + [True] * answer
     rows = [(number, *example) for number, example in examples.items()]
     rows += [(900, None, None), (901, [], []), (902, [4, None, 6, 7], [True, True, None]), (None, [1], [True])]
     examples[902] = [4, 6, 7], [True, False, False]

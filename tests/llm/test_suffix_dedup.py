@@ -29,7 +29,8 @@ def brute_force(rows, length):
             if counts[hash(text[start : start + length])] > 1:
                 is_removed[start : start + length] = True
         edges = np.flatnonzero(np.diff(is_removed, prepend=False, append=False)).tolist()
-        yield doc_id, len(text), list(zip(edges[::2], edges[1::2])), np.frombuffer(text, np.uint8)[~is_removed].tobytes()
+        kept = np.frombuffer(text, np.uint8)[~is_removed].tobytes()
+        yield doc_id, len(text), list(zip(edges[::2], edges[1::2])), kept
 
 
 def assert_cut_like_brute_force(spark, rows, length, shard_bytes):

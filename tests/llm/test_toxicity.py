@@ -16,7 +16,8 @@ TRAINING = [(n, (insulting if n % 5 == 0 else ordinary)(n, random.Random(n).rand
 @pytest.fixture(scope="module")
 def model(spark):
     labels = [*((n, int(n % 5 == 0)) for n, _ in TRAINING), (0, 0), (1, None), (2, 7), (None, 1), (999, 1), (500, 0)]
-    return train_toxicity_model(documents(spark, [*TRAINING, (500, None)]), frame(spark, LABELS, labels), sample_rows=60)
+    docs = documents(spark, [*TRAINING, (500, None)])
+    return train_toxicity_model(docs, frame(spark, LABELS, labels), sample_rows=60)
 
 
 def test_new_texts_of_any_length_are_told_apart(spark, model):
@@ -56,7 +57,8 @@ def test_a_missing_class_gives_one_score_to_all(spark, labels, low, high):
 
 def test_the_query_is_accurate_on_held_out_labels(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    labels, rows = dict(stored(data_dir, "labels", "doc_id", "toxic")), rows_of(queries.toxicity_scores(spark, data_dir))
+    labels = dict(stored(data_dir, "labels", "doc_id", "toxic"))
+    rows = rows_of(queries.toxicity_scores(spark, data_dir))
     assert sorted((row["doc_id"],) for row in rows) == sorted(stored(data_dir, "documents", "doc_id"))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1) for row in rows)
     outcomes = Counter((labels.get(row["doc_id"]), row["predicted"]) for row in rows if row["held_out"])
