@@ -62,6 +62,7 @@ def jaccard_components(
         count_links: Add ``n_links``, the number of other rows that a document links with directly.
             This must compare near copies with each other, block by block, though it lists no pairs.
         block_tokens: About the most tokens of a group, and of its visitors, that one task holds.
+        counter_bits: The size of the table that tells boilerplate from rare shingles; raise it for large corpora.
     """
     texts = spread(identified_texts(docs))
     profiles = materialize(profile_sets(texts, similarity, counter_bits))
@@ -90,6 +91,7 @@ def _qualifying_groups(profiles: DataFrame, similarity: Similarity) -> DataFrame
     postings = profiles.select("doc_id", F.explode("leading").alias("token"))
     shared_tokens = materialize(postings.groupBy("token").count().where("count > 1").select("token"))
     facts = ["doc_id", "digest", "size", "copies", "group", "needed"]
+    # Both sides are stored, so adaptive execution can split the partition of a hot token.
     entries = materialize(postings.join(shared_tokens, "token", "left_semi").join(profiles.select(*facts), "doc_id"))
     matrix = entries.groupBy("token", F.col("group").alias("target")).agg(
         F.expr("IF(min(doc_id) = max(doc_id), min(doc_id), NULL) AS only_holder"),

@@ -71,7 +71,8 @@ def profile_sets(texts: DataFrame, similarity: Similarity, counter_bits: int = C
 def _token_counts(texts: DataFrame, similarity: Similarity, counter_bits: int) -> np.ndarray:
     """How many sets of the corpus hold each token, in a fixed number of counters that tokens share.
 
-    The counts only order tokens, and any order gives the same links; a better one gives fewer candidates.
+    What every counter holds is the crowd of rare tokens, and is taken off. The counts only order tokens,
+    and any order gives the same links; more counters give a better one, and so fewer candidates.
     """
     if not _COUNTER_SLICES <= 1 << counter_bits <= 1 << MAX_COUNTER_BITS:
         raise ValueError(f"counter_bits must be from 6 to {MAX_COUNTER_BITS}")
@@ -82,22 +83,23 @@ def _token_counts(texts: DataFrame, similarity: Similarity, counter_bits: int) -
         for batch in text_slices(batches):
             np.add.at(counts, similarity.sets_of(batch["text"]).values & (counters - 1), np.uint32(1))
         if counts.any():
-            slices = [_packed(some) for some in counts.reshape(_COUNTER_SLICES, -1)]
+            slices = [_clipped(some).tobytes() for some in counts.reshape(_COUNTER_SLICES, -1)]
             yield pa.record_batch({"slice": np.arange(_COUNTER_SLICES), "counts": slices})
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = (np.frombuffer(some, np.uint16) for batch in batches for some in batch["counts"].to_pylist())
-        yield pa.record_batch({"slice": [key[0].as_py()], "counts": [_packed(sum(own, np.int64(0)))]})
+        total = sum(own, np.int64(0)).astype(np.float32)
+        yield pa.record_batch({"slice": [key[0].as_py()], "counts": [total.tobytes()]})
 
     schema = "slice long, counts binary"
-    totals = np.zeros((_COUNTER_SLICES, counters // _COUNTER_SLICES), np.uint16)
+    totals = np.zeros((_COUNTER_SLICES, counters // _COUNTER_SLICES), np.float32)
     for row in map_batches(texts, count, schema).groupBy("slice").applyInArrow(add_up, schema).collect():
-        totals[row["slice"]] = np.frombuffer(row["counts"], np.uint16)
-    return totals.ravel()
+        totals[row["slice"]] = np.frombuffer(row["counts"], np.float32)
+    return _clipped(totals.ravel() - totals.min() + 1)
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    return np.minimum(counts, _MAX_COUNT).astype(np.uint16).tobytes()
+def _clipped(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(counts, _MAX_COUNT).astype(np.uint16)
 
 
 def _profile(
