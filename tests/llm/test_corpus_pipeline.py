@@ -2,7 +2,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, documents, edited, ids_crc32, insulting, ordinary, prose
-from tests.support import frame, rows_of, tuples_of
+from tests.support import frame, tuples_of
 
 ITEM, PASSAGE = prose(1, 25), prose(2, 60)
 CLEAN = [*((n, ordinary(n, 120)) for n in range(60)), *enumerate(ODD_TEXTS, 60)]
@@ -34,15 +34,15 @@ def test_each_stage_removes_what_was_planted_for_it_and_a_rerun_resumes(spark, t
         expected = {doc_id: text for doc_id, text in expected.items() if doc_id not in dict(removed)}
         assert kept.dtypes == spark.read.parquet(f"{tables}/documents.parquet").dtypes
         assert tuples_of(kept, "doc_id") == [(doc_id,) for doc_id in sorted(expected)]
-    texts = {doc_id: (text or "").replace(PASSAGE, "") for doc_id, text in expected.items()}
-    assert all((row["text"], row["n_chars"]) == (texts[row["doc_id"]], len(row["text"])) for row in rows_of(kept))
+    texts = {doc_id: text and text.replace(PASSAGE, "") for doc_id, text in expected.items()}
+    assert tuples_of(kept, "doc_id", "text", "n_chars") == [(n, text, len(text or "")) for n, text in texts.items()]
     assert packed == sorted((doc_id, ids_crc32([*plain_ids(text), 2])) for doc_id, text in texts.items())
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert tuples_of(corpus_pipeline.run(spark, tables, f"{tables}/out"), "doc_id", "ids_crc32") == packed
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "twice"), (1, "twice"), (None, "no id"), (2, "")]], ids=["empty", "odd"])
+@pytest.mark.parametrize("rows", [[], [(1, "twice"), (1, "twice"), (None, "no id"), (2, ""), (3, None)]])
 def test_filtering_stages_pass_harmless_rows_with_all_their_columns(spark, tables, rows):
     docs = documents(spark, rows)
     for _, stage in corpus_pipeline.STAGES[:-1]:

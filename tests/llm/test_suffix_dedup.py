@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored
 from tests.support import rows_of, tuples_of
@@ -91,9 +92,10 @@ def test_repeats_are_found_across_the_shards_of_hot_anchors(spark, scattered, le
 def test_cut_documents_keep_their_columns_and_whole_characters(spark):
     passage = prose(1, 60)
     docs = documents(spark, [(1, f"a {passage}é b"), (2, f"c-{passage}è d"), (3, passage), (4, None)])
+    docs = docs.withColumns({"n_chars": F.lit(-1), "a.b": F.current_timestamp(), "tags": F.expr("map('k', 1)")})
     result = without_repeats(docs)
     assert result.dtypes == docs.dtypes
-    assert tuples_of(result, "doc_id", "text", "row") == [(1, "a  b", "extra"), (2, "c- d", "extra"), (4, "", "extra")]
+    assert tuples_of(result, "doc_id", "text", "n_chars") == [(1, "a  b", 4), (2, "c- d", 4), (4, None, -1)]
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -57,17 +57,24 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, shard_bytes:
     bytes). A null text is empty. Rows with the same id or none are documents like any other, so a
     repeated row of at least ``min_bytes`` loses its whole text.
     """
-    return _cut(docs, min_bytes, shard_bytes, whole_characters=False)
+    return _cut(docs, min_bytes, shard_bytes, whole_characters=False).drop("has_text")
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, shard_bytes: int = SHARD_BYTES, length_column: str = "n_chars"
+) -> DataFrame:
     """``docs`` with all their columns, and in ``text`` what ``cut_repeats`` keeps.
 
-    A character that a cut splits goes whole. A document that is cut down to nothing is dropped.
+    A character that a cut splits goes whole, and the ``length_column``, if there is one, is updated. A
+    document that is cut down to nothing is dropped, and one that is not cut stays exactly as it is.
     """
-    cut = _cut(docs, min_bytes, shard_bytes, whole_characters=True).where("length(kept) > 0 OR n_bytes = 0")
-    text = F.col("kept").cast("string")
-    return cut.select(*((text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns))
+    is_cut, text = F.size("removed") > 0, F.col("kept").cast("string")
+    columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.when(F.col("has_text"), text)}
+    if length_column in columns:
+        length = F.length(text).cast(docs.schema[length_column].dataType)
+        columns[length_column] = F.when(is_cut, length).otherwise(columns[length_column])
+    cut = _cut(docs, min_bytes, shard_bytes, whole_characters=True).where(~is_cut | (text != ""))
+    return cut.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def _cut(docs: DataFrame, min_bytes: int, shard_bytes: int, whole_characters: bool) -> DataFrame:
@@ -78,12 +85,13 @@ def _cut(docs: DataFrame, min_bytes: int, shard_bytes: int, whole_characters: bo
         F.struct("*").dropFields("text").alias("row"),
         F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("row_id"),
         F.xxhash64(text).alias("text_hash"),
+        F.isnotnull("text").alias("has_text"),
         text.alias("text"),
     )
-    removed = materialize(_maximal_runs(_repeated_spans(rows.drop("row"), min_bytes, shard_bytes)))
-    marked = rows.join(broadcast_if_small(removed), _ROW, "left").selectExpr(
-        "row", "bigint(length(text)) AS n_bytes", "nvl(start, array()) AS start", "nvl(stop, array()) AS stop", "text"
-    )
+    removed = materialize(_maximal_runs(_repeated_spans(rows.select(*_ROW, "text"), min_bytes, shard_bytes)))
+    edges = [f"nvl({edge}, array()) AS {edge}" for edge in ("start", "stop")]
+    marked = rows.join(broadcast_if_small(removed), _ROW, "left")
+    marked = marked.selectExpr("row", "has_text", "bigint(length(text)) AS n_bytes", *edges, "text")
 
     def keep(text: bytes, starts: list[int], stops: list[int]) -> bytes:
         pieces = [text[first:end] for first, end in zip([0, *stops], [*starts, len(text)])]
@@ -95,7 +103,7 @@ def _cut(docs: DataFrame, min_bytes: int, shard_bytes: int, whole_characters: bo
             yield batch.drop_columns("text").append_column("text", pa.array(kept, pa.binary()))
 
     result = map_batches(marked, cut, marked.schema)
-    return result.selectExpr("row", "n_bytes", "arrays_zip(start, stop) AS removed", "text AS kept")
+    return result.selectExpr("row", "has_text", "n_bytes", "arrays_zip(start, stop) AS removed", "text AS kept")
 
 
 def _repeated_spans(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
@@ -106,6 +114,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataF
     anchors = anchors.select("row_id", "place", "passage.*")
     totals = anchors.groupBy("anchor").agg(F.sum("bytes").alias("bytes"), F.sum("sightings").alias("sightings"))
     repeated = materialize(totals.where("sightings > 1").drop("sightings"))
+    # Both sides are stored, so adaptive execution can split the partition of a hot anchor.
     suspects = anchors.join(repeated, "anchor", "left_semi")
     places = materialize(suspects.groupBy("row_id").agg(F.collect_set("place").alias("places")))
     passages = map_batches(
