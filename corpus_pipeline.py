@@ -3,11 +3,14 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All
 but the last return documents with their own columns. ``run`` stores each stage's result as Parquet,
 so no stage is computed twice and each can be inspected.
+
+As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
 import uuid
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from tickerloom.llm.queries import END_ID, default_vocabulary, read_table, train
 from tickerloom.llm.shingle_sets import Similarity
 from tickerloom.llm.suffix_dedup import without_repeats
 from tickerloom.llm.toxicity import REJECTED_FROM, score_toxicity
-from tickerloom.runtime import materialize, work_folder
+from tickerloom.runtime import build_session, materialize, work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every repeated string of 200 bytes, and drop the documents that held nothing else."""
-    cut = without_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in cut.columns else cut
+    return without_repeats(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
             finished = files.glob(spark, f"{folder}/{name}/*/_SUCCESS")
         docs = spark.read.parquet(finished[0].removesuffix("/_SUCCESS"))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder for the results of the stages")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
