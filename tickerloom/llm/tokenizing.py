@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import batched
@@ -20,10 +22,11 @@ from tickerloom.llm.words import map_words
 from tickerloom.operators.partitioning import MAX_BROADCAST_BYTES
 
 # These bound a worker's memory. A word that is not remembered is encoded again.
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 340_000
 _REMEMBERED_LETTERS = 32
 
 _TEXTS_PER_CALL = 256
+_DIVIDER = "^"
 _SPACING_PROBE = " It's  2024:\tcafé,\n\n(naïve)   Words . 42\r\n"
 
 
@@ -56,6 +59,8 @@ class _Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -73,13 +78,21 @@ class _Encoder:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._remembered.get, words))
         missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._packed_ids([words[place] for place in missing])):
+        for place, ids in zip(missing, self._packed_words([words[place] for place in missing])):
             packed[place] = ids
             if len(self._remembered) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_LETTERS:
                 self._remembered[words[place]] = ids
         return _unpack(packed)
 
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
+    def _packed_words(self, words: list[str]) -> Iterator[bytes]:
+        """One text of many words, cut again at the ids of a divider, is encoded faster than each alone."""
+        [divider] = self._packed_ids([_DIVIDER])
+        for some in batched(words, _TEXTS_PER_CALL):
+            pieces = self._packed_ids([f" {_DIVIDER} ".join(some)])[0].split(divider) if divider else []
+            is_unambiguous = len(pieces) == len(some) and not any(len(piece) % 4 for piece in pieces)
+            yield from pieces if is_unambiguous else self._packed_ids(some)
+
+    def _packed_ids(self, texts: Sequence[str]) -> list[bytes]:
         return [
             array("I", encoding.ids).tobytes()
             for some in batched(texts, _TEXTS_PER_CALL)
