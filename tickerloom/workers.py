@@ -25,6 +25,8 @@ T = TypeVar("T")
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 _PACKAGE = Path(__file__).parent
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _STALL_SECONDS = 1.0
 _MAX_EARLY_BYTES = 128 << 20
 
@@ -32,9 +34,21 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a function that uses this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: keep_reading(function, batches), schema)
+    """``mapInArrow`` for a function that uses this library.
+
+    Both the executor and its worker hold a batch outside the Java heap. Unless the session has its own
+    limit, batches are therefore kept to a few megabytes; and a worker returns its memory after a task.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from keep_reading(function, batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def keep_reading(
