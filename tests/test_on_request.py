@@ -38,7 +38,8 @@ def test_an_unwatched_symbol_is_quoted_once_and_added(spark, lake):
     called = [ticker for (ticker,) in tuples_of(lake.table(PRICE_RESPONSES).read(), "ticker")]
     assert called == ["DOWN", "FREE", "NEW", "NONE", "OLD"]
     quote_and_add(lake, requests, client, at())
-    assert tuples_of(watchlist.read().drop("email")) == [("NEW", 0, at(1)), ("OLD", 5, at(2)), ("new", None, at(days=-1))]
+    entries = tuples_of(watchlist.read().drop("email"))
+    assert entries == [("NEW", 0, at(1)), ("OLD", 5, at(2)), ("new", None, at(days=-1))]
 
 
 def test_a_shared_article_ends_under_the_ticker_named_last(spark, lake):

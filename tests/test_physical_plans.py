@@ -49,7 +49,7 @@ def test_search_shuffles_neither_vectors_nor_news(spark, data_root, shuffled, mo
 
 
 @pytest.mark.parametrize("name", [*SEARCHES[1:], "research_brief"])
-def test_search_gives_the_same_hits_if_not_even_the_asked_news_can_be_broadcast(spark, data_root, monkeypatch, name):
+def test_hits_are_the_same_if_not_even_the_asked_news_can_be_broadcast(spark, data_root, scattered, monkeypatch, name):
     monkeypatch.setattr(article_filters, "fits_broadcast", lambda _: False)
     monkeypatch.setattr(article_filters, "SHORTLIST_FACTOR", 1)
     data_dir = str(data_root / "sf0.01")

@@ -67,14 +67,16 @@ def test_the_previous_close_is_strictly_before_the_date_even_if_null(spark):
 def test_a_history_comes_once_in_date_order(spark):
     bars = frame(spark, PRICES, [bar("A", 9, None), bar("A", 2, 1.0), bar("B", 3, 2.0)])
     history = prices.price_history(bars, frame(spark, "ticker string", [("A",), ("A",), ("NONE",), (None,)]))
-    assert tuples_of(history, "bar_number", "trade_date", "close_price") == [(1, january(2), 1.0), (2, january(9), None)]
+    shown = "bar_number", "trade_date", "close_price"
+    assert tuples_of(history, *shown) == [(1, january(2), 1.0), (2, january(9), None)]
 
 
 def test_a_revision_is_any_difference_from_the_last_delivery(spark):
     stored = frame(spark, PRICES, [bar("A", 2, 1.0), bar("A", 3, 2.0), bar("A", 4, None)])
     early = range_response(9, "A", feed_bar(2, c=7), feed_bar(3, c=2))
     late = range_response(1, "a", feed_bar(2, c=1), feed_bar(3), feed_bar(4, v=0), feed_bar(5, c=1), minute=1)
-    assert tuples_of(prices.price_revisions(stored, scan_bar_feed(frame(spark, PRICE_RESPONSES, [early, late, late])))) == [
+    delivered = scan_bar_feed(frame(spark, PRICE_RESPONSES, [early, late, late]))
+    assert tuples_of(prices.price_revisions(stored, delivered)) == [
         ("A", january(3), "close_price", 2.0, None, 1),
         ("A", january(4), "volume", None, 0.0, 1),
     ]
@@ -108,7 +110,8 @@ def test_the_preview_shows_the_newest_chunks_cut_at_fifty_code_points(spark):
 
 
 def test_a_passage_is_measured_against_the_latest_usable_headline_of_its_model(spark):
-    versions = [([0.0, 1.0], "test-model"), ([2.0, 0.0], "test-model"), ([0.0, 0.0], "test-model"), ([1.0, 1.0], "other")]
+    versions = [([0.0, 1.0], "test-model"), ([2.0, 0.0], "test-model"), ([0.0, 0.0], "test-model")]
+    versions.append(([1.0, 1.0], "other"))
     headlines = [("a", "AAA", "T", None, vector, model, at(n)) for n, (vector, model) in enumerate(versions)]
     chunks = [chunk("a", 0, [3.0, 4.0]), chunk("a", 1, [0.0, 0.0]), chunk("b", 0, [1.0, 0.0])]
     tables = frame(spark, ARTICLE_VECTORS, headlines * 2), frame(spark, CHUNK_VECTORS, chunks)

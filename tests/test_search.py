@@ -121,7 +121,8 @@ def test_typed_questions_are_encoded_and_filtered_whatever_vector_they_bring(spa
             return np.array([[text.count("east"), text.count("north")] for text in texts.to_pylist()], float)
 
     typed = [("north", None), ("east", " aaa"), ("no direction", None), (" ", None)]
-    questions = frame(spark, QUESTIONS, [question(n, EAST, question=q, ticker=t, top_k=3) for n, (q, t) in enumerate(typed)])
+    rows = [question(n, EAST, question=text, ticker=ticker, top_k=3) for n, (text, ticker) in enumerate(typed)]
+    questions = frame(spark, QUESTIONS, rows)
     assert found(search.typed_search(questions, *corpus, Compass())) == {0: ["undated", "b", "a"], 1: ["a", "undated"]}
     with pytest.raises(ValueError, match="384 wide"):
         search.typed_search(questions, *corpus, get_encoder())

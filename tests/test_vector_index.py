@@ -134,8 +134,7 @@ def test_any_share_fills_the_hit_lists(large_dir, large_index, share, least_righ
     assert share_right(hits, question_distances(large_dir), 10) >= least_right
 
 
-def test_a_search_reads_only_the_folders_of_its_cells(large_index, monkeypatch):
-    monkeypatch.setattr("tickerloom.operators.search.materialize", lambda rows: rows)
+def test_a_search_reads_only_the_folders_of_its_cells(large_index):
     questions, *index = large_index
     hits = indexed_search.indexed_search(questions.orderBy("question_id").limit(1), *index, share=0.05)
     assert "PartitionFilters: [cell" in plan_of(hits)
@@ -158,7 +157,7 @@ def test_indexed_passages_fill_every_list_from_its_own_candidates(spark, large_d
     assert share_of_exact_passages(spark, large_dir, hits) >= least_right
 
 
-def test_indexed_passages_are_mostly_the_exact_ones(spark, data_dir):
+def test_indexed_passages_are_mostly_the_exact_ones(spark, data_dir, scattered):
     assert share_of_exact_passages(spark, data_dir, search.indexed_passage_search(spark, data_dir)) >= 0.9
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.nearest import nearest, part_of
-from tickerloom.operators.partitioning import broadcast_if_small, cut_to_keys, fits_broadcast
+from tickerloom.operators.partitioning import broadcast_if_small, cut_to_keys, fits_broadcast, reads_little
 from tickerloom.operators.ranking import top_k
 from tickerloom.runtime import materialize
 
@@ -72,7 +72,7 @@ def asked_articles(news: DataFrame, filters: DataFrame, unfiltered_too: bool = F
     """
     articles = news.selectExpr("id AS article_id", "ticker", "unix_micros(published_utc) AS moment")
     any_ticker = filters.where("ticker IS NULL")
-    if unfiltered_too and not any_ticker.isEmpty():
+    if reads_little(news) or (unfiltered_too and not any_ticker.isEmpty()):
         return articles
     bounds = any_ticker.where("coalesce(earliest, latest) IS NOT NULL")
     first, last = bounds.selectExpr(f"min(nvl(earliest, {-2**63}))", f"max(nvl(latest, {2**63 - 1}))").first()

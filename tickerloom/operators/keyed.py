@@ -44,8 +44,11 @@ def winning_rows(
     stored row with nulls there was written by other means, and counts as older than all others.
     ``stored`` is cut to the offered keys where it is read, so a small load shuffles little.
     """
-    best = materialize(dedupe_by_key(rows, key, order, keep))
+    best = dedupe_by_key(rows, key, order, keep)
+    if not reads_little(stored):
+        best = materialize(best)
+        stored = cut_to_keys(stored, best, key)
     offered, held = F.struct(*order), F.col("_held")
     beats = offered < held if keep == "first" else offered > held
-    rivals = cut_to_keys(stored.select(*key, offered.alias("_held")), best, key)
+    rivals = stored.select(*key, offered.alias("_held"))
     return best.join(rivals, list(key), "left").where(held.isNull() | beats).drop("_held")

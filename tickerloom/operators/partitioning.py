@@ -49,6 +49,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all that a frame reads is below the size that Spark itself would broadcast.
+
+    Shuffling so little costs less than the extra jobs by which a shuffle is avoided.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    return total <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure rows of scalars and number lists, and tell whether every executor can hold them."""
     lengths = [
@@ -133,4 +143,5 @@ def lookup_join(
 
 def cut_to_keys(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The part of a large table with the keys of some stored rows; not shuffled if those are few."""
-    return table.join(broadcast_if_small(rows.select(*key)), list(key), "left_semi")
+    keys = rows.select(*key)
+    return table.join(keys if reads_little(table) else broadcast_if_small(keys), list(key), "left_semi")

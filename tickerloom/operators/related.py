@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.cells import Cells, cluster, pack_vectors, rank_cells
+from tickerloom.operators.cells import cluster, pack_vectors, rank_cells
 from tickerloom.operators.nearest import nearest_in_blocks, part_of
 from tickerloom.operators.partitioning import salted_join
 from tickerloom.operators.ranking import top_k

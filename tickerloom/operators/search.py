@@ -20,7 +20,7 @@ from tickerloom.functions.vectors import is_usable_vector
 from tickerloom.operators.article_filters import nearest_within
 from tickerloom.operators.corpus import embed
 from tickerloom.operators.nearest import nearest
-from tickerloom.operators.partitioning import cut_to_keys, spread
+from tickerloom.operators.partitioning import cut_to_keys, reads_little, spread
 from tickerloom.operators.prices import bars_spanning, close_change
 from tickerloom.operators.watchlists import watch_entries
 from tickerloom.runtime import materialize
@@ -84,6 +84,8 @@ def chunks_with_articles(chunks: DataFrame, news: DataFrame) -> DataFrame:
 
 def hits_with_articles(hits: DataFrame, news: DataFrame) -> DataFrame:
     """``chunks_with_articles`` for a few rows: the news is cut to their articles before the join."""
+    if reads_little(news):
+        return chunks_with_articles(hits, news)
     hits = materialize(hits)
     return chunks_with_articles(hits, cut_to_keys(news, hits.selectExpr("article_id AS id"), ["id"]))
 

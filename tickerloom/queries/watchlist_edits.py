@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom.operators.partitioning import spread
 from tickerloom.operators.watchlist_edits import PAIR, decide_web_additions
