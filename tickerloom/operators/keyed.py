@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.partitioning import cut_to_keys
+from tickerloom.operators.partitioning import cut_to_keys, reads_little
 from tickerloom.operators.ranking import top_k
 from tickerloom.runtime import materialize
 
