@@ -28,6 +28,7 @@ def test_licences_are_found_in_comments_prose_and_other_spellings(spark):
         (f"{prose(2, 30_000)}. Released under the MIT Licence! {prose(3, 50)}", ["MIT"]),
         (f"© 2019 Ann All rights reserved\n{prose(4, 50)}\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", RESERVED]),
         (FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder", "Some Body"), ["BSD-3-Clause"]),
+        (f"{prose(5, 90)}\n\n{FULL_TEXTS['BSD-2-Clause']}\n\n{prose(6, 900)}", ["BSD-2-Clause"]),
         ("The MIT License is short, and many projects were never released under it.", []),
         *((text, []) for text in ODD_TEXTS),
     ]

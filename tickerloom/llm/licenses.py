@@ -56,8 +56,9 @@ def match_licenses(
 ) -> DataFrame:
     """The best template of each passage that has one: ``doc_id``, ``license_id``, ``dice``, ``template_size``.
 
-    The passages of a document are its whole text and all its paragraphs, lines and sentences. They are
-    compared in lower case, without punctuation, comment marks or the holders of copyrights.
+    The passages of a document are its whole text, all its paragraphs, lines and sentences, and its
+    licence-like paragraphs taken together, which finds a long licence above a file's own content. They
+    are compared in lower case, without punctuation, comment marks or the holders of copyrights.
 
     Args:
         templates: Pairs of an identifier and a text; an identifier may have several. They are
@@ -74,11 +75,15 @@ def match_licenses(
     def is_telling(bigram: Column) -> Column:
         return bigram.isin(telling)
 
+    def may_match(text: Column) -> Column:
+        return F.exists(_bigrams(text), is_telling)
+
     texts = spread(docs.select("doc_id", "text")).select("doc_id", _normalized(F.col("text")).alias("text"))
     cuts = [F.split("text", pattern) for pattern in (_PARAGRAPH_BREAK, r"\n", _SENTENCE_BREAK)]
+    header = F.array_join(F.filter(cuts[0], may_match), "\n")
     passages = (
-        texts.where(F.exists(_bigrams(F.col("text")), is_telling))
-        .select("doc_id", F.explode(F.array_distinct(F.concat(F.array("text"), *cuts))).alias("passage"))
+        texts.where(may_match(F.col("text")))
+        .select("doc_id", F.explode(F.array_distinct(F.concat(F.array("text", header), *cuts))).alias("passage"))
         .withColumn("bigrams", evaluated_once(_bigrams(F.col("passage"))))
         .where(F.exists("bigrams", is_telling))
         .withColumns({"passage": F.xxhash64("passage"), "bigrams": evaluated_once(F.array_distinct("bigrams"))})

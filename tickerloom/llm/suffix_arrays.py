@@ -16,7 +16,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
     Suffixes that agree on ``depth`` bytes form a group, whose rank is its first place in the array.
     Sorting a group by the ranks ``depth`` bytes further on doubles the depth. Groups of one suffix are
-    final and never touched again, so the rounds shrink quickly.
+    final and never touched again, so the passes shrink quickly.
     """
     size = len(text)
     place_bits = size.bit_length()
