@@ -10,7 +10,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from typing import TypeVar
+from typing import Any, TypeVar
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -31,6 +31,8 @@ _STALL_SECONDS = 1.0
 _MAX_EARLY_BYTES = 128 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_kept: dict[str, Any] = {}
+_used_by_task: set[str] = set()
 
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
@@ -45,12 +47,29 @@ def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | s
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # With NumPy's allocator, Arrow does not hold a second reserve of freed memory.
+        pa.set_memory_pool(pa.system_memory_pool())
         yield from keep_reading(function, batches)
-        pa.default_memory_pool().release_unused()
+        _end_task()
 
     return rows.mapInArrow(run, schema)
 
 
+def kept_while_used(key: str, build: Callable[[], T]) -> T:
+    """A costly object that a worker keeps from task to task, until a task has no use for it."""
+    if key not in _kept:
+        _kept[key] = build()
+    _used_by_task.add(key)
+    return _kept[key]
+
+
+def _end_task() -> None:
+    for key in _kept.keys() - _used_by_task:
+        del _kept[key]
+    _used_by_task.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def keep_reading(
     function: Callable[[Iterator[T]], Iterable[T]],
     batches: Iterator[T],
