@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, ids_crc32, prose, stored
 from tests.support import tuples_of
-from tickerloom.llm import queries, rans
+from tickerloom.llm import queries, rans, tokenizing
 from tickerloom.llm.storage import CorruptFileError
 from tickerloom.llm.token_store import read_token_store, write_token_store
 from tickerloom.llm.tokenizing import Vocabulary
@@ -29,12 +29,19 @@ def digests(read_back):
 
 
 @settings(deadline=None, max_examples=200)
-@given(texts=st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\x0b'sΣ\u0301"))))
+@given(texts=st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\x0b's^Σ\u0301"))))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(vocabulary, plain_ids, texts):
     encoded = vocabulary.encode(pa.array([*texts, *ODD_TEXTS], pa.string()))
     assert [row.tolist() for row in encoded] == [plain_ids(text) for text in [*texts, *ODD_TEXTS]]
 
 
+def test_ids_stay_right_while_remembered_words_make_room(vocabulary, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 5000)
+    for seed in range(20):
+        text = f"{prose(seed, 40 * (seed % 5))} {prose(0, 30)}"
+        assert vocabulary.encode(pa.array([text])).values.tolist() == plain_ids(text)
+
+
 def test_a_tokenizer_that_encodes_spaces_gets_whole_texts(spark):
     path = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     text = "two  spaces\n\nand lines "
@@ -72,6 +79,14 @@ def test_odd_documents_come_back_in_id_order_across_files_and_blocks(spark, scat
         write_token_store(documents(spark, rows), folder, vocabulary, 2)
 
 
+def test_what_lost_tasks_leave_behind_is_not_read(spark, tmp_path, vocabulary, plain_ids):
+    write_token_store(documents(spark, [(1, "of a lost task")]), str(tmp_path / "lost"), vocabulary, 2)
+    [stray] = (tmp_path / "lost").glob("*.rans")
+    (tmp_path / stray.name).write_bytes(stray.read_bytes())
+    write_token_store(documents(spark, [(2, "kept")]), str(tmp_path), vocabulary, 2)
+    assert digests(read_token_store(spark, str(tmp_path))) == list(expected_stream([(2, "kept")], plain_ids))
+
+
 def test_an_empty_table_makes_an_empty_store(spark, tmp_path, vocabulary):
     write_token_store(documents(spark, []), str(tmp_path), vocabulary, 2)
     assert read_token_store(spark, str(tmp_path)).isEmpty()

@@ -35,6 +35,7 @@ FILE_TOKENS = 1 << 23
 BLOCK_TOKENS = 1 << 19
 MANIFEST = "manifest"
 
+_SLICE_BYTES = 6 << 20
 _BLOCKS_PER_TASK = 64
 _MAGIC = b"TLRANS01"
 _FOOTER = struct.Struct("<III8s")
@@ -118,7 +119,7 @@ def _file_contents(
         rows.clear()
         return content
 
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _SLICE_BYTES):
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), vocabulary.encode(batch["text"], end_id)):
             doc_ids.append(doc_id)
             rows.append(ids)

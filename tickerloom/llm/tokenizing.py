@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
-from array import array
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import lru_cache
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -20,12 +19,12 @@ from tokenizers import Tokenizer
 from tickerloom.llm.arrays import Ragged
 from tickerloom.llm.words import map_words
 from tickerloom.operators.partitioning import MAX_BROADCAST_BYTES
+from tickerloom.workers import kept_while_used
 
-# These bound a worker's memory. A word that is not remembered is encoded again.
-_REMEMBERED_WORDS = 340_000
-_REMEMBERED_LETTERS = 32
+# A worker remembers words and their ids up to this size. The least used make room.
+_REMEMBERED_BYTES = 12 << 20
 
-_TEXTS_PER_CALL = 256
+_TEXTS_PER_CALL = 512
 _DIVIDER = "^"
 _SPACING_PROBE = " It's  2024:\tcafé,\n\n(naïve)   Words . 42\r\n"
 
@@ -35,7 +34,7 @@ class Vocabulary:
     """A handle on a tokenizer that tasks can carry. Only the submitting process needs its file."""
 
     digest: str
-    definition: Broadcast[str] = field(compare=False)
+    definition: Broadcast[str]
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str | Path) -> Vocabulary:
@@ -46,7 +45,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The 32-bit ids of each whole text, without special tokens, and then ``end_id`` if given."""
-        ids = _encoder_of(self).encode(texts)
+        ids = kept_while_used(self.digest, lambda: _Encoder(self.definition.value)).encode(texts)
         if end_id is None:
             return ids
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
@@ -64,46 +63,50 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._uses = np.empty(0, np.int32)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([_SPACING_PROBE, *added])
-        self._by_word = self._packed_ids([probe])[0] == b"".join(self._packed_ids(probe.split()))
+        self._by_word = np.array_equal(self._encode_each([probe]).values, self._encode_each(probe.split()).values)
+        self._divider = self._encode_each([_DIVIDER]).values
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._by_word:
             return map_words(texts, self._encode_words)
-        return _unpack(self._packed_ids(texts.fill_null("").to_pylist()))
+        return self._encode_each(texts.fill_null("").to_pylist())
 
     def _encode_words(self, distinct: pa.Array) -> Ragged:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._packed_words([words[place] for place in missing])):
-            packed[place] = ids
-            if len(self._remembered) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_LETTERS:
-                self._remembered[words[place]] = ids
-        return _unpack(packed)
-
-    def _packed_words(self, words: list[str]) -> Iterator[bytes]:
-        """One text of many words, cut again at the ids of a divider, is encoded faster than each alone."""
-        [divider] = self._packed_ids([_DIVIDER])
-        for some in batched(words, _TEXTS_PER_CALL):
-            pieces = self._packed_ids([f" {_DIVIDER} ".join(some)])[0].split(divider) if divider else []
-            is_unambiguous = len(pieces) == len(some) and not any(len(piece) % 4 for piece in pieces)
-            yield from pieces if is_unambiguous else self._packed_ids(some)
-
-    def _packed_ids(self, texts: Sequence[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
+        distinct = distinct.cast(pa.large_string())
+        places = pc.index_in(distinct, self._known_words).fill_null(-1).to_numpy().copy()
+        new_words = distinct.filter(places < 0)
+        runs = batched(new_words.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL)
+        ids = pa.concat_arrays([self._known_ids, *(self._encode_joined(words).to_arrow() for words in runs)])
+        places[places < 0] = np.arange(len(self._known_ids), len(ids))
+        self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        self._uses = np.append(self._uses, np.zeros(len(new_words), np.int32))
+        self._uses[places] += 1
+        self._forget_rare_words()
+        return Ragged.of_arrow(ids.take(places))
+
+    def _forget_rare_words(self) -> None:
+        while self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            is_kept = self._uses > self._uses.min()
+            self._known_words, self._known_ids = self._known_words.filter(is_kept), self._known_ids.filter(is_kept)
+            self._uses = self._uses[is_kept]
+
+    def _encode_joined(self, words: Sequence[str]) -> Ragged:
+        """One text of many words, cut again at the id of a divider, is encoded faster than each alone."""
+        ids = self._encode_each([f" {_DIVIDER} ".join([*words, ""])]).values
+        ends = np.flatnonzero(ids == self._divider[0]) if len(self._divider) == 1 else ()
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return Ragged.of_lengths(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+    def _encode_each(self, texts: Sequence[str]) -> Ragged:
+        rows = [
+            np.array(encoding.ids, np.uint32)
             for some in batched(texts, _TEXTS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
-
-
-def _unpack(packed: list[bytes]) -> Ragged:
-    return Ragged.of_lengths(np.frombuffer(b"".join(packed), np.uint32), np.fromiter(map(len, packed), np.int64) // 4)
-
-
-@lru_cache(maxsize=1)
-def _encoder_of(vocabulary: Vocabulary) -> _Encoder:
-    return _Encoder(vocabulary.definition.value)
+        return Ragged.of_rows(rows, np.uint32)

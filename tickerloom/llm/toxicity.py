@@ -48,6 +48,8 @@ _MIN_G_STATISTIC = 10.8
 
 # Zstandard stores a block raw unless it shrinks clearly, which would hide a single match.
 _COMPRESSIBLE_TAIL = bytes(64)
+# Codes and windows take some twenty times the room of their text.
+_SLICE_BYTES = 1 << 20
 _RIDGE = 0.02
 _PHRASE_TERMS = 20
 _SKETCH_PHRASES = 16
@@ -77,7 +79,7 @@ class ToxicityModel:
     min_gain: int
     weights: tuple[float, float, float]
 
-    def judge(self, texts: pa.Array) -> dict[str, np.ndarray]:
+    def assess(self, texts: pa.Array) -> dict[str, np.ndarray]:
         gains = self.dictionaries.window_gains(texts)
         flagged = np.bincount(gains.owners[gains.values >= self.min_gain], minlength=len(gains))
         score = _sigmoid(_features(np.log1p(flagged), np.log1p(gains.lengths)) @ self.weights)
@@ -94,15 +96,15 @@ def train_toxicity_model(
     labelled documents. Null labels are ignored, and conflicting ones count as toxic. Without labels,
     every text scores 0.5.
     """
-    verdicts = materialize(
+    classes = materialize(
         labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic")
         .where("toxic IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(identified_texts(docs), "doc_id", "left_semi")
     )
-    dictionaries = _train_dictionaries(_sample(identified_texts(docs), verdicts, sample_rows, sample_bytes))
-    labelled = spread(identified_texts(docs)).join(broadcast_if_small(verdicts), "doc_id")
+    dictionaries = _train_dictionaries(_sample(identified_texts(docs), classes, sample_rows, sample_bytes))
+    labelled = spread(identified_texts(docs)).join(broadcast_if_small(classes), "doc_id")
     gains = materialize(map_batches(labelled, partial(_measure, dictionaries), "toxic int, gains array<int>"))
     min_gain = _calibrate_threshold(gains)
     return ToxicityModel(dictionaries, min_gain, _calibrate_curve(gains, min_gain))
@@ -116,17 +118,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"]} | model.judge(batch["text"]))
+        for batch in text_slices(batches, _SLICE_BYTES):
+            yield pa.record_batch({"doc_id": batch["doc_id"]} | model.assess(batch["text"]))
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     return map_batches(texts, score, "doc_id long, score double, n_windows long, toxic_windows long")
 
 
-def _sample(texts: DataFrame, verdicts: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def _sample(texts: DataFrame, classes: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """The first texts of each class in the order of a hash, as far as both bounds allow."""
     order = [F.xxhash64("doc_id"), "doc_id"]
-    ordinary, toxic = (verdicts.where(F.col("toxic") == label).orderBy(*order).limit(max_rows) for label in (0, 1))
+    ordinary, toxic = (classes.where(F.col("toxic") == label).orderBy(*order).limit(max_rows) for label in (0, 1))
     drawn = texts.where(F.octet_length("text") <= max_bytes).join(F.broadcast(ordinary.union(toxic)), "doc_id")
     so_far = Window.partitionBy("toxic").orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, 0)
     bounded = drawn.withColumn("bytes", F.sum(F.octet_length("text") + 1).over(so_far))
@@ -161,7 +163,7 @@ def _independent_texts(sample: pa.Table) -> tuple[Ragged, np.ndarray]:
     Near copies of one toxic text would make all its harmless words look toxic.
     """
     term_sets, labels, seen = [], [], set()
-    for batch in text_slices(sample.to_batches(), 1 << 20):
+    for batch in text_slices(sample.to_batches(), _SLICE_BYTES):
         terms = words_with_stems(batch["text"], STEM_LETTERS)
         for own, phrases, label in zip(terms, shingles(terms, _PHRASE_TERMS), batch["toxic"].to_pylist()):
             sketch = set(np.unique(phrases)[:_SKETCH_PHRASES].tolist())
@@ -173,7 +175,7 @@ def _independent_texts(sample: pa.Table) -> tuple[Ragged, np.ndarray]:
 
 
 def _measure(dictionaries: Dictionaries, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _SLICE_BYTES):
         gains = dictionaries.window_gains(batch["text"])
         yield pa.record_batch({"toxic": batch["toxic"], "gains": gains.to_arrow(np.int32)})
 
