@@ -56,12 +56,15 @@ def test_every_link_is_counted_once_however_poor_the_token_order(spark, similari
 
 
 def test_a_crowd_of_near_copies_is_connected_without_comparing_its_members(spark, monkeypatch):
-    opened, open_groups = [], jaccard_join._open_groups
-    monkeypatch.setattr(jaccard_join, "_open_groups", lambda *args: opened.append(open_groups(*args)) or opened[0])
-    text = prose(1, 300)
-    docs = documents(spark, [(number, edited(text, number, 1)) for number in range(500)])
-    assert {row[2] for row in tuples_of(jaccard_components(docs, block_tokens=5000))} == {0}
-    assert opened[0].isEmpty()
+    planned, plan_visits = [], jaccard_join._plan_visits
+    monkeypatch.setattr(jaccard_join, "_plan_visits", lambda *args: planned.extend(plan_visits(*args)) or planned)
+    words = prose(1, 360).split()
+    # Excerpts that start far apart do not link, so no one member connects the crowd.
+    excerpts = [" ".join(words[number % 60 :][:300]) for number in range(1500)]
+    docs = documents(spark, [(number, f"{text} {number}") for number, text in enumerate(excerpts)])
+    assert {row[2] for row in tuples_of(jaccard_components(docs))} == {0}
+    visits, _ = planned
+    assert visits.isEmpty()
 
 
 def test_rows_that_share_an_id_are_one_node(spark):

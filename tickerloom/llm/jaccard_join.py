@@ -10,8 +10,8 @@ unopened. The bound is taken twice:
    document compared with its members, as one matrix product.
 
 Crowds of copies cost linear work. Equal sets take part through one representative. A large group is
-cut into blocks and first opened at its most central member; the documents that link to that one are
-connected already, and are not compared with each other.
+first opened at a core of its most central members, and the documents that this connects are not
+compared with each other. Whatever is left meets the group block by block, so no link is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,6 +31,7 @@ from tickerloom.llm.shingle_sets import COUNTER_BITS, Similarity, digests_of, pr
 from tickerloom.operators.components import connected_components, local_roots
 from tickerloom.operators.keyed import dedupe_by_key
 from tickerloom.operators.partitioning import broadcast_if_small, lookup_join, salted_join, spread
+from tickerloom.operators.ranking import top_k
 from tickerloom.runtime import materialize
 from tickerloom.workers import map_batches
 
@@ -37,7 +39,10 @@ BLOCK_TOKENS = 1 << 19
 
 # Every document weighs at least this share of a block, which bounds the pairs of two blocks.
 _MAX_BLOCK_DOCUMENTS = 1024
+# A core is this part of a block. So is the smallest group that gets one, and the smallest crowd.
+_CORES_PER_BLOCK = 4
 _COLUMNS_AT_ONCE = 4096
+_SET = ["doc_id", "digest"]
 _LINKS = pa.schema(dict.fromkeys(["node", "root", "partners"], pa.int64()))
 
 
@@ -72,11 +77,12 @@ def jaccard_components(
 
     candidates = materialize(_qualifying_groups(profiles.where("doc_id = node AND size > 0"), similarity))
     sets = materialize(_whole_sets(texts, candidates, similarity, block_tokens))
-    no_hubs = sets.selectExpr("doc_id", "doc_id AS hub").limit(0)
-    hubs = materialize(no_hubs if count_links else _links_to_hubs(sets, candidates, similarity, block_tokens))
-    linked = materialize(_open_groups(sets, candidates, hubs, similarity, block_tokens))
+    no_crowds = sets.selectExpr("doc_id", "doc_id AS crowd").limit(0)
+    crowds = materialize(no_crowds if count_links else _find_crowds(sets, candidates, similarity, block_tokens))
+    visits, members = _plan_visits(sets, candidates, crowds, block_tokens)
+    linked = materialize(_open_blocks(sets, visits, members, similarity, block_tokens))
 
-    roots = connected_components(linked.select("node", "root").union(hubs))
+    roots = connected_components(linked.select("node", "root").union(crowds))
     result = lookup_join(profiles, roots, ["node"], "left", salt_by=["doc_id"])
     columns = ["doc_id", "size AS n_shingles", "coalesce(root, node) AS component_id"]
     if count_links:
@@ -87,8 +93,12 @@ def jaccard_components(
 
 
 def _qualifying_groups(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document with every ``target`` group, its own included, that the matrix cannot rule out."""
-    postings = profiles.select("doc_id", F.explode("leading").alias("token"))
+    """Each document with every ``target`` group, its own included, that the matrix cannot rule out.
+
+    The group must hold enough of its leading tokens. Those before the first that it holds are in no
+    overlap, and the rest must still suffice for a link with the group's smallest set.
+    """
+    postings = profiles.select("doc_id", F.posexplode("leading").alias("place", "token"))
     shared_tokens = materialize(postings.groupBy("token").count().where("count > 1").select("token"))
     facts = ["doc_id", "digest", "size", "copies", "group", "needed"]
     # Both sides are stored, so adaptive execution can split the partition of a hot token.
@@ -104,8 +114,9 @@ def _qualifying_groups(profiles: DataFrame, similarity: Similarity) -> DataFrame
         .where("only_holder IS DISTINCT FROM doc_id")
         .where((percent * F.col("least_size") <= 100 * size) & (percent * size <= 100 * F.col("most_size")))
         .groupBy(*facts, "target")
-        .agg(F.count("*").alias("overlap"))
+        .agg(F.expr("count(*) AS overlap"), F.expr("max(size - place) AS reach"), F.expr("min(least_size) AS least"))
         .where("overlap >= needed")
+        .where(similarity.links(F.col("reach"), size, F.col("least")))
     )
 
 
@@ -124,66 +135,74 @@ def _whole_sets(texts: DataFrame, candidates: DataFrame, similarity: Similarity,
 
     joined = texts.join(broadcast_if_small(wanted), "doc_id")
     sets = map_batches(joined, tokenize, f"{joined.drop('text').schema.toDDL()}, tokens array<long>")
-    return dedupe_by_key(sets, ["doc_id", "digest"], ["size"], "first")
-
-
-def _links_to_hubs(sets: DataFrame, candidates: DataFrame, similarity: Similarity, block_tokens: int) -> DataFrame:
-    """The documents that link with the most central member, or ``hub``, of their largest target group."""
-    large_groups = (
-        sets.groupBy(F.col("group").alias("target"))
-        .agg(F.sum("weight").alias("total"), F.expr("min_by(doc_id, struct(-centrality, doc_id)) AS hub"))
-        .where(F.col("total") > block_tokens)
-    )
-    asked = candidates.select("doc_id", "target").join(broadcast_if_small(large_groups), "target")
-    asked = materialize(asked.groupBy("doc_id").agg(F.expr("max_by(hub, struct(total, hub)) AS hub")))
-    hub_sets = sets.selectExpr("doc_id AS hub", "size AS hub_size", "tokens AS hub_tokens")
-    hub_sets = hub_sets.join(broadcast_if_small(asked.select("hub").distinct()), "hub")
-    pairs = lookup_join(sets.join(broadcast_if_small(asked), "doc_id"), hub_sets, ["hub"], salt_by=["doc_id"])
-    overlap = F.size(F.array_intersect("tokens", "hub_tokens")).cast("long")
-    return pairs.where(similarity.links(overlap, F.col("size"), F.col("hub_size"))).select("doc_id", "hub").distinct()
-
-
-def _open_groups(
-    sets: DataFrame, candidates: DataFrame, hubs: DataFrame, similarity: Similarity, block_tokens: int
-) -> DataFrame:
-    """Send documents to the blocks of their target groups, and return the links found there.
-
-    A group is cut into sections by hub, and those into blocks. Of two linked documents each qualifies
+    return dedupe_by_key(sets, _SET, ["size"], "first")
+
+
+def _find_crowds(sets: DataFrame, candidates: DataFrame, similarity: Similarity, block_tokens: int) -> DataFrame:
+    """The documents that the cores of large groups connect in numbers, each with its ``crowd``'s smallest id."""
+    core_weight = block_tokens // _CORES_PER_BLOCK
+    totals = sets.groupBy(F.col("group").alias("block")).agg(F.sum("weight").alias("total"))
+    large = materialize(totals.where(F.col("total") > core_weight))
+    if large.isEmpty():
+        return large.toDF("doc_id", "crowd")
+    large, weights = broadcast_if_small(large), sets.select(*_SET, "weight")
+
+    in_large = sets.select(*_SET, "weight", "centrality", F.col("group").alias("block")).join(large, "block")
+    most = _MAX_BLOCK_DOCUMENTS // _CORES_PER_BLOCK
+    central = top_k(in_large, ["block"], [F.desc("centrality"), *_SET], most, "rank")
+    before = F.sum("weight").over(Window.partitionBy("block").orderBy("rank")) - F.col("weight")
+    cores = central.withColumn("before", before).where(F.col("before") < core_weight)
+    asking = candidates.join(large, F.expr("target = block")).groupBy(*_SET)
+    visits = materialize(asking.agg(F.expr("max_by(block, struct(total, block)) AS block")).join(weights, _SET))
+
+    linked = _open_blocks(sets, visits, cores, similarity, block_tokens).select("node", "root")
+    roots = connected_components(linked)
+    members = roots.selectExpr("explode(array(node, root)) AS doc_id", "root AS crowd").distinct()
+    crowds = members.join(weights, "doc_id").groupBy("crowd").agg(F.sum("weight").alias("total"))
+    crowds = materialize(crowds.where(F.col("total") > core_weight))
+    return lookup_join(members, crowds, ["crowd"], "left_semi", salt_by=["doc_id"]).select("doc_id", "crowd")
+
+
+def _plan_visits(
+    sets: DataFrame, candidates: DataFrame, crowds: DataFrame, block_tokens: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``block`` that each document must visit for each of its targets, and the one that it lies in.
+
+    A group is cut into sections by crowd, and those into blocks. Of two linked documents each qualifies
     for the other's group, so only the one from the smaller section travels.
     """
-    located = sets.select("doc_id", "digest", "group", "weight").join(hubs, "doc_id", "left")
-    located = located.withColumn("section", F.xxhash64("group", "hub"))
-    sections = located.groupBy("group", "hub", "section").agg(F.sum("weight").alias("total"))
+    located = sets.select(*_SET, "group", "weight").join(crowds, "doc_id", "left")
+    located = located.withColumn("section", F.xxhash64("group", "crowd"))
+    sections = located.groupBy("group", "crowd", "section").agg(F.sum("weight").alias("total"))
     sections = materialize(sections.withColumn("blocks", F.ceil(F.col("total") / block_tokens)))
-    sizes = sections.select("section", "total", "blocks")
-    homes = lookup_join(located, sizes, ["section"], salt_by=["doc_id"])
+    homes = lookup_join(located, sections.select("section", "total", "blocks"), ["section"], salt_by=["doc_id"])
     homes = materialize(homes.withColumn("home", F.xxhash64("section", F.pmod(F.xxhash64("doc_id"), "blocks"))))
 
-    theirs = sections.toDF("target", "their_hub", "their_section", "their_total", "their_blocks")
-    asking = candidates.select("doc_id", "digest", "target").join(homes, ["doc_id", "digest"])
-    visits = materialize(
-        lookup_join(asking, theirs, ["target"], salt_by=["doc_id"])
-        .where("nvl(hub != their_hub, true) AND total <= their_total")
+    theirs = sections.toDF("target", "their_crowd", "their_section", "their_total", "their_blocks")
+    visits = (
+        lookup_join(candidates.select(*_SET, "target").join(homes, _SET), theirs, ["target"], salt_by=["doc_id"])
+        .where("nvl(crowd != their_crowd, true) AND total <= their_total")
         .withColumn("number", F.expr("explode(sequence(0, their_blocks - 1))"))
         .withColumn("block", F.xxhash64("their_section", "number"))
         .where("total < their_total OR home <= block")
-        .select("doc_id", "digest", "weight", "block", F.expr("home = block AS is_member"))
     )
+    return materialize(visits.select(*_SET, "weight", "block")), homes.withColumnRenamed("home", "block")
+
+
+def _open_blocks(
+    sets: DataFrame, visits: DataFrame, members: DataFrame, similarity: Similarity, block_tokens: int
+) -> DataFrame:
+    """The links between the visitors and the members of each block. Many visitors come in shifts."""
     loads = materialize(visits.groupBy("block").agg(F.ceil(F.sum("weight") / block_tokens).alias("shifts")))
-    visitors = lookup_join(visits, loads, ["block"], salt_by=["doc_id"]).select(
-        "doc_id", "digest", "block", F.pmod(F.xxhash64("block", "doc_id"), "shifts").alias("shift"), "is_member"
-    )
-    members = (
-        homes.withColumnRenamed("home", "block")
-        .join(loads, "block")
-        .selectExpr("doc_id", "digest", "block", "explode(sequence(0, shifts - 1)) AS shift")
-    )
+    own_shift = F.pmod(F.xxhash64("block", "doc_id"), "shifts").alias("shift")
+    visiting = lookup_join(visits, loads, ["block"], salt_by=["doc_id"]).select(*_SET, "block", own_shift)
+    hosting = members.join(loads, "block").selectExpr(*_SET, "block", "explode(sequence(0, shifts - 1)) AS shift")
 
-    def open_block(visiting: pa.Table, own: pa.Table) -> pa.Table:
-        return _compare(visiting, own, similarity)
+    def open_block(visitors: pa.Table, own: pa.Table) -> pa.Table:
+        return _compare(visitors, own, similarity)
 
-    contents = sets.select("doc_id", "digest", "copies", "tokens")
-    left, right = (side.join(contents, ["doc_id", "digest"]).groupBy("block", "shift") for side in (visitors, members))
+    contents = sets.select(*_SET, "copies", "tokens")
+    left, right = (side.join(contents, _SET).groupBy("block", "shift") for side in (visiting, hosting))
     return left.cogroup(right).applyInArrow(open_block, from_arrow_schema(_LINKS))
 
 
@@ -194,13 +213,13 @@ def _compare(visitors: pa.Table, members: pa.Table, similarity: Similarity) -> p
     visiting, own = Ragged.of_arrow(visitors["tokens"]), Ragged.of_arrow(members["tokens"])
     union, own_columns, holders = np.unique(own.values, return_inverse=True, return_counts=True)
     columns = np.minimum(np.searchsorted(union, visiting.values), len(union) - 1)
-    is_member, rows = visitors["is_member"].to_numpy(), visiting.owners
+    visitor_ids, member_ids = visitors["doc_id"].to_numpy(), members["doc_id"].to_numpy()
+    is_member, rows = pc.is_in(visitors["digest"], members["digest"]).to_numpy(), visiting.owners
     in_union = (union[columns] == visiting.values) & (holders[columns] > is_member[rows])
     bound = np.bincount(rows[in_union], minlength=len(visiting))
     counts = in_union & similarity.links(bound, visiting.lengths, bound)[rows]
     overlaps = _product((rows[counts], columns[counts]), (own.owners, own_columns), (len(visiting), len(own)))
 
-    visitor_ids, member_ids = visitors["doc_id"].to_numpy(), members["doc_id"].to_numpy()
     is_new = np.where(is_member[:, None], visitor_ids[:, None] < member_ids, visitor_ids[:, None] != member_ids)
     is_linked = is_new & similarity.links(overlaps, visiting.lengths[:, None], own.lengths)
     nodes, number = np.unique(np.concatenate([visitor_ids, member_ids]), return_inverse=True)
