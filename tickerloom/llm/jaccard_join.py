@@ -76,7 +76,7 @@ def jaccard_components(
     profiles = profiles.withColumns({"node": F.coalesce("node", "doc_id"), "copies": F.coalesce("n", F.lit(1))})
 
     candidates = materialize(_qualifying_groups(profiles.where("doc_id = node AND size > 0"), similarity))
-    sets = materialize(_whole_sets(texts, candidates, similarity, block_tokens))
+    sets = _whole_sets(texts, candidates, similarity, block_tokens)
     no_crowds = sets.selectExpr("doc_id", "doc_id AS crowd").limit(0)
     crowds = materialize(no_crowds if count_links else _find_crowds(sets, candidates, similarity, block_tokens))
     visits, members = _plan_visits(sets, candidates, crowds, block_tokens)
@@ -100,9 +100,9 @@ def _qualifying_groups(profiles: DataFrame, similarity: Similarity) -> DataFrame
     """
     postings = profiles.select("doc_id", F.posexplode("leading").alias("place", "token"))
     shared_tokens = materialize(postings.groupBy("token").count().where("count > 1").select("token"))
-    facts = ["doc_id", "digest", "size", "copies", "group", "needed"]
     # Both sides are stored, so adaptive execution can split the partition of a hot token.
-    entries = materialize(postings.join(shared_tokens, "token", "left_semi").join(profiles.select(*facts), "doc_id"))
+    shared = postings.join(shared_tokens, "token", "left_semi")
+    entries = materialize(shared.join(profiles.select("doc_id", "size", "needed", "group"), "doc_id"))
     matrix = entries.groupBy("token", F.col("group").alias("target")).agg(
         F.expr("IF(min(doc_id) = max(doc_id), min(doc_id), NULL) AS only_holder"),
         F.min("size").alias("least_size"),
@@ -113,10 +113,11 @@ def _qualifying_groups(profiles: DataFrame, similarity: Similarity) -> DataFrame
         salted_join(entries, matrix, ["token"], salt_by=["doc_id"])
         .where("only_holder IS DISTINCT FROM doc_id")
         .where((percent * F.col("least_size") <= 100 * size) & (percent * size <= 100 * F.col("most_size")))
-        .groupBy(*facts, "target")
+        .groupBy("doc_id", "size", "needed", "target")
         .agg(F.expr("count(*) AS overlap"), F.expr("max(size - place) AS reach"), F.expr("min(least_size) AS least"))
         .where("overlap >= needed")
         .where(similarity.links(F.col("reach"), size, F.col("least")))
+        .join(profiles.select(*_SET, "size", "copies", "group").distinct(), ["doc_id", "size"])
     )
 
 
@@ -134,8 +135,9 @@ def _whole_sets(texts: DataFrame, candidates: DataFrame, similarity: Similarity,
             yield batch.drop_columns("text").append_column("tokens", sets.to_arrow()).filter(pa.array(is_own))
 
     joined = texts.join(broadcast_if_small(wanted), "doc_id")
-    sets = map_batches(joined, tokenize, f"{joined.drop('text').schema.toDDL()}, tokens array<long>")
-    return dedupe_by_key(sets, _SET, ["size"], "first")
+    sets = materialize(map_batches(joined, tokenize, f"{joined.drop('text').schema.toDDL()}, tokens array<long>"))
+    has_repeated_rows = sets.count() > wanted.count()
+    return materialize(dedupe_by_key(sets, _SET, ["size"], "first")) if has_repeated_rows else sets
 
 
 def _find_crowds(sets: DataFrame, candidates: DataFrame, similarity: Similarity, block_tokens: int) -> DataFrame:
@@ -202,7 +204,8 @@ def _open_blocks(
         return _compare(visitors, own, similarity)
 
     contents = sets.select(*_SET, "copies", "tokens")
-    left, right = (side.join(contents, _SET).groupBy("block", "shift") for side in (visiting, hosting))
+    placed = (contents.join(broadcast_if_small(materialize(side)), _SET) for side in (visiting, hosting))
+    left, right = (rows.toDF(*rows.columns).groupBy("block", "shift") for rows in placed)
     return left.cogroup(right).applyInArrow(open_block, from_arrow_schema(_LINKS))
 
 

@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
@@ -83,12 +84,12 @@ def _token_counts(texts: DataFrame, similarity: Similarity, counter_bits: int) -
         for batch in text_slices(batches):
             np.add.at(counts, similarity.sets_of(batch["text"]).values & (counters - 1), np.uint32(1))
         if counts.any():
-            slices = [_clipped(some).tobytes() for some in counts.reshape(_COUNTER_SLICES, -1)]
+            slices = [zstandard.compress(_clipped(some), 1) for some in counts.reshape(_COUNTER_SLICES, -1)]
             yield pa.record_batch({"slice": np.arange(_COUNTER_SLICES), "counts": slices})
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = (np.frombuffer(some, np.uint16) for batch in batches for some in batch["counts"].to_pylist())
-        total = sum(own, np.int64(0)).astype(np.float32)
+        own = (zstandard.decompress(some) for batch in batches for some in batch["counts"].to_pylist())
+        total = sum((np.frombuffer(some, np.uint16) for some in own), np.int64(0)).astype(np.float32)
         yield pa.record_batch({"slice": [key[0].as_py()], "counts": [total.tobytes()]})
 
     schema = "slice long, counts binary"
