@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import MAXYEAR, MINYEAR
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,17 +56,20 @@ def explicit_periods(requests: DataFrame) -> DataFrame:
     return periods.withColumn("reason", reason)
 
 
-def bars_in_periods(periods: DataFrame, prices: DataFrame) -> DataFrame:
+def bars_in_periods(periods: DataFrame, prices: DataFrame, years: tuple[int, int] = (MINYEAR, MAXYEAR)) -> DataFrame:
     """Each accepted period with ``bars``, the list of its ticker's bars in date order.
 
     Periods are first widened to whole calendar years, which leaves a ticker only a few distinct
     spans however often it is asked about. Each span gets its bars once, as a list of at most 366 a
     year, and each request then cuts its period from that list. The answers are never shuffled.
+
+    Args:
+        years: The first and last year in which any bar lies. Spans are kept within them.
     """
     span = ["ticker", "first_year", "last_year"]
-    wanted = periods.where("reason IS NULL").selectExpr(
-        *PERIOD_COLUMNS, "year(from_date) AS first_year", "year(to_date) AS last_year"
-    )
+    first, last = (f"least(greatest(year({day}), {years[0]}), {years[1]})" for day in ("from_date", "to_date"))
+    accepted = periods.where("reason IS NULL")
+    wanted = accepted.selectExpr(*PERIOD_COLUMNS, f"{first} AS first_year", f"{last} AS last_year")
     span_bars = (
         bars_spanning(prices, wanted.select("from_date", "to_date"))
         .repartition("ticker")
@@ -83,8 +88,10 @@ def bars_between(
     periods: DataFrame, prices: DataFrame, limit: int = MAX_BARS_PER_REQUEST
 ) -> DataFrame:
     """One numbered row per accepted period and each of its earliest ``limit`` bars."""
+    # Users can type any years, and each distinct span would meet all bars of its ticker.
+    years = prices.selectExpr("nvl(year(min(trade_date)), 0)", "nvl(year(max(trade_date)), 0)").first()
     return (
-        bars_in_periods(periods, prices)
+        bars_in_periods(periods, prices, years)
         .select(
             "request_id",
             "ticker",
