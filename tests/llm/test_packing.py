@@ -1,12 +1,14 @@
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, ids_crc32, prose, stored, with_clashing_columns
 from tests.support import frame, rows_of, tuples_of
-from tickerloom.llm import queries
+from tickerloom.llm import packing, queries
+from tickerloom.llm.frames import with_total_before
 from tickerloom.llm.packing import Limits, assemble, document_pieces, example_pieces, pack, place_by_dot_product
 
 EXAMPLES = "doc_id long, input_ids array<int>, loss_mask array<boolean>"
@@ -61,6 +63,15 @@ def test_odd_documents_are_packed_alike_however_they_are_partitioned(spark, voca
     assert tuples_of(first) == tuples_of(second)
 
 
+def test_the_copies_of_a_repeated_row_are_shared_out_among_the_pools(spark, vocabulary, plain_ids, monkeypatch):
+    rows = [(0, "again")] * 503 + [(n, prose(n, 3)) for n in range(1, 400)]
+    monkeypatch.setattr(packing, "with_total_before", numbering := Mock(wraps=with_total_before))
+    placements = rows_of(pack(document_pieces(documents(spark, rows), vocabulary, 2), pool_pieces=50))
+    checked_sequences(placements, Limits())
+    assert_every_id_is_placed_once(placements, rows, plain_ids, Limits())
+    assert max(tuples_of(numbering.call_args.args[0].groupBy("pool").count(), "count")) < (100,)
+
+
 def test_instruction_examples_are_rebuilt_from_sequences_that_meet_all_limits(spark):
     chance, limits = random.Random(5), Limits(tokens=64, segments=5, loss_tokens=24)
     examples = {}

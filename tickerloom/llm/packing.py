@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.arrays import SLICE_BYTES, Ragged, bounded_runs, text_slices
 from tickerloom.llm.frames import identified_texts, with_total_before
 from tickerloom.llm.tokenizing import Vocabulary
-from tickerloom.operators.partitioning import spread
+from tickerloom.operators.partitioning import salted_join, spread
 from tickerloom.runtime import materialize
 from tickerloom.workers import map_batches, ship_library
 
@@ -97,20 +97,28 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_P
 
     A hash deals the pieces into pools of about ``pool_pieces``, which are packed independently. Each
     pool has the mix of sizes of the whole corpus, whatever its sources, and leaves only its last
-    sequences part empty. The result does not depend on how the input is partitioned.
+    sequences part empty. The copies of a repeated row are shared out among the pools. The result does
+    not depend on how the input is partitioned.
     """
-    sizes = materialize(pieces.select(*_PIECE_KEY, "doc_tokens"))
-    pools = max(-(-sizes.count() // pool_pieces), 1)
+    sizes = materialize(pieces.groupBy(*_PIECE_KEY, "doc_tokens").agg(F.count("*").alias("copies")))
+    pools = -(-(sizes.selectExpr("sum(copies)").first()[0] or 1) // pool_pieces)
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(name, "ascending") for name in pool.column_names])
+        pool = pool.drop_columns("copies").take(np.repeat(np.arange(len(pool)), pool["copies"]))
         demands = np.column_stack([pool["length"], np.ones(len(pool), np.int64), pool["loss_tokens"]])
         for name, column in zip(("sequence_id", "offset", "segment"), place_by_dot_product(demands, limits).T):
             pool = pool.append_column(name, pa.array(column))
         return pool
 
     ship_library(pieces.sparkSession)
-    pooled = sizes.withColumn("pool", F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(pools))).groupBy("pool")
+    shares = sizes.withColumn("share", F.expr(f"explode(sequence(0, least(copies, {pools}) - 1))"))
+    pooled = shares.select(
+        *_PIECE_KEY,
+        "doc_tokens",
+        ((F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(pools)) + F.col("share")) % pools).alias("pool"),
+        F.expr(f"(copies - share - 1) div {pools} + 1 AS copies"),
+    ).groupBy("pool")
     placed = pooled.applyInArrow(pack_pool, f"{_PIECES}, pool long, sequence_id long, offset long, segment long")
     numbered = with_total_before(materialize(placed), "pool", "IF(segment = 0, 1, 0)", "before")
     return numbered.withColumn("sequence_id", F.expr("sequence_id + before")).drop("pool", "before")
@@ -160,7 +168,7 @@ def assemble(placements: DataFrame, pieces: DataFrame, pad_id: int, limits: Limi
     contents = pieces.select(*_PIECE_KEY, "input_ids", "loss_mask").dropDuplicates(_PIECE_KEY)
     segments = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "input_ids", "loss_mask")))
     return (
-        placements.join(contents, _PIECE_KEY)
+        salted_join(placements, contents, _PIECE_KEY, salt_by=["sequence_id"])
         .groupBy("sequence_id")
         .agg(segments.alias("segments"))
         .select(
