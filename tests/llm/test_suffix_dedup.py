@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import Counter
 from os.path import commonprefix
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored
 from tests.support import rows_of, tuples_of
-from tickerloom.llm import queries
+from tickerloom.llm import queries, suffix_dedup
 from tickerloom.llm.minimizers import bytes_of, passages_of
 from tickerloom.llm.suffix_arrays import common_prefixes, shared_strings, suffix_array
 from tickerloom.llm.suffix_dedup import cut_repeats, without_repeats
@@ -89,6 +90,14 @@ def test_repeats_are_found_across_the_shards_of_hot_anchors(spark, scattered, le
     assert_cut_like_brute_force(spark, [*rows, (400, "Q")], length, 1500)
 
 
+def test_the_copies_of_a_repeated_row_do_not_pile_up_in_one_group(spark, monkeypatch):
+    known, nameless = prose(1, 60), prose(2, 60)
+    rows = [(1, known), (None, nameless)] * 300 + [(1, prose(3, 60)), (2, f"{known[:220]}|{nameless[-199:]}")]
+    monkeypatch.setattr(suffix_dedup, "_maximal_runs", merging := Mock(wraps=suffix_dedup._maximal_runs))
+    assert_cut_like_brute_force(spark, rows, 200, 20_000)
+    assert merging.call_args.args[0].count() < 300
+
+
 def test_cut_documents_keep_their_columns_and_whole_characters(spark):
     passage = prose(1, 60)
     docs = documents(spark, [(1, f"a {passage}é b"), (2, f"c-{passage}è d"), (3, passage), (4, None)])

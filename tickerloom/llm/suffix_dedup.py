@@ -108,7 +108,7 @@ def _cut(docs: DataFrame, min_bytes: int, shard_bytes: int, whole_characters: bo
 
 def _repeated_spans(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     """Byte spans that together cover exactly the repeated strings. They may overlap."""
-    listing = "row_id long, anchor array<long>, bytes array<int>, sightings array<short>"
+    listing = "row_id long, text_hash long, anchor array<long>, bytes array<int>, sightings array<short>"
     listed = materialize(map_batches(texts, partial(_list_anchors, min_bytes), listing))
     anchors = listed.selectExpr("row_id", "posexplode(arrays_zip(anchor, bytes, sightings)) AS (place, passage)")
     anchors = anchors.select("row_id", "place", "passage.*")
@@ -118,7 +118,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataF
     suspects = anchors.join(repeated, "anchor", "left_semi")
     places = materialize(suspects.groupBy("row_id").agg(F.collect_set("place").alias("places")))
     passages = map_batches(
-        texts.join(broadcast_if_small(places), "row_id"),
+        _at_most_twice(texts, listed).join(broadcast_if_small(places), "row_id"),
         partial(_cut_passages, min_bytes),
         "row_id long, text_hash long, start int, anchor long, passage binary",
     )
@@ -136,6 +136,19 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataF
     return findings.where("merge_part IS NULL").select(*_SPANS.names).union(across)
 
 
+def _at_most_twice(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Let two copies stand for a row that is repeated more often, since no hash could part its copies.
+
+    Two show every repeat that more would, and the spans found for a row apply to all its copies.
+    """
+    crowded = materialize(listed.where("size(anchor) > 0").groupBy(*_ROW).count().where("count > 2").select(*_ROW))
+    if crowded.isEmpty():
+        return texts
+    crowded = broadcast_if_small(crowded)
+    once = texts.join(crowded, _ROW, "left_semi").distinct()
+    return texts.join(crowded, _ROW, "left_anti").union(once).union(once)
+
+
 def _list_anchors(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         passages = passages_of(bytes_of(batch["text"]), min_bytes)
@@ -143,6 +156,7 @@ def _list_anchors(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch(
             {
                 "row_id": batch["row_id"],
+                "text_hash": batch["text_hash"],
                 "anchor": Ragged.of_lengths(passages.anchor, counts).to_arrow(),
                 "bytes": Ragged.of_lengths(passages.windows + min_bytes - 1, counts).to_arrow(np.int32),
                 "sightings": Ragged.of_lengths(passages.sightings, counts).to_arrow(np.int16),
