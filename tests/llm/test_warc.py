@@ -40,6 +40,18 @@ def archive(spark, tmp_path):
     return tmp_path
 
 
+def test_a_stopped_write_is_never_read_and_can_be_run_again(spark, tmp_path):
+    pages = frame(spark, PAGES, ROWS).repartition(4)
+    failing = pages.selectExpr("page_id", "IF(page_id = 51, raise_error('stopped'), url) AS url", "html")
+    with pytest.raises(Exception, match="stopped"):
+        write_archive(failing, str(tmp_path), at())
+    assert (tmp_path / "index").exists()
+    with pytest.raises(FileNotFoundError):
+        read_archive(spark, str(tmp_path))
+    write_archive(pages, str(tmp_path), at())
+    assert tuples_of(read_archive(spark, str(tmp_path)), *DESCRIPTION) == list(expected_records(ROWS))
+
+
 def test_odd_pages_come_back_with_their_payloads(spark, archive):
     records = read_archive(spark, str(archive))
     assert tuples_of(records, *DESCRIPTION) == list(expected_records(ROWS))
@@ -50,7 +62,7 @@ def test_odd_pages_come_back_with_their_payloads(spark, archive):
 
 
 def test_bundles_are_plain_zstandard_whose_seek_table_leads_to_each_indexed_record(spark, archive):
-    index = rows_of(spark.read.parquet(f"{archive}/index"))
+    index = rows_of(spark.read.parquet(f"{archive}/index/*"))
     assert len({row["file"] for row in index}) > 2 and max(row["frame"] for row in index) > 2
     for row in index:
         content = (archive / row["file"]).read_bytes()
@@ -64,7 +76,7 @@ def test_bundles_are_plain_zstandard_whose_seek_table_leads_to_each_indexed_reco
 
 
 def test_fetching_reads_only_the_frames_asked_for_and_damage_is_reported(spark, archive):
-    index = rows_of(spark.read.parquet(f"{archive}/index"))
+    index = rows_of(spark.read.parquet(f"{archive}/index/*"))
     wanted = next(row for row in index if row["frame"] > 0 and row["offset"] > 0 and row["page_id"] != 50)
     # The damage to the first frame is made up for the test.
     content = bytearray((archive / wanted["file"]).read_bytes())

@@ -2,7 +2,8 @@
 
 A file gets its final name only when it is complete, and is named after its content, so a task that
 runs again replaces it by its like. Readers never list the folder. They follow a manifest that Spark
-commits after all tasks have ended, so the leftovers of lost tasks do no harm.
+commits after all tasks have ended, so the leftovers of lost tasks do no harm. Each attempt at a manifest
+has a folder of its own, so a job that was stopped can simply be run again.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import uuid
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh3_128
 
 from tickerloom import files
@@ -23,12 +24,27 @@ class CorruptFileError(ValueError):
 
 def new_folder(spark: SparkSession, folder: str, manifest: str) -> str:
     """Make a folder for binary files, and return its full name. A finished one is never replaced."""
-    if files.exists(spark, f"{folder}/{manifest}/_SUCCESS"):
+    if _finished(spark, folder, manifest):
         raise FileExistsError(f"{folder} already holds a finished output")
     files.make_folder(spark, folder)
     return files.qualified(spark, folder)
 
 
+def write_manifest(rows: DataFrame, folder: str, manifest: str) -> None:
+    """Finish an output with the rows that describe its files."""
+    rows.write.parquet(f"{folder}/{manifest}/{uuid.uuid4().hex}")
+
+
+def read_manifest(spark: SparkSession, folder: str, manifest: str) -> DataFrame:
+    if not (finished := _finished(spark, folder, manifest)):
+        raise FileNotFoundError(f"{folder} holds no finished output")
+    return spark.read.parquet(finished[0])
+
+
+def _finished(spark: SparkSession, folder: str, manifest: str) -> list[str]:
+    return [mark.removesuffix("/_SUCCESS") for mark in files.glob(spark, f"{folder}/{manifest}/*/_SUCCESS")]
+
+
 def write_file(folder: str, suffix: str, chunks: Iterable[bytes]) -> str:
     """Stream chunks into a new file of the folder, and return the file's name."""
     file_system, path = files.in_task(folder)

@@ -88,7 +88,7 @@ def write_token_store(
     written = materialize(map_batches(ordered, write, _WRITTEN_FILES))
     placed = with_total_before(written, "task", "n_tokens", "before")
     manifest = placed.withColumns({"start": F.expr("start + before"), "vocabulary": F.lit(vocabulary.digest)})
-    manifest.drop("task", "before").write.parquet(f"{folder}/{MANIFEST}")
+    storage.write_manifest(manifest.drop("task", "before"), folder, MANIFEST)
 
 
 def read_token_store(spark: SparkSession, folder: str, doc_ids: tuple[int, int] | None = None) -> DataFrame:
@@ -97,7 +97,7 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: tuple[int, int]
     Returns per document ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and
     ``ids`` (little-endian unsigned 32-bit integers). Any damage raises ``CorruptFileError``.
     """
-    manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
+    manifest = storage.read_manifest(spark, folder, MANIFEST)
     if doc_ids:
         manifest = manifest.where((F.col("last_doc_id") >= doc_ids[0]) & (F.col("first_doc_id") <= doc_ids[1]))
     blocks = manifest.selectExpr("file", "start", "explode(sequence(0, n_blocks - 1)) AS block")

@@ -110,8 +110,7 @@ def write_archive(
             yield _write_bundle(chain([first], records), folder, bundling)
 
     wanted = marked.select("page_id", "url", F.col("text").cast("binary"), "original")
-    index = map_batches(wanted, write, from_arrow_schema(_INDEX_ROWS))
-    index.write.parquet(f"{folder}/{INDEX}")
+    storage.write_manifest(map_batches(wanted, write, from_arrow_schema(_INDEX_ROWS)), folder, INDEX)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +120,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     ``refers_to_record``, ``page_id``, ``payload_bytes``, ``refers_to`` (a page id) and ``payload``.
     A revisit has the size and digest of its full payload, but a null ``payload``.
     """
-    frames = spark.read.parquet(f"{folder}/{INDEX}").where("offset = 0")
+    frames = storage.read_manifest(spark, folder, INDEX).where("offset = 0")
     return _read_ranges(frames.withColumn("length", F.lit(None).cast("long")), folder)
 
 
@@ -131,7 +130,7 @@ def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
     Only the frames with those records are read, each once. Unknown identifiers give no row.
     """
     key = "record_id" if "record_id" in wanted.columns else "page_id"
-    index = wanted.sparkSession.read.parquet(f"{folder}/{INDEX}")
+    index = storage.read_manifest(wanted.sparkSession, folder, INDEX)
     return _read_ranges(materialize(index.join(wanted.select(key), key, "left_semi")), folder)
 
 
