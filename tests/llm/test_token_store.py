@@ -6,15 +6,18 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.corpora import ODD_TEXTS, documents, ids_crc32, prose, stored
 from tests.support import tuples_of
 from tickerloom.llm import queries, rans, tokenizing
+from tickerloom.llm.plain_encoding import PlainEncoder
 from tickerloom.llm.storage import CorruptFileError
 from tickerloom.llm.token_store import read_token_store, write_token_store
 from tickerloom.llm.tokenizing import Vocabulary
 
+WORD_PARTS = [*" .,;:!?'-^7sJIİΣßЖé×\u030c\u0307\u037e\u00a0", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 def expected_stream(rows, plain_ids):
     start = 0
@@ -35,6 +38,36 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(vocabulary, plain
     assert [row.tolist() for row in encoded] == [plain_ids(text) for text in [*texts, *ODD_TEXTS]]
 
 
+@settings(deadline=None, max_examples=500)
+@given(texts=st.lists(st.lists(st.sampled_from(WORD_PARTS)).map("".join)))
+def test_case_and_marks_around_plain_words_keep_their_ids(vocabulary, plain_ids, texts):
+    encoded = vocabulary.encode(pa.array(["skipped", *texts], pa.string())[1:])
+    assert [row.tolist() for row in encoded] == [plain_ids(text) for text in texts]
+
+
+def test_the_default_tokenizer_allows_the_shortcut_for_plain_words(vocabulary):
+    assert PlainEncoder(Tokenizer.from_str(vocabulary.definition.value)).is_exact()
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: tokenizer.add_tokens(["e.g."]),
+        lambda tokenizer: tokenizer.add_tokens(["ing"]),
+    ],
+    ids=["keeps case", "keeps marks on words", "added token with marks", "added token of letters"],
+)
+def test_a_tokenizer_that_treats_plain_words_otherwise_keeps_its_ids(spark, tmp_path, change):
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)))
+    change(tokenizer)
+    tokenizer.save(str(tmp_path / "changed.json"))
+    text = "Singing, e.g. IN the rain!"
+    encoded = Vocabulary.from_file(spark, tmp_path / "changed.json").encode(pa.array([text]))
+    assert encoded.values.tolist() == tokenizer.encode(text).ids
+
+
 def test_ids_stay_right_while_remembered_words_make_room(vocabulary, plain_ids, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 5000)
     for seed in range(20):

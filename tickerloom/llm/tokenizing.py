@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tickerloom.llm.arrays import Ragged
+from tickerloom.llm.plain_encoding import PlainEncoder, in_lower_case, is_plain, with_marks_apart
 from tickerloom.llm.words import map_words
 from tickerloom.operators.partitioning import MAX_BROADCAST_BYTES
 from tickerloom.workers import kept_while_used
@@ -70,8 +71,12 @@ class _Encoder:
         probe = " ".join([_SPACING_PROBE, *added])
         self._by_word = np.array_equal(self._encode_each([probe]).values, self._encode_each(probe.split()).values)
         self._divider = self._encode_each([_DIVIDER]).values
+        self._plain = PlainEncoder(self._tokenizer)
+        self._by_plain_word = self._by_word and self._plain.is_exact()
 
     def encode(self, texts: pa.Array) -> Ragged:
+        if self._by_plain_word:
+            return map_words(with_marks_apart(texts), lambda words: self._encode_words(in_lower_case(words)))
         if self._by_word:
             return map_words(texts, self._encode_words)
         return self._encode_each(texts.fill_null("").to_pylist())
@@ -79,12 +84,17 @@ class _Encoder:
     def _encode_words(self, distinct: pa.Array) -> Ragged:
         distinct = distinct.cast(pa.large_string())
         places = pc.index_in(distinct, self._known_words).fill_null(-1).to_numpy().copy()
-        new_words = distinct.filter(places < 0)
-        runs = batched(new_words.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL)
-        ids = pa.concat_arrays([self._known_ids, *(self._encode_joined(words).to_arrow() for words in runs)])
-        places[places < 0] = np.arange(len(self._known_ids), len(ids))
-        self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
-        self._uses = np.append(self._uses, np.zeros(len(new_words), np.int32))
+        new = np.flatnonzero(places < 0)
+        plain = self._by_plain_word & is_plain(distinct.take(new))
+        new_ids = (
+            encode(words).to_arrow()
+            for encode, some in ((self._plain.encode, new[plain]), (self._encode_joined, new[~plain]))
+            for words in batched(distinct.take(some).to_numpy(zero_copy_only=False), _TEXTS_PER_CALL)
+        )
+        ids, new = pa.concat_arrays([self._known_ids, *new_ids]), np.concatenate([new[plain], new[~plain]])
+        places[new] = np.arange(len(self._known_ids), len(ids))
+        self._known_words, self._known_ids = pa.concat_arrays([self._known_words, distinct.take(new)]), ids
+        self._uses = np.append(self._uses, np.zeros(len(new), np.int32))
         self._uses[places] += 1
         self._forget_rare_words()
         return Ragged.of_arrow(ids.take(places))
