@@ -1,4 +1,4 @@
-"""The tokenizer that the tests share, both as the library's handle and as the plain original."""
+"""The tokenizer that the tests share, as the library's handle and as the plain original, and their plans."""
 
 import os
 from collections.abc import Callable
@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from tickerloom.llm.queries import TOKENIZER_FILE, default_vocabulary
 from tickerloom.llm.tokenizing import Vocabulary
+from tickerloom.operators import partitioning
 
 
 @pytest.fixture(scope="session")
@@ -20,3 +21,11 @@ def vocabulary(spark) -> Vocabulary:
 def plain_ids() -> Callable[[str | None], list[int]]:
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture(params=["broadcasts", "shuffles"])
+def either_plan(request, monkeypatch) -> None:
+    """Run a test a second time by the plans for a large corpus, where no measured table fits a broadcast."""
+    if request.param == "shuffles":
+        request.getfixturevalue("scattered")
+        monkeypatch.setattr(partitioning, "fits_broadcast", lambda *_: False)

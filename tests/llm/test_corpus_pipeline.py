@@ -25,6 +25,7 @@ def tables(spark, tmp_path):
     return str(tmp_path)
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_each_stage_removes_what_was_planted_for_it_and_a_rerun_resumes(spark, tables, plain_ids, monkeypatch):
     packed = tuples_of(corpus_pipeline.run(spark, tables, f"{tables}/out"), "doc_id", "ids_crc32")
 
