@@ -1,10 +1,12 @@
 import math
 import re
+from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, documents, prose, stored, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, stored, with_clashing_columns
 from tests.support import frame, tuples_of
 from tickerloom.llm import queries
 from tickerloom.llm.decontamination import Matching, find_leaks
@@ -54,10 +56,42 @@ def test_edited_items_are_leaks_down_to_the_threshold(spark):
     rows = [(number, " ".join(variant)) for number, variant in enumerate(variants)]
     rows.append((7, f"{prose(2, 40)} {' '.join(words[:98])} {prose(3, 40)}"))
     items = benchmark(spark, [(1, " ".join(words))])
-    leaks = find_leaks(documents(spark, rows).coalesce(1), items, Matching(radius=15))
+    leaks = find_leaks(documents(spark, rows).coalesce(1), items)
     assert dict(tuples_of(leaks, "doc_id", "similarity")) == pytest.approx({0: 95 / 105, 1: 0.8, 3: 0.8, 7: 0.94})
 
 
+def test_shortened_and_edited_items_are_found_as_by_comparing_all_passages(spark):
+    def shingles_of(text):
+        words = text.split()
+        return [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+
+    # The items and their damaged copies are made up for the test.
+    items = [prose(100 + number, length) for number, length in enumerate([9, 14, 24, 34, 49, 64] * 3)]
+    items += [f"{prose(5, 30)} {prose(200 + number, 20)}" for number in range(4)]
+    texts = []
+    for number, item in enumerate(items):
+        words = item.split()
+        spare, half = (len(words) - 4) // 5, len(words) // 2
+        copies = [words[spare:], words[:-spare], words[spare + 1 :], words[half:] + words[:half]]
+        copies += [words[:half] + words[half + 1 :], [*words[:half], *prose(6, 4).split(), *words[half:]]]
+        copies += [edited(item, seed, 1).split() for seed in range(3)]
+        texts += [f"{prose(7, number % 4 * 9)} {' '.join(copy)} {prose(8, number % 5 * 3)}" for copy in copies]
+
+    holders, expected = Counter(shingle for item in items for shingle in set(shingles_of(item))), []
+    for doc_id, seen in enumerate(map(shingles_of, texts)):
+        for item_id, item in enumerate(items):
+            own = {shingle: 1 / (1 + math.log(holders[shingle])) for shingle in shingles_of(item)}
+            places, passages = [place for place, shingle in enumerate(seen) if shingle in own], []
+            for first, last in combinations_with_replacement(places, 2):
+                held = set(seen[first : last + 1])
+                similarity = sum(own.get(s, 0) for s in held) / (sum(own.values()) + len(held.difference(own)))
+                passages.append((-round(similarity, 12), first, last - first + 5))
+            if passages and -(best := min(passages))[0] >= 0.8:
+                expected.append((doc_id, item_id, *best[1:], pytest.approx(-best[0])))
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert tuples_of(leaks) == expected
+
+
 def test_wording_that_many_items_share_weighs_less(spark):
     template = prose(1, 54)
     items = benchmark(spark, [(number, f"{template} {prose(10 + number, 6)}") for number in range(20)])

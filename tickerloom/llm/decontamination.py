@@ -6,7 +6,11 @@ candidate is then verified by the exact weighted Jaccard similarity of its word
 
 Items of nearly the same length share a window size, which is at least four fifths of theirs, and are
 indexed by every window of that size that they hold. A verbatim copy is therefore always found, in
-any case, spacing or punctuation, and an edited one whenever a window stays within the radius.
+any case, spacing or punctuation.
+
+No radius holds every shortened or edited copy, so each item also has anchors: its heaviest shingles,
+so many that the others together stay below the threshold. Every leak holds an anchor, and the passages
+around each anchor in a document are verified too.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickerloom.llm.arrays import Ragged, ranges, run_starts, scramble, text_slices
+from tickerloom.llm.arrays import Ragged, bounded_runs, ranges, run_starts, scramble, text_slices
 from tickerloom.llm.frames import identified_texts
 from tickerloom.llm.simhash import BitCounts, HammingIndex
 from tickerloom.llm.words import plain_words, shingles
@@ -36,6 +41,8 @@ PART_WORDS = 250_000
 _SIZE_STEP = 1.25
 _WINDOWS_AT_ONCE = 1 << 14
 _SHINGLES_AT_ONCE = 1 << 20
+_ANCHOR_SLOTS = 1 << 20
+_ROUNDING = 1e-6
 _LEAKS = pa.schema(
     dict.fromkeys(["doc_id", "item_id", "start_word", "n_words"], pa.int64()) | {"similarity": pa.float64()}
 )
@@ -61,7 +68,8 @@ def find_leaks(
 
     Returns ``doc_id``, ``item_id``, and of the most similar passage, the first on ties: ``start_word``,
     ``n_words`` and ``similarity``. A shingle that ``n`` different items share weighs ``1 / (1 + ln n)``,
-    so a template's wording alone is no leak.
+    so a template's wording alone is no leak. A passage has up to ``1 / min_similarity`` times the item's
+    shingles, as a longer one could reach the threshold only by repeating itself.
 
     Documents are not shuffled. The benchmark is broadcast in parts of about ``part_words`` words, and
     each part costs one scan of the documents.
@@ -134,8 +142,24 @@ def _word_pairs(words: np.ndarray) -> np.ndarray:
     return scramble(scramble(words[:-1]) + words[1:])
 
 
+def _anchors(item_shingles: Ragged, weights: Ragged, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted anchors of all items, and the item of each. Heavy shingles are those that few items share."""
+    items = weights.owners
+    heaviest_first = np.lexsort((-weights.values, items))
+    before = np.concatenate([[0], np.cumsum(weights.values[heaviest_first])])
+    spare = (1 - min_similarity) * np.diff(before[weights.offsets]) + _ROUNDING
+    chosen = heaviest_first[before[:-1] - before[weights.offsets[items]] <= spare[items]]
+    chosen = chosen[np.argsort(item_shingles.values[chosen])]
+    return item_shingles.values[chosen], items[chosen]
+
+
+def _portions(rows: np.ndarray, shingles_each: int) -> Iterator[np.ndarray]:
+    step = max(_SHINGLES_AT_ONCE // shingles_each, 1)
+    return (rows[first : first + step] for first in range(0, len(rows), step))
+
+
 class _ItemIndex:
-    """A part of the benchmark: a Hamming index for each window size, and the items' shingles."""
+    """A part of the benchmark: a Hamming index for each window size, and the items' shingles and anchors."""
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         self.matching = matching
@@ -143,7 +167,7 @@ class _ItemIndex:
         self.words, self.shingles, self.weights = (Ragged.of_arrow(items[n]) for n in ("words", "shingles", "weights"))
         lengths = self.words.lengths
         bit_counts = BitCounts(_word_pairs(self.words.values.view(np.uint64)), lengths.max(initial=1))
-        self.by_size: dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]] = {}
+        self.by_size: dict[int, tuple[HammingIndex, np.ndarray]] = {}
         waiting = np.arange(len(lengths))
         while len(waiting):
             size = int(lengths[waiting].min())
@@ -153,20 +177,26 @@ class _ItemIndex:
             item, offset = np.repeat(served, windows), ranges(np.zeros_like(windows), windows)
             starts = self.words.offsets[item] + offset
             fingerprints = bit_counts.between(starts, starts + size - 1)
-            self.by_size[size] = HammingIndex(fingerprints, matching.radius), item, offset
+            self.by_size[size] = HammingIndex(fingerprints, matching.radius), item
+        self.reaches = ((lengths - matching.shingle_words + 1) / matching.min_similarity + _ROUNDING).astype(np.int64)
+        self.anchors, self.anchor_items = _anchors(self.shingles, self.weights, matching.min_similarity)
+        self.has_anchor = np.zeros(_ANCHOR_SLOTS, bool)
+        self.has_anchor[self.anchors & (_ANCHOR_SLOTS - 1)] = True
 
     def leaks(self, words: Ragged) -> Iterator[tuple]:
         """Document, item, first word, word count and similarity of the best verified passages."""
         for start in range(0, len(words.values) if self.by_size else 0, _WINDOWS_AT_ONCE):
-            found = [np.unique(some, axis=0) for some in self._candidates(words, start)]
+            hits = chain(self._near_windows(words, start), self._held_anchors(words, start))
+            found = [self._stretches(words, *some) for some in hits]
             candidates = np.unique(np.concatenate([np.empty((0, 3), np.int64), *found]), axis=0)
             for own in np.split(candidates, np.flatnonzero(run_starts(candidates[:, 0])))[1:]:
                 item = own[0, 0]
-                for some in np.array_split(own, len(own) * len(self.words.row(item)) // _SHINGLES_AT_ONCE + 1):
-                    yield from self._verify(words, item, some[:, 1], some[:, 2])
+                for stretches in _portions(own[:, 1:], 3 * self.reaches[item]):
+                    for starts in _portions(self._passage_starts(words, item, *stretches.T), self.reaches[item]):
+                        yield from self._verify(words, item, *starts.T)
 
-    def _candidates(self, words: Ragged, start: int) -> Iterator[np.ndarray]:
-        """Rows of item, document and the word at which the item would start, for a run of windows.
+    def _near_windows(self, words: Ragged, start: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items, and the places of the windows within their radius, for a run of windows.
 
         A document that is a little shorter than a window is a window itself.
         """
@@ -174,7 +204,7 @@ class _ItemIndex:
         bit_counts = BitCounts(_word_pairs(words.values[start : stop + longest]), longest)
         beginning = np.arange(*np.searchsorted(words.offsets[:-1], [start, stop]))
         firsts, ends = words.offsets[beginning] - start, words.offsets[beginning + 1] - start
-        for size, (index, items, offsets) in self.by_size.items():
+        for size, (index, items) in self.by_size.items():
             short = np.flatnonzero((ends - firsts < size) & (ends - firsts >= size * self.matching.min_similarity))
             whole = bit_counts.between(firsts[short], ends[short] - 1)
             sliding = bit_counts.sliding(size - 1)[:_WINDOWS_AT_ONCE]
@@ -182,29 +212,61 @@ class _ItemIndex:
                 place = start + np.concatenate([firsts[short], np.arange(len(sliding))])[query]
                 doc = np.searchsorted(words.offsets, place, "right") - 1
                 is_inside = (query < len(short)) | (place + size <= words.offsets[doc + 1])
-                yield np.column_stack([items[entry], doc, place - offsets[entry]])[is_inside]
+                yield items[entry][is_inside], place[is_inside]
+
+    def _held_anchors(self, words: Ragged, start: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items, and the places of their anchors, for a run of shingles."""
+        width = self.matching.shingle_words
+        run = words.values[start : start + _WINDOWS_AT_ONCE + width - 1]
+        seen = shingles(Ragged.of_rows([run], np.uint64), width).values.view(np.int64)
+        places = np.flatnonzero(self.has_anchor.take(seen & (_ANCHOR_SLOTS - 1)))
+        firsts = np.searchsorted(self.anchors, seen[places])
+        counts = np.searchsorted(self.anchors, seen[places], "right") - firsts
+        places, firsts, counts = (values[counts > 0] for values in (places, firsts, counts))
+        for first, stop in bounded_runs(counts, _SHINGLES_AT_ONCE):
+            some = slice(first, stop)
+            yield self.anchor_items[ranges(firsts[some], counts[some])], start + np.repeat(places[some], counts[some])
+
+    def _stretches(self, words: Ragged, items: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Distinct rows of item, document and place, rounded down by the length of the item's longest passage."""
+        docs = np.searchsorted(words.offsets, places, "right") - 1
+        rounded = places - (places - words.offsets[docs]) % self.reaches[items]
+        return np.unique(np.column_stack([items, docs, rounded]), axis=0)
+
+    def _passage_starts(self, words: Ragged, item: int, docs: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+        """Rows of document and word from which a passage can touch a stretch and hold enough of the item."""
+        reach = self.reaches[item]
+        _, shared = self._read(words, item, docs, stretches - reach, 3 * reach)
+        before = shared.cumsum(axis=1) - shared
+        needed = self.matching.min_similarity * self.weights.row(item).sum() - _ROUNDING
+        row, step = np.nonzero((shared[:, :-reach] > 0) & (before[:, reach:] - before[:, :-reach] >= needed))
+        return np.column_stack([docs[row], stretches[row] - reach + step])
 
     def _verify(self, words: Ragged, item: int, docs: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
-        """Compare an item with windows of its length, each cut to the stretch that shares shingles."""
-        width, own, weights = self.matching.shingle_words, self.shingles.row(item), self.weights.row(item)
-        length = len(self.words.row(item))
+        """Compare an item with the passages of every length from each start."""
+        seen, shared = self._read(words, item, docs, starts, self.reaches[item])
+        rows, by_hash = np.arange(len(starts))[:, None], np.argsort(seen, axis=1, kind="stable")
+        is_new = np.ones(seen.shape, bool)
+        is_new[rows, by_hash[:, 1:]] = np.diff(seen[rows, by_hash]) != 0
+        union = self.weights.row(item).sum() + (is_new & (shared == 0)).cumsum(axis=1)
+        by_length = np.round((shared * is_new).cumsum(axis=1) / union, 12)
+
+        similarity, first_word = by_length.max(axis=1), starts - words.offsets[docs]
+        n_words = by_length.argmax(axis=1) + self.matching.shingle_words
+        order = np.lexsort((n_words, first_word, -similarity, docs))
+        for best in order[run_starts(docs[order]) & (similarity[order] >= self.matching.min_similarity)]:
+            yield docs[best], item, first_word[best], n_words[best], similarity[best]
+
+    def _read(
+        self, words: Ragged, item: int, docs: np.ndarray, starts: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """``count`` shingles from each start, and their weights in the item: 0 if foreign or outside the document."""
+        width, own = self.matching.shingle_words, self.shingles.row(item)
+        length = count + width - 1
         places = starts[:, None] + np.arange(length)
         windows = Ragged.of_lengths(words.values.take(places.ravel(), mode="clip"), np.full(len(starts), length))
-        places = places[:, : length - width + 1]
+        places = places[:, :count]
         seen = shingles(windows, width).values.view(np.int64).reshape(places.shape)
         is_inside = (places >= words.offsets[docs, None]) & (places + width <= words.offsets[docs + 1, None])
         nearest = np.minimum(np.searchsorted(own, seen), len(own) - 1)
-        is_shared = is_inside & (own[nearest] == seen)
-        in_passage = (is_shared.cumsum(axis=1) > 0) & (is_shared[:, ::-1].cumsum(axis=1)[:, ::-1] > 0)
-
-        holds = np.zeros((len(starts), len(own)), bool)
-        holds[np.nonzero(is_shared)[0], nearest[is_shared]] = True
-        foreign = np.sort(np.where(in_passage & ~is_shared, seen, own[0]), axis=1)
-        union = weights.sum() + np.count_nonzero(foreign[:, 1:] != foreign[:, :-1], axis=1)
-        similarity = np.round(holds @ weights / union, 12)
-
-        first_word = starts + in_passage.argmax(axis=1) - words.offsets[docs]
-        n_words = in_passage.sum(axis=1) + width - 1
-        order = np.lexsort((n_words, first_word, -similarity, docs))
-        for best in order[run_starts(docs[order]) & (similarity[order] >= self.matching.min_similarity)]:
-            yield docs[best], item, first_word[best], n_words[best], similarity[best]
+        return seen, np.where(is_inside & (own[nearest] == seen), self.weights.row(item)[nearest], 0)
