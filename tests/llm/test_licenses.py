@@ -36,18 +36,45 @@ def test_licences_are_found_in_comments_prose_and_other_spellings(spark):
     assert tuples_of(result, "doc_id", "licenses") == list(enumerate(licenses for _, licenses in cases))
 
 
+@pytest.mark.parametrize("layout", ["own lines", "wrapped prose", "one line"])
+def test_licences_are_found_inside_long_texts_without_blank_lines(spark, layout):
+    def embedded(*names):
+        parts = [prose(1, 300), *(" ".join(FULL_TEXTS[name].split()) for name in names), prose(2, 300)]
+        if layout == "own lines":
+            return "\n".join(textwrap.fill(part, 72) for part in parts)
+        return textwrap.fill(" ".join(parts), 72) if layout == "wrapped prose" else " ".join(parts)
+
+    cases = [[name] for name in "Apache-2.0 BSD-2-Clause BSD-3-Clause GPL-3.0 ISC LGPL-3.0 MIT MPL-2.0".split()]
+    cases += [["BSD-2-Clause", "BSD-3-Clause"], ["GPL-2.0", "MIT"]]
+    result = scan_licenses(documents(spark, enumerate(embedded(*names) for names in cases)))
+    assert tuples_of(result, "doc_id", "licenses", "dice") == [(n, names, 1.0) for n, names in enumerate(cases)]
+
+
+def test_runs_of_lines_match_when_shorter_or_longer_than_the_template(spark):
+    lines = [prose(number, 10) for number in range(10)]
+    copies = [lines[:7], [*lines[:5], prose(10, 20), prose(11, 20), *lines[5:]], lines[:6]]
+    texts = ["\n".join([prose(12, 200), *copy, prose(13, 200)]) for copy in copies]
+    result = scan_licenses(documents(spark, enumerate(texts)), [("T", " ".join(lines))])
+    assert tuples_of(result, "doc_id", "dice") == [(0, 2 * 69 / (69 + 99)), (1, 2 * 98 / (139 + 99)), (2, None)]
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, min_dice):
     def dice(left, right):
         left, right = (set(pairwise(text.split())) for text in (left, right))
         return 2 * len(left & right) / (len(left) + len(right))
 
+    def best_dice(text, template):
+        words, length = text.split(), len(template.split())
+        runs = [" ".join(words[start : start + length]) for start in range(len(words) - length + 1)]
+        return max(dice(passage, template) for passage in [text, *runs])
+
     templates = [(f"T{length}", prose(length, length)) for length in (4, 7, 16, 31)]
     texts = [edited(text, seed, seed % 4) for _, text in templates for seed in range(12)]
     for _, text in templates:
         words = f"{text} {prose(0, 70)}".split()
         texts += [" ".join(words[start:stop]) for start in (0, 2, 5) for stop in range(start + 2, len(words))]
-    best = {number: max(dice(text, template) for _, template in templates) for number, text in enumerate(texts)}
+    best = {number: max(best_dice(text, template) for _, template in templates) for number, text in enumerate(texts)}
     result = scan_licenses(documents(spark, enumerate(texts)), templates, min_dice)
     assert dict(tuples_of(result, "doc_id", "dice")) == {n: d if d >= min_dice else None for n, d in best.items()}
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import evaluated_once, let
@@ -60,6 +60,10 @@ def match_licenses(
     licence-like paragraphs taken together, which finds a long licence above a file's own content. They
     are compared in lower case, without punctuation, comment marks or the holders of copyrights.
 
+    A licence that nothing sets apart from its surroundings is found among the runs: any consecutive
+    lines or sentences of a fitting length, and any consecutive words as many as a template's. Of runs
+    that overlap only the best counts, so that a licence is not also taken for its relatives.
+
     Args:
         templates: Pairs of an identifier and a text; an identifier may have several. They are
             broadcast, and may hold ``MAX_TEMPLATE_LETTERS`` in all.
@@ -81,9 +85,9 @@ def match_licenses(
     texts = spread(docs.select("doc_id", "text")).select("doc_id", _normalized(F.col("text")).alias("text"))
     cuts = [F.split("text", pattern) for pattern in (_PARAGRAPH_BREAK, r"\n", _SENTENCE_BREAK)]
     header = F.array_join(F.filter(cuts[0], may_match), "\n")
+    texts = texts.where(may_match(F.col("text")))
     passages = (
-        texts.where(may_match(F.col("text")))
-        .select("doc_id", F.explode(F.array_distinct(F.concat(F.array("text", header), *cuts))).alias("passage"))
+        texts.select("doc_id", F.explode(F.array_distinct(F.concat(F.array("text", header), *cuts))).alias("passage"))
         .withColumn("bigrams", evaluated_once(_bigrams(F.col("passage"))))
         .where(F.exists("bigrams", is_telling))
         .withColumns({"passage": F.xxhash64("passage"), "bigrams": evaluated_once(F.array_distinct("bigrams"))})
@@ -100,11 +104,86 @@ def match_licenses(
         .groupBy("doc_id", "passage")
         .agg(best.alias("best"))
         .select("doc_id", "best.license_id", "best.dice", "best.template_size")
+        .unionByName(_without_overlaps(_matching_runs(texts, known, min_dice)))
+    )
+
+
+def _matching_runs(texts: DataFrame, known: DataFrame, min_dice: float) -> DataFrame:
+    """Every run that matches a template, with the places of its ``first`` and ``last`` bigram."""
+    in_templates = sorted(row[0] for row in known.select(F.explode("template")).distinct().collect())
+    bigrams, template = F.col("bigrams"), F.col("template")
+    places = F.array_compact(F.transform(bigrams, lambda bigram, place: F.when(bigram.isin(in_templates), place)))
+    opens = F.transform(F.split("text", _SENTENCE_BREAK), lambda piece: F.transform(_words(piece), lambda _, n: n == 0))
+    hits = F.filter("places", lambda place: F.array_contains(template, bigrams[place]))
+
+    def scored(run: Column) -> Column:
+        own = F.array_distinct(F.slice(bigrams, run["first"] + 1, run["last"] - run["first"] + 1))
+        dice = let(own, lambda own: 2 * F.size(F.array_intersect(own, template)) / (F.size(own) + F.size(template)))
+        return run.withField("dice", dice)
+
+    matches = F.filter(F.transform(_runs(), scored), lambda run: run["dice"] >= min_dice)
+    return (
+        texts.withColumn("bigrams", evaluated_once(_bigrams(F.col("text"))))
+        .withColumn("opens", evaluated_once(F.array_append(F.flatten(opens), True)))
+        .withColumns({"text": F.xxhash64("text"), "places": evaluated_once(places)})
+        .withColumn("held", evaluated_once(F.array_distinct(F.transform("places", lambda place: bigrams[place]))))
+        .withColumn("key", F.explode("held"))
+        .join(F.broadcast(known.withColumn("key", F.explode("telling"))), "key")
+        # A text meets each template once, at the first telling bigram that it holds.
+        .where("key = get(array_intersect(telling, held), 0) AND size(array_intersect(template, held)) >= least_size")
+        .withColumn("hits", evaluated_once(hits))
+        .select("doc_id", "text", "license_id", "template_size", F.inline(matches))
+    )
+
+
+def _runs() -> Column:
+    """The ``first`` and ``last`` bigram of each run that holds ``least_size`` of the ``hits``.
+
+    Hits are the places of a template's bigrams. ``opens`` marks each word that begins a line or a
+    sentence, and the end of the text.
+    """
+    hits, opens, least, reach = F.col("hits"), F.col("opens"), F.col("least_size").cast("int"), F.col("most_length")
+
+    def between(low: Column, high: Column) -> Column:
+        return F.when(low <= high, F.sequence(low, high)).otherwise(F.array())
+
+    def from_place(first: Column, needed: Column) -> Column:
+        def is_end(last: Column) -> Column:
+            return (last - first + 1 == F.col("template_length")) | (opens[first] & opens[last + 2])
+
+        lasts = F.filter(between(needed, F.least(first + reach, F.size("bigrams")) - 1), is_end)
+        return F.transform(lasts, lambda last: F.struct(first.alias("first"), last.alias("last")))
+
+    def from_hit(number: Column) -> Column:
+        needed = hits[number + least - 1]
+        firsts = between(F.greatest(F.get(hits, number - 1), needed - reach, F.lit(-1)) + 1, hits[number])
+        return F.flatten(F.transform(firsts, lambda first: from_place(first, needed)))
+
+    return F.flatten(F.transform(between(F.lit(0), F.size(hits) - least), from_hit))
+
+
+def _without_overlaps(runs: DataFrame) -> DataFrame:
+    """Take the runs of each text best first, and leave out those that overlap one already taken."""
+
+    def take(taken: Column, run: Column) -> Column:
+        overlaps = F.exists(taken, lambda other: (other["first"] <= run["last"]) & (run["first"] <= other["last"]))
+        return F.when(overlaps, taken).otherwise(F.array_append(taken, run))
+
+    in_order = Window.partitionBy("doc_id", "text").orderBy("first")
+    is_apart = F.col("first") > F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = F.struct(-F.col("dice"), -F.col("template_size"), "license_id", "first", "last", "dice", "template_size")
+    return (
+        runs.withColumn("is_apart", is_apart)
+        .withColumn("cluster", F.count_if("is_apart").over(in_order))
+        .groupBy("doc_id", "text", "cluster")
+        .agg(F.sort_array(F.collect_set(ranked)).alias("runs"))
+        .select("doc_id", F.explode(F.aggregate("runs", F.array(F.get("runs", 0)), take)).alias("best"))
+        .select("doc_id", "best.license_id", "best.dice", "best.template_size")
     )
 
 
 def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]], least_share: float) -> DataFrame:
-    """Each template's bigrams, the sizes that can match it, and the ``telling`` bigrams."""
+    """Each template's bigrams, the sizes and lengths that can match it, and the ``telling`` bigrams."""
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     longest_first = "transform(array_sort(transform(template, b -> struct(-length(b), b))), pair -> pair.b)"
     return (
@@ -112,12 +191,14 @@ def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]], least_sh
         .select(F.explode(listed).alias("entry"))
         .select(
             F.col("entry")[0].alias("license_id"),
-            evaluated_once(F.array_distinct(_bigrams(_normalized(F.col("entry")[1])))).alias("template"),
+            evaluated_once(_bigrams(_normalized(F.col("entry")[1]))).alias("template"),
         )
+        .withColumns({"template_length": F.size("template"), "template": F.array_distinct("template")})
         .withColumn("template_size", F.size("template"))
         .where("template_size > 0")
         .withColumn("least_size", F.ceil(F.col("template_size") * least_share))
         .withColumn("most_size", F.floor(F.col("template_size") / least_share))
+        .withColumn("most_length", F.floor(F.col("template_length") / least_share))
         .withColumn("telling", F.expr(f"slice({longest_first}, 1, int(template_size - least_size + 1))"))
     )
 
@@ -129,12 +210,16 @@ def _normalized(text: Column) -> Column:
     return F.regexp_replace(text, _COPYRIGHT_HOLDER, "")
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
 def _bigrams(text: Column) -> Column:
     def pairs(words: Column) -> Column:
         count = F.greatest(F.size(words) - 1, F.lit(0))
         return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
 
-    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), pairs)
+    return let(_words(text), pairs)
 
 
 def _size_class(size: Column) -> Column:
