@@ -80,4 +80,4 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_equals_brute_force(spark, data_dir):
     expected = brute_force(stored(data_dir, "documents", "doc_id", "text"), Similarity(3, 90))
-    assert tuples_of(queries.near_duplicate_components(spark, data_dir)) == [row[:3] for row in expected]
+    assert tuples_of(queries.near_duplicate_components(spark, data_dir)) == expected

@@ -148,8 +148,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of documents that are linked by sharing 90 percent of their three-word shingles."""
-    return jaccard_components(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, percent=90))
+    """Each document's group and number of links, where a link is sharing 90 percent of three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_components(docs, Similarity(shingle_words=3, percent=90), count_links=True)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
