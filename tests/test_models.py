@@ -2,12 +2,14 @@ from collections import Counter, defaultdict
 from itertools import product
 from string import ascii_lowercase
 
+import numpy as np
 import pytest
 
 from tests.builders import article, entry
 from tests.support import at, frame, rows_of, stored_rows, tuples_of
+from tickerloom.operators.nearest import nearest
 from tickerloom.operators.sentiment import WORD_WEIGHTS, fit_sentiment_model, label_articles, predict_sentiment
-from tickerloom.operators.suggestions import suggest_tickers
+from tickerloom.operators.suggestions import FACTORS, best_new_tickers, suggest_tickers
 from tickerloom.plans.models import MODEL_REPORTS, evaluate_suggestions, fill_sentiment
 from tickerloom.queries.news import TRAIN_BEFORE, sentiment_fill_model
 from tickerloom.queries.watchlists import watchlist_suggestions
@@ -115,3 +117,36 @@ def test_tickers_go_together_however_far_apart_they_were_added(spark):
         pairs += [(f"user{n}", ticker, at(place)) for place, ticker in enumerate(added)]
     suggested = suggest_tickers(frame(spark, "email string, ticker string, updated_at timestamp", pairs), 1)
     assert tuples_of(suggested.where("email = 'new'"), "ticker") == [("LAST",)]
+
+
+def test_skipping_short_factors_gives_the_lists_of_a_full_comparison(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    items = draw.normal(size=(9000, FACTORS)) * draw.permutation(0.999 ** np.arange(9000))[:, None]
+    tastes = draw.normal(size=(40, FACTORS))
+    # User 0 has no taste, and user 1 cares only for a trait of the very shortest factors.
+    items[:, 0], items[-3:], tastes[:2] = 0, 0, 0
+    items[-3:, 0], tastes[1, 0] = 1e-4, 1
+    held = [set(draw.choice(8000, 4).tolist()) | {1} for _ in tastes]
+    held[2] = set(np.argsort(-items @ tastes[2])[:3000].tolist())
+    compared = []
+
+    def counting(queries, corpus, **options):
+        compared.append(queries.count() * corpus.count())
+        return nearest(queries, corpus, **options)
+
+    monkeypatch.setattr("tickerloom.operators.suggestions.nearest", counting)
+    users = [(f"u{n:02}", n, len(held[n]), taste.tolist()) for n, taste in enumerate(tastes)]
+    tickers = [(f"T{n:04}", n + 1, item.tolist()) for n, item in enumerate(items)]
+    pairs = [(f"u{n:02}", f"T{item:04}") for n, own in enumerate(held) for item in own]
+    suggested = best_new_tickers(
+        frame(spark, "email string, user long, count long, features array<double>", users),
+        frame(spark, "ticker string, item long, features array<double>", tickers),
+        frame(spark, "email string, ticker string", pairs),
+        5,
+    )
+    expected = []
+    for n, taste in enumerate(tastes):
+        new = [item for item in np.argsort(-items @ taste, kind="stable") if item not in held[n]]
+        expected += [(f"u{n:02}", rank, f"T{item:04}") for rank, item in enumerate(new[:5], 1)]
+    assert tuples_of(suggested, "email", "suggestion_rank", "ticker") == expected
+    assert sum(compared) < len(users) * len(tickers) / 3

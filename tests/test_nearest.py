@@ -113,3 +113,10 @@ def test_an_empty_side_gives_no_hits(spark, search):
     queries, corpus = random_case(6, 1000)
     assert hits_of(search(frame(spark, QUERY_SCHEMA, []), frame(spark, CORPUS_SCHEMA, corpus))) == []
     assert hits_of(search(frame(spark, QUERY_SCHEMA, queries), frame(spark, CORPUS_SCHEMA, []))) == []
+
+
+def test_a_corpus_that_fits_a_task_leaves_only_the_final_hits_to_be_shuffled(spark, monkeypatch):
+    monkeypatch.setattr("tickerloom.operators.nearest._rank", lambda hits, *_: hits)
+    vector = F.array(*(F.randn(seed) for seed in range(0, 100 * WIDTH, 100))).alias("embedding")
+    queries = spark.range(50).select(F.col("id").alias("query_id"), vector, F.lit(3).alias("k"))
+    assert nearest_in_blocks(queries, spark.range(20_000).select("id", vector), width=WIDTH).count() == 50 * 3

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.nearest import nearest
+from tickerloom.operators.nearest import QUERIES_PER_STEP, nearest
 from tickerloom.operators.partitioning import lookup_join
 from tickerloom.operators.ranking import number_rows, top_k
 from tickerloom.operators.watchlists import watch_entries
@@ -20,6 +22,17 @@ FACTORS = 48
 _FITTING = {"rank": FACTORS, "maxIter": 8, "regParam": 3.0, "alpha": 10.0, "implicitPrefs": True, "seed": 1}
 _PAIRS_PER_BLOCK = 1_000_000
 _MIN_BLOCKS = 4
+# At each checkpoint, the fit frees the shuffle files of the iterations before it.
+_ITERATIONS_PER_CHECKPOINT = 2
+
+# Tickers are searched in tiers, from the longest factors to the shortest.
+_FIRST_TIER = 2048
+_TIER_GROWTH = 4
+_SCORE_ERROR = 1e-9
+
+_WIDTH = FACTORS + 2
+_USER_PADDING = 0.01
+_SQUARE = "aggregate(features, 0D, (total, x) -> total + x * x)"
 
 
 def withhold_latest(watchlist: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,17 +69,52 @@ def suggest_tickers(pairs: DataFrame, count: int = 5) -> DataFrame:
     ratings = lookup_join(numbered, tickers, ["ticker"], salt_by=["user"]).selectExpr("user", "item", "1F AS rating")
     blocks = max(size // _PAIRS_PER_BLOCK, _MIN_BLOCKS)
     in_order = ratings.repartition(blocks, "user", "item").sortWithinPartitions("user", "item")
-    model = ALS(numUserBlocks=blocks, numItemBlocks=blocks, **_FITTING).fit(in_order)
+    fitting = ALS(numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=_ITERATIONS_PER_CHECKPOINT, **_FITTING)
+    model = fitting.fit(in_order)
+    user_factors = users.join(_rounded(model.userFactors).toDF("user", "features"), "user")
+    ticker_factors = tickers.join(_rounded(model.itemFactors).toDF("item", "features"), "item")
+    return best_new_tickers(user_factors, ticker_factors, pairs, count)
 
-    # The last component meets only zeros. It gives a direction to users whose factors vanish.
-    queries = users.join(_rounded(model.userFactors).toDF("user", "factors"), "user").selectExpr(
-        "user AS query_id", "concat(factors, array(0D, 0.01D)) AS embedding", f"int(count + {count}) AS k"
-    )
-    offered = nearest(materialize(queries), _on_one_sphere(tickers, _rounded(model.itemFactors)), width=FACTORS + 2)
-    scores = offered.join(users, F.expr("query_id = user")).selectExpr("email", "id AS ticker", "1 - distance AS score")
-    new = scores.join(pairs, ["email", "ticker"], "left_anti")
-    ranked = top_k(new, ["email"], [F.desc("score"), "ticker"], count, "suggestion_rank")
-    return ranked.select("email", "suggestion_rank", "ticker", "score")
+
+def best_new_tickers(users: DataFrame, tickers: DataFrame, pairs: DataFrame, count: int) -> DataFrame:
+    """For each user, the ``count`` tickers outside their ``pairs`` with the largest product of factors.
+
+    The result is that of scoring every ticker for every user. But a product is at most that of the two
+    lengths, so a user is done once their list beats all that the shorter factors could reach
+    (Teflioudi, Gemulla and Mykytiuk, 2015).
+
+    Args:
+        users: ``email``, a number ``user``, the ``count`` of their pairs, and ``features``.
+        tickers: ``ticker``, its number ``item`` in ascending order from 1, and ``features``.
+    """
+    users = materialize(users.withColumn("square", F.expr(_SQUARE)).withColumn("k", F.expr(f"int(count + {count})")))
+    corpus = _in_tiers(_on_one_sphere(tickers))
+    lengths = sorted(corpus.groupBy("tier").agg(F.max("length")).collect())
+
+    def best(scores: DataFrame) -> DataFrame:
+        new = scores.join(pairs, ["email", "ticker"], "left_anti")
+        return top_k(new, ["email"], [F.desc("score"), "ticker"], count, "suggestion_rank")
+
+    # For users whose factors vanish all tickers tie, so the smallest win.
+    ties = users.where("square = 0").selectExpr("email", "explode(sequence(1L, k)) AS item")
+    smallest = lookup_join(ties, corpus.select("item", "id"), ["item"], salt_by=["email"])
+    done = [best(smallest.selectExpr("email", "id AS ticker", "0D AS score"))]
+
+    asking, leading = users.where("square != 0"), done[0].limit(0)
+    for place, (tier, _) in enumerate(lengths, 1):
+        scores = _scores(asking, corpus.where(F.col("tier") == tier))
+        leading = materialize(best(scores.unionByName(leading.drop("suggestion_rank"))))
+        if place == len(lengths):
+            break
+        last = leading.where(F.col("suggestion_rank") == count).select("email", "score")
+        reach = F.sqrt(F.col("square") / (F.col("square") + _USER_PADDING**2)) * lengths[place][1]
+        may_improve = F.isnull("score") | (F.col("score") <= reach + _SCORE_ERROR)
+        asking = materialize(asking.join(last, "email", "left").where(may_improve).drop("score"))
+        if asking.isEmpty():
+            break
+        done.append(leading.join(asking, "email", "left_anti"))
+        leading = leading.join(asking, "email", "left_semi")
+    return reduce(DataFrame.unionByName, done, leading).select("email", "suggestion_rank", "ticker", "score")
 
 
 def hit_rate(suggestions: DataFrame, withheld: DataFrame) -> DataFrame:
@@ -82,10 +130,30 @@ def _rounded(factors: DataFrame) -> DataFrame:
     return factors.selectExpr("id", "transform(features, x -> rint(x * 1e4) / 1e4) AS features")
 
 
-def _on_one_sphere(tickers: DataFrame, factors: DataFrame) -> DataFrame:
-    """Pad the tickers' factors to one length, so that ranking by cosine is ranking by inner product."""
-    square = "aggregate(features, 0D, (total, x) -> total + x * x)"
-    vectors = materialize(tickers.join(factors.selectExpr("id AS item", "features", f"{square} AS square"), "item"))
-    padding = F.sqrt(1 + vectors.agg(F.max("square")).first()[0] - F.col("square"))
-    padded = F.concat("features", F.array(padding, F.lit(0.0)))
-    return vectors.select(F.col("ticker").alias("id"), padded.alias("embedding"))
+def _on_one_sphere(tickers: DataFrame) -> DataFrame:
+    """Pad the tickers' factors to one length, so that ranking by cosine is ranking by inner product.
+
+    ``length`` is that of the factors alone, as a share of the padded one.
+    """
+    vectors = materialize(tickers.withColumn("square", F.expr(_SQUARE)))
+    padded_square = 1 + vectors.agg(F.max("square")).first()[0]
+    padded = F.concat("features", F.array(F.sqrt(padded_square - F.col("square")), F.lit(0.0)))
+    length = F.sqrt(F.col("square") / padded_square)
+    return vectors.select(F.col("ticker").alias("id"), "item", padded.alias("embedding"), length.alias("length"))
+
+
+def _in_tiers(corpus: DataFrame) -> DataFrame:
+    numbered = number_rows(corpus, [], [F.desc("length"), "item"], "place")
+    tier = F.expr(f"greatest(ceil(log({_TIER_GROWTH}, place / {_FIRST_TIER})), 0)")
+    return materialize(numbered.withColumn("tier", tier))
+
+
+def _scores(users: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Each user's ``k`` best among these tickers."""
+    # The last component meets only zeros. It damps the scores of users whose factors nearly vanish.
+    queries = users.selectExpr("user AS query_id", f"concat(features, array(0D, {_USER_PADDING}D)) AS embedding", "k")
+    # A tier lies in few partitions, so many users are shared out among tasks instead of being broadcast.
+    few_users = QUERIES_PER_STEP * 8 * _WIDTH
+    offered = nearest(queries, corpus.select("id", "embedding"), width=_WIDTH, max_broadcast_bytes=few_users)
+    named = offered.join(users.selectExpr("user AS query_id", "email"), "query_id")
+    return named.selectExpr("email", "id AS ticker", "1 - distance AS score")
