@@ -18,6 +18,7 @@ METHODS = {
     "broadcast": nearest,
     "too many to broadcast": partial(nearest, max_broadcast_bytes=0),
     "small blocks": partial(nearest_in_blocks, block_rows=16),
+    "one bundle": partial(nearest_in_blocks, block_rows=64, bundle_of=lambda _: part_of(F.lit("all"))),
 }
 
 

@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests.builders import chunk
 from tests.support import frame, plan_of, rows_of, stored_rows, tuples_of
-from tickerloom.operators import cells, indexed_search
+from tickerloom.operators import cells, indexed_search, nearest
 from tickerloom.operators.related import related_articles
 from tickerloom.plans.vector_index import VectorIndex
 from tickerloom.queries import search
@@ -255,6 +255,25 @@ def test_a_pair_found_through_two_far_vectors_gets_its_true_distance(spark):
     assert share_right(related, article_distances(rows, 16), 5) < 1
 
 
+def test_a_vector_is_not_shuffled_once_for_every_cell_that_it_searches(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(4096, 8))
+    rows = [{"id": f"{n:04}", "embedding": vector.tolist()} for n, vector in enumerate(vectors)]
+    tiles, map_batches = [], nearest.map_batches
+    monkeypatch.setattr(nearest, "map_batches", lambda tiled, *rest: tiles.append(tiled) or map_batches(tiled, *rest))
+    related = tuples_of(related_articles(frame(spark, ARTICLE_VECTORS, rows), k=1, share=1, width=8))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert [int(row[2]) for row in related] == [np.argpartition(units @ unit, -2)[-2] for unit in units]
+    assert tiles[0].count() < 0.6 * len(rows) * cells.cell_count(len(rows))
+
+
+def test_bundles_keep_neighbouring_cells_together():
+    draw = np.random.default_rng(2)
+    topics = draw.permutation(40) % 4
+    centres = draw.normal(size=(4, 16))[topics] + draw.normal(0, 0.01, (40, 16))
+    bundles = cells.Cells(centres, np.full(40, 7)).bundles(4)
+    assert len(set(bundles)) == len(set(zip(topics, bundles))) == 4
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_with_few_articles_each_gets_all_others(spark, count):
     rows = [{"id": str(n), "embedding": [1.0, float(n)]} for n in range(count)]
